@@ -10,8 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear and off the stack, however long a line is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
+_FIELD = f'(?:"{_QUOTED_TEXT}"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_RECORD_HEAD = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
+_RECORD_TAIL = rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\z'
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -29,6 +32,21 @@ def header_names(line: Column) -> Column:
     return split_fields(F.translate(bare, string.ascii_uppercase, string.ascii_lowercase))
 
 
+def has_unpaired_quote(line: Column) -> Column:
+    """Whether a line has an odd number of quotes: it is broken, or its record spans several lines."""
+    return line.contains('"') & ((F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1)
+
+
+def can_begin_record(line: Column) -> Column:
+    """Whether a line is sound fields followed by a quoted field that is still open."""
+    return line.rlike(_RECORD_HEAD)
+
+
+def can_end_record(line: Column) -> Column:
+    """Whether a line closes a quoted field and goes on with sound fields."""
+    return line.rlike(_RECORD_TAIL)
+
+
 def parse_long(text: Column) -> Column:
     """ASCII digits with an optional minus as a 64-bit integer; null for anything else or too large."""
     return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("long"))

@@ -40,7 +40,13 @@ def day_folder_column(day: Column) -> Column:
     return F.concat_ws("/", *parts)
 
 
-def folder_date(path: Column, root: str) -> Column:
-    """The day of a path ``<root>/<day folder>/<name>``; null for other paths and for impossible dates."""
-    pattern = rf"\A{re.escape(root.rstrip('/'))}/(?!year=0000){_DAY_FOLDER}/[^/]*\z"
-    return F.when(path.rlike(pattern), F.regexp_replace(path, pattern, "$1-$2-$3").try_cast("date"))
+def from_day_folder(path: Column) -> Column:
+    """The last four parts of a path, which for a file in a day folder are that folder and the file's name."""
+    return F.substring_index(path, "/", -4)
+
+
+def folder_date(path: Column) -> Column:
+    """The day of the folder that a file lies directly in; null unless it is a real, zero-padded date."""
+    tail = from_day_folder(path)
+    iso_date = F.concat_ws("-", F.substring(tail, 6, 4), F.substring(tail, 17, 2), F.substring(tail, 24, 2))
+    return F.when(tail.rlike(rf"\A(?!year=0000){_DAY_FOLDER}/"), iso_date.try_cast("date"))

@@ -29,7 +29,7 @@ def remove_copies(store: SessionStore) -> DataFrame:
         .where(F.col("n_copies") > 1),
         "doubled-events",
     )
-    store.replace_rows(doubled.select(LOG_COLUMNS), doubled)
+    store.journal.commit(store.stage_replacement(doubled.select(LOG_COLUMNS), doubled))
     return doubled
 
 

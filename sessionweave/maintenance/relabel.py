@@ -1,5 +1,7 @@
 """Recompute stored session ids, which the daily job leaves frozen."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,39 +11,44 @@ from sessionweave.operators.spans import sessionize
 from sessionweave.operators.validation import complete_rows
 from sessionweave.schema import LOG_COLUMNS, SESSION_KEY
 from sessionweave.scratch import materialize
+from sessionweave.sources.journal import Change
 from sessionweave.sources.store import SessionStore
 
 
 def repair_store(store: SessionStore, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
     """Give every stored row the id that a single run over the store would. Returns the rows that changed."""
     store.journal.recover()
-    return _relabel(store, _as_updates(store.read()), rules).drop("action")
+    changes = _changed_rows(_as_updates(store.read()), rules)
+    store.journal.commit(_stage(store, changes))
+    return changes.drop("action")
 
 
-def merge_late_rows(store: SessionStore, raw: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
+def merge_late_rows(
+    store: SessionStore, raw: DataFrame, rules: SessionRules = DEFAULT_RULES, markers: Sequence[str] = ()
+) -> DataFrame:
     """Insert raw rows and relabel the stored rows of the same devices and products.
 
-    A late row can move the start of a session or join two. Returns the changes, with the ``action``
-    ``insert`` or ``update``.
+    A late row can move the start of a session or join two. ``markers`` of the raw files are created in the
+    same change. Returns the changed rows, with the ``action`` ``insert`` or ``update``.
     """
     store.journal.recover()
     incoming = complete_rows(raw).select(*LOG_COLUMNS, F.lit("insert").alias("action"))
     affected = lookup_join(store.read(), incoming.select(SESSION_KEY).distinct(), SESSION_KEY, "left_semi")
-    return _relabel(store, _as_updates(affected).unionByName(incoming, allowMissingColumns=True), rules)
+    changes = _changed_rows(_as_updates(affected).unionByName(incoming, allowMissingColumns=True), rules)
+    store.journal.commit(_stage(store, changes) + Change(markers=list(markers)))
+    return changes
 
 
 def _as_updates(stored: DataFrame) -> DataFrame:
     return stored.withColumnRenamed("session_id", "old_session_id").withColumn("action", F.lit("update"))
 
 
-def _relabel(store: SessionStore, rows: DataFrame, rules: SessionRules) -> DataFrame:
-    # The changes are written down first: the folders they are computed from are about to be replaced.
-    changes = materialize(
-        sessionize(rows, rules)
-        .where(~F.col("old_session_id").eqNullSafe(F.col("session_id")))
-        .select(*LOG_COLUMNS, "old_session_id", "session_id", "action"),
-        "relabelled",
-    )
+def _changed_rows(rows: DataFrame, rules: SessionRules) -> DataFrame:
+    """The rows whose id changes, written down because the folders they come from are about to be replaced."""
+    changed = sessionize(rows, rules).where(~F.col("old_session_id").eqNullSafe(F.col("session_id")))
+    return materialize(changed.select(*LOG_COLUMNS, "old_session_id", "session_id", "action"), "relabelled")
+
+
+def _stage(store: SessionStore, changes: DataFrame) -> Change:
     updates = changes.where(F.col("action") == "update")
-    store.replace_rows(updates.select(*LOG_COLUMNS, F.col("old_session_id").alias("session_id")), changes)
-    return changes
+    return store.stage_replacement(updates.select(*LOG_COLUMNS, F.col("old_session_id").alias("session_id")), changes)

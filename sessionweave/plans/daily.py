@@ -50,7 +50,7 @@ class DailyJob:
         if not markers:
             return None
         run = stage_run(
-            raw=read_raw_files(self.spark, list(markers)),
+            raw=read_raw_files(self.spark, markers),
             history=self.store.lookback(run_date, self.config.lookback_days),
             store=self.store,
             rules=self.config.rules,

@@ -10,7 +10,7 @@ from sessionweave.config import DEFAULT_RULES, SessionRules
 from sessionweave.operators.enrich import enrich_logs
 from sessionweave.operators.validation import FieldCheck, check_fields
 from sessionweave.schema import LOG_COLUMNS, SESSION_LOG
-from sessionweave.sources.files import for_each, literal_path
+from sessionweave.sources.files import literal_path
 from sessionweave.sources.journal import Change
 from sessionweave.sources.raw_csv import read_raw_files
 from sessionweave.scratch import cached
@@ -48,11 +48,10 @@ def enrich_files(
     """
     store = SessionStore(spark, result_path)
     store.journal.recover()
-    raw = read_raw_files(spark, for_each(store.fs.stat, sorted(set(raw_files))))
     history = None
     if history_files:
         history = spark.read.schema(SESSION_LOG).parquet(*map(literal_path, sorted(set(history_files))))
-    run = stage_run(raw, history, store, rules)
+    run = stage_run(read_raw_files(spark, raw_files), history, store, rules)
     store.journal.commit(run.change)
     return run
 

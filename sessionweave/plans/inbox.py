@@ -19,15 +19,10 @@ def line_quarantine(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schema, {"rejected_for": F.col("reason")}, sort_by=["file_path", "line_no"])
 
 
-def ingest_lines(
-    lines: DataFrame,
-    store: SessionStore,
-    quarantine: Table,
-    history: DataFrame | None = None,
-    rules: SessionRules = DEFAULT_RULES,
-) -> None:
-    """Append the good lines to the store with session ids and the bad ones to the quarantine, as one change."""
+def ingest_lines(lines: DataFrame, store: SessionStore, quarantine: Table, rules: SessionRules = DEFAULT_RULES) -> None:
+    """Append the good lines to the store, continuing its sessions, and the bad ones to the quarantine."""
     store.journal.recover()
     with cached(judge_lines(lines)) as judged:
-        enriched = enrich_logs(accepted_rows(judged).select(LOG_COLUMNS), history, rules)
+        rows = accepted_rows(judged).select(LOG_COLUMNS)
+        enriched = enrich_logs(rows, store.history_for(rows, rules), rules)
         store.journal.commit(store.stage(enriched) + quarantine.stage(rejected_lines(judged)))

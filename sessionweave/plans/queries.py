@@ -155,7 +155,8 @@ def raw_csv_delivery(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The raw rows as read back from CSV files in the arrival ``folder`` of the day after each event."""
     landing = Sandbox(spark).landing
     landing.deliver(Snapshot(spark, snapshot_dir).complete_logs)
-    return landing.read().select(day_folder_column(F.col("arrival_date")).alias("folder"), *LOG_COLUMNS)
+    delivered = landing.read(landing.files())
+    return delivered.select(day_folder_column(F.col("arrival_date")).alias("folder"), *LOG_COLUMNS)
 
 
 def retimed_replay_delivery(spark: SparkSession, snapshot_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -176,8 +177,7 @@ def _restored_job(spark: SparkSession, snapshot_dir: str, run_date: date) -> Dai
 def _enrich_everything(spark: SparkSession, snapshot: Snapshot, sandbox: Sandbox) -> DataFrame:
     landing, store = sandbox.landing, sandbox.store
     landing.deliver(snapshot.raw_logs, arrival=F.col("arrival_date"))
-    raw_files = [file.path for day in landing.days() for file in landing.files(day)]
-    return store.read_files(enrich_files(spark, raw_files, store.files(), store.path).change.files)
+    return store.read_files(enrich_files(spark, landing.files(), store.files(), store.path).change.files)
 
 
 def _tagged_union(spark: SparkSession, tag_ddl: str, parts: Mapping[object, DataFrame]) -> DataFrame:

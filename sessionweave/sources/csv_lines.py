@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from sessionweave.functions.csv_text import header_names, parse_long, split_fields
 from sessionweave.operators.scans import with_running_total
 from sessionweave.schema import LOG_COLUMNS
-from sessionweave.sources.raw_csv import source_path
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Text files as ``file_path``, ``line_no`` from 1, and ``line``. Large files are read in splits."""
     lines = spark.read.text(list(paths)).select(
-        source_path().alias("file_path"),
+        "_metadata.file_path",
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("read_order"),
         F.lit(1).alias("n_lines"),

@@ -58,10 +58,6 @@ class FileSystem:
         system, location = self._locate(path)
         return system.exists(location)
 
-    def stat(self, path: str) -> Entry:
-        system, location = self._locate(path)
-        return self._entry(system.getFileStatus(location))
-
     def children(self, folder: str) -> list[Entry]:
         """What lies directly in a folder; nothing if the folder is missing."""
         system, location = self._locate(folder)

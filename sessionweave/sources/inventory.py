@@ -7,7 +7,7 @@ such as object stores export, so that they run as joins however many files there
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionweave.functions.day_folders import folder_date
+from sessionweave.functions.day_folders import folder_date, from_day_folder
 from sessionweave.sources.landing import MARKER_SUFFIX
 
 
@@ -33,9 +33,10 @@ def marked_paths(listing: DataFrame) -> DataFrame:
 
 def day_files(listing: DataFrame, root: str, suffix: str) -> DataFrame:
     """The files with an ending that lie directly in a day folder under ``root``, with its ``folder_date``."""
-    path = F.col("path")
+    path, prefix = F.col("path"), root.rstrip("/") + "/"
     return (
-        listing.where(~F.col("is_dir") & path.startswith(root) & path.endswith(suffix))
-        .withColumn("folder_date", folder_date(path, root))
+        listing.where(~F.col("is_dir") & path.startswith(prefix) & path.endswith(suffix))
+        .where(path == F.concat(F.lit(prefix), from_day_folder(path)))
+        .withColumn("folder_date", folder_date(path))
         .where(F.col("folder_date").isNotNull())
     )

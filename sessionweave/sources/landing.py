@@ -1,17 +1,22 @@
 """The landing area: CSV deliveries in one folder per arrival day, with a marker beside each file done."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionweave.functions.day_folders import DAY_FOLDER_GLOB, day_folder, day_partition_columns, parse_day_folder
+from sessionweave.functions.day_folders import (
+    DAY_FOLDER_GLOB,
+    day_folder,
+    day_partition_columns,
+    folder_date,
+    parse_day_folder,
+)
 from sessionweave.functions.epoch import MS_PER_DAY, shifted, utc_date
-from sessionweave.sources.files import Entry, FileSystem
-from sessionweave.sources.raw_csv import csv_writer, read_raw_files
+from sessionweave.sources.files import Entry, FileSystem, for_each, literal_path
+from sessionweave.sources.raw_csv import csv_writer, read_raw_files, stream_raw_files
 
 logger = logging.getLogger(__name__)
 
@@ -32,43 +37,48 @@ class LandingArea:
         """The full path of an arrival day's folder."""
         return f"{self.path}/{day_folder(day)}"
 
-    def day_of(self, folder: str) -> date | None:
-        """The arrival day that a full folder path stands for, if any."""
-        return parse_day_folder(folder.removeprefix(f"{self.path}/"))
-
     def days(self) -> list[date]:
         """The arrival days that have a folder, in order."""
         folders = [entry.path for entry in self.fs.glob(self.path, DAY_FOLDER_GLOB) if entry.is_dir]
-        return sorted(filter(None, map(self.day_of, folders)))
+        return sorted(filter(None, (parse_day_folder(folder.removeprefix(f"{self.path}/")) for folder in folders)))
 
-    def files(self, day: date) -> list[Entry]:
-        """The raw files directly in a day's folder, processed or not."""
-        return _raw_files(self.fs.children(self.folder(day)))
+    def files(self, days: Iterable[date] | None = None) -> list[str]:
+        """The raw files of the given days, or of all, processed or not."""
+        listings = for_each(self.fs.children, map(self.folder, self.days() if days is None else days))
+        return [file for entries in listings for file in _raw_files(entries)]
 
-    def unprocessed(self, day: date) -> dict[Entry, str]:
+    def unprocessed(self, day: date) -> dict[str, str]:
         """The day's raw files without a marker, each with the path that its marker will have.
 
         A folder at a marker's path is no marker. As it is not ours to remove, the marker goes inside it.
         """
         entries = {entry.path: entry for entry in self.fs.children(self.folder(day))}
         waiting = {}
-        for file in _raw_files(list(entries.values())):
-            marker = file.path + MARKER_SUFFIX
+        for file in _raw_files(entries.values()):
+            marker = file + MARKER_SUFFIX
             if marker not in entries:
                 waiting[file] = marker
             elif entries[marker].is_dir and not self.fs.exists(f"{marker}/{MARKER_SUFFIX}"):
                 waiting[file] = f"{marker}/{MARKER_SUFFIX}"
         return waiting
 
-    def read(self, files_by_day: Mapping[date, Sequence[Entry]] | None = None) -> DataFrame:
-        """The rows of the given raw files, or of all, with their ``file_path`` and ``arrival_date``."""
-        if files_by_day is None:
-            files_by_day = {day: self.files(day) for day in self.days()}
-        deliveries = [
-            read_raw_files(self.spark, files).withColumn("arrival_date", F.lit(day).cast("date"))
-            for day, files in (files_by_day or {None: []}).items()
-        ]
-        return reduce(DataFrame.unionByName, deliveries)
+    def read(self, files: Iterable[str]) -> DataFrame:
+        """The rows of raw files, with their ``file_path`` and ``arrival_date``."""
+        return _with_arrival_date(read_raw_files(self.spark, files))
+
+    def stream_rows(self) -> DataFrame:
+        """The rows of raw files as they land, with ``file_path`` and ``arrival_date``. Markers play no part."""
+        return _with_arrival_date(stream_raw_files(self.spark, self._file_glob()))
+
+    def stream_files(self, files_per_batch: int) -> DataFrame:
+        """The ``path`` of each raw file as it lands. No file is opened."""
+        return (
+            self.spark.readStream.format("binaryFile")
+            .schema("path string, modificationTime timestamp, length bigint, content binary")
+            .option("maxFilesPerTrigger", files_per_batch)
+            .load(self._file_glob())
+            .select("path")
+        )
 
     def deliver(self, logs: DataFrame, arrival: Column | None = None) -> None:
         """Add rows as new raw files. By default a row arrives on the day after its event."""
@@ -76,14 +86,22 @@ class LandingArea:
             arrival = utc_date(shifted("timestamp", MS_PER_DAY))
         csv_writer(logs, day_partition_columns(arrival)).mode("append").save(self.path)
 
+    def _file_glob(self) -> str:
+        return f"{literal_path(self.path)}/{DAY_FOLDER_GLOB}/*{RAW_SUFFIX}"
 
-def _raw_files(entries: list[Entry]) -> list[Entry]:
+
+def _raw_files(entries: Iterable[Entry]) -> list[str]:
     files = []
-    for entry in sorted(entries, key=lambda entry: entry.path):
+    for entry in entries:
         if entry.is_dir or not entry.name.endswith(RAW_SUFFIX):
             continue
         if entry.name.startswith(("_", ".")):
             logger.warning("Spark cannot read the hidden file %s; it waits until it is renamed", entry.path)
         else:
-            files.append(entry)
-    return files
+            files.append(entry.path)
+    return sorted(files)
+
+
+def _with_arrival_date(rows: DataFrame) -> DataFrame:
+    """Add each row's arrival day. Files inside a folder that is merely named like a raw file have none."""
+    return rows.withColumn("arrival_date", folder_date(F.col("file_path"))).where(F.col("arrival_date").isNotNull())

@@ -6,16 +6,17 @@ together. Files are therefore grouped by header, and each group gets a reader of
 
 import csv
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from sessionweave.functions.csv_text import parse_long
+from sessionweave.functions.csv_text import can_begin_record, can_end_record, has_unpaired_quote, parse_long
 from sessionweave.schema import LOG_COLUMNS, RAW_LOG
-from sessionweave.sources.files import Entry, FileSystem, for_each, literal_path
+from sessionweave.sources.files import FileSystem, for_each, literal_path
 from sessionweave.sources.tables import no_rows
 
 # Quotes are doubled, backslashes are ordinary, and outer spaces belong to the value.
@@ -25,31 +26,41 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 # its word for null is something that no field holds.
 _NULL_WORD = "\x00null\x00"
 
+# Without pruning, a record with the wrong number of fields is noticed whichever columns a query reads.
+_READ_OPTIONS = {**_DIALECT, "nullValue": _NULL_WORD, "columnNameOfCorruptRecord": "malformed", "columnPruning": False}
+
 _HEADER_BYTES = 16 * 1024
-_SPLIT_ABOVE_BYTES = 64 * 1024 * 1024
 _ROWS_PER_FILE = 1_000_000
 
 
-def read_raw_files(
-    spark: SparkSession, files: Sequence[Entry], split_above_bytes: int = _SPLIT_ABOVE_BYTES
-) -> DataFrame:
-    """The four log columns of CSV files, bound by each file's own header, and the ``file_path``.
+def read_raw_files(spark: SparkSession, files: Iterable[str]) -> DataFrame:
+    """The four log columns of CSV files, bound by each file's own header, and the ``file_path`` as a URI.
 
     Ids stay text, so ``007`` is not ``7``. A field is null if it is empty, if the header does not name it
     exactly once, or if it is a timestamp that is no 64-bit integer. A record with too few or too many
-    fields is null throughout. Files over ``split_above_bytes`` are shared by several tasks where possible.
+    fields is null throughout. A file named twice is read once. The call runs one job over the files' text.
     """
-    headers = for_each(partial(_read_header, FileSystem(spark)), files)
-    splittable = _one_record_per_line(spark, [file.path for file in files if file.size_bytes > split_above_bytes])
+    fs = FileSystem(spark)
+    paths = sorted(set(map(fs.qualify, files)))
+    multi_line = _multi_line_files(spark, paths)
     groups = defaultdict(list)
-    for file, header in zip(files, headers, strict=True):
+    for path, header in zip(paths, for_each(partial(_read_header, fs), paths), strict=True):
         if header:
-            groups[header, file.path in splittable].append(file.path)
+            groups[header, path in multi_line].append(path)
     if not groups:
         return no_rows(spark, StructType([*RAW_LOG, StructField("file_path", StringType())]))
     return reduce(DataFrame.unionByName, (_read_alike(spark, paths, *layout) for layout, paths in groups.items()))
 
 
+def stream_raw_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """The rows of files matching a glob as a stream, typed as by ``read_raw_files``.
+
+    A stream has one column order, the usual one. A file with another header stops it instead of being misread.
+    """
+    reader = spark.readStream.schema(_text_schema(LOG_COLUMNS))
+    return _typed(reader.options(**_READ_OPTIONS, multiLine=True, enforceSchema=False).csv(pattern))
+
+
 def csv_writer(rows: DataFrame, partitions: dict[str, Column]) -> DataFrameWriter:
     """A writer of headed CSV files of moderate size, in folders named by ``partitions``."""
     return (
@@ -61,14 +72,9 @@ def csv_writer(rows: DataFrame, partitions: dict[str, Column]) -> DataFrameWrite
     )
 
 
-def source_path() -> Column:
-    """The path of the file that a row is read from, in the form that listings give."""
-    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-
-
-def _read_header(fs: FileSystem, file: Entry) -> tuple[str, ...]:
+def _read_header(fs: FileSystem, path: str) -> tuple[str, ...]:
     """A name for every position in the file's header: a log column, or ``other_<position>``."""
-    head = fs.read_bytes(file.path, _HEADER_BYTES).decode("utf-8-sig", errors="replace")
+    head = fs.read_bytes(path, _HEADER_BYTES).decode("utf-8-sig", errors="replace")
     names = [name.lower() for name in next(csv.reader(filter(None, head.splitlines())), [])]
     return tuple(
         name if name in LOG_COLUMNS and names.count(name) == 1 else f"other_{position}"
@@ -76,23 +82,42 @@ def _read_header(fs: FileSystem, file: Entry) -> tuple[str, ...]:
     )
 
 
-def _one_record_per_line(spark: SparkSession, paths: list[str]) -> set[str]:
-    """The files without a line break inside a quoted value. Only they can be cut at any line end."""
+def _multi_line_files(spark: SparkSession, paths: list[str]) -> set[str]:
+    """The files that need Spark's multi-line mode and can safely be read in it.
+
+    Only that mode keeps line breaks and NUL characters in quoted values. But it gives a whole file to one
+    task, and lets a broken quote swallow the lines after it. So it is used only if the lines with an
+    unpaired quote pair up as the beginnings and ends of records.
+    """
     if not paths:
         return set()
-    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    open_ended = spark.read.text([literal_path(path) for path in paths]).where(n_quotes % 2 == 1)
-    return set(paths) - {row[0] for row in open_ended.select(source_path()).distinct().collect()}
+    line, unpaired = F.col("value"), F.col("unpaired")
+    begins, ends = unpaired & can_begin_record(line), unpaired & can_end_record(line)
+    n_unpaired, n_pairs = F.count_if(unpaired), F.least(F.count_if(begins), F.count_if(ends))
+    pair_up = (F.count_if(begins | ends) == n_unpaired) & (n_unpaired % 2 == 0) & (2 * n_pairs >= n_unpaired)
+    files = (
+        spark.read.text([literal_path(path) for path in paths])
+        .withColumn("unpaired", has_unpaired_quote(line))
+        .where(unpaired | line.contains("\x00"))
+        .groupBy("_metadata.file_path")
+        .agg(pair_up.alias("pair_up"))
+        .where("pair_up")
+    )
+    return {unquote(file.file_path) for file in files.collect()}
 
 
-def _read_alike(spark: SparkSession, paths: list[str], header: tuple[str, ...], splittable: bool) -> DataFrame:
-    records = (
-        spark.read.schema(StructType([StructField(name, StringType()) for name in (*header, "malformed")]))
-        .options(**_DIALECT, nullValue=_NULL_WORD, multiLine=not splittable)
-        .options(columnNameOfCorruptRecord="malformed", columnPruning=False)
-        .csv([literal_path(path) for path in paths])
-    )
+def _read_alike(spark: SparkSession, paths: list[str], header: tuple[str, ...], multi_line: bool) -> DataFrame:
+    reader = spark.read.schema(_text_schema(header)).options(**_READ_OPTIONS, multiLine=multi_line)
+    return _typed(reader.csv([literal_path(path) for path in paths]))
+
+
+def _text_schema(header: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in (*header, "malformed")])
+
+
+def _typed(records: DataFrame) -> DataFrame:
     sound = F.col("malformed").isNull()
-    values = {name: F.when(sound, F.col(name)) if name in header else F.lit(None).cast("string") for name in LOG_COLUMNS}
+    present = set(records.columns)
+    values = {name: F.when(sound, F.col(name) if name in present else None).cast("string") for name in LOG_COLUMNS}
     values["timestamp"] = parse_long(values["timestamp"])
-    return records.select(*(value.alias(name) for name, value in values.items()), source_path().alias("file_path"))
+    return records.select(*(value.alias(name) for name, value in values.items()), "_metadata.file_path")

@@ -7,6 +7,7 @@ from sessionweave.config import SessionRules
 from sessionweave.functions.epoch import days_between, shifted, utc_date
 from sessionweave.operators.joins import lookup_join
 from sessionweave.schema import SESSION_KEY, SESSION_LOG, SESSION_LOG_COLUMNS
+from sessionweave.sources.journal import Change
 from sessionweave.sources.tables import DayTable, distinct_days
 
 
@@ -25,11 +26,16 @@ class SessionStore(DayTable):
         reach = days_between(utc_date(shifted("timestamp", -rules.gap_ms)), utc_date())
         return self.read_days(distinct_days(logs, F.explode(reach)))
 
-    def replace_rows(self, outdated: DataFrame, added: DataFrame) -> None:
-        """In one change, drop the rows that match a row of ``outdated`` in all its columns, and add rows.
+    def history_for(self, logs: DataFrame, rules: SessionRules) -> DataFrame | None:
+        """The processed rows that can bear on the ids of the given rows; None if the store is empty."""
+        self.journal.require_settled()
+        return self.days_around(logs, rules).where(F.col("session_id").isNotNull()) if self.folders() else None
+
+    def stage_replacement(self, outdated: DataFrame, added: DataFrame) -> Change:
+        """The change that drops the rows matching a row of ``outdated`` in all its columns, and adds rows.
 
         Null matches null. Only the days of outdated rows are rewritten; other folders keep their files.
         """
         days = distinct_days(outdated, utc_date())
         kept = lookup_join(self.read_days(days), outdated.distinct(), outdated.columns, "left_anti")
-        self.journal.commit(self.retire_days(days) + self.stage(kept.unionByName(added.select(SESSION_LOG_COLUMNS))))
+        return self.retire_days(days) + self.stage(kept.unionByName(added.select(SESSION_LOG_COLUMNS)))

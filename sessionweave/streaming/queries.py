@@ -37,9 +37,8 @@ def stream_frozen_history_runs(spark: SparkSession, snapshot_dir: str, n_waves:
 def stream_session_enrichment(spark: SparkSession, snapshot_dir: str, n_waves: int = DEFAULT_WAVES) -> DataFrame:
     """Every row that arrived in time with its final session id, once the stream has ended."""
     raw_logs, sandbox, settings = _set_up(spark, snapshot_dir)
-    job = sessions.SessionEnrichment(sandbox.store, settings)
-    replay_rows(raw_logs, sandbox, job.start, n_waves)
-    job.release_all()
+    replay_rows(raw_logs, sandbox, lambda logs: sessions.start_enrichment(logs, sandbox.store, settings), n_waves)
+    sessions.finish_enrichment(sandbox.store, settings)
     return sandbox.store.read()
 
 
@@ -47,7 +46,7 @@ def stream_closed_sessions(spark: SparkSession, snapshot_dir: str, n_waves: int
     """One row per session that the lateness limit has closed; the others stay open."""
     raw_logs, sandbox, settings = _set_up(spark, snapshot_dir)
     closed = sessions.closed_session_table(spark, sandbox.path("sessions"))
-    replay_rows(raw_logs, sandbox, sessions.ClosedSessions(closed, settings).start, n_waves)
+    replay_rows(raw_logs, sandbox, lambda logs: sessions.start_closed_sessions(logs, closed, settings), n_waves)
     return closed.read()
 
 

@@ -5,115 +5,69 @@ Parquet tables instead and advance it with the batch operators, which split hot
 in one journalled step per micro-batch.
 """
 
-from abc import ABC, abstractmethod
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from sessionweave.config import DEFAULT_RULES, SessionRules
-from sessionweave.functions.epoch import midnight_ms
 from sessionweave.functions.sessions import build_session_id
-from sessionweave.operators.spans import join_sessions, label_rows, merge_spans, session_end, user_cells
-from sessionweave.schema import LOG_COLUMNS, RAW_LOG, SESSION_KEY
+from sessionweave.operators.spans import join_sessions, label_rows, user_cells
+from sessionweave.schema import SESSION_KEY
 from sessionweave.scratch import cached
 from sessionweave.sources.journal import Change
-from sessionweave.sources.tables import DayTable, Table, no_rows
+from sessionweave.sources.store import SessionStore
+from sessionweave.sources.tables import DayTable, Table
 from sessionweave.streaming.batches import StreamSettings, accepted_rows, inspect_batch, start_batches
+from sessionweave.streaming.settling import CarriedSessions, WaitingRoom, is_closed
 
-_SESSION = [*SESSION_KEY, "start_ms"]
 _SESSION_COLUMNS = "device_id string, product string, start_ms bigint, session_id string, last_user_ms bigint"
 
 
 def closed_session_table(spark: SparkSession, path: str) -> DayTable:
     """One row per session with its counts, by the day of its last user event."""
     schema = StructType.fromDDL(f"{_SESSION_COLUMNS}, n_rows bigint, n_user_events bigint")
-    return DayTable(spark, path, schema, day_of="last_user_ms", sort_by=_SESSION)
+    return DayTable(spark, path, schema, day_of="last_user_ms", sort_by=[*SESSION_KEY, "start_ms"])
 
 
 def latest_session_table(spark: SparkSession, path: str, n_buckets: int = 16) -> Table:
-    """One row per device and product, in folders by a hash of the two. Keep ``n_buckets`` for good."""
+    """One row per device and product, in folders by a hash of the two. A table keeps its ``n_buckets``."""
     schema = StructType.fromDDL(f"{_SESSION_COLUMNS}, n_user_events bigint")
     bucket = F.pmod(F.xxhash64(*SESSION_KEY), F.lit(n_buckets)).cast("string")
     return Table(spark, path, schema, {"bucket": bucket}, sort_by=SESSION_KEY)
 
 
-class _SettlingJob(ABC):
-    """Holds rows back until their event day is complete, then turns whole days into output.
-
-    A row's session depends only on earlier rows, so it is final once the row lies before the horizon. Rows
-    wait in day folders and are read once more, when their day settles. Sessions that run on past the horizon
-    are carried to the next day as one row each.
-    """
-
-    def __init__(self, output: DayTable, settings: StreamSettings, rules: SessionRules = DEFAULT_RULES):
-        self.output = output
-        self.rules = rules
-        self._settings = settings
-        self._waiting = DayTable(output.spark, f"{settings.state_path}/waiting", RAW_LOG, day_of="timestamp")
-        self._open = _carried_sessions(output.spark, f"{settings.state_path}/open", "n_rows bigint")
-
-    def start(self, logs: DataFrame) -> StreamingQuery:
-        """Run on a stream of log rows with ``arrival_date``."""
-        return start_batches(logs, self._stage_batch, self.output.journal, self._settings)
-
-    def release_all(self) -> None:
-        """Settle everything that is held back. For a stream that has ended for good."""
-        self.output.journal.recover()
-        self.output.journal.commit(self._settle(no_rows(self.output.spark, RAW_LOG), date.max))
-
-    @abstractmethod
-    def _result(self, rows: DataFrame, sessions: DataFrame, is_closed: Column) -> DataFrame:
-        """The output for settled ``rows`` and the ``sessions`` that reach into their days."""
-
-    def _sessions(self, rows: DataFrame, carried: DataFrame) -> DataFrame:
-        """The sessions of settled rows, continuing the carried ones. ``n_rows`` is what was carried."""
-        return _extend(carried, user_cells(rows, self.rules), self.rules, F.sum("n_rows").alias("n_rows"))
-
-    def _stage_batch(self, batch: DataFrame) -> Change:
-        extent = inspect_batch(batch)
-        if extent is None:
-            return Change()
-        rows = accepted_rows(batch).select(LOG_COLUMNS)
-        is_settled = F.col("timestamp") < midnight_ms(extent.horizon)
-        change = self._waiting.stage(rows.where(~is_settled))
-        if min([extent.first_day, *self._waiting.days(), *self._open.days()]) < extent.horizon:
-            change += self._settle(rows.where(is_settled), extent.horizon)
-        return change
-
-    def _settle(self, fresh: DataFrame, horizon: date) -> Change:
-        days = [day for day in self._waiting.days() if day < horizon]
-        rows = self._waiting.read_days(days).unionByName(fresh)
-        is_closed = F.col("end_ms") < midnight_ms(horizon)
-        with cached(self._sessions(rows, self._open.read())) as sessions:
-            return (
-                self.output.stage(self._result(rows, sessions, is_closed))
-                + self._open.stage(sessions.where(~is_closed))
-                + self._open.retire_days(self._open.days())
-                + self._waiting.retire_days(days)
-            )
-
+def start_enrichment(
+    logs: DataFrame, store: SessionStore, settings: StreamSettings, rules: SessionRules = DEFAULT_RULES
+) -> StreamingQuery:
+    """Append every row to the store once, when no later arrival can change its session id."""
+    return start_batches(logs, _enrichment_room(store, settings, rules).stage_batch, store.journal, settings)
 
-class SessionEnrichment(_SettlingJob):
-    """Appends every row to a session store once, when no later arrival can change its id."""
 
-    def _result(self, rows: DataFrame, sessions: DataFrame, is_closed: Column) -> DataFrame:
-        return label_rows(rows, sessions, self.rules)
+def finish_enrichment(store: SessionStore, settings: StreamSettings, rules: SessionRules = DEFAULT_RULES) -> None:
+    """Append the rows that ``start_enrichment`` still holds back. For a stream that has ended for good."""
+    store.journal.recover()
+    store.journal.commit(_enrichment_room(store, settings, rules).stage_end())
 
 
-class ClosedSessions(_SettlingJob):
-    """Appends every session to a ``closed_session_table`` once, when no later arrival can change it."""
+def start_closed_sessions(
+    logs: DataFrame, output: DayTable, settings: StreamSettings, rules: SessionRules = DEFAULT_RULES
+) -> StreamingQuery:
+    """Append every session to a ``closed_session_table`` once, when no later arrival can change it."""
+    carried = CarriedSessions(output.spark, settings.state_path, rules, "n_rows bigint")
 
-    def _sessions(self, rows: DataFrame, carried: DataFrame) -> DataFrame:
-        sessions = super()._sessions(rows, carried)
-        held = join_sessions(rows, sessions, self.rules).select(sessions.columns).withColumn("n_rows", F.lit(1))
-        identity = [name for name in sessions.columns if name != "n_rows"]
-        return held.unionByName(sessions).groupBy(identity).agg(F.sum("n_rows").alias("n_rows"))
+    def settle(rows: DataFrame, horizon: date) -> Change:
+        # Each session brings the rows counted on earlier days, and each settled row in it adds one.
+        spans = carried.extended_by(user_cells(rows, rules), F.sum("n_rows").alias("n_rows"))
+        held = join_sessions(rows, spans, rules).select(spans.columns).withColumn("n_rows", F.lit(1))
+        counted = held.unionByName(spans).groupBy(spans.drop("n_rows").columns).agg(F.sum("n_rows").alias("n_rows"))
+        with cached(counted) as sessions:
+            return output.stage(_with_id(sessions.where(is_closed(horizon)))) + carried.stage_carry(sessions, horizon)
 
-    def _result(self, rows: DataFrame, sessions: DataFrame, is_closed: Column) -> DataFrame:
-        return _with_id(sessions.where(is_closed))
+    room = WaitingRoom(settings.state_path, carried, settle)
+    return start_batches(logs, room.stage_batch, output.journal, settings)
 
 
 def start_latest_sessions(
@@ -124,35 +78,29 @@ def start_latest_sessions(
     A late event can join the latest session to earlier ones, so the state holds every session that such an
     event could still reach. Only keys whose latest session changed are upserted.
     """
-    recent = _carried_sessions(lookup.spark, f"{settings.state_path}/recent")
+    carried = CarriedSessions(lookup.spark, settings.state_path, rules)
 
     def stage(batch: DataFrame) -> Change:
         extent = inspect_batch(batch)
         if extent is None:
             return Change()
         cells = user_cells(accepted_rows(batch), rules).withColumn("is_changed", F.lit(True))
-        with cached(_extend(recent.read(), cells, rules, F.bool_or("is_changed").alias("is_changed"))) as sessions:
-            latest = F.max(F.struct("start_ms", "last_user_ms", "n_user_events", "is_changed")).alias("latest")
+        latest = F.max(F.struct("start_ms", "last_user_ms", "n_user_events", "is_changed")).alias("latest")
+        with cached(carried.extended_by(cells, F.bool_or("is_changed").alias("is_changed"))) as sessions:
             changed = sessions.groupBy(SESSION_KEY).agg(latest).select(*SESSION_KEY, "latest.*").where("is_changed")
-            return (
-                lookup.stage_upsert(_with_id(changed), SESSION_KEY)
-                + recent.stage(sessions.where(F.col("end_ms") >= midnight_ms(extent.horizon)))
-                + recent.retire_days(recent.days())
-            )
+            return lookup.stage_upsert(_with_id(changed), SESSION_KEY) + carried.stage_carry(sessions, extent.horizon)
 
     return start_batches(logs, stage, lookup.journal, settings)
 
 
-def _carried_sessions(spark: SparkSession, path: str, *further_columns: str) -> DayTable:
-    """A state table of sessions that may still grow, by the day on which they would end."""
-    columns = "device_id string, product string, start_ms bigint, last_user_ms bigint, end_ms bigint, n_user_events bigint"
-    return DayTable(spark, path, StructType.fromDDL(", ".join([columns, *further_columns])), day_of="end_ms")
+def _enrichment_room(store: SessionStore, settings: StreamSettings, rules: SessionRules) -> WaitingRoom:
+    carried = CarriedSessions(store.spark, settings.state_path, rules)
 
+    def settle(rows: DataFrame, horizon: date) -> Change:
+        with cached(carried.extended_by(user_cells(rows, rules))) as sessions:
+            return store.stage(label_rows(rows, sessions, rules)) + carried.stage_carry(sessions, horizon)
 
-def _extend(carried: DataFrame, cells: DataFrame, rules: SessionRules, *aggregates: Column) -> DataFrame:
-    """Merge new cells into carried sessions."""
-    spans = carried.withColumnRenamed("start_ms", "first_user_ms").unionByName(cells, allowMissingColumns=True)
-    return merge_spans(spans, rules, *aggregates).withColumn("end_ms", session_end(rules))
+    return WaitingRoom(settings.state_path, carried, settle)
 
 
 def _with_id(sessions: DataFrame) -> DataFrame:
