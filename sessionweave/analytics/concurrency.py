@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionweave.config import DEFAULT_RULES, SessionRules
-from sessionweave.functions.epoch import MS_PER_DAY, MS_PER_MINUTE, days_between, floor_div, midnight_ms, utc_date
+from sessionweave.functions.bins import bin_of
+from sessionweave.functions.epoch import MS_PER_DAY, MS_PER_MINUTE, days_between, midnight_ms, utc_date
 from sessionweave.operators.joins import interval_join
 from sessionweave.operators.spans import find_sessions, session_bin_ms, session_end
 
@@ -14,7 +15,7 @@ _SWEEP_BLOCK_MS = 5 * MS_PER_MINUTE
 def peak_concurrency(logs: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
     """Per product and day, the sessions open that day, the most open at once, and when that first happens.
 
-    A sweep over openings and closings, run within five-minute blocks. Each block reports its net change
+    A sweep over openings and closings, run within blocks of a few minutes. Each block reports its net change
     and its own peak; adding the level at which a block begins then gives the peak of the day.
     """
     day = ["product", "open_date"]
@@ -38,7 +39,7 @@ def peak_concurrency(logs: DataFrame, rules: SessionRules = DEFAULT_RULES) -> Da
     # The greatest of these structs is the highest level at its earliest instant.
     peak = F.max(F.struct("level", F.bitwise_not("at_ms").alias("earliness"), "at_ms")).alias("peak")
     blocks = (
-        changes.withColumn("block", floor_div("at_ms", _SWEEP_BLOCK_MS))
+        changes.withColumn("block", bin_of("at_ms", _SWEEP_BLOCK_MS))
         .withColumn("level", F.sum("delta").over(Window.partitionBy(*day, "block").orderBy("at_ms")))
         .groupBy(*day, "block")
         .agg(F.sum("delta").alias("delta"), F.sum("opened").alias("opened"), peak)

@@ -19,9 +19,9 @@ def user_pauses(logs: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFra
     """Every ``pause_ms`` between neighbouring distinct user event times of a device and product."""
     instants = logs.where(is_user_event(rules)).select(*SESSION_KEY, "timestamp").distinct()
     return (
-        with_previous(instants, SESSION_KEY, cell_of(rules), ["timestamp"])
+        with_previous(instants, SESSION_KEY, cell_of(rules), "timestamp")
         .where(F.col("previous").isNotNull())
-        .select(*SESSION_KEY, elapsed("previous.timestamp", "timestamp").alias("pause_ms"))
+        .select(*SESSION_KEY, elapsed("previous", "timestamp").alias("pause_ms"))
     )
 
 
@@ -60,7 +60,7 @@ def compare_gaps(
 
     reach = F.least(shifted("last_user_ms", widest), F.col("next_start_ms") - 1)
     reaches = finest.withColumns({"from_ms": F.col("start_ms"), "to_ms": reach})
-    technical = interval_join(logs.where(~is_user_event(rules)), reaches, SESSION_KEY, widest // 2 + 1, how="left")
+    technical = interval_join(logs.where(~is_user_event(rules)), reaches, SESSION_KEY, widest, how="left")
     idle = F.col("timestamp") - F.col("last_user_ms")
     outside = per_gap(technical, lambda gap_ms: (F.count_if(exceeds(idle, gap_ms)).alias("outside_rows"),))
 

@@ -1,7 +1,7 @@
 """The order of events inside sessions: transitions, funnels and paths.
 
 One session can last for days and hold a large share of all rows, so events are only ever ordered within a
-cell (see ``operators.spans``), and cells are then put together.
+short stretch of time, such as a cell (see ``operators.spans``), and the stretches are then put together.
 """
 
 from collections.abc import Sequence
@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sessionweave.config import DEFAULT_RULES, SessionRules
-from sessionweave.functions.sessions import is_user_event
+from sessionweave.functions.sessions import is_user_event, within_gap
 from sessionweave.operators.copies import fold_copies
 from sessionweave.operators.joins import lookup_join
-from sessionweave.operators.scans import with_previous
-from sessionweave.operators.spans import cell_of, chain_spans, find_sessions, join_sessions
+from sessionweave.operators.scans import overlapping_blocks
+from sessionweave.operators.spans import cell_of, chain_spans
 from sessionweave.schema import LOG_COLUMNS, SESSION_KEY
-from sessionweave.scratch import materialize
+from sessionweave.scratch import cached, materialize
 
 _SESSION = [*SESSION_KEY, "start_ms"]
 _PATH_SEPARATOR = ">"
@@ -26,19 +26,30 @@ def count_transitions(logs: DataFrame, rules: SessionRules = DEFAULT_RULES) -> D
     """Per product, how often and how quickly one event follows another inside a session.
 
     Rows of one millisecond are ordered by event. ``share`` is taken among the transitions from one event.
+
+    Two neighbours share a session exactly if the last user event up to the first is at most a gap before the
+    second. That looks back one gap only, so the sessions themselves are never built.
     """
-    located = join_sessions(logs, find_sessions(logs, rules), rules).select(*LOG_COLUMNS, "start_ms")
-    pairs = with_previous(fold_copies(located), _SESSION, cell_of(rules), ["timestamp", "event", "n_copies"])
+    timestamp, event = F.col("timestamp"), F.col("event")
+    in_time = Window.partitionBy(*SESSION_KEY, "block").orderBy(timestamp)
+    in_order = in_time.orderBy(timestamp, event)
+    neighbours = (
+        overlapping_blocks(fold_copies(logs.select(LOG_COLUMNS)), rules.gap_ms)
+        .withColumns({f"next_{name}": F.lead(name).over(in_order) for name in ("timestamp", "event", "is_borrowed")})
+        .withColumn("last_user_ms", F.max(F.when(is_user_event(rules), timestamp)).over(in_time))
+    )
 
-    def transitions(from_event: Column, count: Column, pause_ms: Column) -> Column:
-        return F.struct(from_event.alias("from_event"), count.alias("count"), pause_ms.cast("double").alias("pause_ms"))
+    def transitions(target: str, count: Column) -> Column:
+        arrival = F.col(f"{target}timestamp")
+        pause_ms = (arrival - timestamp).cast("double").alias("pause_ms")
+        counts_here = within_gap(F.col("last_user_ms"), arrival, rules) & ~F.col(f"{target}is_borrowed")
+        return F.when(counts_here, F.struct(F.col(f"{target}event").alias("to_event"), count.alias("count"), pause_ms))
 
-    from_previous = transitions(F.col("previous.event"), F.lit(1), F.col("timestamp") - F.col("previous.timestamp"))
-    among_copies = transitions(F.col("event"), F.col("n_copies") - 1, F.lit(0))
+    to_next, among_copies = transitions("next_", F.lit(1)), transitions("", F.col("n_copies") - 1)
     n_transitions = F.col("n_transitions")
     return (
-        pairs.select("product", F.col("event").alias("to_event"), F.inline(F.array(from_previous, among_copies)))
-        .where(F.col("from_event").isNotNull() & (F.col("count") > 0))
+        neighbours.select("product", event.alias("from_event"), F.inline(F.array(to_next, among_copies)))
+        .where(F.col("count") > 0)
         .groupBy("product", "from_event", "to_event")
         .agg(F.sum("count").alias("n_transitions"), F.sum("pause_ms").alias("total_ms"))
         .withColumn("share", n_transitions / F.sum(n_transitions).over(Window.partitionBy("product", "from_event")))
@@ -107,9 +118,10 @@ def top_paths(
     Spelling out a path takes one task. A path of more than ``long_path_steps`` is therefore spelt out only
     if it could rank: if its product has enough sessions with a path of that very length. No path is cut.
     """
-    pieces = materialize(_path_pieces(logs, rules), "path-pieces")
+    with cached(_cell_steps(logs, rules)) as cells:
+        pieces = materialize(_path_pieces(cells, rules), "path-pieces")
     is_long = F.col("n_steps") > long_path_steps
-    leaders = _rank_paths(_count_paths(pieces.where(~is_long)), top)
+    leaders = materialize(_rank_paths(_count_paths(pieces.where(~is_long)), top), "path-leaders")
     long_pieces = pieces.where(is_long)
     if long_pieces.isEmpty():
         return leaders
@@ -125,23 +137,28 @@ def top_paths(
     return _rank_paths(leaders.drop("position").unionByName(long_paths), top)
 
 
-def _path_pieces(logs: DataFrame, rules: SessionRules) -> DataFrame:
-    """Per session and cell, the ``steps`` that the cell adds to the path, and the whole path's ``n_steps``."""
-    events, steps = F.col("events"), F.col("steps")
+def _cell_steps(logs: DataFrame, rules: SessionRules) -> DataFrame:
+    """Per key and cell, the span of its user events and their ``steps``, with runs reduced to one."""
+    timeline = F.col("timeline")
+    changes = F.filter(timeline, lambda entry, index: ~entry["event"].eqNullSafe(F.get(timeline, index - 1)["event"]))
     # The set is bounded by the milliseconds of a cell times the kinds of user event.
-    cells = (
+    return (
         logs.where(is_user_event(rules))
         .groupBy(*SESSION_KEY, cell_of(rules).alias("cell"))
         .agg(F.sort_array(F.collect_set(F.struct("timestamp", "event"))).alias("timeline"))
         .select(
             *SESSION_KEY,
             "cell",
-            F.array_min("timeline.timestamp").alias("first_user_ms"),
-            F.array_max("timeline.timestamp").alias("last_user_ms"),
-            F.col("timeline.event").alias("events"),
+            F.element_at(timeline, 1)["timestamp"].alias("first_user_ms"),
+            F.element_at(timeline, -1)["timestamp"].alias("last_user_ms"),
+            changes["event"].alias("steps"),
         )
-        .withColumn("steps", F.filter(events, lambda event, index: ~event.eqNullSafe(F.get(events, index - 1))))
     )
+
+
+def _path_pieces(cells: DataFrame, rules: SessionRules) -> DataFrame:
+    """Per session and cell, the ``steps`` that the cell adds to the path, and the whole path's ``n_steps``."""
+    steps = F.col("steps")
     outlines = cells.withColumns(
         {"first_step": F.element_at(steps, 1), "last_step": F.element_at(steps, -1), "size": F.size(steps)}
     )

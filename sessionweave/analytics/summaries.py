@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionweave.config import DEFAULT_RULES, SessionRules
-from sessionweave.functions.epoch import MS_PER_MINUTE, elapsed, floor_div, utc_date
+from sessionweave.functions.bins import bin_of
+from sessionweave.functions.epoch import MS_PER_MINUTE, elapsed, utc_date
 from sessionweave.functions.sessions import build_session_id, is_user_event
 from sessionweave.operators.scans import with_running_total
 from sessionweave.operators.spans import find_sessions, join_sessions
@@ -75,7 +76,7 @@ def duration_percentiles(
     They are read off a cumulative histogram, so no task holds the durations of a whole product.
     """
     histogram = measure_sessions(logs, rules).groupBy("product", "duration_ms").count()
-    ranked = with_running_total(histogram, ["product"], floor_div("duration_ms", MS_PER_MINUTE), "duration_ms", "count")
+    ranked = with_running_total(histogram, ["product"], bin_of("duration_ms", MS_PER_MINUTE), "duration_ms", "count")
 
     def percentile(percent: int) -> Column:
         is_reached = F.col("running_total") * 100 >= F.col("group_total") * percent

@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from sessionweave.config import JobConfig
 from sessionweave.functions.epoch import MS_PER_DAY, midnight_ms
 from sessionweave.operators.enrich import enrich_logs
+from sessionweave.plans.enrichment import stage_enriched
 from sessionweave.schema import DELIVERED_LOG, LOG_COLUMNS, NO_SESSION
 from sessionweave.scratch import scratch_folder
 from sessionweave.sources.tables import DayTable
@@ -57,5 +58,6 @@ def _label_both_ways(raw_logs: DataFrame, config: JobConfig) -> DataFrame:
     single_run = enrich_logs(raw_logs.select(DELIVERED_LOG.fieldNames()), None, config.rules)
     deliveries.append(single_run.withColumnRenamed("session_id", "single_id"))
     for day in deliveries.days():
-        output.append(enrich_logs(deliveries.read_days([day]), output.lookback(day, config.lookback_days), config.rules))
+        history = output.lookback(day, config.lookback_days)
+        output.journal.commit(stage_enriched(deliveries.read_days([day]), history, output, config.rules))
     return output.read()

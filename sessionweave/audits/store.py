@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionweave.config import DEFAULT_RULES, SessionRules
-from sessionweave.functions.epoch import days_between, floor_div, utc_date
+from sessionweave.functions.bins import bin_of
+from sessionweave.functions.epoch import days_between, utc_date
 from sessionweave.functions.sessions import build_session_id, has_session, is_user_event, within_gap
 from sessionweave.operators.spans import cell_of, session_bin_ms
 from sessionweave.schema import NO_SESSION, SESSION_KEY, SESSION_LOG_COLUMNS, STORED_SESSION_KEY
@@ -87,7 +88,7 @@ def _with_overlap(sessions: DataFrame, block_ms: int) -> DataFrame:
     In start order, a session overlaps another if an earlier one reaches its start or the next one starts
     before its end. Sessions are ordered within blocks of time, and one row per block tells the rest.
     """
-    blocked = sessions.withColumn("block", floor_div("first_ms", block_ms))
+    blocked = sessions.withColumn("block", bin_of("first_ms", block_ms))
     by_block = Window.partitionBy(*SESSION_KEY).orderBy("block")
     around = (
         blocked.groupBy(*SESSION_KEY, "block")

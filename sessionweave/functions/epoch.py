@@ -18,20 +18,6 @@ _LONG_MIN = -(2**63)
 _LONG_MAX = 2**63 - 1
 
 
-def _as_column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
-def _epoch_day(day: date) -> int:
-    return (day - date(1970, 1, 1)).days
-
-
-def floor_div(value: Column | str, divisor: int) -> Column:
-    """Integer division that rounds down, exact for every 64-bit value."""
-    value = _as_column(value)
-    return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("long")
-
-
 def shifted(instant: Column | str, delta_ms: int) -> Column:
     """``instant + delta_ms``, stopping at the ends of the 64-bit range. Null stays null."""
     instant = _as_column(instant)
@@ -48,10 +34,17 @@ def elapsed(earlier: Column | str, later: Column | str) -> Column:
 
 def utc_date(instant: Column | str = "timestamp") -> Column:
     """The UTC day of an instant. Instants outside the years 1 to 9999 fall on the nearest day inside."""
-    day = floor_div(instant, MS_PER_DAY)
-    clamped = F.when(day < _epoch_day(date.min), _epoch_day(date.min))
-    clamped = clamped.when(day > _epoch_day(date.max), _epoch_day(date.max)).otherwise(day)
-    return F.date_from_unix_date(clamped.cast("int"))
+    instant, first_day = _as_column(instant), _epoch_day(date.min)
+    first_ms, last_ms = F.lit(first_day * MS_PER_DAY), F.lit(_epoch_day(date.max) * MS_PER_DAY)
+    # Counted from the first day, time is never negative, so the division rounds down.
+    days = F.call_function("div", F.least(F.greatest(instant, first_ms), last_ms) - first_ms, F.lit(MS_PER_DAY))
+    return F.when(instant.isNotNull(), F.date_from_unix_date((days + first_day).cast("int")))
+
+
+def midnight_ms(day: Column | date) -> Column:
+    """The first instant of a UTC day."""
+    number = F.lit(_epoch_day(day)) if isinstance(day, date) else F.unix_date(day)
+    return number.cast("long") * MS_PER_DAY
 
 
 def days_between(first: Column, last: Column) -> Column:
@@ -65,12 +58,14 @@ def by_day(numbers: Mapping[date, int], day: Column) -> Column:
     return F.create_map(*pairs).cast("map<date, bigint>")[day]
 
 
-def midnight_ms(day: Column | date) -> Column:
-    """The first instant of a UTC day."""
-    number = F.lit(_epoch_day(day)) if isinstance(day, date) else F.unix_date(day)
-    return number.cast("long") * MS_PER_DAY
-
-
 def lag_days() -> Column:
     """Days from a row's event day to its ``arrival_date``; negative if the device's clock runs ahead."""
     return F.datediff("arrival_date", utc_date())
+
+
+def _as_column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
+def _epoch_day(day: date) -> int:
+    return (day - date(1970, 1, 1)).days

@@ -7,9 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from sessionweave.functions.bins import bin_of
 from sessionweave.functions.digests import content_digest
-from sessionweave.functions.epoch import by_day, floor_div, utc_date
-from sessionweave.schema import SESSION_LOG_COLUMNS
+from sessionweave.functions.epoch import by_day, utc_date
+from sessionweave.schema import SESSION_KEY, SESSION_LOG_COLUMNS
 from sessionweave.sources.store import SessionStore
 
 _ROWS_PER_STRETCH = 10_000
@@ -33,7 +34,8 @@ class CompactionError(RuntimeError):
 def compact_store(store: SessionStore, size: FileSize = DEFAULT_FILE_SIZE) -> list[date]:
     """Rewrite the days that have more files than their size calls for, and return these days.
 
-    The new files are read back and compared with the old ones before they take their place.
+    The new files are sorted by key and time, which compresses ids well. They are read back and compared with
+    the old ones before they take their place.
     """
     store.journal.recover()
     files = {day: entries for day, entries in store.files_by_day().items() if len(entries) > 1}
@@ -49,7 +51,8 @@ def compact_store(store: SessionStore, size: FileSize = DEFAULT_FILE_SIZE) -> li
     if not wanted:
         return []
 
-    rewritten = store.stage(_deal_into_files(store.read_days(wanted), wanted), rebalance=False)
+    dealt = _deal_into_files(store.read_days(wanted), wanted)
+    rewritten = store.stage(dealt, rebalance=False, sort_by=[*SESSION_KEY, "timestamp"])
     if _digests_by_day(store.read_staged(rewritten)) != {day: digests[day] for day in wanted}:
         raise CompactionError(f"the rewritten files of {store.path} differ from the old ones")
     store.journal.commit(store.retire_days(wanted) + rewritten)
@@ -66,6 +69,6 @@ def _deal_into_files(rows: DataFrame, wanted: dict[date, int]) -> DataFrame:
     Rows are dealt out in stretches of the file they come from. That keeps sessions together, comes out the
     same when a task is run again, and is even however often a row or a key repeats.
     """
-    stretch = F.xxhash64("_metadata.file_name", floor_div("_metadata.row_index", _ROWS_PER_STRETCH))
+    stretch = F.xxhash64("_metadata.file_name", bin_of("_metadata.row_index", _ROWS_PER_STRETCH))
     numbered = rows.withColumn("file_no", F.pmod(stretch, by_day(wanted, utc_date())))
     return numbered.repartition(sum(wanted.values()), utc_date(), "file_no")

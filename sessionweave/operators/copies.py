@@ -21,12 +21,14 @@ def unfold_copies(folded: DataFrame, spread_by: list[str]) -> DataFrame:
     A large count is cut into chunks, and the chunks are spread over the cluster by their number and the
     ``spread_by`` columns before they are unfolded.
     """
+    # Chunks are tiny until they are unfolded. Without a stated number, Spark would merge their partitions.
+    n_partitions = int(folded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     last_copy = F.col("n_copies") - 1
     chunk_start = F.col("chunk_start")
     chunk_end = F.least(chunk_start + (_COPIES_PER_CHUNK - 1), last_copy)
     return (
         folded.withColumn("chunk_start", F.explode(F.sequence(F.lit(0), last_copy, F.lit(_COPIES_PER_CHUNK))))
-        .repartition(*spread_by, chunk_start)
+        .repartition(n_partitions, *spread_by, chunk_start)
         .withColumn("copy_no", F.explode(F.sequence(chunk_start, chunk_end)))
         .drop("n_copies", "chunk_start")
     )

@@ -8,8 +8,8 @@ Per device and product, rows are ordered by time. Two earlier rows decide a new
   session and started one.
 
 For an ordinary key these are two running windows over one shuffle and one sort. A hot key's timeline is
-cut into five-minute *slices* instead. Each slice is summed up in one row, the summaries hand the anchor and
-the source on from slice to slice, and the same two windows then finish every slice on its own.
+cut into *slices* of a few minutes instead. Each slice is summed up in one row, the summaries hand the anchor
+and the source on from slice to slice, and the same two windows then finish every slice on its own.
 """
 
 from enum import IntEnum
@@ -18,11 +18,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sessionweave.config import DEFAULT_RULES, SessionRules
-from sessionweave.functions.epoch import MS_PER_MINUTE, floor_div
+from sessionweave.functions.bins import bin_of, bins_between
+from sessionweave.functions.epoch import MS_PER_MINUTE, shifted
 from sessionweave.functions.sessions import build_session_id, is_user_event, within_gap
 from sessionweave.operators.copies import fold_copies, unfold_copies
-from sessionweave.operators.hot_keys import split_hot_keys
-from sessionweave.operators.spans import sessionize
+from sessionweave.operators.hot_keys import hot_key_condition
+from sessionweave.operators.joins import lookup_join
+from sessionweave.operators.spans import session_bin_ms, sessionize
 from sessionweave.operators.validation import complete_rows
 from sessionweave.schema import NO_SESSION, SESSION_KEY, SESSION_LOG_COLUMNS
 
@@ -52,6 +54,21 @@ def enrich_logs(raw: DataFrame, history: DataFrame | None = None, rules: Session
     return _decide(raw, history, rules).drop("anchor")
 
 
+def relevant_history(raw: DataFrame, history: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
+    """A part of ``history`` that gives ``enrich_logs`` the same result as all of it.
+
+    A daily run has six days of history for one day of new rows, yet a stored row matters only if a new row
+    of its key follows within a gap. So only the bins of time that such a gap touches are kept. Bins are
+    named by a hash, whose collisions merely keep a few rows too many.
+    """
+    bin_ms, place = session_bin_ms(rules), [*SESSION_KEY, "timestamp"]
+    new = raw.select(place).unionByName(history.where(F.col("session_id").isNull()).select(place))
+    reach = bins_between(shifted("timestamp", -max(rules.gap_ms, 0)), "timestamp", bin_ms)
+    needed = new.withColumn("bin", F.explode(reach)).select(F.xxhash64(*SESSION_KEY, "bin").alias("bin")).distinct()
+    binned = history.withColumn("bin", F.xxhash64(*SESSION_KEY, bin_of("timestamp", bin_ms)))
+    return lookup_join(binned, needed, ["bin"], "left_semi").select(SESSION_LOG_COLUMNS)
+
+
 def trace_decisions(raw: DataFrame, history: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
     """The result of ``enrich_logs`` with the grounds for every id.
 
@@ -81,11 +98,12 @@ def _decide(raw: DataFrame, history: DataFrame | None, rules: SessionRules) -> D
     logs = raw.withColumn("session_id", F.lit(None).cast("string"))
     if history is not None:
         logs = logs.unionByName(history.select(SESSION_LOG_COLUMNS), allowMissingColumns=True)
-    ordinary, hot = split_hot_keys(complete_rows(logs), SESSION_KEY)
-    decided = _decide_by_key(ordinary, rules).select(*logs.columns, "anchor")
-    if hot is None:
-        return decided
-    return decided.unionByName(_decide_by_slice(hot, rules).select(decided.columns))
+    logs, columns = complete_rows(logs), [*logs.columns, "anchor"]
+    is_hot = hot_key_condition(logs, SESSION_KEY)
+    if is_hot is None:
+        return _decide_by_key(logs, rules).select(columns)
+    ordinary, hot = _decide_by_key(logs.where(~is_hot), rules), _decide_by_slice(logs.where(is_hot), rules)
+    return ordinary.select(columns).unionByName(hot.select(columns))
 
 
 def _decide_by_key(logs: DataFrame, rules: SessionRules) -> DataFrame:
@@ -99,7 +117,7 @@ def _decide_by_slice(logs: DataFrame, rules: SessionRules) -> DataFrame:
     folded = fold_copies(logs)
     others = [name for name in folded.columns if name not in _ORDER + SESSION_KEY]
     timeline = Window.partitionBy(*_SLICE_KEY).orderBy(*_ORDER, *others)
-    sliced = folded.withColumn("slice", F.coalesce(floor_div("timestamp", _SLICE_MS), F.lit(0)))
+    sliced = folded.withColumn("slice", F.coalesce(bin_of("timestamp", _SLICE_MS), F.lit(0)))
     anchored = _with_anchors(sliced, timeline, rules)
     continued = anchored.join(_inherited_state(anchored, rules), _SLICE_KEY, "left").withColumn(
         "anchor", F.coalesce("anchor", "inherited_anchor")

@@ -1,6 +1,6 @@
-"""Separate the few keys that are too large for one task from the many that are not."""
+"""Find the few keys that are too large for one task."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.sessionweave.hotKeyRows"
@@ -10,12 +10,12 @@ _DEFAULT_HOT_KEY_ROWS = 100_000
 _MAX_HOT_KEYS = 20_000
 
 
-def split_hot_keys(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame | None]:
-    """Split rows into those of ordinary keys and those of hot keys; None if no key is hot.
+def hot_key_condition(rows: DataFrame, keys: list[str]) -> Column | None:
+    """A condition that is true for the rows of hot keys and false for all others; None if no key is hot.
 
     Runs one job that counts rows per key hash, combining before the shuffle. The heaviest 20,000 keys at
-    most count as hot, which bounds the list sent to the tasks and leaves no ordinary key with more than a
-    20,000th of the rows. Every row is in exactly one part, together with all other rows of its key.
+    most count as hot, which bounds the list sent to the tasks and leaves no other key with more than a
+    20,000th of the rows. The condition only chooses how a key is processed, never what comes out.
     """
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
     key_hash = F.xxhash64(*keys)
@@ -26,7 +26,4 @@ def split_hot_keys(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFra
         .orderBy(F.desc("count"))
         .take(_MAX_HOT_KEYS)
     )
-    if not heaviest:
-        return rows, None
-    is_hot = key_hash.isin([key.key_hash for key in heaviest])
-    return rows.where(~is_hot), rows.where(is_hot)
+    return key_hash.isin([key.key_hash for key in heaviest]) if heaviest else None

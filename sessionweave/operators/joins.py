@@ -1,9 +1,15 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
 
-from pyspark.sql import DataFrame
+Both join on a 64-bit hash of the key and check the key itself as a range condition, so a collision cannot
+change the result. Spark then sorts by radix instead of comparing texts. And since no aggregation is
+partitioned by that hash, both sides come straight from a shuffle, which adaptive execution needs in order to
+split a hot partition.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionweave.functions.epoch import floor_div
+from sessionweave.functions.bins import bin_of, bins_between
 
 
 def interval_join(
@@ -22,24 +28,28 @@ def interval_join(
 
     The result has the columns of ``points``, then those of ``intervals`` less its keys and bounds.
     """
-    bins = F.sequence(floor_div("from_ms", bin_ms), floor_div("to_ms", bin_ms))
-    renamed = {key: f"interval_{key}" for key in keys}
-    binned = intervals.withColumn("bin", F.explode(bins)).withColumnsRenamed(renamed)
+
+    def place(instant: str) -> Column:
+        return F.struct(*keys, F.col(instant).alias("instant"))
+
+    binned = (
+        intervals.withColumn("bin", F.explode(bins_between("from_ms", "to_ms", bin_ms)))
+        .withColumns({"bin": F.xxhash64(*keys, "bin"), "from_place": place("from_ms"), "to_place": place("to_ms")})
+        .drop(*keys, "from_ms", "to_ms")
+    )
     matches = [
-        *(F.col(key) == F.col(other) for key, other in renamed.items()),
-        floor_div(at, bin_ms) == F.col("bin"),
-        F.col(at).between(F.col("from_ms"), F.col("to_ms")),
+        F.xxhash64(*keys, bin_of(at, bin_ms)) == F.col("bin"),
+        place(at).between(F.col("from_place"), F.col("to_place")),
     ]
-    return points.join(binned, matches, how).drop("bin", "from_ms", "to_ms", *renamed.values())
+    return points.join(binned, matches, how).drop("bin", "from_place", "to_place")
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join skewed ``rows`` to a ``lookup`` that was aggregated to one row per key.
+    """Join skewed ``rows`` to a ``lookup`` that has one row per key. Null keys match each other.
 
-    Adaptive execution splits a hot partition only if both sides of a join come straight from a shuffle.
-    A plain join would reuse the shuffle of the aggregation and so lose that; joining on the keys packed
-    into a struct gives the lookup a shuffle of its own. It also makes null keys match each other.
+    The key columns must have the same types on both sides.
     """
-    values = [name for name in lookup.columns if name not in keys]
-    packed = lookup.select(F.struct(*keys).alias("lookup_key"), *values)
-    return rows.join(packed, F.struct(*keys) == F.col("lookup_key"), how).drop("lookup_key")
+    key, key_hash = F.struct(*keys), F.xxhash64(*keys)
+    packed = lookup.withColumns({"lookup_key": key, "lookup_hash": key_hash}).drop(*keys)
+    matches = [key_hash == F.col("lookup_hash"), key.between(F.col("lookup_key"), F.col("lookup_key"))]
+    return rows.join(packed, matches, how).drop("lookup_key", "lookup_hash")

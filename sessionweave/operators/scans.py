@@ -1,28 +1,44 @@
 """Ordered scans over groups that may be too large for one task.
 
-The caller names a *block* expression that never falls as the order rises. Rows are ordered only within
-their block; across a whole group, just one summary row per block is.
+A group is cut into *blocks* by an expression that never falls as the order rises. Rows are ordered only
+within their block; across a whole group, at most one summary row per block is.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sessionweave.functions.bins import bin_of, bins_between
+from sessionweave.functions.epoch import shifted
 
-def with_previous(rows: DataFrame, group: list[str], block: Column, order: list[str]) -> DataFrame:
-    """The ``group`` and ``order`` columns of every row, and ``previous``: the order values of the row before.
+_REACHES_PER_BLOCK = 8
 
-    Rows must be distinct in these columns. ``previous`` is a struct, null for the first row of a group.
+
+def overlapping_blocks(rows: DataFrame, reach_ms: int) -> DataFrame:
+    """Add a ``block`` of time, for windows that look back ``reach_ms`` at most and so need no summaries.
+
+    Rows that close to the end of their block are repeated in the next one, where ``is_borrowed`` is true.
+    """
+    block_ms = _REACHES_PER_BLOCK * reach_ms
+    blocks = bins_between("timestamp", shifted("timestamp", reach_ms), block_ms)
+    is_borrowed = F.col("block") > bin_of("timestamp", block_ms)
+    return rows.withColumn("block", F.explode(blocks)).withColumn("is_borrowed", is_borrowed)
+
+
+def with_previous(rows: DataFrame, group: list[str], block: Column, order: str) -> DataFrame:
+    """The ``group`` and ``order`` columns of every row, and the ``previous`` value of ``order`` in its group.
+
+    Rows must be distinct in these columns. ``previous`` is null for the first row of a group.
     """
-    items = rows.select(*group, block.alias("block"), F.struct(*order).alias("item"))
-    in_block = Window.partitionBy(*group, "block").orderBy("item")
-    inner = items.withColumn("previous", F.lag("item").over(in_block)).where(F.col("previous").isNotNull())
+    blocked = rows.select(*group, order, block.alias("block"))
+    in_block = Window.partitionBy(*group, "block").orderBy(order)
+    inner = blocked.withColumn("previous", F.lag(order).over(in_block)).where(F.col("previous").isNotNull())
     first_of_block = (
-        items.groupBy(*group, "block")
-        .agg(F.min("item").alias("item"), F.max("item").alias("last_item"))
-        .withColumn("previous", F.lag("last_item").over(Window.partitionBy(*group).orderBy("block")))
-        .drop("last_item")
+        blocked.groupBy(*group, "block")
+        .agg(F.min(order).alias(order), F.max(order).alias("block_end"))
+        .withColumn("previous", F.lag("block_end").over(Window.partitionBy(*group).orderBy("block")))
+        .drop("block_end")
     )
-    return inner.unionByName(first_of_block).select(*group, "item.*", "previous")
+    return inner.unionByName(first_of_block).drop("block")
 
 
 def with_running_total(rows: DataFrame, group: list[str], block: Column, order: str, value: str) -> DataFrame:

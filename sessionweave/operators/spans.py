@@ -1,36 +1,32 @@
 """Sessions of a set of logs on its own, without history.
 
-Time is cut into *cells* one gap wide. Two user events in a cell are at most a gap apart, so they share
-a session, and a cell is fully described by its first and last user event. That is a plain aggregate,
-combined before the shuffle. Only cells are then ordered per device and product: at most 288 a day with
-the default gap, however many rows the device sends. The rows themselves never enter a window.
+Time is cut into *cells* at most one gap wide. Two user events in a cell therefore share a session, and a cell
+is fully described by its first and last user event. That is a plain aggregate, combined before the shuffle.
+Only cells are then ordered per device and product: at most 330 a day with the default gap, however many rows
+the device sends. The rows themselves never enter a window.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionweave.config import DEFAULT_RULES, SessionRules
-from sessionweave.functions.epoch import floor_div, shifted
+from sessionweave.functions.bins import bin_of
+from sessionweave.functions.epoch import shifted
 from sessionweave.functions.sessions import build_session_id, is_user_event, within_gap
 from sessionweave.operators.joins import interval_join
 from sessionweave.schema import NO_SESSION, SESSION_KEY
 
-_CELLS_PER_BIN = 4
-
-
-def cell_ms(rules: SessionRules) -> int:
-    """The width of a cell: its first and last instant are exactly one gap apart."""
-    return rules.gap_ms + 1
+_GAPS_PER_BIN = 4
 
 
 def session_bin_ms(rules: SessionRules) -> int:
     """A bin width for ``interval_join`` at which a bin meets at most a handful of one key's sessions."""
-    return _CELLS_PER_BIN * cell_ms(rules)
+    return _GAPS_PER_BIN * rules.gap_ms
 
 
 def cell_of(rules: SessionRules) -> Column:
     """The cell of a row's timestamp."""
-    return floor_div("timestamp", cell_ms(rules))
+    return bin_of("timestamp", rules.gap_ms)
 
 
 def user_cells(logs: DataFrame, rules: SessionRules) -> DataFrame:

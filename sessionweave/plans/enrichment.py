@@ -5,16 +5,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sessionweave.config import DEFAULT_RULES, SessionRules
-from sessionweave.operators.enrich import enrich_logs
-from sessionweave.operators.validation import FieldCheck, check_fields
+from sessionweave.operators.enrich import enrich_logs, relevant_history
+from sessionweave.operators.validation import FieldCheck, check_fields, is_complete
 from sessionweave.schema import LOG_COLUMNS, SESSION_LOG
+from sessionweave.scratch import is_small, parsed_once, temporary_table
 from sessionweave.sources.files import literal_path
 from sessionweave.sources.journal import Change
 from sessionweave.sources.raw_csv import read_raw_files
-from sessionweave.scratch import cached
 from sessionweave.sources.store import SessionStore
+from sessionweave.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
@@ -64,9 +66,18 @@ def stage_run(
     refuse_incomplete: bool = False,
 ) -> Run:
     """Do the work of a run out of sight. The rows appear when the caller commits its change."""
-    with cached(raw) as rows:
+    path_if_bad = F.when(~is_complete(), F.col("file_path")).alias("file_path")
+    with parsed_once(raw.select(*LOG_COLUMNS, path_if_bad)) as rows:
         check = check_delivery(rows, refuse_incomplete)
-        return Run(store.stage(enrich_logs(rows.select(LOG_COLUMNS), history, rules)), check)
+        return Run(stage_enriched(rows.drop("file_path"), history, store, rules), check)
+
+
+def stage_enriched(rows: DataFrame, history: DataFrame | None, output: Table, rules: SessionRules) -> Change:
+    """The change that adds rows to ``output`` with their session ids. A large history is thinned first."""
+    if history is None or is_small(history):
+        return output.stage(enrich_logs(rows, history, rules))
+    with temporary_table(relevant_history(rows, history, rules), "history") as nearby:
+        return output.stage(enrich_logs(rows, nearby, rules))
 
 
 def check_delivery(raw: DataFrame, refuse_incomplete: bool = False) -> FieldCheck:

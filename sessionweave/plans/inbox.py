@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sessionweave.config import DEFAULT_RULES, SessionRules
-from sessionweave.operators.enrich import enrich_logs
+from sessionweave.plans.enrichment import stage_enriched
 from sessionweave.schema import LOG_COLUMNS
+from sessionweave.scratch import temporary_table
 from sessionweave.sources.csv_lines import accepted_rows, judge_lines, rejected_lines
-from sessionweave.scratch import cached
 from sessionweave.sources.store import SessionStore
-from sessionweave.sources.tables import Table
+from sessionweave.sources.tables import Table, stage_together
 
 
 def line_quarantine(spark: SparkSession, path: str) -> Table:
@@ -22,7 +22,12 @@ def line_quarantine(spark: SparkSession, path: str) -> Table:
 def ingest_lines(lines: DataFrame, store: SessionStore, quarantine: Table, rules: SessionRules = DEFAULT_RULES) -> None:
     """Append the good lines to the store, continuing its sessions, and the bad ones to the quarantine."""
     store.journal.recover()
-    with cached(judge_lines(lines)) as judged:
-        rows = accepted_rows(judged).select(LOG_COLUMNS)
-        enriched = enrich_logs(rows, store.history_for(rows, rules), rules)
-        store.journal.commit(store.stage(enriched) + quarantine.stage(rejected_lines(judged)))
+    judged = judge_lines(lines).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    with temporary_table(judged, "judged-lines") as parsed:
+        rows = accepted_rows(parsed).select(LOG_COLUMNS)
+        change = stage_together(
+            store.spark,
+            lambda: stage_enriched(rows, store.history_for(rows, rules), store, rules),
+            lambda: quarantine.stage(rejected_lines(parsed)),
+        )
+    store.journal.commit(change)

@@ -3,16 +3,16 @@
 from collections.abc import Mapping
 from dataclasses import replace
 from datetime import date
+from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
 from sessionweave.config import JobConfig
-from sessionweave.operators.enrich import enrich_logs
-from sessionweave.plans.enrichment import check_delivery
+from sessionweave.plans.enrichment import check_delivery, stage_enriched
 from sessionweave.schema import LOG_COLUMNS
-from sessionweave.scratch import cached
 from sessionweave.sources.store import SessionStore
+from sessionweave.spark import side_by_side
 
 
 def load_profiles(profiles: DataFrame, stores_root: str) -> dict[str, JobConfig]:
@@ -30,11 +30,15 @@ def run_profiles(
     raw: DataFrame, history_store: SessionStore, run_date: date, profiles: Mapping[str, JobConfig]
 ) -> dict[str, SessionStore]:
     """Append the delivery to each profile's store. All read their history from the same, unchanged store."""
-    stores = {}
-    with cached(raw) as rows:
-        check_delivery(rows, any(config.refuse_incomplete for config in profiles.values()))
-        for name, config in profiles.items():
-            history = history_store.lookback(run_date, config.lookback_days)
-            stores[name] = SessionStore(raw.sparkSession, config.store_path)
-            stores[name].append(enrich_logs(rows.select(LOG_COLUMNS), history, config.rules))
-    return stores
+    spark = raw.sparkSession
+    check_delivery(raw, any(config.refuse_incomplete for config in profiles.values()))
+
+    def run(config: JobConfig) -> SessionStore:
+        store = SessionStore(spark, config.store_path)
+        store.journal.recover()
+        history = history_store.lookback(run_date, config.lookback_days)
+        store.journal.commit(stage_enriched(raw.select(LOG_COLUMNS), history, store, config.rules))
+        return store
+
+    stores = side_by_side(spark, *(partial(run, config) for config in profiles.values()))
+    return dict(zip(profiles, stores, strict=True))

@@ -29,6 +29,7 @@ from sessionweave.sources.landing import RAW_SUFFIX
 from sessionweave.sources.sandbox import Sandbox
 from sessionweave.sources.snapshot import DEFAULT_RUN_DATE, Snapshot
 from sessionweave.sources.tables import no_rows
+from sessionweave.spark import side_by_side
 
 
 def daily_session_run(spark: SparkSession, snapshot_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -40,13 +41,19 @@ def daily_session_run(spark: SparkSession, snapshot_dir: str, run_date: date = D
 def enrich_files_with_history(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The rows appended by enriching all raw files against all store files in one run."""
     snapshot, sandbox = Snapshot(spark, snapshot_dir), Sandbox(spark)
-    sandbox.store.append(snapshot.session_logs)
-    return _enrich_everything(spark, snapshot, sandbox)
+    side_by_side(
+        spark,
+        lambda: sandbox.store.append(snapshot.session_logs),
+        lambda: sandbox.landing.deliver(snapshot.raw_logs, arrival=F.col("arrival_date")),
+    )
+    return _enrich_everything(spark, sandbox)
 
 
 def first_run_without_history(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The store that a first run creates from all raw files, when no store exists yet."""
-    return _enrich_everything(spark, Snapshot(spark, snapshot_dir), Sandbox(spark))
+    sandbox = Sandbox(spark)
+    sandbox.landing.deliver(Snapshot(spark, snapshot_dir).raw_logs, arrival=F.col("arrival_date"))
+    return _enrich_everything(spark, sandbox)
 
 
 def enrich_strict_clock(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -58,8 +65,7 @@ def enrich_strict_clock(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 def same_day_reruns(spark: SparkSession, snapshot_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The rows that each scheduled run of one day appends, while files land at their recorded times."""
     snapshot, sandbox = Snapshot(spark, snapshot_dir), Sandbox(spark)
-    sandbox.store.append(snapshot.processed_logs)
-    held = sandbox.hold_files(snapshot.delivery(run_date), snapshot.storage_listing)
+    held = sandbox.restore(snapshot.processed_logs, snapshot.delivery(run_date), snapshot.storage_listing)
     waiting = {file for file in held if file.landed_ms is not None}
     schedule = snapshot.run_schedule.where(F.col("run_date") == run_date).select("started_ms", "run_id")
 
@@ -76,8 +82,7 @@ def same_day_reruns(spark: SparkSession, snapshot_dir: str, run_date: date = DEF
 def backfill_arrival_days(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The rows that a backfill over all arrival days appends, with the day of the run that took them."""
     snapshot, sandbox = Snapshot(spark, snapshot_dir), Sandbox(spark)
-    sandbox.store.append(snapshot.processed_logs)
-    sandbox.restore_files(snapshot.raw_logs, snapshot.storage_listing)
+    sandbox.land(sandbox.restore(snapshot.processed_logs, snapshot.raw_logs, snapshot.storage_listing))
     job = DailyJob(spark, sandbox.config)
     appended = {day: job.store.read_files(run.change.files) for day, run in job.backfill().items()}
     return _tagged_union(spark, "arrival_date date", appended)
@@ -169,14 +174,12 @@ def retimed_replay_delivery(spark: SparkSession, snapshot_dir: str, run_date: da
 def _restored_job(spark: SparkSession, snapshot_dir: str, run_date: date) -> DailyJob:
     """The daily job in a sandbox that holds the whole store and one day's files and markers."""
     snapshot, sandbox = Snapshot(spark, snapshot_dir), Sandbox(spark)
-    sandbox.store.append(snapshot.session_logs)
-    sandbox.restore_files(snapshot.delivery(run_date), snapshot.storage_listing)
+    sandbox.land(sandbox.restore(snapshot.session_logs, snapshot.delivery(run_date), snapshot.storage_listing))
     return DailyJob(spark, sandbox.config)
 
 
-def _enrich_everything(spark: SparkSession, snapshot: Snapshot, sandbox: Sandbox) -> DataFrame:
+def _enrich_everything(spark: SparkSession, sandbox: Sandbox) -> DataFrame:
     landing, store = sandbox.landing, sandbox.store
-    landing.deliver(snapshot.raw_logs, arrival=F.col("arrival_date"))
     return store.read_files(enrich_files(spark, landing.files(), store.files(), store.path).change.files)
 
 

@@ -3,12 +3,16 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionweave.sources.files import literal_path
+from sessionweave.sources.files import FileSystem, literal_path
 
+SMALL_INPUT_SETTING = "spark.sessionweave.smallInputBytes"
+"""Session setting: input up to this size is simply read again, instead of being kept in a scratch table."""
+
+_DEFAULT_SMALL_INPUT_BYTES = 16 * 1024 * 1024
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -17,15 +21,34 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_scratch_root(spark).rstrip('/')}/sessionweave/{purpose}-{uuid.uuid4().hex}"
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether reading rows again costs less than a scratch table, by Spark's estimate from their files' sizes."""
+    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(_DEFAULT_SMALL_INPUT_BYTES)))
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to a scratch table and read them back.
 
-    That cuts their lineage and fixes their content, in a form that outlives any executor.
+    That cuts their lineage and fixes their content, in a form that outlives any executor. It also tells Spark
+    their size, so a join broadcasts them if they are under its threshold and shuffles them otherwise.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(literal_path(folder))
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, for rows needed only inside the block. The folder made here is removed after it."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    try:
+        yield _write_and_read(rows, folder)
+    finally:
+        FileSystem(rows.sparkSession).remove(folder)
+
+
+def parsed_once(rows: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Rows from text files, for several passes. Unless they are few, a temporary table saves parsing them again."""
+    return nullcontext(rows) if is_small(rows) else temporary_table(rows, "parsed")
 
 
 @contextmanager
@@ -38,6 +61,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
+
+
 def _scratch_root(spark: SparkSession) -> str:
     root = spark.conf.get(_CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:

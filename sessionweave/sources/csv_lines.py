@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sessionweave.functions.csv_text import header_names, parse_long, split_fields
 from sessionweave.operators.scans import with_running_total
 from sessionweave.schema import LOG_COLUMNS
+from sessionweave.scratch import materialize
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -31,6 +32,9 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     In a file whose first line does not name each log column once, every line has the reason
     ``bad_header``. In other files the header and empty lines are left out, and a line gets the first of
     ``bad_quoting``, ``field_count``, ``missing_value`` and ``bad_timestamp`` that applies.
+
+    The headers are written down first. Knowing their size, Spark broadcasts them if they are few enough, and
+    the lines are then judged where they lie.
     """
     fields, header = F.col("fields"), F.col("header")
     values = {name: F.try_element_at(fields, header[name]) for name in LOG_COLUMNS}
@@ -45,7 +49,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     )
     return (
         lines.withColumn("fields", split_fields(F.col("line")))
-        .join(_usable_headers(lines), "file_path", "left")
+        .join(materialize(_usable_headers(lines), "headers"), "file_path", "left")
         .where(header.isNull() | ((F.col("line_no") > 1) & (F.col("line") != "")))
         .withColumns({**values, "reason": reason})
         .drop("fields", "header")

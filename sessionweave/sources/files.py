@@ -46,7 +46,7 @@ class FileSystem:
     """The Hadoop file systems of a Spark session. Every path picks its own by its scheme."""
 
     def __init__(self, spark: SparkSession):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
     def qualify(self, path: str) -> str:
@@ -84,6 +84,11 @@ class FileSystem:
         if not system.rename(location, self._hadoop_path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def remove(self, folder: str) -> None:
+        """Delete a scratch or staging folder. Only for the code that made it, in the same run."""
+        system, location = self._locate(folder)
+        system.delete(location, True)
+
     def write_bytes(self, path: str, content: bytes) -> None:
         """Create a file at a path that is still free."""
         system, location = self._locate(path)

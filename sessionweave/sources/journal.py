@@ -5,8 +5,8 @@ left behind, and nothing ties the rows to the markers of their input. So jobs wr
 folder, note the renames and markers that will publish it, and only then carry them out. A job that stops
 before the note leaves nothing visible; one that stops after it is finished by the next.
 
-Nothing is ever deleted. Replaced folders stay under ``_journal/retired`` as a backup. A folder has one
-writer at a time.
+No data is ever deleted. Replaced folders stay under ``_journal/retired`` as a backup. A folder has one writer
+at a time.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 from urllib.parse import quote
 
 from sessionweave.sources.files import FileSystem, for_each
@@ -34,14 +34,22 @@ class Change:
         retire: Visible folders, each with the hidden place it moves to.
         publish: Staged files, each with the visible place it moves to.
         markers: Empty files to create once all rows are visible.
+        staging: The folders that this run made for the staged files, to remove once they are empty. They are
+            not recorded, so a run that finishes the change of another leaves them alone.
     """
 
     retire: dict[str, str] = field(default_factory=dict)
     publish: dict[str, str] = field(default_factory=dict)
     markers: list[str] = field(default_factory=list)
+    staging: list[str] = field(default_factory=list)
 
     def __add__(self, other: Change) -> Change:
-        return Change(self.retire | other.retire, self.publish | other.publish, self.markers + other.markers)
+        return Change(
+            retire=self.retire | other.retire,
+            publish=self.publish | other.publish,
+            markers=self.markers + other.markers,
+            staging=self.staging + other.staging,
+        )
 
     @property
     def files(self) -> list[str]:
@@ -63,12 +71,14 @@ class Journal:
     def commit(self, change: Change, name: str | None = None) -> None:
         """Record a change and carry it out. A ``name`` lets ``is_committed`` find it later."""
         self._finish(self.record(change, name), change)
+        for_each(self._fs.remove, change.staging)
 
     def record(self, change: Change, name: str | None = None) -> str:
         """Note a change without carrying it out. From here on it will happen, in this run or the next."""
         entry = self._entry(name or uuid.uuid4().hex)
         draft = f"{self._folder}/staged/{uuid.uuid4().hex}.json"
-        self._fs.write_bytes(draft, json.dumps(asdict(change)).encode())
+        steps = {"retire": change.retire, "publish": change.publish, "markers": change.markers}
+        self._fs.write_bytes(draft, json.dumps(steps).encode())
         self._fs.move(draft, f"{self._folder}/pending/{entry}")
         return entry
 

@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionweave.config import JobConfig
+from sessionweave.scratch import scratch_folder
 from sessionweave.sources.files import for_each
 from sessionweave.sources.inventory import listed_files, marker_entries
 from sessionweave.sources.landing import MARKER_SUFFIX, LandingArea
 from sessionweave.sources.raw_csv import csv_writer
-from sessionweave.scratch import scratch_folder
 from sessionweave.sources.store import SessionStore
+from sessionweave.spark import side_by_side
 
 _MAX_NAME_LENGTH = 120
 
@@ -52,18 +53,22 @@ class Sandbox:
         """A place for further output inside the sandbox."""
         return f"{self.root}/{name}"
 
-    def restore_files(self, raw_logs: DataFrame, listing: DataFrame | None = None) -> None:
-        """Land the files of ``raw_logs``, with the markers that ``listing`` shows for them."""
-        self.land(self.hold_files(raw_logs, listing))
+    def restore(self, stored: DataFrame, raw_logs: DataFrame, listing: DataFrame | None = None) -> list[HeldFile]:
+        """Fill the store with ``stored``, and hold the files of ``raw_logs`` ready to ``land``."""
+        _, held = side_by_side(
+            stored.sparkSession, lambda: self.store.append(stored), lambda: self.hold_files(raw_logs, listing)
+        )
+        return held
 
     def hold_files(self, raw_logs: DataFrame, listing: DataFrame | None = None) -> list[HeldFile]:
-        """Write the files of ``raw_logs`` outside the landing area, so that they can land one by one."""
-        csv_writer(raw_logs, {"file_key": _file_key()}).save(self.path("held"))
+        """Write the files of ``raw_logs`` outside the landing area, and note the markers that ``listing`` shows."""
         files = raw_logs.select("arrival_date", "file_path").distinct().withColumn("file_key", _file_key())
         if listing is not None:
             markers = marker_entries(listing).select("file_path", F.col("is_dir").alias("marker_is_dir"))
             files = files.join(listed_files(listing), "file_path", "left").join(markers, "file_path", "left")
-        return [HeldFile(**file.asDict()) for file in files.collect()]
+        writer = csv_writer(raw_logs, {"file_key": _file_key()})
+        _, held = side_by_side(raw_logs.sparkSession, lambda: writer.save(self.path("held")), files.collect)
+        return [HeldFile(**file.asDict()) for file in held]
 
     def land(self, files: Iterable[HeldFile]) -> None:
         """Move held files into their arrival folders. A large file lands as several parts."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sessionweave.config import SessionRules
 from sessionweave.functions.epoch import days_between, shifted, utc_date
 from sessionweave.operators.joins import lookup_join
-from sessionweave.schema import SESSION_KEY, SESSION_LOG, SESSION_LOG_COLUMNS
+from sessionweave.schema import SESSION_LOG, SESSION_LOG_COLUMNS
 from sessionweave.sources.journal import Change
 from sessionweave.sources.tables import DayTable, distinct_days
 
@@ -14,17 +14,16 @@ from sessionweave.sources.tables import DayTable, distinct_days
 class SessionStore(DayTable):
     """Session logs by the UTC day of their timestamp.
 
-    Files are sorted by key and time, which compresses ids well and lets later jobs combine a session's
-    rows before they shuffle them.
+    Appends do not sort, since enrichment already leaves the rows of a session together. Compaction does.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, SESSION_LOG, day_of="timestamp", sort_by=[*SESSION_KEY, "timestamp"])
+        super().__init__(spark, path, SESSION_LOG, day_of="timestamp")
 
     def days_around(self, logs: DataFrame, rules: SessionRules) -> DataFrame:
         """The rows of just those days that can hold a copy or a live anchor of one of the given rows."""
-        reach = days_between(utc_date(shifted("timestamp", -rules.gap_ms)), utc_date())
-        return self.read_days(distinct_days(logs, F.explode(reach)))
+        reaches = logs.select(utc_date(shifted("timestamp", -rules.gap_ms)).alias("first"), utc_date().alias("last"))
+        return self.read_days(distinct_days(reaches.distinct(), F.explode(days_between(F.col("first"), F.col("last")))))
 
     def history_for(self, logs: DataFrame, rules: SessionRules) -> DataFrame | None:
         """The processed rows that can bear on the ids of the given rows; None if the store is empty."""

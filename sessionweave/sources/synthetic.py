@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionweave.functions.epoch import floor_div, midnight_ms
+from sessionweave.functions.bins import bin_of
+from sessionweave.functions.epoch import midnight_ms
 from sessionweave.operators.scans import with_running_total
 
 _ROWS_PER_BLOCK = 100_000
@@ -35,7 +36,7 @@ def generate_logs(spark: SparkSession, start: date, workload: Workload) -> DataF
         return F.pmod(F.xxhash64(F.lit(workload.seed), F.lit(purpose), "id"), F.lit(n_choices)) + 1
 
     steps = spark.range(workload.n_rows).withColumn("step", draw("step", workload.max_step_ms))
-    return with_running_total(steps, [], floor_div("id", _ROWS_PER_BLOCK), "id", "step").select(
+    return with_running_total(steps, [], bin_of("id", _ROWS_PER_BLOCK), "id", "step").select(
         F.concat(F.lit("device"), draw("device", workload.n_devices)).alias("device_id"),
         (midnight_ms(start) + F.col("running_total") - F.col("step")).alias("timestamp"),
         F.element_at(F.lit(list(workload.events)), draw("event", len(workload.events)).cast("int")).alias("event"),

@@ -1,6 +1,6 @@
 """Partitioned Parquet tables that can be appended to and rewritten safely."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +11,7 @@ from sessionweave.functions.day_folders import day_folder, day_partition_columns
 from sessionweave.functions.epoch import utc_date
 from sessionweave.sources.files import Entry, FileSystem, for_each, literal_path
 from sessionweave.sources.journal import Change, Journal
+from sessionweave.spark import side_by_side
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -23,6 +24,11 @@ def distinct_days(rows: DataFrame, day: Column | str) -> list[date]:
     return sorted(row[0] for row in rows.select(day).distinct().collect())
 
 
+def stage_together(spark: SparkSession, *stages: Callable[[], Change]) -> Change:
+    """Stage independent changes at the same time, and combine them into one."""
+    return sum(side_by_side(spark, *stages), Change())
+
+
 class Table:
     """Plain Hive-style Parquet folders, changed only through a ``Journal``. A missing table is empty.
 
@@ -53,7 +59,7 @@ class Table:
         return sorted(entry.path.removeprefix(f"{self.path}/") for entry in found if entry.is_dir)
 
     def read(self, folders: Iterable[str] | None = None) -> DataFrame:
-        """The rows of the given folders, or of all. No other folder is listed; a missing one is empty."""
+        """The rows of the given folders, or of all. No other folder is opened; a missing one is empty."""
         self.journal.require_settled()
         present = set(self.folders())
         chosen = present if folders is None else present.intersection(folders)
@@ -73,21 +79,23 @@ class Table:
         self.journal.commit(change, name)
         return change
 
-    def stage(self, rows: DataFrame, rebalance: bool = True) -> Change:
+    def stage(self, rows: DataFrame, rebalance: bool = True, sort_by: Sequence[str] = ()) -> Change:
         """Write rows out of sight, and return the change that adds them.
 
         The rebalance gives a small folder one file and cuts a large one into files of Spark's advisory
         partition size, written in parallel. Turn it off if the rows are already partitioned as wanted.
+        ``sort_by`` takes the place of the table's own order.
         """
         staging = self.journal.new_folder("staged")
         filed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         filed = filed.withColumns(self._partitions)
         if rebalance:
             filed = filed.hint("rebalance", *self._partitions)
-        in_order = filed.sortWithinPartitions(*self._partitions, *self._sort_by)
+        in_order = filed.sortWithinPartitions(*self._partitions, *(sort_by or self._sort_by))
         in_order.write.partitionBy(*self._partitions).parquet(staging)
         written = self.fs.glob(staging, f"{self._folder_glob}/*.parquet")
-        return Change(publish={file.path: self.path + file.path.removeprefix(staging) for file in written})
+        places = {file.path: self.path + file.path.removeprefix(staging) for file in written}
+        return Change(publish=places, staging=[staging])
 
     def read_staged(self, change: Change) -> DataFrame:
         """The rows that a change from ``stage`` would add."""

@@ -1,22 +1,43 @@
-"""A Spark session set up for the session jobs."""
+"""A Spark session set up for the session jobs, and a way to run independent jobs on it at once."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
-    # Joins and writes count on adaptive execution to split hot partitions and to size files.
+    # Joins and writes count on adaptive execution to split hot partitions and to size files. Copies of one
+    # row compress very well, so a partition counts as skewed from a quarter of Spark's usual size on.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Backfills and streams run the same plans again and again, and can then share their compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+_MAX_JOBS_AT_ONCE = 4
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("sessionweave").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark jobs at the same time, so that one fills the executors that another leaves idle.
+
+    Returns their results in order, or raises the first error, once all have ended. They stay in the caller's
+    job group, so cancelling that cancels them.
+    """
+    with ThreadPoolExecutor(_MAX_JOBS_AT_ONCE) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]

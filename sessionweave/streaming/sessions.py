@@ -19,7 +19,7 @@ from sessionweave.schema import SESSION_KEY
 from sessionweave.scratch import cached
 from sessionweave.sources.journal import Change
 from sessionweave.sources.store import SessionStore
-from sessionweave.sources.tables import DayTable, Table
+from sessionweave.sources.tables import DayTable, Table, stage_together
 from sessionweave.streaming.batches import StreamSettings, accepted_rows, inspect_batch, start_batches
 from sessionweave.streaming.settling import CarriedSessions, WaitingRoom, is_closed
 
@@ -64,7 +64,11 @@ def start_closed_sessions(
         held = join_sessions(rows, spans, rules).select(spans.columns).withColumn("n_rows", F.lit(1))
         counted = held.unionByName(spans).groupBy(spans.drop("n_rows").columns).agg(F.sum("n_rows").alias("n_rows"))
         with cached(counted) as sessions:
-            return output.stage(_with_id(sessions.where(is_closed(horizon)))) + carried.stage_carry(sessions, horizon)
+            return stage_together(
+                output.spark,
+                lambda: output.stage(_with_id(sessions.where(is_closed(horizon)))),
+                lambda: carried.stage_carry(sessions, horizon),
+            )
 
     room = WaitingRoom(settings.state_path, carried, settle)
     return start_batches(logs, room.stage_batch, output.journal, settings)
@@ -88,7 +92,11 @@ def start_latest_sessions(
         latest = F.max(F.struct("start_ms", "last_user_ms", "n_user_events", "is_changed")).alias("latest")
         with cached(carried.extended_by(cells, F.bool_or("is_changed").alias("is_changed"))) as sessions:
             changed = sessions.groupBy(SESSION_KEY).agg(latest).select(*SESSION_KEY, "latest.*").where("is_changed")
-            return lookup.stage_upsert(_with_id(changed), SESSION_KEY) + carried.stage_carry(sessions, extent.horizon)
+            return stage_together(
+                lookup.spark,
+                lambda: lookup.stage_upsert(_with_id(changed), SESSION_KEY),
+                lambda: carried.stage_carry(sessions, extent.horizon),
+            )
 
     return start_batches(logs, stage, lookup.journal, settings)
 
@@ -98,7 +106,11 @@ def _enrichment_room(store: SessionStore, settings: StreamSettings, rules: Sessi
 
     def settle(rows: DataFrame, horizon: date) -> Change:
         with cached(carried.extended_by(user_cells(rows, rules))) as sessions:
-            return store.stage(label_rows(rows, sessions, rules)) + carried.stage_carry(sessions, horizon)
+            return stage_together(
+                store.spark,
+                lambda: store.stage(label_rows(rows, sessions, rules)),
+                lambda: carried.stage_carry(sessions, horizon),
+            )
 
     return WaitingRoom(settings.state_path, carried, settle)
 

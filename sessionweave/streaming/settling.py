@@ -17,7 +17,7 @@ from sessionweave.functions.epoch import midnight_ms
 from sessionweave.operators.spans import merge_spans, session_end
 from sessionweave.schema import LOG_COLUMNS, RAW_LOG
 from sessionweave.sources.journal import Change
-from sessionweave.sources.tables import DayTable, no_rows
+from sessionweave.sources.tables import DayTable, no_rows, stage_together
 from sessionweave.streaming.batches import accepted_rows, inspect_batch
 
 Settle = Callable[[DataFrame, date], Change]
@@ -67,10 +67,10 @@ class WaitingRoom:
             return Change()
         rows = accepted_rows(batch).select(LOG_COLUMNS)
         is_final = F.col("timestamp") < midnight_ms(extent.horizon)
-        change = self._rows.stage(rows.where(~is_final))
+        stages = [lambda: self._rows.stage(rows.where(~is_final))]
         if min([extent.first_day, *self._rows.days(), *self._carried.days()]) < extent.horizon:
-            change += self._release(rows.where(is_final), extent.horizon)
-        return change
+            stages.append(lambda: self._release(rows.where(is_final), extent.horizon))
+        return stage_together(batch.sparkSession, *stages)
 
     def stage_end(self) -> Change:
         """The change that settles everything."""

@@ -101,7 +101,7 @@ def test_compaction_keeps_the_old_files_if_the_new_ones_differ(make_store, store
     store = make_store(messy_rows, messy_rows)
     before = visible_files(store_path)
     real_stage = SessionStore.stage
-    lossy = mock.patch.object(SessionStore, "stage", lambda self, rows, rebalance: real_stage(self, rows.distinct()))
+    lossy = mock.patch.object(SessionStore, "stage", lambda self, rows, **options: real_stage(self, rows.distinct()))
     with pytest.raises(CompactionError), lossy:
         compact_store(store)
     assert visible_files(store_path) == before

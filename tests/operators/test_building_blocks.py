@@ -8,17 +8,16 @@ from pyspark.sql import functions as F
 
 from sessionweave.operators.components import component_roots
 from sessionweave.operators.copies import fold_copies, unfold_copies
-from sessionweave.operators.hot_keys import HOT_KEY_ROWS_SETTING, split_hot_keys
+from sessionweave.operators.hot_keys import HOT_KEY_ROWS_SETTING, hot_key_condition
 from sessionweave.operators.joins import interval_join, lookup_join
 from sessionweave.operators.retime import retime
-from sessionweave.operators.scans import with_previous, with_running_total
+from sessionweave.operators.scans import overlapping_blocks, with_previous, with_running_total
 from sessionweave.schema import RAW_LOG
 from tests.support import model
 from tests.support.compare import bag, final_plan
 
 
-def test_a_flood_of_copies_is_unfolded_by_many_tasks(spark, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+def test_a_flood_of_copies_is_unfolded_by_many_tasks(spark):
     rows = spark.range(250_001).select((F.col("id") > 0).alias("is_flood"))
     unfolded = unfold_copies(fold_copies(rows), spread_by=["is_flood"])
     numbering = unfolded.groupBy("is_flood").agg(F.count("*"), F.count_distinct("copy_no"), F.max("copy_no"))
@@ -28,9 +27,10 @@ def test_a_flood_of_copies_is_unfolded_by_many_tasks(spark, configure):
 
 def test_hot_keys_are_split_off_whole(spark, configure):
     rows = spark.createDataFrame([("hot",)] * 4 + [("warm",)] * 3 + [(None,)], "key string")
-    assert split_hot_keys(rows, ["key"])[1] is None
+    assert hot_key_condition(rows, ["key"]) is None
     configure({HOT_KEY_ROWS_SETTING: 3})
-    ordinary, hot = split_hot_keys(rows, ["key"])
+    is_hot = hot_key_condition(rows, ["key"])
+    ordinary, hot = rows.where(~is_hot), rows.where(is_hot)
     assert (bag(ordinary), bag(hot)) == ({("warm",): 3, (None,): 1}, {("hot",): 4})
 
 
@@ -49,6 +49,25 @@ def test_interval_join_finds_every_covering_interval_once(spark):
     assert bag(joined) == bag(expected)
 
 
+def test_joins_tell_apart_keys_with_the_same_hash(spark):
+    # The hash passes over nulls, so these two keys collide.
+    rows = spark.createDataFrame([("x", None, 0), (None, "x", 0)], "left string, right string, timestamp bigint")
+    keys = ["left", "right"]
+    assert rows.select(F.xxhash64(*keys)).distinct().count() == 1
+    named = rows.select(*keys, F.col("left").isNull().alias("name"))
+    intervals = named.withColumns({"from_ms": F.lit(-1).cast("long"), "to_ms": F.lit(1).cast("long")})
+    expected = bag([("x", None, 0, False), (None, "x", 0, True)])
+    assert bag(lookup_join(rows, named, keys)) == bag(interval_join(rows, intervals, keys, bin_ms=4)) == expected
+
+
+def test_every_row_finds_all_rows_within_reach_in_its_own_block(spark):
+    listed = overlapping_blocks(spark.range(-100, 100).toDF("timestamp"), reach_ms=5).collect()
+    members = {(row.block, row.timestamp) for row in listed}
+    owned = [row for row in listed if not row.is_borrowed]
+    assert sorted(row.timestamp for row in owned) == list(range(-100, 100))
+    assert all((row.block, max(row.timestamp - back, -100)) in members for row in owned for back in range(6))
+
+
 def test_lookup_join_lets_spark_split_a_hot_partition(spark, configure):
     configure(
         {
@@ -69,7 +88,7 @@ def test_scans_carry_across_blocks(spark):
     rows = spark.createDataFrame([(group, at) for group in series for at in series[group]], ["group", "at"])
     block = F.floor(F.col("at") / 16)
 
-    lagged = with_previous(rows, ["group"], block, ["at"]).select("group", "at", "previous.at")
+    lagged = with_previous(rows, ["group"], block, "at")
     assert bag(lagged) == bag((g, *pair) for g, s in series.items() for pair in zip(s, [None, *s[:-1]], strict=True))
 
     summed = with_running_total(rows, ["group"], block, "at", "at").select("group", "at", "running_total", "group_total")

@@ -6,6 +6,7 @@ from datetime import timedelta
 import pytest
 
 from sessionweave import SessionRules, enrich_logs, trace_decisions
+from sessionweave.operators.enrich import relevant_history
 from sessionweave.operators.hot_keys import HOT_KEY_ROWS_SETTING
 from sessionweave.schema import RAW_LOG, SESSION_LOG
 from tests.support import model
@@ -116,6 +117,18 @@ def test_a_run_without_history_matches_the_model(spark, gap_minutes):
     assert bag(result) == bag(model.enrich(raw, gap=gap_minutes * MINUTE))
 
 
+@pytest.mark.parametrize("strict_clock", [False, True])
+@pytest.mark.parametrize("gap_minutes", [-1, 0, 5, 90])
+def test_the_relevant_part_of_a_history_gives_the_same_ids(spark, gap_minutes, strict_clock):
+    raw, history = random_rows(seed=gap_minutes)
+    raw, history = raw[:300], history + [("d0", 9 * DAY, "a", "p", "far away"), ("idle", 0, "a", "p", "no new rows")]
+    rules = SessionRules(gap_minutes, strict_clock=strict_clock)
+    relevant = relevant_history(*frames(spark, raw, history), rules).collect()
+    assert bag(relevant) <= bag(history[:-2])
+    ids = [bag(model.enrich(raw, rows, gap=rules.gap_ms, strict_clock=strict_clock)) for rows in (relevant, history)]
+    assert ids[0] == ids[1]
+
+
 def test_with_the_strict_clock_two_runs_in_time_order_equal_one(spark):
     rules = SessionRules(strict_clock=True)
     logs = spark.createDataFrame(random_rows(seed=1)[0], RAW_LOG)

@@ -1,5 +1,6 @@
 """The daily job on real folders."""
 
+import random
 from dataclasses import replace
 from datetime import timedelta
 from unittest import mock
@@ -8,13 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from sessionweave import DailyJob, JobConfig, SessionStore
+from sessionweave.operators.hot_keys import HOT_KEY_ROWS_SETTING
 from sessionweave.plans.enrichment import DeliveryRefusedError
+from sessionweave.scratch import SMALL_INPUT_SETTING
 from sessionweave.sources.journal import Journal
 from tests.support import model
 from tests.support.compare import bag, visible_files
 from tests.support.faults import Stopped, stop_at_move
 from tests.support.model import DAY, MINUTE
-from tests.support.tables import NOON, RUN_DATE, land_file
+from tests.support.tables import NOON, RUN_DATE, land_file, random_history, random_logs
 
 NEXT_DATE = RUN_DATE + timedelta(days=1)
 ROWS = [("d", NOON, "a", "p"), ("d", NOON, "a", "p"), ("d", NOON + MINUTE, "e", "p"), ("d", NOON - DAY, "e", "p")]
@@ -56,6 +59,22 @@ def test_a_later_file_continues_the_sessions_of_an_earlier_run(job, raw_path):
     assert bag(appended) == {("d", NOON + 6 * MINUTE, "b", "p", f"d#p#{NOON}", "2021", "04", "13"): 1}
 
 
+def test_a_large_run_with_a_hot_key_matches_the_model_and_tidies_up(job, configure, make_store, raw_path, tmp_path):
+    configure({SMALL_INPUT_SETTING: 0, HOT_KEY_ROWS_SETTING: 300})
+    rng = random.Random(0)
+    keys, days = [("rig", "p")] * 6 + [("d", "p"), ("d", "q")], [RUN_DATE - timedelta(days=back) for back in range(8)]
+    raw = [row for row in random_logs(rng, keys, 60, days) if row[2]]
+    stored = random_history(rng, random_logs(rng, keys, 90, days))
+    make_store(stored)
+    land_file(raw_path, RUN_DATE, "x.csv", [*raw, ("d", "", "a", "p")])
+
+    with mock.patch("sessionweave.scratch._scratch_root", return_value=str(tmp_path / "shared")):
+        assert job.run(RUN_DATE).check.bad_rows == 1
+    assert bag(job.store.read()) == bag(stored + model.daily_run(raw, stored, RUN_DATE))
+    for folder in ("shared/sessionweave", "processed/_journal/staged"):
+        assert not list((tmp_path / folder).iterdir())
+
+
 def test_only_unmarked_csv_files_directly_in_the_days_folder_are_taken(job, raw_path):
     names = ["new.csv", "done.csv", "done.csv.processed", "x.CSV", "x.csv.tmp", "folder.csv/x.csv", "_hidden.csv"]
     for name in names:
