@@ -33,19 +33,19 @@ def count_transitions(logs: DataFrame, rules: SessionRules = DEFAULT_RULES) -> D
     timestamp, event = F.col("timestamp"), F.col("event")
     in_time = Window.partitionBy(*SESSION_KEY, "block").orderBy(timestamp)
     in_order = in_time.orderBy(timestamp, event)
+    this = F.struct(timestamp, event, "is_borrowed")
     neighbours = (
         overlapping_blocks(fold_copies(logs.select(LOG_COLUMNS)), rules.gap_ms)
-        .withColumns({f"next_{name}": F.lead(name).over(in_order) for name in ("timestamp", "event", "is_borrowed")})
+        .withColumn("next", F.lead(this).over(in_order))
         .withColumn("last_user_ms", F.max(F.when(is_user_event(rules), timestamp)).over(in_time))
     )
 
-    def transitions(target: str, count: Column) -> Column:
-        arrival = F.col(f"{target}timestamp")
-        pause_ms = (arrival - timestamp).cast("double").alias("pause_ms")
-        counts_here = within_gap(F.col("last_user_ms"), arrival, rules) & ~F.col(f"{target}is_borrowed")
-        return F.when(counts_here, F.struct(F.col(f"{target}event").alias("to_event"), count.alias("count"), pause_ms))
+    def transitions(to: Column, count: Column) -> Column:
+        pause_ms = (to["timestamp"] - timestamp).cast("double").alias("pause_ms")
+        counts_here = within_gap(F.col("last_user_ms"), to["timestamp"], rules) & ~to["is_borrowed"]
+        return F.when(counts_here, F.struct(to["event"].alias("to_event"), count.alias("count"), pause_ms))
 
-    to_next, among_copies = transitions("next_", F.lit(1)), transitions("", F.col("n_copies") - 1)
+    to_next, among_copies = transitions(F.col("next"), F.lit(1)), transitions(this, F.col("n_copies") - 1)
     n_transitions = F.col("n_transitions")
     return (
         neighbours.select("product", event.alias("from_event"), F.inline(F.array(to_next, among_copies)))

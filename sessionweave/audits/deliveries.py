@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sessionweave.config import MAX_LATENESS_DAYS
 from sessionweave.functions.digests import content_digest
-from sessionweave.functions.epoch import utc_date
+from sessionweave.functions.epoch import days_between, utc_date
 from sessionweave.operators.joins import lookup_join
 from sessionweave.operators.validation import NULL_COUNT_COLUMNS, count_missing_fields
 from sessionweave.schema import LOG_COLUMNS, SESSION_KEY
@@ -46,6 +46,28 @@ def lateness_matrix(logs: DataFrame, max_lateness_days: int = MAX_LATENESS_DAYS)
     )
 
 
+def volume_alerts(logs: DataFrame, n_days: int = 7, factor: float = 2.0, min_difference: int = 50) -> DataFrame:
+    """The arrival days on which a product's delivery is ``missing``, or too ``low`` or ``high`` by ``factor``.
+
+    A day is compared with ``usual_rows``, the median of the product's ``n_days`` days before it, so an alert
+    never changes later. Days without rows count from the product's first delivery to the last one of any
+    product. Differences of under ``min_difference`` rows are taken for noise.
+    """
+    day, n_rows, usual = F.col("arrival_date"), F.col("n_rows"), F.col("usual_rows")
+    delivered = materialize(logs.groupBy("product", day).agg(F.count("*").alias("n_rows")), "daily-volumes")
+    in_order = Window.partitionBy("product").orderBy(day)
+    status = F.when(n_rows == 0, "missing").when(n_rows * factor < usual, "low").when(n_rows > usual * factor, "high")
+    return (
+        delivered.withColumn("next_date", F.lead(day).over(in_order))
+        .withColumn("silent_until", F.coalesce(F.date_sub("next_date", 1), delivered.select(F.max(day)).scalar()))
+        .select("product", n_rows, F.posexplode(days_between(day, F.col("silent_until"))).alias("age", "arrival_date"))
+        .withColumn("n_rows", F.when(F.col("age") == 0, n_rows).otherwise(0))
+        .withColumn("usual_rows", F.percentile(n_rows, 0.5).over(in_order.rowsBetween(-n_days, -1)))
+        .select("product", day, n_rows, usual, status.alias("status"))
+        .where(F.col("status").isNotNull() & (F.abs(n_rows - usual) >= min_difference))
+    )
+
+
 def first_deliveries(logs: DataFrame) -> DataFrame:
     """One row per event: the day and file that first brought it, its copies, and the files holding them."""
     return (

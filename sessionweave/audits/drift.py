@@ -8,21 +8,30 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from sessionweave.config import JobConfig
 from sessionweave.functions.epoch import MS_PER_DAY, midnight_ms
-from sessionweave.operators.enrich import enrich_logs
+from sessionweave.operators.enrich import enrich_logs, relevant_history
+from sessionweave.operators.joins import lookup_join
 from sessionweave.plans.enrichment import stage_enriched
-from sessionweave.schema import DELIVERED_LOG, LOG_COLUMNS, NO_SESSION
-from sessionweave.scratch import scratch_folder
+from sessionweave.schema import DELIVERED_LOG, LOG_COLUMNS, NO_SESSION, SESSION_KEY
+from sessionweave.scratch import materialize, scratch_folder
 from sessionweave.sources.tables import DayTable
 
 
 def lookback_misses(delivery: DataFrame, processed: DataFrame, run_date: date, config: JobConfig) -> DataFrame:
-    """The rows of a delivery whose id would differ if the run read the whole store as history."""
+    """The rows of a delivery whose id would differ if the run read the whole store as history.
+
+    The store is read once. Only keys with history close to a new row but outside the lookback are labelled.
+    """
     until = midnight_ms(run_date)
-    recent = processed.where(F.col("timestamp").between(until - config.lookback_days * MS_PER_DAY, until - 1))
-    labelled = delivery.select(LOG_COLUMNS)
-    for name, history in (("lookback_session_id", recent), ("full_session_id", processed)):
-        labelled = enrich_logs(labelled, history, config.rules).withColumnRenamed("session_id", name)
-    return labelled.where(F.col("lookback_session_id") != F.col("full_session_id"))
+    in_lookback = F.col("timestamp").between(until - config.lookback_days * MS_PER_DAY, until - 1)
+    nearby = materialize(relevant_history(delivery, processed, config.rules), "history")
+    at_risk = nearby.where(~in_lookback).select(SESSION_KEY).distinct()
+
+    def label(rows: DataFrame, history: DataFrame, name: str) -> DataFrame:
+        return enrich_logs(rows, history, config.rules).withColumnRenamed("session_id", name)
+
+    rows = lookup_join(delivery.select(LOG_COLUMNS), at_risk, SESSION_KEY, "left_semi")
+    labelled = materialize(label(rows, nearby.where(in_lookback), "lookback_session_id"), "lookback-ids")
+    return label(labelled, nearby, "full_session_id").where(F.col("lookback_session_id") != F.col("full_session_id"))
 
 
 def daily_against_single_run(raw_logs: DataFrame, config: JobConfig) -> DataFrame:

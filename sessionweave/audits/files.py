@@ -8,8 +8,9 @@ from sessionweave.config import JobConfig
 from sessionweave.operators.copies import fold_copies
 from sessionweave.operators.joins import lookup_join
 from sessionweave.schema import LOG_COLUMNS
-from sessionweave.sources.inventory import day_files, listed_files, marked_paths, marker_entries
-from sessionweave.sources.landing import RAW_SUFFIX
+from sessionweave.sources.inventory import day_files, day_under, lies_under, listed_files, marked_paths, marker_entries
+from sessionweave.sources.landing import MARKER_SUFFIX, RAW_SUFFIX
+from sessionweave.sources.tables import DATA_SUFFIX, TARGET_FILE_BYTES
 
 
 def backlog(listing: DataFrame, config: JobConfig) -> DataFrame:
@@ -24,13 +25,47 @@ def backlog(listing: DataFrame, config: JobConfig) -> DataFrame:
 def history_files(listing: DataFrame, schedule: DataFrame, config: JobConfig) -> DataFrame:
     """For each scheduled run date, the store files that make up its history."""
     return (
-        day_files(listing, config.store_path, ".parquet")
+        day_files(listing, config.store_path, DATA_SUFFIX)
         .withColumnRenamed("folder_date", "event_date")
         .join(lookback_days(schedule, config.lookback_days), "event_date")
         .select("run_date", "path", "event_date", "size_bytes")
     )
 
 
+def unread_files(listing: DataFrame, config: JobConfig) -> DataFrame:
+    """The files in the ``landing`` area and the ``store`` that no job will ever read, with the ``reason``.
+
+    That is ``misplaced`` if a file does not lie directly in the folder of a real, zero-padded day, and else
+    ``wrong_suffix``. Markers are not reported, nor is bookkeeping whose name starts with a dot or an underscore.
+    """
+    path = F.col("path")
+
+    def unread(area: str, root: str, suffix: str) -> DataFrame:
+        is_bookkeeping = F.substr(path, F.lit(len(root.rstrip("/")) + 1)).rlike("/[._]") | path.endswith(MARKER_SUFFIX)
+        reason = F.when(day_under(root).isNull(), "misplaced").when(~path.endswith(suffix), "wrong_suffix")
+        files = listing.where(~F.col("is_dir") & lies_under(root) & ~is_bookkeeping)
+        return files.select(path, F.lit(area).alias("area"), reason.alias("reason"), "size_bytes")
+
+    both = unread("landing", config.raw_path, RAW_SUFFIX).unionByName(unread("store", config.store_path, DATA_SUFFIX))
+    return both.where(F.col("reason").isNotNull())
+
+
+def surplus_files(listing: DataFrame, config: JobConfig, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Per event day, the store's files and bytes, and how many files fewer would do at the target size."""
+    needed = F.greatest(F.ceil(F.sum("size_bytes") / target_bytes), F.lit(1))
+    return (
+        day_files(listing, config.store_path, DATA_SUFFIX)
+        .groupBy(F.col("folder_date").alias("event_date"))
+        .agg(
+            F.count("*").alias("n_files"),
+            F.sum("size_bytes").alias("total_bytes"),
+            F.max("size_bytes").alias("largest_bytes"),
+            F.max("modified_ms").alias("last_written_ms"),
+            F.greatest(F.count("*") - needed, F.lit(0)).alias("surplus_files"),
+        )
+    )
+
+
 def unsound_markers(listing: DataFrame, config: JobConfig) -> DataFrame:
     """Markers that are a ``directory``, an ``orphan``, ``stale`` (older than their file) or ``not_empty``."""
     problem = (
@@ -39,7 +74,7 @@ def unsound_markers(listing: DataFrame, config: JobConfig) -> DataFrame:
         .when(F.col("landed_ms") > F.col("modified_ms"), "stale")
         .when(F.col("size_bytes") != 0, "not_empty")
     )
-    landing = listing.where(F.col("path").startswith(config.raw_path.rstrip("/") + "/"))
+    landing = listing.where(lies_under(config.raw_path))
     return (
         marker_entries(landing)
         .join(listed_files(landing), "file_path", "left")
@@ -82,7 +117,10 @@ def reconcile(logs: DataFrame, stored: DataFrame, listing: DataFrame) -> DataFra
     stored_events = stored.select(LOG_COLUMNS).distinct().withColumn("is_stored", F.lit(True))
     marked, all_stored = F.col("marked"), F.col("stored_rows") == F.col("n_rows")
     status = (
-        F.when(all_stored & marked, "done").when(all_stored, "stored_unmarked").when(marked, "lost").otherwise("pending")
+        F.when(all_stored & marked, "done")
+        .when(all_stored, "stored_unmarked")
+        .when(marked, "lost")
+        .otherwise("pending")
     )
     return (
         lookup_join(fold_copies(logs.select(*LOG_COLUMNS, "file_path")), stored_events, LOG_COLUMNS, "left")

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionweave.audits import deliveries, drift, files, store
+from sessionweave.audits import deliveries, devices, drift, files, store
 from sessionweave.config import JobConfig
 from sessionweave.operators.enrich import trace_decisions
 from sessionweave.schema import LOG_COLUMNS
@@ -30,6 +30,16 @@ def lookback_history_rows(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return store.history_volume(sandbox.store, snapshot.run_schedule, sandbox.config.lookback_days)
 
 
+def stray_files(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Files that no job will ever read because of their name or place, so that their rows are silently lost."""
+    return files.unread_files(Snapshot(spark, snapshot_dir).storage_listing, JobConfig())
+
+
+def compaction_backlog(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Per event day, how many files compaction would save, told from the inventory without opening any."""
+    return files.surplus_files(Snapshot(spark, snapshot_dir).storage_listing, JobConfig())
+
+
 def marker_audit(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Markers that cannot be trusted, such as those of files rewritten after they were marked."""
     return files.unsound_markers(Snapshot(spark, snapshot_dir).storage_listing, JobConfig())
@@ -57,6 +67,21 @@ def arrival_lateness_matrix(spark: SparkSession, snapshot_dir: str) -> DataFrame
     return deliveries.lateness_matrix(Snapshot(spark, snapshot_dir).complete_logs)
 
 
+def delivery_volume_alerts(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Days on which a product delivered nothing, or far fewer or more rows than in the week before."""
+    return deliveries.volume_alerts(Snapshot(spark, snapshot_dir).complete_logs)
+
+
+def device_clock_faults(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Devices that send rows from the future or from beyond the lateness limit, and how often they do."""
+    return devices.wrong_clocks(Snapshot(spark, snapshot_dir).complete_logs)
+
+
+def device_id_spellings(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Device ids that look like spellings of one id, which split that device's sessions."""
+    return devices.id_spellings(Snapshot(spark, snapshot_dir).complete_logs)
+
+
 def redelivery_dedup(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """One row per raw event, with where it was first delivered and how often it came."""
     return deliveries.first_deliveries(Snapshot(spark, snapshot_dir).complete_logs)
@@ -73,6 +98,11 @@ def stored_session_audit(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return store.faulty_sessions(Snapshot(spark, snapshot_dir).session_logs)
 
 
+def shared_session_ids(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Stored session ids that more than one device and product use."""
+    return store.ambiguous_ids(Snapshot(spark, snapshot_dir).session_logs)
+
+
 def session_decision_trace(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Every new row's id, the earlier row that held the clock, and why a session started or went on."""
     snapshot = Snapshot(spark, snapshot_dir)

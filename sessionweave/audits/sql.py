@@ -1,12 +1,14 @@
 """What the audits return, in plain DuckDB SQL."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from sessionweave.operators.sql import COMPLETE_LOGS, IS_MARKED, IS_USER, LOG, day, enriched, with_history
 
 
 def _day_files(root: str, suffix: str) -> str:
     pattern = f"{root}/year=([0-9]{{4}})/month=([0-9]{{2}})/day=([0-9]{{2}})/[^/]*"
     return f"""(
-        SELECT path, path AS file_path, size_bytes,
+        SELECT path, path AS file_path, size_bytes, modified_ms,
                TRY_CAST(regexp_replace(path, '{pattern}', '\\1-\\2-\\3') AS DATE) AS folder_date
         FROM storage_listing
         WHERE NOT is_dir AND ends_with(path, '{suffix}') AND regexp_full_match(path, '{pattern}')
@@ -31,6 +33,23 @@ SELECT run_date, {day()} AS event_date, count(*) AS n_rows, count(*) FILTER (ses
 FROM session_logs JOIN {_RUN_DATES} ON run_date - {day()} BETWEEN 1 AND 6 GROUP BY ALL
 """
 
+STRAY_FILES = " UNION ALL ".join(
+    f"""
+    SELECT path, '{area}' AS area,
+           if(path IN (SELECT path FROM {_day_files(root, "")}), 'wrong_suffix', 'misplaced') AS reason, size_bytes
+    FROM storage_listing
+    WHERE NOT is_dir AND starts_with(path, '{root}/') AND path NOT IN (SELECT path FROM {_day_files(root, suffix)})
+      AND NOT (contains(path, '/.') OR contains(path, '/_') OR ends_with(path, '.processed'))"""
+    for area, root, suffix in (("landing", "data/raw", ".csv"), ("store", "data/processed", ".parquet"))
+)
+
+COMPACTION_BACKLOG = f"""
+SELECT folder_date AS event_date, count(*) AS n_files, sum(size_bytes)::BIGINT AS total_bytes,
+       max(size_bytes) AS largest_bytes, max(modified_ms) AS last_written_ms,
+       greatest(n_files - greatest(ceil(total_bytes / (128 * 1024 * 1024)), 1), 0)::BIGINT AS surplus_files
+FROM {_day_files("data/processed", ".parquet")} GROUP BY folder_date
+"""
+
 MARKER_AUDIT = """
 SELECT m.path AS marker_path, left(m.path, -10) AS file_path,
        CASE WHEN m.is_dir THEN 'directory' WHEN f.path IS NULL THEN 'orphan'
@@ -80,6 +99,38 @@ SELECT event_date, arrival_date, (arrival_date - event_date)::INT AS lag_days,
 FROM counts
 """
 
+DELIVERY_VOLUME_ALERTS = f"""
+WITH calendar AS (
+    SELECT product, unnest(generate_series(
+        min(arrival_date), (SELECT max(arrival_date) FROM {COMPLETE_LOGS}), INTERVAL 1 DAY))::DATE AS arrival_date
+    FROM {COMPLETE_LOGS} GROUP BY product),
+volumes AS (
+    SELECT product, arrival_date, count(event) AS n_rows
+    FROM calendar LEFT JOIN {COMPLETE_LOGS} USING (product, arrival_date) GROUP BY ALL),
+compared AS (
+    SELECT v.*, median(earlier.n_rows) AS usual_rows FROM volumes v JOIN volumes earlier USING (product)
+    WHERE v.arrival_date - earlier.arrival_date BETWEEN 1 AND 7 GROUP BY ALL)
+SELECT *, CASE WHEN n_rows = 0 THEN 'missing' WHEN n_rows < usual_rows / 2 THEN 'low'
+               WHEN n_rows > usual_rows * 2 THEN 'high' END AS status
+FROM compared WHERE status IS NOT NULL AND abs(n_rows - usual_rows) >= 50
+"""
+
+DEVICE_CLOCK_FAULTS = f"""
+SELECT device_id, count(*) AS n_rows, count(*) FILTER (lag_days < 0) AS future_rows,
+       count(*) FILTER (lag_days > 5) AS stale_rows, min(lag_days) AS min_lag_days, max(lag_days) AS max_lag_days,
+       avg((lag_days NOT BETWEEN 0 AND 5)::INT) AS fault_share
+FROM (SELECT device_id, (arrival_date - {day()})::INT AS lag_days FROM {COMPLETE_LOGS})
+GROUP BY device_id HAVING fault_share > 0
+"""
+
+DEVICE_ID_SPELLINGS = f"""
+SELECT device_id, n_rows, first(device_id) OVER (w ORDER BY n_rows DESC, device_id) AS usual_id,
+       count(*) OVER w AS n_spellings
+FROM (SELECT device_id, count(*) AS n_rows FROM {COMPLETE_LOGS} GROUP BY device_id)
+WINDOW w AS (PARTITION BY ltrim(translate(trim(device_id, ' '), '{ascii_uppercase}', '{ascii_lowercase}'), '0'))
+QUALIFY n_spellings > 1
+"""
+
 REDELIVERY_DEDUP = f"""
 SELECT {LOG}, min(arrival_date) AS arrival_date, first(file_path ORDER BY arrival_date, file_path) AS file_path,
        count(*) AS n_copies, count(DISTINCT file_path) AS n_files
@@ -113,6 +164,12 @@ flagged AS (
 SELECT * FROM flagged WHERE wrong_id OR no_user_start OR long_pause OR has_overlap
 """
 
+SHARED_SESSION_IDS = """
+SELECT session_id, count(DISTINCT (device_id, product)) AS n_keys, count(*) AS n_rows,
+       min(timestamp) AS first_ms, max(timestamp) AS last_ms
+FROM session_logs WHERE session_id <> 'n/a' GROUP BY session_id HAVING n_keys > 1
+"""
+
 SESSION_DECISION_TRACE = f"""
 SELECT {LOG}, session_id, anchor.ms AS anchor_ms, anchor.kind < 2 AS anchor_is_history,
        CASE WHEN anchor IS NULL THEN 'no_anchor' WHEN anchor.kind = 0 THEN 'anchor_outside'

@@ -50,6 +50,24 @@ def history_volume(store: SessionStore, schedule: DataFrame, n_days: int) -> Dat
     return day_statistics(history).join(needed, "event_date").select("run_date", "event_date", *figures)
 
 
+def ambiguous_ids(stored: DataFrame) -> DataFrame:
+    """The session ids that several devices or products share, so that grouping by id alone mixes sessions.
+
+    Imports bring them, and so does a ``#`` in a device id or product, since ids escape nothing.
+    """
+    return (
+        stored.where(has_session())
+        .groupBy("session_id")
+        .agg(
+            F.count_distinct(*SESSION_KEY).alias("n_keys"),
+            F.count("*").alias("n_rows"),
+            F.min("timestamp").alias("first_ms"),
+            F.max("timestamp").alias("last_ms"),
+        )
+        .where(F.col("n_keys") > 1)
+    )
+
+
 def faulty_sessions(stored: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
     """Stored sessions with a ``wrong_id``, ``no_user_start``, a ``long_pause`` or ``has_overlap``."""
     user_ms = F.when(is_user_event(rules), F.col("timestamp"))

@@ -1,4 +1,4 @@
-"""Find the queries that run on a snapshot."""
+"""What can be run by name: the reports on live folders, and the queries on a snapshot."""
 
 import inspect
 from collections.abc import Callable
@@ -6,11 +6,59 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sessionweave.analytics import concurrency, gaps, journeys, summaries
+from sessionweave.audits import deliveries, devices, store
+from sessionweave.config import SessionRules
+from sessionweave.maintenance import stitching
+from sessionweave.models import inactivity_gap, lateness, usage_clusters
+from sessionweave.sketches import distributions, sampling
+
 Query = Callable[[SparkSession, str], DataFrame]
+Report = Callable[..., DataFrame]
+
+STORE_REPORTS: dict[str, Report] = {
+    "days": store.day_statistics,
+    "faulty-sessions": store.faulty_sessions,
+    "shared-ids": store.ambiguous_ids,
+    "fragments": stitching.stitch_fragments,
+    "rollup": summaries.daily_rollup,
+    "durations": summaries.duration_percentiles,
+    "retention": summaries.cohort_retention,
+    "gaps": gaps.compare_gaps,
+    "outside-events": gaps.place_technical_events,
+    "transitions": journeys.count_transitions,
+    "funnel": journeys.count_funnel,
+    "paths": journeys.top_paths,
+    "peaks": concurrency.peak_concurrency,
+    "overlap": concurrency.product_overlap,
+    "pauses": distributions.pause_quantiles,
+    "sample": sampling.sample_sessions,
+    "learn-gap": inactivity_gap.learn_gap,
+    "usage-clusters": usage_clusters.cluster_devices,
+}
+"""Reports on the rows of the session store."""
+
+DELIVERY_REPORTS: dict[str, Report] = {
+    "sessions": summaries.summarize_sessions,
+    "lateness": deliveries.lateness_matrix,
+    "volume-alerts": deliveries.volume_alerts,
+    "volume-forecast": lateness.forecast_volume,
+    "redeliveries": deliveries.first_deliveries,
+    "resent-files": deliveries.copied_files,
+    "heavy-devices": distributions.heavy_devices,
+    "clock-faults": devices.wrong_clocks,
+    "id-spellings": devices.id_spellings,
+}
+"""Reports on the complete rows of raw files, for those that need to know when or in which file a row came."""
 
 _PACKAGES = ("plans", "audits", "maintenance", "analytics", "streaming", "sketches", "models")
 
 
+def run_report(report: Report, rows: DataFrame, rules: SessionRules) -> DataFrame:
+    """Apply a report to rows, with the session rules if it depends on them."""
+    return report(rows, rules=rules) if "rules" in inspect.signature(report).parameters else report(rows)
+
+
 def snapshot_queries() -> dict[str, Query]:
     """The public functions of every package's ``queries`` module, by name."""
     modules = [import_module(f"sessionweave.{package}.queries") for package in _PACKAGES]

@@ -5,14 +5,14 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from sessionweave.catalog import snapshot_queries
+from sessionweave.catalog import DELIVERY_REPORTS, STORE_REPORTS, run_report, snapshot_queries
 from sessionweave.config import JobConfig, read_settings
 from sessionweave.maintenance.compaction import compact_store
 from sessionweave.maintenance.dedup import insert_missing_events, remove_copies
-from sessionweave.maintenance.relabel import merge_late_rows, repair_store
+from sessionweave.maintenance.relabel import merge_late_rows, repair_since, repair_store
+from sessionweave.operators.validation import complete_rows
 from sessionweave.plans.daily import DailyJob
 from sessionweave.plans.enrichment import enrich_files
 from sessionweave.plans.inbox import ingest_lines, line_quarantine
@@ -81,7 +81,7 @@ def _ingest_text(spark: SparkSession, config: JobConfig, args: Namespace) -> Non
 def _generate(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
     """Land a made-up delivery for an arrival day, with events that start the day before."""
     logs = generate_logs(spark, args.date - timedelta(days=1), Workload(n_rows=args.rows, seed=args.seed))
-    LandingArea(spark, config.raw_path).deliver(logs, arrival=F.lit(args.date))
+    LandingArea(spark, config.raw_path).deliver(logs, arrival=args.date)
 
 
 def _merge_late(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
@@ -100,8 +100,10 @@ def _insert_missing(spark: SparkSession, config: JobConfig, args: Namespace) ->
 
 
 def _repair(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
-    """Recompute every session id in the store."""
-    logger.info("Relabelled %d rows", repair_store(SessionStore(spark, config.store_path), config.rules).count())
+    """Recompute the session ids of the whole store, or of its days since a date."""
+    store = SessionStore(spark, config.store_path)
+    changes = repair_since(store, args.since, config.rules) if args.since else repair_store(store, config.rules)
+    logger.info("Relabelled %d rows", changes.count())
 
 
 def _dedup(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
@@ -131,11 +133,26 @@ def _stream(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
     query.awaitTermination()
 
 
+def _report(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
+    """Run a report on a range of the store's event days, or of the landing area's arrival days."""
+    if args.name in STORE_REPORTS:
+        report, store = STORE_REPORTS[args.name], SessionStore(spark, config.store_path)
+        rows = store.read_days(day for day in store.days() if args.first <= day <= args.last)
+    else:
+        report, landing = DELIVERY_REPORTS[args.name], LandingArea(spark, config.raw_path)
+        files = landing.files(day for day in landing.days() if args.first <= day <= args.last)
+        rows = complete_rows(landing.read(files))
+    _emit(run_report(report, rows, config.rules), args.output)
+
+
 def _query(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
     """Run a report, or rehearse a job, on a snapshot."""
-    result = snapshot_queries()[args.name](spark, args.snapshot)
-    if args.output:
-        result.write.parquet(args.output)
+    _emit(snapshot_queries()[args.name](spark, args.snapshot), args.output)
+
+
+def _emit(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=40)
 
@@ -181,7 +198,7 @@ def _parser() -> ArgumentParser:
 
     add_dated("merge-late", _merge_late)
     add_dated("insert-missing", _insert_missing)
-    add("repair", _repair)
+    add("repair", _repair).add_argument("--since", type=date.fromisoformat, help="first event day to repair")
     add("dedup", _dedup)
     add("compact", _compact)
 
@@ -191,8 +208,15 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--state", required=True, help="shared folder for the job's checkpoint and state")
     stream.add_argument("--interval", help='such as "5 minutes"; without it, catch up and stop')
 
+    report = add("report", _report)
+    report.add_argument("name", choices=[*STORE_REPORTS, *DELIVERY_REPORTS], metavar="name", help="one of %(choices)s")
+    report.add_argument("--first", type=date.fromisoformat, default=date.min, help="first day to read")
+    report.add_argument("--last", type=date.fromisoformat, default=date.max, help="last day to read")
+
     query = add("query", _query, configurable=False)
     query.add_argument("name", choices=sorted(snapshot_queries()), metavar="name", help="one of %(choices)s")
     query.add_argument("snapshot", help="folder of the snapshot's tables")
-    query.add_argument("--output", help="new folder for the result as Parquet; without it, show the first rows")
+
+    for subparser in (report, query):
+        subparser.add_argument("--output", help="new folder for the result as Parquet; without it, show the first rows")
     return parser

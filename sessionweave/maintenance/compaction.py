@@ -12,6 +12,7 @@ from sessionweave.functions.digests import content_digest
 from sessionweave.functions.epoch import by_day, utc_date
 from sessionweave.schema import SESSION_KEY, SESSION_LOG_COLUMNS
 from sessionweave.sources.store import SessionStore
+from sessionweave.sources.tables import TARGET_FILE_BYTES
 
 _ROWS_PER_STRETCH = 10_000
 
@@ -20,7 +21,7 @@ _ROWS_PER_STRETCH = 10_000
 class FileSize:
     """The files that compaction aims for: of about ``target_bytes``, but not cut below ``min_rows``."""
 
-    target_bytes: int = 128 * 1024 * 1024
+    target_bytes: int = TARGET_FILE_BYTES
     min_rows: int = 100_000
 
 

@@ -1,19 +1,22 @@
 """Rehearsals of the maintenance jobs on a snapshot's store, restored into a sandbox."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionweave.audits.store import day_statistics
+from sessionweave.config import JobConfig
 from sessionweave.functions.epoch import by_day
 from sessionweave.maintenance.compaction import compact_store
 from sessionweave.maintenance.dedup import insert_missing_events, remove_copies
-from sessionweave.maintenance.relabel import merge_late_rows, repair_store
+from sessionweave.maintenance.relabel import merge_late_rows, repair_since, repair_store
 from sessionweave.maintenance.session_table import SessionTable
 from sessionweave.maintenance.stitching import stitch_fragments
 from sessionweave.operators.enrich import enrich_logs
 from sessionweave.schema import LOG_COLUMNS, SESSION_LOG_COLUMNS
 from sessionweave.sources.sandbox import Sandbox
-from sessionweave.sources.snapshot import Snapshot
+from sessionweave.sources.snapshot import DEFAULT_RUN_DATE, Snapshot
 from sessionweave.sources.store import SessionStore
 
 
@@ -22,6 +25,11 @@ def store_repair(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return repair_store(_restored_store(spark, snapshot_dir))
 
 
+def recent_days_repair(spark: SparkSession, snapshot_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Recompute the ids from a run's lookback on, leaving older days unread; return the rows that changed."""
+    return repair_since(_restored_store(spark, snapshot_dir), run_date - timedelta(days=JobConfig.lookback_days))
+
+
 def late_data_relabel_merge(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Merge all raw rows into the store, relabelling the sessions they touch; return inserts and updates."""
     return merge_late_rows(_restored_store(spark, snapshot_dir), Snapshot(spark, snapshot_dir).raw_logs)

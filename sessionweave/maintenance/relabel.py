@@ -1,11 +1,16 @@
 """Recompute stored session ids, which the daily job leaves frozen."""
 
+import math
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionweave.config import DEFAULT_RULES, SessionRules
+from sessionweave.functions.epoch import MS_PER_DAY, midnight_ms
+from sessionweave.operators.enrich import enrich_logs
 from sessionweave.operators.joins import lookup_join
 from sessionweave.operators.spans import sessionize
 from sessionweave.operators.validation import complete_rows
@@ -18,7 +23,23 @@ from sessionweave.sources.store import SessionStore
 def repair_store(store: SessionStore, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
     """Give every stored row the id that a single run over the store would. Returns the rows that changed."""
     store.journal.recover()
-    changes = _changed_rows(_as_updates(store.read()), rules)
+    changes = _changed_rows(sessionize(_as_updates(store.read()), rules))
+    store.journal.commit(_stage(store, changes))
+    return changes.drop("action")
+
+
+def repair_since(store: SessionStore, first_day: date, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
+    """Like ``repair_store``, for the days from ``first_day`` on, at a cost that does not grow with the store.
+
+    Of earlier days only the last gap is read, to continue the sessions that cross midnight. If those days are
+    right, so is the whole store afterwards. Running this over the lookback after each daily run keeps it so.
+    """
+    store.journal.recover()
+    tail = store.lookback(first_day, math.ceil(rules.gap_ms / MS_PER_DAY))
+    if tail is not None:
+        tail = tail.where(F.col("timestamp") >= midnight_ms(first_day) - rules.gap_ms).dropna(subset="session_id")
+    rows = _as_updates(store.read_days(day for day in store.days() if day >= first_day))
+    changes = _changed_rows(enrich_logs(rows, tail, replace(rules, strict_clock=True)))
     store.journal.commit(_stage(store, changes))
     return changes.drop("action")
 
@@ -34,7 +55,7 @@ def merge_late_rows(
     store.journal.recover()
     incoming = complete_rows(raw).select(*LOG_COLUMNS, F.lit("insert").alias("action"))
     affected = lookup_join(store.read(), incoming.select(SESSION_KEY).distinct(), SESSION_KEY, "left_semi")
-    changes = _changed_rows(_as_updates(affected).unionByName(incoming, allowMissingColumns=True), rules)
+    changes = _changed_rows(sessionize(_as_updates(affected).unionByName(incoming, allowMissingColumns=True), rules))
     store.journal.commit(_stage(store, changes) + Change(markers=list(markers)))
     return changes
 
@@ -43,9 +64,9 @@ def _as_updates(stored: DataFrame) -> DataFrame:
     return stored.withColumnRenamed("session_id", "old_session_id").withColumn("action", F.lit("update"))
 
 
-def _changed_rows(rows: DataFrame, rules: SessionRules) -> DataFrame:
+def _changed_rows(relabelled: DataFrame) -> DataFrame:
     """The rows whose id changes, written down because the folders they come from are about to be replaced."""
-    changed = sessionize(rows, rules).where(~F.col("old_session_id").eqNullSafe(F.col("session_id")))
+    changed = relabelled.where(~F.col("old_session_id").eqNullSafe(F.col("session_id")))
     return materialize(changed.select(*LOG_COLUMNS, "old_session_id", "session_id", "action"), "relabelled")
 
 

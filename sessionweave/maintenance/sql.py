@@ -1,6 +1,6 @@
 """What the maintenance jobs change, in plain DuckDB SQL."""
 
-from sessionweave.operators.sql import COMPLETE_LOGS, IS_USER, LOG, SESSION_ID, enriched, located, with_history
+from sessionweave.operators.sql import COMPLETE_LOGS, IS_USER, LOG, SESSION_ID, day, enriched, located, with_history
 
 _STORED = f"SELECT {LOG}, session_id AS old_session_id, 'update' AS action FROM session_logs"
 
@@ -9,6 +9,14 @@ SELECT {LOG}, old_session_id, {SESSION_ID} AS session_id FROM {located(f"({_STOR
 WHERE old_session_id IS DISTINCT FROM session_id
 """
 
+_WITHOUT_RECENT_IDS = f"""(
+    SELECT *, CASE WHEN {day()} < DATE '2021-04-08' THEN old_session_id END AS session_id FROM ({_STORED})
+    WHERE old_session_id IS NOT NULL OR {day()} >= DATE '2021-04-08')"""
+RECENT_DAYS_REPAIR = f"""
+SELECT {LOG}, old_session_id, session_id FROM {enriched(_WITHOUT_RECENT_IDS, sets_clock=f"kind = 0 OR {IS_USER}")}
+WHERE old_session_id IS DISTINCT FROM session_id
+"""
+
 _MERGED = f"""(
     {_STORED} SEMI JOIN {COMPLETE_LOGS} USING (device_id, product)
     UNION ALL SELECT {LOG}, NULL, 'insert' FROM {COMPLETE_LOGS})"""

@@ -30,6 +30,10 @@ def retime(logs: DataFrame, start: date, max_step_ms: int = 100) -> DataFrame:
 
     # Both running sums stand at the last copy of a row. Copies are 1 ms apart.
     in_range = Window.partitionBy("range_no").orderBy(*_ORDER)
+    running_sums = {
+        "rows_in_range": F.sum("n_copies").over(in_range),
+        "ms_in_range": F.sum("advance_ms").over(in_range),
+    }
     further_copies = F.col("n_copies") - 1
     # Range bounds come from a sample, so they are fixed by writing the ranges down before they are used twice.
     ranges = materialize(
@@ -37,7 +41,7 @@ def retime(logs: DataFrame, start: date, max_step_ms: int = 100) -> DataFrame:
         .repartitionByRange(*_ORDER)
         .withColumn("range_no", F.spark_partition_id())
         .withColumn("advance_ms", step(F.lag("timestamp").over(in_range), F.col("timestamp")) + further_copies)
-        .withColumns({"rows_in_range": F.sum("n_copies").over(in_range), "ms_in_range": F.sum("advance_ms").over(in_range)})
+        .withColumns(running_sums)
         .drop("advance_ms"),
         "retime",
     )

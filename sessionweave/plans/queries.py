@@ -167,7 +167,7 @@ def raw_csv_delivery(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 def retimed_replay_delivery(spark: SparkSession, snapshot_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Deliver all raw rows for ``run_date`` on a dense clock that starts the day before; return old and new times."""
     retimed = retime(Snapshot(spark, snapshot_dir).complete_logs, start=run_date - timedelta(days=1))
-    Sandbox(spark).landing.deliver(retimed.withColumn("timestamp", F.col("replay_ms")), arrival=F.lit(run_date))
+    Sandbox(spark).landing.deliver(retimed.withColumn("timestamp", F.col("replay_ms")), arrival=run_date)
     return retimed
 
 
@@ -186,5 +186,5 @@ def _enrich_everything(spark: SparkSession, sandbox: Sandbox) -> DataFrame:
 def _tagged_union(spark: SparkSession, tag_ddl: str, parts: Mapping[object, DataFrame]) -> DataFrame:
     """The session logs of all parts, each under its key in a leading column."""
     (tag,) = StructType.fromDDL(tag_ddl)
-    tagged = (rows.select(F.lit(key).cast(tag.dataType).alias(tag.name), *SESSION_LOG_COLUMNS) for key, rows in parts.items())
+    tagged = (rows.select(F.lit(key).alias(tag.name), *SESSION_LOG_COLUMNS) for key, rows in parts.items())
     return reduce(DataFrame.unionByName, tagged, no_rows(spark, StructType([tag, *SESSION_LOG])))

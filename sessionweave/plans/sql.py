@@ -20,7 +20,7 @@ _DAILY_RUN = enriched(
         f"session_logs WHERE DATE '2021-04-14' - {day()} BETWEEN 1 AND 6",
     )
 )
-_STORE_AFTER_DAILY_RUN = f"SELECT {LOG}, session_id FROM session_logs UNION ALL SELECT {LOG}, session_id FROM {_DAILY_RUN}"
+_STORE_AFTER_DAILY_RUN = f"FROM session_logs UNION ALL SELECT {LOG}, session_id FROM {_DAILY_RUN}"
 _ALL_LOGS = with_history("raw_logs", "session_logs")
 
 DAILY_SESSION_RUN = f"SELECT {LOG}, session_id, {_FOLDERS} FROM {_DAILY_RUN}"

@@ -37,7 +37,8 @@ def heavy_devices(logs: DataFrame, share: float = 0.005, tolerance: float = 0.00
     # A sketch that tracks m items is off by less than 3 / m of the rows: here, by half the tolerance.
     n_tracked = math.ceil(6 / tolerance)
     cutoff = share - tolerance / 2
-    leaders = F.call_function("approx_top_k", F.col("device_id"), F.lit(math.ceil(1 / (share - tolerance))), F.lit(n_tracked))
+    n_leaders = math.ceil(1 / (share - tolerance))
+    leaders = F.call_function("approx_top_k", F.col("device_id"), F.lit(n_leaders), F.lit(n_tracked))
     return (
         logs.groupBy("arrival_date")
         .agg(F.count("*").alias("day_rows"), leaders.alias("leaders"))

@@ -4,7 +4,7 @@ The daily job lists one folder. Questions about all folders at once are asked of
 such as object stores export, so that they run as joins however many files there are.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionweave.functions.day_folders import folder_date, from_day_folder
@@ -31,12 +31,21 @@ def marked_paths(listing: DataFrame) -> DataFrame:
     return marker_entries(listing).where(~F.col("is_dir")).select("file_path")
 
 
+def lies_under(root: str) -> Column:
+    """Whether an entry lies under a folder, at any depth."""
+    return F.col("path").startswith(root.rstrip("/") + "/")
+
+
+def day_under(root: str) -> Column:
+    """The day of the folder under ``root`` that an entry lies directly in; null for any other place."""
+    path = F.col("path")
+    return F.when(path == F.concat(F.lit(root.rstrip("/") + "/"), from_day_folder(path)), folder_date(path))
+
+
 def day_files(listing: DataFrame, root: str, suffix: str) -> DataFrame:
     """The files with an ending that lie directly in a day folder under ``root``, with its ``folder_date``."""
-    path, prefix = F.col("path"), root.rstrip("/") + "/"
     return (
-        listing.where(~F.col("is_dir") & path.startswith(prefix) & path.endswith(suffix))
-        .where(path == F.concat(F.lit(prefix), from_day_folder(path)))
-        .withColumn("folder_date", folder_date(path))
+        listing.where(~F.col("is_dir") & lies_under(root) & F.col("path").endswith(suffix))
+        .withColumn("folder_date", day_under(root))
         .where(F.col("folder_date").isNotNull())
     )

@@ -80,11 +80,13 @@ class LandingArea:
             .select("path")
         )
 
-    def deliver(self, logs: DataFrame, arrival: Column | None = None) -> None:
+    def deliver(self, logs: DataFrame, arrival: Column | date | None = None) -> None:
         """Add rows as new raw files. By default a row arrives on the day after its event."""
-        if arrival is None:
-            arrival = utc_date(shifted("timestamp", MS_PER_DAY))
-        csv_writer(logs, day_partition_columns(arrival)).mode("append").save(self.path)
+        if isinstance(arrival, date):
+            csv_writer(logs).mode("append").save(self.folder(arrival))
+        else:
+            day = utc_date(shifted("timestamp", MS_PER_DAY)) if arrival is None else arrival
+            csv_writer(logs, **day_partition_columns(day)).mode("append").save(self.path)
 
     def _file_glob(self) -> str:
         return f"{literal_path(self.path)}/{DAY_FOLDER_GLOB}/*{RAW_SUFFIX}"

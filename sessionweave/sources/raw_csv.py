@@ -61,15 +61,14 @@ def stream_raw_files(spark: SparkSession, pattern: str) -> DataFrame:
     return _typed(reader.options(**_READ_OPTIONS, multiLine=True, enforceSchema=False).csv(pattern))
 
 
-def csv_writer(rows: DataFrame, partitions: dict[str, Column]) -> DataFrameWriter:
-    """A writer of headed CSV files of moderate size, in folders named by ``partitions``."""
-    return (
-        rows.select(*LOG_COLUMNS, *(value.alias(name) for name, value in partitions.items()))
-        .hint("rebalance", *partitions)
-        .write.format("csv")
-        .options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_FILE)
-        .partitionBy(*partitions)
-    )
+def csv_writer(rows: DataFrame, **partitions: Column) -> DataFrameWriter:
+    """A writer of headed CSV files of moderate size, in folders named by ``partitions``.
+
+    With folders, rows are rebalanced first, so that not every task adds a file to every folder.
+    """
+    filed = rows.select(*LOG_COLUMNS, *(value.alias(name) for name, value in partitions.items()))
+    writer = filed.hint("rebalance", *partitions).write.partitionBy(*partitions) if partitions else filed.write
+    return writer.format("csv").options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_FILE)
 
 
 def _read_header(fs: FileSystem, path: str) -> tuple[str, ...]:

@@ -66,7 +66,7 @@ class Sandbox:
         if listing is not None:
             markers = marker_entries(listing).select("file_path", F.col("is_dir").alias("marker_is_dir"))
             files = files.join(listed_files(listing), "file_path", "left").join(markers, "file_path", "left")
-        writer = csv_writer(raw_logs, {"file_key": _file_key()})
+        writer = csv_writer(raw_logs, file_key=_file_key())
         _, held = side_by_side(raw_logs.sparkSession, lambda: writer.save(self.path("held")), files.collect)
         return [HeldFile(**file.asDict()) for file in held]
 

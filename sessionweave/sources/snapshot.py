@@ -59,7 +59,8 @@ class Snapshot:
     @property
     def job_profiles(self) -> DataFrame:
         """Named settings of the daily job; null stands for the default."""
-        return self._table("job_profiles", "profile string, gap_minutes int, lookback_days int, user_events array<string>")
+        columns = "profile string, gap_minutes int, lookback_days int, user_events array<string>"
+        return self._table("job_profiles", columns)
 
     def delivery(self, day: date) -> DataFrame:
         """The raw rows of one arrival day."""

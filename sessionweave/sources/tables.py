@@ -13,6 +13,9 @@ from sessionweave.sources.files import Entry, FileSystem, for_each, literal_path
 from sessionweave.sources.journal import Change, Journal
 from sessionweave.spark import side_by_side
 
+DATA_SUFFIX = ".parquet"
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame that the optimizer knows to be empty."""
@@ -93,7 +96,7 @@ class Table:
             filed = filed.hint("rebalance", *self._partitions)
         in_order = filed.sortWithinPartitions(*self._partitions, *(sort_by or self._sort_by))
         in_order.write.partitionBy(*self._partitions).parquet(staging)
-        written = self.fs.glob(staging, f"{self._folder_glob}/*.parquet")
+        written = self.fs.glob(staging, f"{self._folder_glob}/*{DATA_SUFFIX}")
         places = {file.path: self.path + file.path.removeprefix(staging) for file in written}
         return Change(publish=places, staging=[staging])
 
@@ -124,7 +127,7 @@ class Table:
     def _scan(self, paths: Sequence[str], schema: StructType, **options: str) -> DataFrame:
         if not paths:
             return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).options(pathGlobFilter="*.parquet", **options)
+        reader = self.spark.read.schema(schema).options(pathGlobFilter=f"*{DATA_SUFFIX}", **options)
         return reader.parquet(*map(literal_path, paths))
 
 
@@ -147,7 +150,7 @@ class DayTable(Table):
         days = self.days()
         listings = for_each(self.fs.children, (f"{self.path}/{day_folder(day)}" for day in days))
         return {
-            day: [entry for entry in entries if not entry.is_dir and entry.name.endswith(".parquet")]
+            day: [entry for entry in entries if not entry.is_dir and entry.name.endswith(DATA_SUFFIX)]
             for day, entries in zip(days, listings, strict=True)
         }
 

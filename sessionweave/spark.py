@@ -23,12 +23,20 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Spark's defaults suit a cluster. One machine wants a task per core, also for files of a few megabytes.
+_LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
+    "spark.sql.files.openCostInBytes": "512k",
+}
+
 _MAX_JOBS_AT_ONCE = 4
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("sessionweave").config(map={**_SETTINGS, **(settings or {})})
+    local_settings = _LOCAL_SETTINGS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("sessionweave").config(map=_SETTINGS | local_settings | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

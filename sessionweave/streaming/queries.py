@@ -15,7 +15,8 @@ def stream_file_ingest(spark: SparkSession, snapshot_dir: str, n_waves: int = DE
     raw_logs, sandbox, settings = _set_up(spark, snapshot_dir)
     accepted = ingest.accepted_table(spark, sandbox.path("accepted"))
     quarantine = ingest.quarantine_table(spark, sandbox.path("quarantine"))
-    replay_files(raw_logs, sandbox, lambda: ingest.start_ingest(sandbox.landing, accepted, quarantine, settings), n_waves)
+    landing = sandbox.landing
+    replay_files(raw_logs, sandbox, lambda: ingest.start_ingest(landing, accepted, quarantine, settings), n_waves)
     return (
         accepted.read()
         .withColumn("route", F.lit(ACCEPTED))

@@ -1,6 +1,10 @@
 """Audits of deliveries."""
 
-from sessionweave.audits.deliveries import copied_files
+from datetime import date
+
+from sessionweave.audits.deliveries import copied_files, volume_alerts
+from sessionweave.audits.devices import id_spellings
+from sessionweave.schema import LOG_COLUMNS
 from tests.support.compare import bag
 
 
@@ -16,5 +20,20 @@ def test_files_are_copies_only_with_the_same_rows_equally_often(spark):
         "g empty text": [("x", 1, "", "p"), one, other],
     }
     rows = [(*row, path) for path, content in files.items() for row in content]
-    logs = spark.createDataFrame(rows, "device_id string, timestamp long, event string, product string, file_path string")
+    logs = spark.createDataFrame(rows, [*LOG_COLUMNS, "file_path"])
     assert bag(copied_files(logs)) == {("c turned", "b original", 3): 1}
+
+
+def test_alerts_name_silent_thin_and_swollen_days(spark):
+    volumes = {"steady": [100] * 6, "uneven": [100, 100, 0, 100, 40, 201], "stops": [100] * 5, "tiny": [5, 5, 30]}
+    rows = [(name, date(2021, 4, day)) for name in volumes for day, n in enumerate(volumes[name], 1) for _ in range(n)]
+    alerts = volume_alerts(spark.createDataFrame(rows, ["product", "arrival_date"])).collect()
+    assert bag((alert.product, alert.arrival_date.day, alert.status) for alert in alerts) == bag(
+        [("uneven", 3, "missing"), ("uneven", 5, "low"), ("uneven", 6, "high"), ("stops", 6, "missing")]
+    )
+
+
+def test_the_most_frequent_spelling_of_an_id_is_the_usual_one(spark):
+    ids = ["007", "7", "7", "AB", "ab ", "70", "É", "é"]
+    spellings = id_spellings(spark.createDataFrame([(text,) for text in ids], ["device_id"]))
+    assert bag(spellings) == bag([("007", 1, "7", 2), ("7", 2, "7", 2), ("AB", 1, "AB", 2), ("ab ", 1, "AB", 2)])

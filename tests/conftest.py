@@ -11,13 +11,7 @@ from tests.support.tables import awkward_tables, write_snapshot
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     # The zone is far from UTC so that any result depending on it shows.
-    settings = {
-        "spark.sql.session.timeZone": "Pacific/Chatham",
-        "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
-    }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", {"spark.sql.session.timeZone": "Pacific/Chatham", "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("OFF")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

@@ -1,7 +1,7 @@
 """What the maintenance jobs leave in the store, also when they are stopped or run twice."""
 
 import random
-from datetime import date
+from datetime import date, timedelta
 from unittest import mock
 
 import pytest
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sessionweave import SessionStore
 from sessionweave.maintenance.compaction import CompactionError, FileSize, compact_store
 from sessionweave.maintenance.dedup import insert_missing_events, remove_copies
-from sessionweave.maintenance.relabel import merge_late_rows, repair_store
+from sessionweave.maintenance.relabel import merge_late_rows, repair_since, repair_store
 from sessionweave.schema import RAW_LOG, SESSION_LOG
 from tests.support import model
 from tests.support.compare import bag, visible_files
@@ -43,6 +43,17 @@ def test_repair_relabels_in_place_and_then_finds_nothing(make_store, store_path,
     assert visible_files(store_path) == repaired
 
 
+def test_repairing_recent_days_after_sound_ones_repairs_the_whole_store(make_store, store_path):
+    rng = random.Random(0)
+    logs = random_logs(rng, [(f"d{number}", "p") for number in range(12)], 60, [RUN_DATE, RUN_DATE + timedelta(days=1)])
+    sound = [row for row in model.enrich(logs) if model.day_of(row[1]) < RUN_DATE]
+    store = make_store(sound + random_history(rng, [row for row in logs if model.day_of(row[1]) >= RUN_DATE]))
+    untouched = {file for file in visible_files(store_path) if "day=13" in file}
+    assert repair_since(store, RUN_DATE).count() > 0
+    assert bag(store.read()) == bag(model.enrich(logs))
+    assert untouched <= visible_files(store_path)
+
+
 def test_a_late_middle_joins_two_stored_sessions(spark, make_store, store_path):
     head, tail = ("d", NOON, "a", "p"), ("d", NOON + 2 * GAP, "b", "p")
     bystander = ("other", NOON, "a", "p", "wrong but not ours")
@@ -60,7 +71,8 @@ def test_dedup_keeps_the_id_that_later_runs_would_continue(make_store, store_pat
     labels = {"a": ["n/a", "A", "B", None, "B"], "b": [None, "n/a"], "c": [None, None]}
     store = make_store([("d", NOON, event, "p", label) for event in labels for label in labels[event]] + SOUND_DAY)
     untouched = files_of_1970(store_path)
-    assert bag(remove_copies(store).select("event", "n_copies", "n_labels")) == bag([("a", 5, 3), ("b", 2, 1), ("c", 2, 0)])
+    doubled = remove_copies(store).select("event", "n_copies", "n_labels")
+    assert bag(doubled) == bag([("a", 5, 3), ("b", 2, 1), ("c", 2, 0)])
     kept = [("d", NOON, "a", "p", "B"), ("d", NOON, "b", "p", "n/a"), ("d", NOON, "c", "p", None)]
     assert bag(store.read()) == bag(kept + SOUND_DAY)
     assert files_of_1970(store_path) == untouched

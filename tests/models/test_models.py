@@ -130,7 +130,8 @@ def test_late_rows_are_labelled_exactly_and_ranked_better_than_by_last_event_alo
     if len(scored) >= 1_000:
         training = cases[cases.event_date.between(*TRAINING_DAYS)]
         baseline = share_by_value(training, held_out, "last_event", "gets_late_rows")
-        assert area_under_curve(scored.score, scored.gets_late_rows) > area_under_curve(baseline, held_out.gets_late_rows)
+        to_beat = area_under_curve(baseline, held_out.gets_late_rows)
+        assert area_under_curve(scored.score, scored.gets_late_rows) > to_beat
 
 
 def test_a_late_rows_score_does_not_look_ahead(spark, small):

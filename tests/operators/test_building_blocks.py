@@ -45,8 +45,9 @@ def test_interval_join_finds_every_covering_interval_once(spark):
         ["key"],
         bin_ms=7,
     )
-    expected = [(k, at, name) for k, at in points for key, low, high, name in intervals if k == key and low <= at <= high]
-    assert bag(joined) == bag(expected)
+    assert bag(joined) == bag(
+        (k, at, name) for k, at in points for key, low, high, name in intervals if k == key and low <= at <= high
+    )
 
 
 def test_joins_tell_apart_keys_with_the_same_hash(spark):
@@ -91,8 +92,10 @@ def test_scans_carry_across_blocks(spark):
     lagged = with_previous(rows, ["group"], block, "at")
     assert bag(lagged) == bag((g, *pair) for g, s in series.items() for pair in zip(s, [None, *s[:-1]], strict=True))
 
-    summed = with_running_total(rows, ["group"], block, "at", "at").select("group", "at", "running_total", "group_total")
-    assert bag(summed) == bag((g, *pair, sum(s)) for g, s in series.items() for pair in zip(s, accumulate(s), strict=True))
+    summed = with_running_total(rows, ["group"], block, "at", "at")
+    assert bag(summed.select("group", "at", "running_total", "group_total")) == bag(
+        (g, *pair, sum(s)) for g, s in series.items() for pair in zip(s, accumulate(s), strict=True)
+    )
 
 
 @pytest.mark.parametrize("shuffled", [False, True])
@@ -103,7 +106,7 @@ def test_components_of_long_chains(spark, shuffled):
     chains = [("x", nodes[:200]), ("x", nodes[200:]), ("y", nodes[150:250])]
     edges = [(graph, max(ends), min(ends)) for graph, chain in chains for ends in zip(chain, chain[1:], strict=False)]
     roots = component_roots(spark.createDataFrame(edges * 2, ["graph", "high", "low"]), ["graph"])
-    assert bag(roots) == bag((graph, node, min(chain)) for graph, chain in chains for node in chain if node > min(chain))
+    assert bag(roots) == bag((graph, node, min(chain)) for graph, chain in chains for node in sorted(chain)[1:])
 
 
 def test_retiming_is_seamless_across_ranges(spark, configure):

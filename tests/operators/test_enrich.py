@@ -26,20 +26,29 @@ CASES = {
     "nothing in, nothing out": ([], []),
     "history alone gives nothing": ([(0, "a", "S")], []),
     "a technical event alone is in no session": ([], [(0, "e", "n/a")]),
-    "a pause of exactly the gap continues": ([], [(0, "a", started(0)), (GAP, "d", started(0)), (GAP, "a", started(0))]),
-    "one millisecond more breaks": ([], [(0, "a", started(0)), (GAP + 1, "d", "n/a"), (GAP + 2, "a", started(GAP + 2))]),
+    "a pause of exactly the gap continues": (
+        [],
+        [(0, "a", started(0)), (GAP, "d", started(0)), (GAP, "a", started(0))],
+    ),
+    "one millisecond more breaks": (
+        [],
+        [(0, "a", started(0)), (GAP + 1, "d", "n/a"), (GAP + 2, "a", started(GAP + 2))],
+    ),
     "the next day is a new session": ([], [(0, "a", started(0)), (DAY + 30_000, "a", started(DAY + 30_000))]),
     "user events extend": ([], [(0, "a", started(0)), (200_000, "b", started(0)), (450_000, "d", started(0))]),
     "technical events do not extend": (
         [],
-        [(0, "a", started(0)), (4 * MINUTE, "j", started(0)), (6 * MINUTE, "d", "n/a"), (510_000, "a", started(510_000))],
+        [(0, "a", started(0)), (240_000, "j", started(0)), (360_000, "d", "n/a"), (510_000, "a", started(510_000))],
     ),
     "a technical event tied with the start is inside": ([], [(0, "A", started(0)), (0, "a", started(0))]),
     "a foreign id is continued verbatim": (
         [(-MINUTE, "d", "other#thing#0")],
         [(MINUTE, "a", "other#thing#0"), (361_000, "a", started(361_000))],
     ),
-    "a stored technical row keeps the session alive": ([(0, "a", "S"), (4 * MINUTE, "j", "S")], [(8 * MINUTE, "d", "S")]),
+    "a stored technical row keeps the session alive": (
+        [(0, "a", "S"), (4 * MINUTE, "j", "S")],
+        [(8 * MINUTE, "d", "S")],
+    ),
     "a stored outside row is not continued": ([(-4 * MINUTE, "g", "n/a")], [(0, "a", started(0))]),
     "a stored outside row ends the session": ([(MINUTE, "j", "n/a")], [(0, "a", started(0)), (2 * MINUTE, "d", "n/a")]),
     "a late head gets an id of its own": ([(3 * MINUTE, "a", "S")], [(0, "a", started(0)), (200_000, "d", "S")]),

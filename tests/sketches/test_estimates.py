@@ -44,7 +44,7 @@ def test_rolling_reach(spark, snapshot, raw):
 
 
 def test_reach_of_many_devices_is_not_raised_by_adding_them_again(spark, tmp_path):
-    logs = spark.range(200_000).select(F.col("id").cast("string"), F.lit(0), F.lit("a"), F.lit("p")).toDF(*RAW_LOG.names)
+    logs = spark.range(200_000).selectExpr("string(id)", "0", "'a'", "'p'").toDF(*RAW_LOG.names)
     sketches = ReachSketches(spark, str(tmp_path))
     for _ in range(2):
         sketches.add(logs)

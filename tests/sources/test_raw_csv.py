@@ -101,7 +101,8 @@ def test_a_delivery_keeps_the_files_already_there(spark, tmp_path):
     for _ in range(2):
         landing.deliver(spark.createDataFrame([("d", -1, "a", "p")], RAW_LOG))
     assert landing.days() == [date(1970, 1, 1)]
-    assert [path.read_text() for path in tmp_path.glob("year=1970/month=01/day=01/*.csv")] == [HEADER + "d,-1,a,p\n"] * 2
+    files = tmp_path.glob("year=1970/month=01/day=01/*.csv")
+    assert [file.read_text() for file in files] == [HEADER + "d,-1,a,p\n"] * 2
 
 
 def test_lines_are_numbered_across_splits(spark, configure, tmp_path):

@@ -20,7 +20,8 @@ def row_on(day, label="S"):
 def test_rows_are_filed_by_zero_padded_utc_day(make_store):
     store = make_store([("d", at, "a", "p", "S") for at in (-1, 0, model.DAY - 1, model.DAY)])
     assert store.folders() == ["year=1969/month=12/day=31", "year=1970/month=01/day=01", "year=1970/month=01/day=02"]
-    assert bag(store.read_files(store.files()).where("timestamp = 0")) == {("d", 0, "a", "p", "S", "1970", "01", "01"): 1}
+    filed = store.read_files(store.files())
+    assert bag(filed.where("timestamp = 0")) == {("d", 0, "a", "p", "S", "1970", "01", "01"): 1}
 
 
 def test_rows_beyond_the_calendar_are_kept(make_store):
@@ -40,7 +41,8 @@ def test_stray_files_and_folders_are_no_history(make_store, store_path):
     store = make_store([row_on(date(2021, 4, 13))])
     day = store_path / "year=2021/month=04/day=13"
     data = next(day.glob("*.parquet")).read_bytes()
-    for stray in (day / "copy.parquet.tmp", day / "nested/x.parquet", store_path / "year=2021/month=4/day=12/x.parquet"):
+    unpadded = store_path / "year=2021/month=4/day=12"
+    for stray in (day / "copy.parquet.tmp", day / "nested/x.parquet", unpadded / "x.parquet"):
         stray.parent.mkdir(parents=True, exist_ok=True)
         stray.write_bytes(data)
     assert store.lookback(RUN_DATE, 6).count() == store.read().count() == 1

@@ -117,7 +117,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         name = rng.choice(["one.csv", "one.csv", "_two [x]*.csv", "marked.csv", "blocked.csv", "late.csv", "x.csv.tmp"])
         raw.append((*fields, arrival, _path("raw", arrival, name)))
     original = [row for row in raw if row[5] == _path("raw", RUN_DATE, "late.csv")]
-    for name, rows in (("again.csv", original), ("unlisted.csv", original[::-1]), ("more.csv", original + original[:1])):
+    resent = {"again.csv": original, "unlisted.csv": original[::-1], "more.csv": original + original[:1]}
+    for name, rows in resent.items():
         raw += [(*row[:4], days[10], _path("raw", days[10], name)) for row in rows]
     rng.shuffle(raw)
 
@@ -179,7 +180,8 @@ def _csv_lines(rng: random.Random, events: list[tuple]) -> list[tuple]:
         return ",".join('"' + str(value).replace('"', '""') + '"' for value in values)
 
     header = "device_id,timestamp,event,product"
-    bad_lines = ["", " ", header, "d,1,a", "d,1,a,p,", 'd",1,a,p', '"d"x,1,a,p', '"d,1,a,p', "d,1,,p", 'd,"",a,p', ",,,"]
+    broken_quotes = ['d",1,a,p', '"d"x,1,a,p', '"d,1,a,p']
+    bad_lines = ["", " ", header, "d,1,a", "d,1,a,p,", *broken_quotes, "d,1,,p", 'd,"",a,p', ",,,"]
     timestamps = ["+1", " 1", "1.0", "1e3", "-", "\u0661", "9223372036854775808", "-0", "0" * 30 + "7", "1\r"]
     files = {
         "plain": [header, *bad_lines, *(f"007,{text},a,null" for text in timestamps), 'a\\,"5",a," "'],

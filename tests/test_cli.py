@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from sessionweave import JobConfig, SessionRules, SessionStore
+from sessionweave.catalog import DELIVERY_REPORTS, STORE_REPORTS
 from sessionweave.cli import main
 from sessionweave.config import read_settings
 from sessionweave.scratch import scratch_folder
@@ -61,6 +62,8 @@ def test_flags_override_the_config_file(run, make_store, tmp_path):
     land_file(tmp_path / "raw", RUN_DATE, "x.csv", [("d", NOON, "a", "p"), ("d", NOON + 2 * MINUTE, "a", "p")])
     run("backfill", RUN_DATE, RUN_DATE)
     assert len(bag(make_store().read().select("session_id"))) == 2
+    run("repair", "--gap-minutes", 2, "--since", RUN_DATE)
+    assert len(bag(make_store().read().select("session_id"))) == 2
     run("repair", "--gap-minutes", 2)
     assert len(bag(make_store().read().select("session_id"))) == 1
 
@@ -101,6 +104,22 @@ def test_stream_commands(spark, run, tmp_path, job, table, n_rows):
     assert spark.read.parquet(str(tmp_path / "output" / table)).count() == n_rows
 
 
+@pytest.mark.parametrize("name", [*STORE_REPORTS, *DELIVERY_REPORTS])
+def test_every_report_runs_on_folders_that_do_not_exist_yet(run, capsys, name):
+    run("report", name)
+    assert capsys.readouterr().out.startswith("+-")
+
+
+@pytest.mark.parametrize(("name", "day"), [("durations", model.day_of(NOON)), ("sessions", RUN_DATE)])
+def test_a_report_reads_the_days_asked_for_under_the_configured_rules(spark, run, tmp_path, name, day):
+    land_file(tmp_path / "raw", RUN_DATE, "x.csv", [("d", NOON, "a", "p"), ("d", NOON + 2 * MINUTE, "a", "p")])
+    land_file(tmp_path / "raw", RUN_DATE.replace(day=24), "x.csv", [("d", NOON + 10 * model.DAY, "a", "q")])
+    run("backfill", RUN_DATE, RUN_DATE.replace(day=24))
+    run("report", name, "--first", day, "--last", day, "--output", tmp_path / "report")
+    report = spark.read.parquet(str(tmp_path / "report")).withColumnRenamed("session_no", "n_sessions")
+    assert bag(report.groupBy("product").max("n_sessions")) == {("p", 2): 1}
+
+
 @pytest.mark.usefixtures("run")
 def test_a_query_is_written_as_parquet(spark, small, tmp_path):
     main(["query", "hot_session_keys", small, "--output", str(tmp_path / "result")])
