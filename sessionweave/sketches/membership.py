@@ -1,6 +1,6 @@
 """A Bloom filter of the stored events, kept as a table.
 
-A filter of a large store fits on no single machine, so it is neither collected nor broadcast. It is a
+A filter of a large store fits on no single machine, so it is never put together in one place. It is a
 blocked filter (Putze et al., "Cache-, Hash- and Space-Efficient Bloom Filters", 2007): all bits of an event
 lie in one 64-bit word. Building it is then one aggregation, and probing it one equi-join.
 """
@@ -42,12 +42,11 @@ class StoredEventFilter:
         """The distinct events of ``logs`` that may be stored, with ``n_copies``. No stored one is missed."""
         filters = self._table.read_days(distinct_days(logs, utc_date()))
         n_words = dict(filters.select("event_date", "n_words").distinct().collect())
-        return (
-            _locate(fold_copies(logs.select(LOG_COLUMNS)), n_words)
-            .join(filters.drop("n_words"), ["event_date", "word"])
-            .where(F.col("bits").bitwiseAND(_mask()) == _mask())
-            .select(*LOG_COLUMNS, "n_copies")
-        )
+        probes = _locate(logs.select(LOG_COLUMNS), n_words).withColumn("mask", _mask()).alias("probe")
+        all_bits_set = F.col("bits").bitwiseAND(F.col("mask")) == F.col("mask")
+        same_word = [F.col(f"probe.{name}") == F.col(f"filter.{name}") for name in ("word", "event_date")]
+        flagged = probes.join(filters.alias("filter"), [*same_word, all_bits_set], "left_semi")
+        return fold_copies(flagged.select(LOG_COLUMNS))
 
 
 def _locate(events: DataFrame, n_words: dict[date, int]) -> DataFrame:

@@ -22,12 +22,17 @@ from sessionweave.sources.tables import no_rows
 # Quotes are doubled, backslashes are ordinary, and outer spaces belong to the value.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# An empty field is null and a quoted empty field is empty text. The reader keeps the two apart only if
-# its word for null is something that no field holds.
-_NULL_WORD = "\x00null\x00"
-
-# Without pruning, a record with the wrong number of fields is noticed whichever columns a query reads.
-_READ_OPTIONS = {**_DIALECT, "nullValue": _NULL_WORD, "columnNameOfCorruptRecord": "malformed", "columnPruning": False}
+_READ_OPTIONS = {
+    **_DIALECT,
+    # An empty field is null and a quoted empty field is empty text. The reader keeps the two apart only if
+    # its word for null is something that no field holds.
+    "nullValue": "\x00null\x00",
+    # The default is NUL, which would then vanish from quoted values.
+    "charToEscapeQuoteEscaping": '"',
+    # Without pruning, a record with the wrong number of fields is noticed whichever columns a query reads.
+    "columnNameOfCorruptRecord": "malformed",
+    "columnPruning": False,
+}
 
 _HEADER_BYTES = 16 * 1024
 _ROWS_PER_FILE = 1_000_000
@@ -84,20 +89,19 @@ def _read_header(fs: FileSystem, path: str) -> tuple[str, ...]:
 def _multi_line_files(spark: SparkSession, paths: list[str]) -> set[str]:
     """The files that need Spark's multi-line mode and can safely be read in it.
 
-    Only that mode keeps line breaks and NUL characters in quoted values. But it gives a whole file to one
-    task, and lets a broken quote swallow the lines after it. So it is used only if the lines with an
-    unpaired quote pair up as the beginnings and ends of records.
+    Only that mode keeps line breaks in quoted values. But it gives a whole file to one task, and lets a
+    broken quote swallow the lines after it. So it is used only if the lines with an unpaired quote pair up
+    as the beginnings and ends of records.
     """
     if not paths:
         return set()
-    line, unpaired = F.col("value"), F.col("unpaired")
-    begins, ends = unpaired & can_begin_record(line), unpaired & can_end_record(line)
-    n_unpaired, n_pairs = F.count_if(unpaired), F.least(F.count_if(begins), F.count_if(ends))
+    line = F.col("value")
+    begins, ends = can_begin_record(line), can_end_record(line)
+    n_unpaired, n_pairs = F.count("*"), F.least(F.count_if(begins), F.count_if(ends))
     pair_up = (F.count_if(begins | ends) == n_unpaired) & (n_unpaired % 2 == 0) & (2 * n_pairs >= n_unpaired)
     files = (
         spark.read.text([literal_path(path) for path in paths])
-        .withColumn("unpaired", has_unpaired_quote(line))
-        .where(unpaired | line.contains("\x00"))
+        .where(has_unpaired_quote(line))
         .groupBy("_metadata.file_path")
         .agg(pair_up.alias("pair_up"))
         .where("pair_up")

@@ -87,7 +87,7 @@ def test_every_value_survives_a_delivery(spark, tmp_path):
     assert bag(landing.read(landing.files()).drop("file_path")) == bag((*row, RUN_DATE) for row in rows)
 
 
-@pytest.mark.parametrize("letters", ['",\\ a\x00#', '",\\ a\r\n'], ids=["one line each", "line breaks"])
+@pytest.mark.parametrize("letters", ['",\\ a\x00#', '",\\ a\r\n\x00'], ids=["one line each", "line breaks"])
 def test_every_short_text_of_special_characters_survives_a_delivery(spark, tmp_path, letters):
     texts = ["".join(chars) for length in range(5) for chars in product(letters, repeat=length)]
     rows = [(text, number % 20 * DAY, text, text) for number, text in enumerate(texts)]
