@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from sessionweave.config import DEFAULT_RULES, SessionRules
 from sessionweave.functions.sessions import has_session
 from sessionweave.operators.copies import fold_copies
-from sessionweave.operators.enrich import enrich_logs
 from sessionweave.operators.validation import complete_rows
+from sessionweave.plans.enrichment import stage_enriched
 from sessionweave.schema import LOG_COLUMNS
-from sessionweave.scratch import materialize
+from sessionweave.scratch import materialize, temporary_table
 from sessionweave.sources.journal import Change
 from sessionweave.sources.store import SessionStore
 
@@ -41,8 +41,10 @@ def insert_missing_events(store: SessionStore, raw: DataFrame, rules: SessionRul
     store.journal.recover()
     events = complete_rows(raw).select(LOG_COLUMNS)
     stored = store.days_around(events, rules)
-    missing = events.distinct().join(stored.select(LOG_COLUMNS).distinct(), LOG_COLUMNS, "left_anti")
-    missing = materialize(missing, "missing-events")
-    if missing.isEmpty():
-        return Change()
-    return store.append(enrich_logs(missing, stored.where(F.col("session_id").isNotNull()), rules))
+    unseen = events.distinct().join(stored.select(LOG_COLUMNS).distinct(), LOG_COLUMNS, "left_anti")
+    with temporary_table(unseen, "missing-events") as missing:
+        if missing.isEmpty():
+            return Change()
+        change = stage_enriched(missing, stored.dropna(subset="session_id"), store, rules)
+    store.journal.commit(change)
+    return change

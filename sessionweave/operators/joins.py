@@ -3,7 +3,7 @@
 Both join on a 64-bit hash of the key and check the key itself as a range condition, so a collision cannot
 change the result. Spark then sorts by radix instead of comparing texts. And since no aggregation is
 partitioned by that hash, both sides come straight from a shuffle, which adaptive execution needs in order to
-split a hot partition.
+split a hot partition. Key columns must have the same types on both sides.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -32,24 +32,29 @@ def interval_join(
     def place(instant: str) -> Column:
         return F.struct(*keys, F.col(instant).alias("instant"))
 
-    binned = (
+    ranges = (
         intervals.withColumn("bin", F.explode(bins_between("from_ms", "to_ms", bin_ms)))
-        .withColumns({"bin": F.xxhash64(*keys, "bin"), "from_place": place("from_ms"), "to_place": place("to_ms")})
-        .drop(*keys, "from_ms", "to_ms")
+        .withColumn("range_hash", F.xxhash64(*keys, "bin"))
+        .withColumns({"range_start": place("from_ms"), "range_end": place("to_ms")})
+        .drop(*keys, "bin", "from_ms", "to_ms")
     )
-    matches = [
-        F.xxhash64(*keys, bin_of(at, bin_ms)) == F.col("bin"),
-        place(at).between(F.col("from_place"), F.col("to_place")),
-    ]
-    return points.join(binned, matches, how).drop("bin", "from_place", "to_place")
+    return _join_ranges(points, F.xxhash64(*keys, bin_of(at, bin_ms)), place(at), ranges, how)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join skewed ``rows`` to a ``lookup`` that has one row per key. Null keys match each other.
-
-    The key columns must have the same types on both sides.
-    """
+    """Join skewed ``rows`` to a ``lookup`` that has one row per key. Null keys match each other."""
     key, key_hash = F.struct(*keys), F.xxhash64(*keys)
-    packed = lookup.withColumns({"lookup_key": key, "lookup_hash": key_hash}).drop(*keys)
-    matches = [key_hash == F.col("lookup_hash"), key.between(F.col("lookup_key"), F.col("lookup_key"))]
-    return rows.join(packed, matches, how).drop("lookup_key", "lookup_hash")
+    ranges = lookup.withColumns({"range_hash": key_hash, "range_start": key}).drop(*keys)
+    return _join_ranges(rows, key_hash, key, ranges, how, end="range_start")
+
+
+def _join_ranges(
+    rows: DataFrame, row_hash: Column, value: Column, ranges: DataFrame, how: str, end: str = "range_end"
+) -> DataFrame:
+    matches = [row_hash == F.col("range_hash"), value.between(F.col("range_start"), F.col(end))]
+    if how == "inner":
+        # An inner join would let Spark broadcast the rows, whose files can look small however many they hold.
+        joined = rows.join(ranges, matches, "left").where(row_hash.eqNullSafe(F.col("range_hash")))
+    else:
+        joined = rows.join(ranges, matches, how)
+    return joined.drop("range_hash", "range_start", end)

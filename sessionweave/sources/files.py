@@ -65,6 +65,11 @@ class FileSystem:
             return []
         return [self._entry(status) for status in system.listStatus(location)]
 
+    def count(self, folder: str) -> int:
+        """How many entries lie directly in a folder; none if the folder is missing."""
+        system, location = self._locate(folder)
+        return len(system.listStatus(location)) if system.isDirectory(location) else 0
+
     def glob(self, root: str, pattern: str) -> list[Entry]:
         """What matches a glob pattern under ``root``; nothing if the root is missing."""
         system, location = self._locate(f"{literal_path(root)}/{pattern}")

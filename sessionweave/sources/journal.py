@@ -5,8 +5,8 @@ left behind, and nothing ties the rows to the markers of their input. So jobs wr
 folder, note the renames and markers that will publish it, and only then carry them out. A job that stops
 before the note leaves nothing visible; one that stops after it is finished by the next.
 
-No data is ever deleted. Replaced folders stay under ``_journal/retired`` as a backup. A folder has one writer
-at a time.
+No data is ever deleted. Replaced folders stay under ``_journal/retired`` as a backup. A folder should have one
+writer at a time. There is no lock, but a job that finds that another has committed since it began gives up.
 """
 
 from __future__ import annotations
@@ -26,6 +26,10 @@ class UnfinishedChangeError(RuntimeError):
     """A table is read while a change to it is only partly carried out."""
 
 
+class ConcurrentChangeError(RuntimeError):
+    """Another job changed a table after this one had read it. Nothing of this job was published."""
+
+
 @dataclass(frozen=True)
 class Change:
     """Steps that happen together, in this order. Changes to several tables combine with ``+``.
@@ -63,6 +67,7 @@ class Journal:
     def __init__(self, fs: FileSystem, root: str):
         self._fs = fs
         self._folder = f"{root}/_journal"
+        self._known_changes: int | None = None
 
     def new_folder(self, purpose: str) -> str:
         """The path of a new folder that readers of the root do not see."""
@@ -79,6 +84,7 @@ class Journal:
         draft = f"{self._folder}/staged/{uuid.uuid4().hex}.json"
         steps = {"retire": change.retire, "publish": change.publish, "markers": change.markers}
         self._fs.write_bytes(draft, json.dumps(steps).encode())
+        self._claim_next_change()
         self._fs.move(draft, f"{self._folder}/pending/{entry}")
         return entry
 
@@ -92,10 +98,11 @@ class Journal:
         for_each(self._create_once, markers)
 
     def recover(self) -> None:
-        """Finish the changes that earlier runs recorded and left undone."""
+        """Finish the changes that earlier runs recorded and left undone. Every job begins with this."""
         for entry in self._fs.children(f"{self._folder}/pending"):
             logger.warning("Finishing the interrupted change %s", entry.path)
             self._finish(entry.name, Change(**json.loads(self._fs.read_bytes(entry.path))))
+        self._known_changes = self._count_changes()
 
     def is_committed(self, name: str) -> bool:
         """Whether the change of this name was carried out. Call ``recover`` first."""
@@ -106,6 +113,15 @@ class Journal:
         if pending := self._fs.children(f"{self._folder}/pending"):
             raise UnfinishedChangeError(f"{pending[0].path} is unfinished; wait for its writer or run it again")
 
+    def _count_changes(self) -> int:
+        return self._fs.count(f"{self._folder}/pending") + self._fs.count(f"{self._folder}/done")
+
+    def _claim_next_change(self) -> None:
+        n_changes = self._count_changes()
+        if self._known_changes not in (None, n_changes):
+            raise ConcurrentChangeError(f"{self._folder} shows a change made while this job ran; run it again")
+        self._known_changes = n_changes + 1
+
     def _finish(self, entry: str, change: Change) -> None:
         self.move_files(change)
         self.create_markers(change.markers)

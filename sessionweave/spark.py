@@ -7,6 +7,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
+
 _SETTINGS = {
     # Joins and writes count on adaptive execution to split hot partitions and to size files. Copies of one
     # row compress very well, so a partition counts as skewed from a quarter of Spark's usual size on.
@@ -17,6 +19,9 @@ _SETTINGS = {
     # Backfills and streams run the same plans again and again, and can then share their compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Deduplication keeps six days of events as state, which belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

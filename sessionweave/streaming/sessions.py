@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from sessionweave.config import DEFAULT_RULES, SessionRules
-from sessionweave.functions.sessions import build_session_id
+from sessionweave.functions.sessions import build_session_id, is_user_event
 from sessionweave.operators.spans import join_sessions, label_rows, user_cells
 from sessionweave.schema import SESSION_KEY
 from sessionweave.scratch import cached
@@ -56,14 +56,15 @@ def start_closed_sessions(
     logs: DataFrame, output: DayTable, settings: StreamSettings, rules: SessionRules = DEFAULT_RULES
 ) -> StreamingQuery:
     """Append every session to a ``closed_session_table`` once, when no later arrival can change it."""
-    carried = CarriedSessions(output.spark, settings.state_path, rules, "n_rows bigint")
+    carried = CarriedSessions(output.spark, settings.state_path, rules, "n_technical bigint")
+    n_technical = F.sum("n_technical").alias("n_technical")
 
     def settle(rows: DataFrame, horizon: date) -> Change:
-        # Each session brings the rows counted on earlier days, and each settled row in it adds one.
-        spans = carried.extended_by(user_cells(rows, rules), F.sum("n_rows").alias("n_rows"))
-        held = join_sessions(rows, spans, rules).select(spans.columns).withColumn("n_rows", F.lit(1))
-        counted = held.unionByName(spans).groupBy(spans.drop("n_rows").columns).agg(F.sum("n_rows").alias("n_rows"))
-        with cached(counted) as sessions:
+        # Each session brings the technical rows counted on earlier days, and each settled one in it adds one.
+        spans = carried.extended_by(user_cells(rows, rules), n_technical)
+        held = join_sessions(rows.where(~is_user_event(rules)), spans, rules).withColumn("n_technical", F.lit(1))
+        counted = spans.union(held.select(spans.columns)).groupBy(spans.drop("n_technical").columns).agg(n_technical)
+        with cached(counted.withColumn("n_rows", F.col("n_user_events") + F.zeroifnull("n_technical"))) as sessions:
             return stage_together(
                 output.spark,
                 lambda: output.stage(_with_id(sessions.where(is_closed(horizon)))),

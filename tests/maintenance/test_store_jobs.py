@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from sessionweave import SessionStore
 from sessionweave.maintenance.compaction import CompactionError, FileSize, compact_store
 from sessionweave.maintenance.dedup import insert_missing_events, remove_copies
+from sessionweave.maintenance.queries import store_compaction
 from sessionweave.maintenance.relabel import merge_late_rows, repair_since, repair_store
 from sessionweave.schema import RAW_LOG, SESSION_LOG
+from sessionweave.sources.journal import ConcurrentChangeError
 from tests.support import model
 from tests.support.compare import bag, visible_files
 from tests.support.faults import Stopped, stop_at_move
 from tests.support.model import DAY, GAP
-from tests.support.tables import NOON, RUN_DATE, random_history, random_logs
+from tests.support.tables import NOON, RUN_DATE, random_history, random_logs, read_table
 
 SOUND_DAY = [("quiet", 0, "a", "p", "quiet#p#0")]
 
@@ -119,6 +121,29 @@ def test_compaction_keeps_the_old_files_if_the_new_ones_differ(make_store, store
     assert visible_files(store_path) == before
 
 
+def test_compaction_gives_up_rather_than_lose_rows_appended_meanwhile(make_store):
+    store = make_store(SOUND_DAY, SOUND_DAY)
+    real_retire = store.retire_days
+
+    def append_then_retire(days):
+        make_store(SOUND_DAY)
+        return real_retire(days)
+
+    with pytest.raises(ConcurrentChangeError), mock.patch.object(store, "retire_days", append_then_retire):
+        compact_store(store)
+    assert bag(store.read()) == bag(SOUND_DAY * 3)
+
+
+def test_a_rehearsed_compaction_accounts_for_every_row(spark, snapshot):
+    stored = read_table(snapshot, "session_logs")
+    report = store_compaction(spark, snapshot).collect()
+    assert sorted(day.event_date for day in report) == sorted({model.day_of(row[1]) for row in stored})
+    for day, *figures, files_before, files_after in report:
+        rows = [row for row in stored if model.day_of(row[1]) == day]
+        assert figures == [len(rows), len(set(rows)), min(row[1] for row in rows), max(row[1] for row in rows)]
+        assert files_before >= files_after == 1
+
+
 @pytest.mark.parametrize("job", [repair_store, remove_copies, compact_store])
 def test_a_stopped_job_ends_like_an_unstopped_one(spark, make_store, tmp_path, messy_rows, job):
     unstopped = SessionStore(spark, str(tmp_path / "unstopped"))

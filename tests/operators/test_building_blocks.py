@@ -61,6 +61,13 @@ def test_joins_tell_apart_keys_with_the_same_hash(spark):
     assert bag(lookup_join(rows, named, keys)) == bag(interval_join(rows, intervals, keys, bin_ms=4)) == expected
 
 
+def test_the_rows_of_a_join_are_never_broadcast(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    joined = lookup_join(spark.range(-1, 2), spark.range(10_000), ["id"])
+    assert "Broadcast" not in final_plan(joined)
+    assert bag(joined) == bag([(0,), (1,)])
+
+
 def test_every_row_finds_all_rows_within_reach_in_its_own_block(spark):
     listed = overlapping_blocks(spark.range(-100, 100).toDF("timestamp"), reach_ms=5).collect()
     members = {(row.block, row.timestamp) for row in listed}

@@ -12,7 +12,7 @@ from sessionweave import DailyJob, JobConfig, SessionStore
 from sessionweave.operators.hot_keys import HOT_KEY_ROWS_SETTING
 from sessionweave.plans.enrichment import DeliveryRefusedError
 from sessionweave.scratch import SMALL_INPUT_SETTING
-from sessionweave.sources.journal import Journal
+from sessionweave.sources.journal import ConcurrentChangeError, Journal
 from tests.support import model
 from tests.support.compare import bag, visible_files
 from tests.support.faults import Stopped, stop_at_move
@@ -153,6 +153,16 @@ def test_a_run_stopped_before_its_markers_is_not_appended_again(job, raw_path):
     assert not job.landing.unprocessed(RUN_DATE)
 
 
+def test_of_two_overlapping_runs_only_the_first_to_finish_appends(spark, job, raw_path):
+    land_file(raw_path, RUN_DATE, "x.csv", ROWS)
+    slower = job.prepare(RUN_DATE)
+    DailyJob(spark, job.config).run(RUN_DATE)
+    with pytest.raises(ConcurrentChangeError):
+        job.store.journal.commit(slower.change)
+    job.run(RUN_DATE)
+    assert bag(job.store.read()) == bag(model.enrich(ROWS))
+
+
 def test_a_backfill_goes_on_where_it_stopped(job, raw_path, tmp_path):
     days = [RUN_DATE + timedelta(days=offset) for offset in range(3)]
     for number, day in enumerate(days):

@@ -39,7 +39,11 @@ def visible_files(root: Path) -> set[str]:
     return {str(file) for file in files if not any(part.startswith(("_", ".")) for part in file.parts)}
 
 
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(result: DataFrame) -> str:
     """Run a DataFrame and return the plan that adaptive execution ended up with."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    return physical_plan(result).partition("== Initial Plan ==")[0]

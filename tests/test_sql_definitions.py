@@ -1,10 +1,11 @@
 """Every query with a statement in its package's ``sql`` module returns what that statement does."""
 
+import re
 from importlib import import_module
 
 import pytest
 
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, physical_plan
 
 
 def stated_queries():
@@ -17,4 +18,6 @@ def stated_queries():
 
 @pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
 def test_query_matches_its_statement(spark, snapshot, query, statement):
-    assert_matches_sql(query(spark, snapshot), statement, snapshot)
+    result = query(spark, snapshot)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    assert_matches_sql(result, statement, snapshot)
