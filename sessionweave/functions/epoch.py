@@ -54,8 +54,8 @@ def days_between(first: Column, last: Column) -> Column:
 
 def by_day(numbers: Mapping[date, int], day: Column) -> Column:
     """Look up a number for each row's day; null for other days."""
-    pairs = (F.lit(value) for pair in numbers.items() for value in pair)
-    return F.create_map(*pairs).cast("map<date, bigint>")[day]
+    pairs = (F.lit(value) for key, number in numbers.items() for value in (_epoch_day(key), number))
+    return F.create_map(*pairs).cast("map<int, bigint>")[F.unix_date(day)]
 
 
 def lag_days() -> Column:

@@ -15,7 +15,7 @@ from sessionweave.operators.joins import lookup_join
 from sessionweave.operators.spans import sessionize
 from sessionweave.operators.validation import complete_rows
 from sessionweave.schema import LOG_COLUMNS, SESSION_KEY
-from sessionweave.scratch import materialize
+from sessionweave.scratch import materialize, temporary_table
 from sessionweave.sources.journal import Change
 from sessionweave.sources.store import SessionStore
 
@@ -55,7 +55,9 @@ def merge_late_rows(
     store.journal.recover()
     incoming = complete_rows(raw).select(*LOG_COLUMNS, F.lit("insert").alias("action"))
     affected = lookup_join(store.read(), incoming.select(SESSION_KEY).distinct(), SESSION_KEY, "left_semi")
-    changes = _changed_rows(sessionize(_as_updates(affected).unionByName(incoming, allowMissingColumns=True), rules))
+    # Finding sessions and labelling rows are two passes, and the whole store should be searched only once.
+    with temporary_table(affected, "affected-rows") as stored:
+        changes = _changed_rows(sessionize(_as_updates(stored).unionByName(incoming, allowMissingColumns=True), rules))
     store.journal.commit(_stage(store, changes) + Change(markers=list(markers)))
     return changes
 

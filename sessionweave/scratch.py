@@ -7,7 +7,7 @@ from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionweave.sources.files import FileSystem, literal_path
+from sessionweave.sources.files import FileSystem, TemporaryFolder, literal_path
 
 SMALL_INPUT_SETTING = "spark.sessionweave.smallInputBytes"
 """Session setting: input up to this size is simply read again, instead of being kept in a scratch table."""
@@ -18,7 +18,7 @@ _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder that every executor can reach."""
-    return f"{_scratch_root(spark).rstrip('/')}/sessionweave/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -39,11 +39,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def temporary_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like ``materialize``, for rows needed only inside the block. The folder made here is removed after it."""
-    folder = scratch_folder(rows.sparkSession, purpose)
+    folder = TemporaryFolder(FileSystem(rows.sparkSession), _scratch_root(rows.sparkSession), purpose)
     try:
-        yield _write_and_read(rows, folder)
+        yield _write_and_read(rows, folder.path)
     finally:
-        FileSystem(rows.sparkSession).remove(folder)
+        folder.remove()
 
 
 def parsed_once(rows: DataFrame) -> AbstractContextManager[DataFrame]:
@@ -67,6 +67,10 @@ def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def _scratch_root(spark: SparkSession) -> str:
+    return f"{_shared_folder(spark).rstrip('/')}/sessionweave"
+
+
+def _shared_folder(spark: SparkSession) -> str:
     root = spark.conf.get(_CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root

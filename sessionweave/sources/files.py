@@ -1,6 +1,7 @@
 """File metadata operations on any file system that Spark can reach, such as HDFS or an object store."""
 
 import posixpath
+import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
@@ -89,11 +90,6 @@ class FileSystem:
         if not system.rename(location, self._hadoop_path(target)):
             raise OSError(f"could not move {source} to {target}")
 
-    def remove(self, folder: str) -> None:
-        """Delete a scratch or staging folder. Only for the code that made it, in the same run."""
-        system, location = self._locate(folder)
-        system.delete(location, True)
-
     def write_bytes(self, path: str, content: bytes) -> None:
         """Create a file at a path that is still free."""
         system, location = self._locate(path)
@@ -112,3 +108,19 @@ class FileSystem:
     @staticmethod
     def _entry(status) -> Entry:
         return Entry(status.getPath().toString(), status.isDirectory(), status.getLen())
+
+
+class TemporaryFolder:
+    """A folder with a new, random name. It is the only thing that this library ever deletes."""
+
+    def __init__(self, fs: FileSystem, parent: str, purpose: str):
+        self._fs = fs
+        self._path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+    @property
+    def path(self) -> str:
+        return self._path
+
+    def remove(self) -> None:
+        system, location = self._fs._locate(self._path)
+        system.delete(location, True)

@@ -17,7 +17,7 @@ import uuid
 from dataclasses import dataclass, field
 from urllib.parse import quote
 
-from sessionweave.sources.files import FileSystem, for_each
+from sessionweave.sources.files import FileSystem, TemporaryFolder, for_each
 
 logger = logging.getLogger(__name__)
 
@@ -45,7 +45,7 @@ class Change:
     retire: dict[str, str] = field(default_factory=dict)
     publish: dict[str, str] = field(default_factory=dict)
     markers: list[str] = field(default_factory=list)
-    staging: list[str] = field(default_factory=list)
+    staging: list[TemporaryFolder] = field(default_factory=list)
 
     def __add__(self, other: Change) -> Change:
         return Change(
@@ -69,14 +69,18 @@ class Journal:
         self._folder = f"{root}/_journal"
         self._known_changes: int | None = None
 
-    def new_folder(self, purpose: str) -> str:
-        """The path of a new folder that readers of the root do not see."""
-        return f"{self._folder}/{purpose}/{uuid.uuid4().hex}"
+    def new_staging(self) -> TemporaryFolder:
+        """A folder for new files, which readers of the root do not see."""
+        return TemporaryFolder(self._fs, f"{self._folder}/staged", "files")
+
+    def new_shelf(self) -> str:
+        """The path of a folder for retired files, which readers of the root do not see."""
+        return f"{self._folder}/retired/{uuid.uuid4().hex}"
 
     def commit(self, change: Change, name: str | None = None) -> None:
         """Record a change and carry it out. A ``name`` lets ``is_committed`` find it later."""
         self._finish(self.record(change, name), change)
-        for_each(self._fs.remove, change.staging)
+        for_each(TemporaryFolder.remove, change.staging)
 
     def record(self, change: Change, name: str | None = None) -> str:
         """Note a change without carrying it out. From here on it will happen, in this run or the next."""

@@ -89,15 +89,15 @@ class Table:
         partition size, written in parallel. Turn it off if the rows are already partitioned as wanted.
         ``sort_by`` takes the place of the table's own order.
         """
-        staging = self.journal.new_folder("staged")
+        staging = self.journal.new_staging()
         filed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         filed = filed.withColumns(self._partitions)
         if rebalance:
             filed = filed.hint("rebalance", *self._partitions)
         in_order = filed.sortWithinPartitions(*self._partitions, *(sort_by or self._sort_by))
-        in_order.write.partitionBy(*self._partitions).parquet(staging)
-        written = self.fs.glob(staging, f"{self._folder_glob}/*{DATA_SUFFIX}")
-        places = {file.path: self.path + file.path.removeprefix(staging) for file in written}
+        in_order.write.partitionBy(*self._partitions).parquet(staging.path)
+        written = self.fs.glob(staging.path, f"{self._folder_glob}/*{DATA_SUFFIX}")
+        places = {file.path: self.path + file.path.removeprefix(staging.path) for file in written}
         return Change(publish=places, staging=[staging])
 
     def read_staged(self, change: Change) -> DataFrame:
@@ -106,7 +106,7 @@ class Table:
 
     def retire(self, folders: Iterable[str]) -> Change:
         """The change that takes folders out of the table."""
-        shelf = self.journal.new_folder("retired")
+        shelf = self.journal.new_shelf()
         present = sorted(set(self.folders()).intersection(folders))
         return Change(retire={f"{self.path}/{folder}": f"{shelf}/{folder}" for folder in present})
 

@@ -68,7 +68,7 @@ def test_a_large_run_with_a_hot_key_matches_the_model_and_tidies_up(job, configu
     make_store(stored)
     land_file(raw_path, RUN_DATE, "x.csv", [*raw, ("d", "", "a", "p")])
 
-    with mock.patch("sessionweave.scratch._scratch_root", return_value=str(tmp_path / "shared")):
+    with mock.patch("sessionweave.scratch._shared_folder", return_value=str(tmp_path / "shared")):
         assert job.run(RUN_DATE).check.bad_rows == 1
     assert bag(job.store.read()) == bag(stored + model.daily_run(raw, stored, RUN_DATE))
     for folder in ("shared/sessionweave", "processed/_journal/staged"):

@@ -5,14 +5,16 @@ from importlib import import_module
 
 import pytest
 
+from sessionweave.operators.hot_keys import HOT_KEY_ROWS_SETTING
+from sessionweave.scratch import SMALL_INPUT_SETTING
 from tests.support.compare import assert_matches_sql, physical_plan
 
 
-def stated_queries():
+def stated_queries(*only):
     for package in ("plans", "audits", "maintenance", "analytics", "streaming", "models"):
         queries = import_module(f"sessionweave.{package}.queries")
         for name, statement in vars(import_module(f"sessionweave.{package}.sql")).items():
-            if name.isupper() and hasattr(queries, name.lower()):
+            if name.isupper() and hasattr(queries, name.lower()) and (not only or name.lower() in only):
                 yield pytest.param(getattr(queries, name.lower()), statement, id=name.lower())
 
 
@@ -21,3 +23,23 @@ def test_query_matches_its_statement(spark, snapshot, query, statement):
     result = query(spark, snapshot)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
     assert_matches_sql(result, statement, snapshot)
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    list(
+        stated_queries(
+            "configured_runs",
+            "insert_only_merge",
+            "recent_days_repair",
+            "late_data_relabel_merge",
+            "session_fragment_stitching",
+            "outside_session_events",
+            "cross_product_overlap",
+            "stream_file_ingest",
+        )
+    ),
+)
+def test_the_plans_for_large_data_give_the_same_result(spark, configure, awkward, query, statement):
+    configure({HOT_KEY_ROWS_SETTING: 30, SMALL_INPUT_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+    assert_matches_sql(query(spark, awkward), statement, awkward)
