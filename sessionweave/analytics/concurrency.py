@@ -1,4 +1,4 @@
-"""Sessions that run at the same time."""
+"""Sessions that run at the same time, or follow each other closely."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -82,3 +82,28 @@ def product_overlap(logs: DataFrame, rules: SessionRules = DEFAULT_RULES) -> Dat
             F.sum(F.least("last_user_ms", other["last_user_ms"]) - start).alias("overlap_ms"),
         )
     )
+
+
+def device_visits(logs: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
+    """One row per *visit*: a stretch of one device's user events, in any products, with no pause over the gap.
+
+    Sessions count one sitting once per product; visits count it once. Each has its span, the sessions and
+    products in it, and the ``entry_product`` that it began in, the smallest if several tie.
+    """
+    visits = find_sessions(logs.withColumn("product", F.lit("")), rules).select(
+        "device_id",
+        F.col("start_ms").alias("from_ms"),
+        F.col("last_user_ms").alias("to_ms"),
+        F.col("start_ms").alias("visit_ms"),
+    )
+    return (
+        interval_join(find_sessions(logs, rules), visits, ["device_id"], session_bin_ms(rules), at="start_ms")
+        .groupBy("device_id", "visit_ms")
+        .agg(
+            F.max("last_user_ms").alias("last_user_ms"),
+            F.count("*").alias("n_sessions"),
+            F.count_distinct("product").alias("n_products"),
+            F.min(F.struct("start_ms", "product"))["product"].alias("entry_product"),
+        )
+        .withColumnRenamed("visit_ms", "start_ms")
+    )

@@ -22,6 +22,11 @@ def session_duration_percentiles(spark: SparkSession, snapshot_dir: str) -> Data
     return summaries.duration_percentiles(Snapshot(spark, snapshot_dir).complete_logs)
 
 
+def session_settling_curve(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Per product, the share of sessions whose id and whose rows are final after each day of waiting."""
+    return summaries.settling_curve(Snapshot(spark, snapshot_dir).complete_logs)
+
+
 def retention_cohorts(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """How many devices return on each day after their first session, over raw and stored rows."""
     snapshot = Snapshot(spark, snapshot_dir)
@@ -62,3 +67,8 @@ def peak_concurrent_sessions(spark: SparkSession, snapshot_dir: str) -> DataFram
 def cross_product_overlap(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Which products are used at the same time on one device."""
     return concurrency.product_overlap(Snapshot(spark, snapshot_dir).complete_logs)
+
+
+def cross_product_visits(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """One row per sitting of a device, joining the sessions that it has in several products."""
+    return concurrency.device_visits(Snapshot(spark, snapshot_dir).complete_logs)

@@ -29,6 +29,17 @@ FROM (SELECT product, count(*) AS n_sessions, list_sort(list(end_ms - start_ms))
       FROM {_SESSIONS} GROUP BY product)
 """
 
+SESSION_SETTLING_CURVE = f"""
+WITH delays AS (
+    SELECT product, min(arrival_date) FILTER ({IS_USER} AND timestamp = start_ms) - {day("start_ms")} AS named_after,
+           max(arrival_date) - {day("start_ms")} AS complete_after, unnest([1, 2, 3, 4, 5, 6]) AS wait_days
+    FROM {_ROWS} WHERE (SELECT max(arrival_date) FROM {COMPLETE_LOGS}) - {day("start_ms")} >= 6
+    GROUP BY device_id, product, start_ms)
+SELECT product, wait_days, count(*) AS n_sessions, avg((named_after <= wait_days)::INT) AS named_share,
+       avg((complete_after <= wait_days)::INT) AS complete_share
+FROM delays GROUP BY ALL
+"""
+
 _RAW_AND_STORED = f"(SELECT {LOG} FROM {COMPLETE_LOGS} UNION ALL SELECT {LOG} FROM session_logs)"
 RETENTION_COHORTS = f"""
 WITH active AS (
@@ -124,3 +135,12 @@ FROM spans a JOIN spans b ON a.device_id = b.device_id AND a.product < b.product
  AND a.start_ms <= b.last_user_ms AND b.start_ms <= a.last_user_ms
 GROUP BY ALL
 """
+
+_AS_ONE_PRODUCT = f"""(
+    SELECT device_id, timestamp, event, '' AS product, product AS used, start_ms AS session_ms
+    FROM {_ROWS} WHERE {IS_USER})"""
+CROSS_PRODUCT_VISITS = f"""
+SELECT device_id, start_ms, max(timestamp) AS last_user_ms, count(DISTINCT (used, session_ms)) AS n_sessions,
+       count(DISTINCT used) AS n_products, first(used ORDER BY timestamp, used) AS entry_product
+FROM {located(_AS_ONE_PRODUCT)} GROUP BY ALL
+"""

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionweave.config import DEFAULT_RULES, SessionRules
+from sessionweave.config import DEFAULT_RULES, MAX_LATENESS_DAYS, SessionRules
 from sessionweave.functions.bins import bin_of
 from sessionweave.functions.epoch import MS_PER_MINUTE, elapsed, utc_date
 from sessionweave.functions.sessions import build_session_id, is_user_event
@@ -87,6 +87,37 @@ def duration_percentiles(
     )
 
 
+def settling_curve(logs: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
+    """Per product and ``wait_days`` after the day a session starts, the share of sessions that stop changing.
+
+    A session counts in ``named_share`` once its opening event has arrived, which fixes its id, and in
+    ``complete_share`` once all its rows have. That tells consumers how long to treat a day as provisional.
+    Sessions too recent for the longest wait are left out, since their late rows may be yet to come.
+    """
+    longest_wait, arrival = MAX_LATENESS_DAYS + 1, F.col("arrival_date")
+    opens = is_user_event(rules) & (F.col("timestamp") == F.col("start_ms"))
+    sessions = measure_sessions(
+        logs, rules, F.min(F.when(opens, arrival)).alias("named_on"), F.max(arrival).alias("complete_on")
+    )
+
+    def days_until(day: Column | str) -> Column:
+        return F.datediff(day, utc_date("start_ms"))
+
+    def share(day: str) -> Column:
+        return F.avg((days_until(day) <= F.col("wait_days")).cast("int"))
+
+    return (
+        sessions.where(days_until(logs.select(F.max(arrival)).scalar()) >= longest_wait)
+        .withColumn("wait_days", F.explode(F.sequence(F.lit(1), F.lit(longest_wait))))
+        .groupBy("product", "wait_days")
+        .agg(
+            F.count("*").alias("n_sessions"),
+            share("named_on").alias("named_share"),
+            share("complete_on").alias("complete_share"),
+        )
+    )
+
+
 def cohort_retention(logs: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
     """Per product and day of first session, the devices that start a session ``day_offset`` days later."""
     cohort = Window.partitionBy("product", "cohort_date").orderBy("day_offset")

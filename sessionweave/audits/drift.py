@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from sessionweave.config import JobConfig
-from sessionweave.functions.epoch import MS_PER_DAY, midnight_ms
-from sessionweave.operators.enrich import enrich_logs, relevant_history
+from sessionweave.config import DEFAULT_RULES, JobConfig, SessionRules
+from sessionweave.functions.epoch import MS_PER_DAY, midnight_ms, utc_date
+from sessionweave.operators.enrich import enrich_logs, relevant_history, trace_decisions
 from sessionweave.operators.joins import lookup_join
 from sessionweave.plans.enrichment import stage_enriched
-from sessionweave.schema import DELIVERED_LOG, LOG_COLUMNS, NO_SESSION, SESSION_KEY
+from sessionweave.schema import DELIVERED_LOG, LOG_COLUMNS, NO_SESSION, SESSION_KEY, STORED_SESSION_KEY
 from sessionweave.scratch import materialize, scratch_folder
 from sessionweave.sources.tables import DayTable
 
@@ -34,6 +34,26 @@ def lookback_misses(delivery: DataFrame, processed: DataFrame, run_date: date, c
     return label(labelled, nearby, "full_session_id").where(F.col("lookback_session_id") != F.col("full_session_id"))
 
 
+def history_worth(
+    delivery: DataFrame, processed: DataFrame, run_date: date, rules: SessionRules = DEFAULT_RULES
+) -> DataFrame:
+    """Per stored day, what reading it as history costs a delivery and what it yields, to choose the lookback by.
+
+    The cost is its ``stored_rows``. The yield is the ``continued_rows`` that take their id straight from a row
+    of that day, and their ``continued_sessions``. A lookback of n days covers the ``age_days`` 1 to n.
+    """
+    nearby = materialize(relevant_history(delivery, processed, rules), "history")
+    yields = (
+        trace_decisions(delivery.select(LOG_COLUMNS), nearby, rules)
+        .where(F.col("anchor_is_history") & (F.col("reason") == "continued"))
+        .groupBy(utc_date("anchor_ms").alias("event_date"))
+        .agg(F.count("*").alias("continued_rows"), F.count_distinct(*STORED_SESSION_KEY).alias("continued_sessions"))
+    )
+    costs = processed.groupBy(utc_date().alias("event_date")).agg(F.count("*").alias("stored_rows"))
+    aged = costs.select("event_date", F.datediff(F.lit(run_date), "event_date").alias("age_days"), "stored_rows")
+    return aged.join(yields, "event_date", "left").fillna(0)
+
+
 def daily_against_single_run(raw_logs: DataFrame, config: JobConfig) -> DataFrame:
     """Per arrival day and product, how the ids of day-by-day runs compare with those of a single run."""
     daily, single = F.col("session_id"), F.col("single_id")

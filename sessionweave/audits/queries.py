@@ -115,6 +115,12 @@ def lookback_miss_report(spark: SparkSession, snapshot_dir: str, run_date: date
     return drift.lookback_misses(snapshot.delivery(run_date), snapshot.processed_logs, run_date, JobConfig())
 
 
+def lookback_sizing(spark: SparkSession, snapshot_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Per stored day, the rows that a run would read from it and the sessions that it would continue."""
+    snapshot = Snapshot(spark, snapshot_dir)
+    return drift.history_worth(snapshot.delivery(run_date), snapshot.processed_logs, run_date)
+
+
 def batch_cut_drift(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """How far ids given day by day, with frozen history, drift from those of one run over the same logs."""
     return drift.daily_against_single_run(Snapshot(spark, snapshot_dir).raw_logs, JobConfig())

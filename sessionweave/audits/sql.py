@@ -188,3 +188,13 @@ JOIN (SELECT DISTINCT {LOG}, session_id AS full_session_id FROM {enriched(with_h
     USING ({LOG})
 WHERE session_id <> full_session_id
 """
+
+LOOKBACK_SIZING = f"""
+WITH continued AS (
+    SELECT *, {day("anchor.ms")} AS event_date FROM {enriched(with_history(_DELIVERY, _PROCESSED))}
+    WHERE alive AND anchor.kind = 1)
+SELECT event_date, (DATE '2021-04-14' - event_date)::INT AS age_days, stored_rows, count(event) AS continued_rows,
+       count(DISTINCT (device_id, product, session_id)) FILTER (event IS NOT NULL) AS continued_sessions
+FROM (SELECT {day()} AS event_date, count(*) AS stored_rows FROM {_PROCESSED} GROUP BY ALL)
+LEFT JOIN continued USING (event_date) GROUP BY ALL
+"""

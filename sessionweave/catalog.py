@@ -31,6 +31,7 @@ STORE_REPORTS: dict[str, Report] = {
     "paths": journeys.top_paths,
     "peaks": concurrency.peak_concurrency,
     "overlap": concurrency.product_overlap,
+    "visits": concurrency.device_visits,
     "pauses": distributions.pause_quantiles,
     "sample": sampling.sample_sessions,
     "learn-gap": inactivity_gap.learn_gap,
@@ -40,6 +41,7 @@ STORE_REPORTS: dict[str, Report] = {
 
 DELIVERY_REPORTS: dict[str, Report] = {
     "sessions": summaries.summarize_sessions,
+    "settling": summaries.settling_curve,
     "lateness": deliveries.lateness_matrix,
     "volume-alerts": deliveries.volume_alerts,
     "volume-forecast": lateness.forecast_volume,

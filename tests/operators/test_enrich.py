@@ -165,6 +165,22 @@ def test_ordinary_keys_take_one_shuffle_and_one_sort(spark):
     assert (plan.count("Exchange "), plan.count(" Sort [")) == (1, 1)
 
 
+def test_a_flood_of_copies_is_labelled_by_several_tasks(spark, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    raw = spark.range(80_000, numPartitions=8).selectExpr("string(least(id, 50))", "0L", "'a'", "'p'")
+    labelled = enrich_logs(raw.toDF(*RAW_LOG.names)).selectExpr("session_id", "spark_partition_id() AS task")
+    shares = labelled.groupBy("session_id", "task").count().collect()
+    flood = [n_rows for session_id, _, n_rows in shares if session_id == "50#p#0"]
+    assert sum(flood) == 79_950 and max(flood) <= 20_000
+
+
 def test_hot_keys_are_shuffled_once_for_summaries_and_labels(spark, configure):
     configure({HOT_KEY_ROWS_SETTING: 200})
     assert "ReusedExchange" in final_plan(enrich_logs(*frames(spark, *random_rows(seed=2))))
