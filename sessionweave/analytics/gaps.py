@@ -60,7 +60,7 @@ def compare_gaps(
 
     reach = F.least(shifted("last_user_ms", widest), F.col("next_start_ms") - 1)
     reaches = finest.withColumns({"from_ms": F.col("start_ms"), "to_ms": reach})
-    technical = interval_join(logs.where(~is_user_event(rules)), reaches, SESSION_KEY, widest, how="left")
+    technical = interval_join(logs.where(~is_user_event(rules)), reaches, SESSION_KEY, widest, how="left", salted=True)
     idle = F.col("timestamp") - F.col("last_user_ms")
     outside = per_gap(technical, lambda gap_ms: (F.count_if(exceeds(idle, gap_ms)).alias("outside_rows"),))
 
@@ -82,7 +82,7 @@ def place_technical_events(logs: DataFrame, rules: SessionRules = DEFAULT_RULES)
     start = F.col("start_ms")
     technical = logs.where(~is_user_event(rules))
     per_device = (
-        interval_join(technical, with_lead_in, SESSION_KEY, session_bin_ms(rules), how="left")
+        interval_join(technical, with_lead_in, SESSION_KEY, session_bin_ms(rules), how="left", salted=True)
         .groupBy(*SESSION_KEY, "event")
         .agg(
             F.count_if(F.col("timestamp") >= start).alias("inside"),

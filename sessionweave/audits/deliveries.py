@@ -13,13 +13,12 @@ from sessionweave.scratch import materialize
 
 
 def completeness_by_day(raw_logs: DataFrame) -> DataFrame:
-    """Per arrival day, the rows lacking each required field, and whether a strict run accepts the day."""
+    """Per arrival day, the rows lacking each required field or any of them, and the files that hold such rows."""
     counters = ["n_rows", *NULL_COUNT_COLUMNS.values(), "bad_rows"]
     return (
         count_missing_fields(raw_logs, "arrival_date", "file_path")
         .groupBy("arrival_date")
         .agg(*(F.sum(name).alias(name) for name in counters), F.count_if(F.col("bad_rows") > 0).alias("bad_files"))
-        .withColumn("accepted", F.col("bad_rows") == 0)
     )
 
 

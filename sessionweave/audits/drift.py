@@ -29,7 +29,7 @@ def lookback_misses(delivery: DataFrame, processed: DataFrame, run_date: date, c
     def label(rows: DataFrame, history: DataFrame, name: str) -> DataFrame:
         return enrich_logs(rows, history, config.rules).withColumnRenamed("session_id", name)
 
-    rows = lookup_join(delivery.select(LOG_COLUMNS), at_risk, SESSION_KEY, "left_semi")
+    rows = lookup_join(delivery.select(LOG_COLUMNS), at_risk, SESSION_KEY, "left_semi", salted=True)
     labelled = materialize(label(rows, nearby.where(in_lookback), "lookback_session_id"), "lookback-ids")
     return label(labelled, nearby, "full_session_id").where(F.col("lookback_session_id") != F.col("full_session_id"))
 

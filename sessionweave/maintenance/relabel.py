@@ -54,7 +54,7 @@ def merge_late_rows(
     """
     store.journal.recover()
     incoming = complete_rows(raw).select(*LOG_COLUMNS, F.lit("insert").alias("action"))
-    affected = lookup_join(store.read(), incoming.select(SESSION_KEY).distinct(), SESSION_KEY, "left_semi")
+    affected = lookup_join(store.read(), incoming.select(SESSION_KEY).distinct(), SESSION_KEY, "left_semi", salted=True)
     # Finding sessions and labelling rows are two passes, and the whole store should be searched only once.
     with temporary_table(affected, "affected-rows") as stored:
         changes = _changed_rows(sessionize(_as_updates(stored).unionByName(incoming, allowMissingColumns=True), rules))

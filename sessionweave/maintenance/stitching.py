@@ -32,7 +32,7 @@ def stitch_fragments(stored: DataFrame, rules: SessionRules = DEFAULT_RULES) ->
         .select(*STORED_SESSION_KEY, "first_ms", "timestamp")
     )
     links = materialize(
-        join_sessions(visits, find_sessions(labelled, rules), rules, "left")
+        join_sessions(visits, find_sessions(labelled, rules), rules, "left", salted=False)
         .groupBy(*STORED_SESSION_KEY, "start_ms")
         .agg(F.min("first_ms").alias("first_ms")),
         "fragment-links",

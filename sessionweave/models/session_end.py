@@ -26,7 +26,7 @@ def score_session_ends(logs: DataFrame, train_before: date, rules: SessionRules
         "age_class": F.floor(F.log2(age_ms / (10 * MS_PER_SECOND) + 1)),
     }
     events = logs.where(is_user_event(rules)).select(LOG_COLUMNS).distinct()
-    cases = join_sessions(events, find_sessions(logs, rules), rules).withColumns(
+    cases = join_sessions(events, find_sessions(logs, rules), rules, salted=False).withColumns(
         {"is_last": timestamp == F.col("last_user_ms"), **features}
     )
     is_training = timestamp < midnight_ms(train_before)

@@ -7,6 +7,8 @@ partitioning, so operators that sort or window rows fold them first.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sessionweave.spark import shuffle_partitions
+
 _COPIES_PER_CHUNK = 20_000
 
 
@@ -22,7 +24,7 @@ def unfold_copies(folded: DataFrame, spread_by: list[str]) -> DataFrame:
     ``spread_by`` columns before they are unfolded.
     """
     # Chunks are tiny until they are unfolded. Without a stated number, Spark would merge their partitions.
-    n_partitions = int(folded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = shuffle_partitions(folded.sparkSession)
     last_copy = F.col("n_copies") - 1
     chunk_start = F.col("chunk_start")
     chunk_end = F.least(chunk_start + (_COPIES_PER_CHUNK - 1), last_copy)

@@ -47,7 +47,7 @@ def enrich_logs(raw: DataFrame, history: DataFrame | None = None, rules: Session
 
     History rows with an id only steer the result: they are neither returned nor relabelled, and their
     ids are copied verbatim. Rows that lack a required field are skipped. Further columns of ``raw`` pass
-    through. With a history, the call runs one job to look for hot keys.
+    through. The call may run one job, to look for hot keys.
     """
     if history is None and rules.gap_minutes > 0:
         return sessionize(complete_rows(raw), rules)
@@ -66,7 +66,7 @@ def relevant_history(raw: DataFrame, history: DataFrame, rules: SessionRules = D
     reach = bins_between(shifted("timestamp", -max(rules.gap_ms, 0)), "timestamp", bin_ms)
     needed = new.withColumn("bin", F.explode(reach)).select(F.xxhash64(*SESSION_KEY, "bin").alias("bin")).distinct()
     binned = history.withColumn("bin", F.xxhash64(*SESSION_KEY, bin_of("timestamp", bin_ms)))
-    return lookup_join(binned, needed, ["bin"], "left_semi").select(SESSION_LOG_COLUMNS)
+    return lookup_join(binned, needed, ["bin"], "left_semi", salted=True).select(SESSION_LOG_COLUMNS)
 
 
 def trace_decisions(raw: DataFrame, history: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Find the few keys that are too large for one task."""
+"""Find the few keys that are too large for one task.
+
+Whether a key is hot only chooses how its rows are spread over the cluster. Every row is processed either way,
+with the same result, so the search may estimate.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,21 +13,31 @@ HOT_KEY_ROWS_SETTING = "spark.sessionweave.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 100_000
 _MAX_HOT_KEYS = 20_000
 
+# A key right at the threshold is seen this often, so its size is known to about five percent.
+_SIGHTINGS_AT_THRESHOLD = 400
+
 
 def hot_key_condition(rows: DataFrame, keys: list[str]) -> Column | None:
-    """A condition that is true for the rows of hot keys and false for all others; None if no key is hot.
+    """A condition that is true for the rows of hot keys and false for all others; None if no key is hot."""
+    key_hash = F.xxhash64(*keys)
+    hot = hot_hashes(rows, key_hash, _MAX_HOT_KEYS)
+    return key_hash.isin(hot) if hot else None
 
-    Runs one job that counts rows per key hash, combining before the shuffle. The heaviest 20,000 keys at
-    most count as hot, which bounds the list sent to the tasks and leaves no other key with more than a
-    20,000th of the rows. The condition only chooses how a key is processed, never what comes out.
+
+def hot_hashes(rows: DataFrame, key_hash: Column, at_most: int) -> list[int]:
+    """The hashes of the heaviest hot keys, from one scan that shuffles next to nothing.
+
+    ``at_most`` bounds the list that is sent to the tasks. A key beyond it holds no more than about one part
+    in ``at_most`` of the rows.
     """
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-    key_hash = F.xxhash64(*keys)
+    fraction = _SIGHTINGS_AT_THRESHOLD / max(threshold, _SIGHTINGS_AT_THRESHOLD)
     heaviest = (
-        rows.groupBy(key_hash.alias("key_hash"))
+        rows.sample(fraction, seed=0)
+        .groupBy(key_hash.alias("key_hash"))
         .count()
-        .where(F.col("count") > threshold)
+        .where(F.col("count") > threshold * fraction)
         .orderBy(F.desc("count"))
-        .take(_MAX_HOT_KEYS)
+        .take(at_most)
     )
-    return key_hash.isin([key.key_hash for key in heaviest]) if heaviest else None
+    return [key.key_hash for key in heaviest]

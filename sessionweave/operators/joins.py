@@ -4,12 +4,20 @@ Both join on a 64-bit hash of the key and check the key itself as a range condit
 change the result. Spark then sorts by radix instead of comparing texts. And since no aggregation is
 partitioned by that hash, both sides come straight from a shuffle, which adaptive execution needs in order to
 split a hot partition. Key columns must have the same types on both sides.
+
+Adaptive execution goes by compressed size, and so overlooks millions of copies of one row. Pass ``salted`` for
+rows that come straight from a table and may hold such copies; that costs one scan to look for hot keys.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionweave.functions.bins import bin_of, bins_between
+from sessionweave.operators.hot_keys import hot_hashes
+from sessionweave.scratch import is_small
+from sessionweave.spark import shuffle_partitions
+
+_MAX_SALTED_KEYS = 1_000
 
 
 def interval_join(
@@ -19,6 +27,7 @@ def interval_join(
     bin_ms: int,
     at: str = "timestamp",
     how: str = "inner",
+    salted: bool = False,
 ) -> DataFrame:
     """Join every point to the intervals of its key with ``from_ms <= at <= to_ms``.
 
@@ -32,29 +41,54 @@ def interval_join(
     def place(instant: str) -> Column:
         return F.struct(*keys, F.col(instant).alias("instant"))
 
-    ranges = (
+    rows = points.withColumn("row_hash", F.xxhash64(*keys, bin_of(at, bin_ms)))
+    partners = (
         intervals.withColumn("bin", F.explode(bins_between("from_ms", "to_ms", bin_ms)))
-        .withColumn("range_hash", F.xxhash64(*keys, "bin"))
-        .withColumns({"range_start": place("from_ms"), "range_end": place("to_ms")})
+        .withColumn("partner_hash", F.xxhash64(*keys, "bin"))
+        .withColumns({"from_place": place("from_ms"), "to_place": place("to_ms")})
         .drop(*keys, "bin", "from_ms", "to_ms")
     )
-    return _join_ranges(points, F.xxhash64(*keys, bin_of(at, bin_ms)), place(at), ranges, how)
+    is_inside = place(at).between(F.col("from_place"), F.col("to_place"))
+    return _join_on_hash(rows, partners, is_inside, how, salted).drop("from_place", "to_place")
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner", salted: bool = False
+) -> DataFrame:
     """Join skewed ``rows`` to a ``lookup`` that has one row per key. Null keys match each other."""
     key, key_hash = F.struct(*keys), F.xxhash64(*keys)
-    ranges = lookup.withColumns({"range_hash": key_hash, "range_start": key}).drop(*keys)
-    return _join_ranges(rows, key_hash, key, ranges, how, end="range_start")
+    partners = lookup.withColumns({"partner_hash": key_hash, "partner_key": key}).drop(*keys)
+    is_same = key.between(F.col("partner_key"), F.col("partner_key"))
+    return _join_on_hash(rows.withColumn("row_hash", key_hash), partners, is_same, how, salted).drop("partner_key")
 
 
-def _join_ranges(
-    rows: DataFrame, row_hash: Column, value: Column, ranges: DataFrame, how: str, end: str = "range_end"
-) -> DataFrame:
-    matches = [row_hash == F.col("range_hash"), value.between(F.col("range_start"), F.col(end))]
+def _join_on_hash(rows: DataFrame, partners: DataFrame, condition: Column, how: str, salted: bool) -> DataFrame:
+    if salted and not is_small(rows):
+        rows, partners = _salt_hot_hashes(rows, partners)
+    row_hash, partner_hash = F.col("row_hash"), F.col("partner_hash")
+    matches = [row_hash == partner_hash, condition]
     if how == "inner":
         # An inner join would let Spark broadcast the rows, whose files can look small however many they hold.
-        joined = rows.join(ranges, matches, "left").where(row_hash.eqNullSafe(F.col("range_hash")))
+        joined = rows.join(partners, matches, "left").where(row_hash.eqNullSafe(partner_hash))
     else:
-        joined = rows.join(ranges, matches, how)
-    return joined.drop("range_hash", "range_start", end)
+        joined = rows.join(partners, matches, how)
+    return joined.drop("row_hash", "partner_hash")
+
+
+def _salt_hot_hashes(rows: DataFrame, partners: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Vary the hash of a hot key's rows by the partition they come from, and list its partners under every variant.
+
+    Unlike a random salt, that sends a row the same way when its task is run again.
+    """
+    row_hash, partner_hash = F.col("row_hash"), F.col("partner_hash")
+    hot = hot_hashes(rows, row_hash, _MAX_SALTED_KEYS)
+    if not hot:
+        return rows, partners
+    n_salts = shuffle_partitions(rows.sparkSession)
+    salt = F.when(row_hash.isin(hot), F.spark_partition_id() % n_salts).otherwise(0)
+    all_salts = F.sequence(F.lit(0), F.when(partner_hash.isin(hot), n_salts - 1).otherwise(0))
+    repeated = partners.withColumn("salt", F.explode(all_salts))
+    return (
+        rows.withColumn("row_hash", row_hash.bitwiseXOR(salt)),
+        repeated.withColumn("partner_hash", partner_hash.bitwiseXOR(F.col("salt"))).drop("salt"),
+    )

@@ -79,10 +79,12 @@ def session_end(rules: SessionRules) -> Column:
     return shifted("last_user_ms", rules.gap_ms)
 
 
-def join_sessions(logs: DataFrame, sessions: DataFrame, rules: SessionRules, how: str = "inner") -> DataFrame:
-    """Add to each row the columns of the session that holds it."""
+def join_sessions(
+    logs: DataFrame, sessions: DataFrame, rules: SessionRules, how: str = "inner", salted: bool = True
+) -> DataFrame:
+    """Add to each row the columns of the session that holds it. Distinct rows need not be ``salted``."""
     held = sessions.withColumns({"from_ms": F.col("start_ms"), "to_ms": session_end(rules)})
-    return interval_join(logs, held, SESSION_KEY, session_bin_ms(rules), how=how)
+    return interval_join(logs, held, SESSION_KEY, session_bin_ms(rules), how=how, salted=salted)
 
 
 def label_rows(logs: DataFrame, sessions: DataFrame, rules: SessionRules) -> DataFrame:

@@ -124,7 +124,7 @@ def configured_runs(spark: SparkSession, snapshot_dir: str, run_date: date = DEF
 
 
 def strict_delivery_validation(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Run every day with incomplete deliveries refused, and report per day what is missing.
+    """Run every day with incomplete deliveries refused, and report per day what it lacks and if it was taken.
 
     A delivery is judged by all its files here, so every file lands as a raw file, whatever its name.
     """
@@ -132,8 +132,8 @@ def strict_delivery_validation(spark: SparkSession, snapshot_dir: str) -> DataFr
     raw_logs = Snapshot(spark, snapshot_dir).raw_logs
     held = sandbox.hold_files(raw_logs)
     sandbox.land(replace(file, file_path=file.file_path.removesuffix(RAW_SUFFIX) + RAW_SUFFIX) for file in held)
-    DailyJob(spark, replace(sandbox.config, refuse_incomplete=True)).backfill(skip_refused=True)
-    return completeness_by_day(raw_logs)
+    runs = DailyJob(spark, replace(sandbox.config, refuse_incomplete=True)).backfill(skip_refused=True)
+    return completeness_by_day(raw_logs).withColumn("accepted", F.col("arrival_date").isin(list(runs)))
 
 
 def csv_bind_by_header(spark: SparkSession, snapshot_dir: str) -> DataFrame:

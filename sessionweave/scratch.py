@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sessionweave.sources.files import FileSystem, TemporaryFolder, literal_path
 
 SMALL_INPUT_SETTING = "spark.sessionweave.smallInputBytes"
-"""Session setting: input up to this size is simply read again, instead of being kept in a scratch table."""
+"""Session setting: input up to this size is spared the extra jobs that pay off only for large input."""
 
 _DEFAULT_SMALL_INPUT_BYTES = 16 * 1024 * 1024
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -22,7 +22,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether reading rows again costs less than a scratch table, by Spark's estimate from their files' sizes."""
+    """Whether rows are small input, by Spark's estimate from the sizes of their files."""
     limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(_DEFAULT_SMALL_INPUT_BYTES)))
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from sessionweave.functions.epoch import by_day, utc_date
 from sessionweave.operators.copies import fold_copies
+from sessionweave.operators.joins import lookup_join
 from sessionweave.schema import LOG_COLUMNS
 from sessionweave.sources.tables import DayTable, distinct_days
 
@@ -42,11 +43,10 @@ class StoredEventFilter:
         """The distinct events of ``logs`` that may be stored, with ``n_copies``. No stored one is missed."""
         filters = self._table.read_days(distinct_days(logs, utc_date()))
         n_words = dict(filters.select("event_date", "n_words").distinct().collect())
-        probes = _locate(logs.select(LOG_COLUMNS), n_words).withColumn("mask", _mask()).alias("probe")
-        all_bits_set = F.col("bits").bitwiseAND(F.col("mask")) == F.col("mask")
-        same_word = [F.col(f"probe.{name}") == F.col(f"filter.{name}") for name in ("word", "event_date")]
-        flagged = probes.join(filters.alias("filter"), [*same_word, all_bits_set], "left_semi")
-        return fold_copies(flagged.select(LOG_COLUMNS))
+        probes = _locate(logs.select(LOG_COLUMNS), n_words).dropna(subset="n_words")
+        words = lookup_join(probes, filters.drop("n_words"), ["event_date", "word"], salted=True)
+        missing_bits = _mask().bitwiseAND(F.bitwise_not("bits"))
+        return fold_copies(words.where(missing_bits.eqNullSafe(0)).select(LOG_COLUMNS))
 
 
 def _locate(events: DataFrame, n_words: dict[date, int]) -> DataFrame:

@@ -36,5 +36,5 @@ class SessionStore(DayTable):
         Null matches null. Only the days of outdated rows are rewritten; other folders keep their files.
         """
         days = distinct_days(outdated, utc_date())
-        kept = lookup_join(self.read_days(days), outdated.distinct(), outdated.columns, "left_anti")
+        kept = lookup_join(self.read_days(days), outdated.distinct(), outdated.columns, "left_anti", salted=True)
         return self.retire_days(days) + self.stage(kept.unionByName(added.select(SESSION_LOG_COLUMNS)))

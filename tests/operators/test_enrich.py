@@ -9,6 +9,7 @@ from sessionweave import SessionRules, enrich_logs, trace_decisions
 from sessionweave.operators.enrich import relevant_history
 from sessionweave.operators.hot_keys import HOT_KEY_ROWS_SETTING
 from sessionweave.schema import RAW_LOG, SESSION_LOG
+from sessionweave.scratch import SMALL_INPUT_SETTING
 from tests.support import model
 from tests.support.compare import bag, final_plan
 from tests.support.model import DAY, GAP, MINUTE
@@ -166,19 +167,13 @@ def test_ordinary_keys_take_one_shuffle_and_one_sort(spark):
 
 
 def test_a_flood_of_copies_is_labelled_by_several_tasks(spark, configure):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        }
-    )
-    raw = spark.range(80_000, numPartitions=8).selectExpr("string(least(id, 50))", "0L", "'a'", "'p'")
+    configure({SMALL_INPUT_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    configure({"spark.sql.shuffle.partitions": 64})
+    raw = spark.range(200_000, numPartitions=8).selectExpr("string(least(id, 50))", "0L", "'a'", "'p'")
     labelled = enrich_logs(raw.toDF(*RAW_LOG.names)).selectExpr("session_id", "spark_partition_id() AS task")
     shares = labelled.groupBy("session_id", "task").count().collect()
     flood = [n_rows for session_id, _, n_rows in shares if session_id == "50#p#0"]
-    assert sum(flood) == 79_950 and max(flood) <= 20_000
+    assert sum(flood) == 199_950 and max(flood) <= 50_000
 
 
 def test_hot_keys_are_shuffled_once_for_summaries_and_labels(spark, configure):
