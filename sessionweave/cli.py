@@ -14,8 +14,9 @@ from sessionweave.maintenance.dedup import insert_missing_events, remove_copies
 from sessionweave.maintenance.relabel import merge_late_rows, repair_since, repair_store
 from sessionweave.operators.validation import complete_rows
 from sessionweave.plans.daily import DailyJob
-from sessionweave.plans.enrichment import enrich_files
+from sessionweave.plans.enrichment import check_delivery, enrich_files
 from sessionweave.plans.inbox import ingest_lines, line_quarantine
+from sessionweave.scratch import parsed_once
 from sessionweave.sources.csv_lines import read_lines
 from sessionweave.sources.landing import LandingArea
 from sessionweave.sources.store import SessionStore
@@ -69,7 +70,7 @@ def _backfill(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
 
 def _enrich(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
     """Enrich the given CSV files against the given history files and append them to the store."""
-    enrich_files(spark, args.files, args.history, config.store_path, config.rules)
+    enrich_files(spark, args.files, args.history, config.store_path, config.rules, config.refuse_incomplete)
 
 
 def _ingest_text(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
@@ -89,14 +90,17 @@ def _merge_late(spark: SparkSession, config: JobConfig, args: Namespace) -> None
     landing, store = LandingArea(spark, config.raw_path), SessionStore(spark, config.store_path)
     store.journal.recover()
     if markers := landing.unprocessed(args.date):
-        merge_late_rows(store, landing.read(markers), config.rules, list(markers.values()))
+        with parsed_once(landing.read(markers)) as delivery:
+            check_delivery(delivery, config.refuse_incomplete)
+            merge_late_rows(store, delivery, config.rules, list(markers.values()))
 
 
 def _insert_missing(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
     """Add those events of one arrival day that the store lacks, whatever the markers say."""
     landing = LandingArea(spark, config.raw_path)
-    delivery = landing.read(landing.files([args.date]))
-    insert_missing_events(SessionStore(spark, config.store_path), delivery, config.rules)
+    with parsed_once(landing.read(landing.files([args.date]))) as delivery:
+        check_delivery(delivery, config.refuse_incomplete)
+        insert_missing_events(SessionStore(spark, config.store_path), delivery, config.rules)
 
 
 def _repair(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
@@ -133,6 +137,11 @@ def _stream(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
     query.awaitTermination()
 
 
+def _finish_stream(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
+    """Append the rows that an enrich stream still holds back, once it has ended for good."""
+    sessions.finish_enrichment(SessionStore(spark, args.output), StreamSettings(args.state), config.rules)
+
+
 def _report(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
     """Run a report on a range of the store's event days, or of the landing area's arrival days."""
     if args.name in STORE_REPORTS:
@@ -204,9 +213,10 @@ def _parser() -> ArgumentParser:
 
     stream = add("stream", _stream)
     stream.add_argument("job", choices=["ingest", "frozen-history", "dedup", *_ROW_STREAM_JOBS])
-    stream.add_argument("--output", required=True, help="folder of the job's output")
-    stream.add_argument("--state", required=True, help="shared folder for the job's checkpoint and state")
     stream.add_argument("--interval", help='such as "5 minutes"; without it, catch up and stop')
+    for subparser in (stream, add("finish-stream", _finish_stream)):
+        subparser.add_argument("--output", required=True, help="folder of the job's output")
+        subparser.add_argument("--state", required=True, help="shared folder for the job's checkpoint and state")
 
     report = add("report", _report)
     report.add_argument("name", choices=[*STORE_REPORTS, *DELIVERY_REPORTS], metavar="name", help="one of %(choices)s")

@@ -43,6 +43,7 @@ def enrich_files(
     history_files: Sequence[str],
     result_path: str,
     rules: SessionRules = DEFAULT_RULES,
+    refuse_incomplete: bool = False,
 ) -> Run:
     """Enrich CSV files against Parquet files of history and append the result to the store at ``result_path``.
 
@@ -53,7 +54,7 @@ def enrich_files(
     history = None
     if history_files:
         history = spark.read.schema(SESSION_LOG).parquet(*map(literal_path, sorted(set(history_files))))
-    run = stage_run(read_raw_files(spark, raw_files), history, store, rules)
+    run = stage_run(read_raw_files(spark, raw_files), history, store, rules, refuse_incomplete)
     store.journal.commit(run.change)
     return run
 

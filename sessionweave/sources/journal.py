@@ -15,6 +15,7 @@ import json
 import logging
 import uuid
 from dataclasses import dataclass, field
+from functools import partial
 from urllib.parse import quote
 
 from sessionweave.sources.files import FileSystem, TemporaryFolder, for_each
@@ -94,8 +95,8 @@ class Journal:
 
     def move_files(self, change: Change) -> None:
         """Make those renames of a recorded change that have not been made yet."""
-        for moves in (change.retire, change.publish):
-            for_each(self._move_once, moves.items())
+        for_each(partial(self._retire_once, new_files=set(change.files)), change.retire.items())
+        for_each(self._publish_once, change.publish.items())
 
     def create_markers(self, markers: list[str]) -> None:
         """Create those markers that do not exist yet."""
@@ -131,7 +132,17 @@ class Journal:
         self.create_markers(change.markers)
         self._fs.move(f"{self._folder}/pending/{entry}", f"{self._folder}/done/{entry}")
 
-    def _move_once(self, move: tuple[str, str]) -> None:
+    def _retire_once(self, move: tuple[str, str], new_files: set[str]) -> None:
+        folder, shelf = move
+        if not self._fs.exists(shelf):
+            self._fs.move(folder, shelf)
+            return
+        # Object stores rename a folder file by file, so a stop can leave old files behind.
+        for entry in self._fs.children(folder):
+            if entry.path not in new_files:
+                self._fs.move(entry.path, f"{self.new_shelf()}/{entry.name}")
+
+    def _publish_once(self, move: tuple[str, str]) -> None:
         source, target = move
         if not self._fs.exists(target):
             self._fs.move(source, target)

@@ -85,3 +85,13 @@ def test_a_replacement_stopped_at_any_step_is_all_or_nothing(spark, make_store,
     store.journal.recover()
     assert bag(store.read()) == bag(new if n_moves else old)
     assert {path.name for path in store_path.rglob("*.parquet")} >= {name.rpartition("/")[2] for name in old_files}
+
+
+def test_a_folder_that_was_only_half_renamed_is_retired_in_full(spark, make_store):
+    store = make_store([row_on(RUN_DATE, "old")], [row_on(RUN_DATE, "older")])
+    change = store.retire_days([RUN_DATE]) + store.stage(spark.createDataFrame([row_on(RUN_DATE, "new")], SESSION_LOG))
+    store.journal.record(change)
+    (shelf,) = change.retire.values()
+    store.fs.move(store.files()[0], f"{shelf}/moved.parquet")
+    store.journal.recover()
+    assert bag(store.read()) == bag([row_on(RUN_DATE, "new")])

@@ -9,6 +9,7 @@ from sessionweave import JobConfig, SessionRules, SessionStore
 from sessionweave.catalog import DELIVERY_REPORTS, STORE_REPORTS
 from sessionweave.cli import main
 from sessionweave.config import read_settings
+from sessionweave.plans.enrichment import DeliveryRefusedError
 from sessionweave.scratch import scratch_folder
 from tests.support import model
 from tests.support.compare import bag
@@ -85,6 +86,21 @@ def test_loading_and_tidying_commands(spark, run, make_store, tmp_path):
     assert bag(spark.read.parquet(str(tmp_path / "quarantine")).select("line", "reason")) == {("bad", "field_count"): 1}
 
 
+@pytest.mark.parametrize("command", ["daily", "merge-late", "insert-missing", "enrich"])
+def test_every_loading_command_can_refuse_an_incomplete_delivery(run, store_path, tmp_path, command):
+    file = land_file(tmp_path / "raw", RUN_DATE, "x.csv", [("d", NOON, "a", "p"), ("d", NOON, "", "p")])
+    with pytest.raises(DeliveryRefusedError):
+        run(command, file if command == "enrich" else RUN_DATE, "--refuse-incomplete")
+    assert list(file.parent.iterdir()) == [file] and not store_path.exists()
+
+
+def test_finishing_a_stream_releases_the_rows_held_back(run, make_store, store_path, tmp_path):
+    land_file(tmp_path / "raw", RUN_DATE, "x.csv", [("d", NOON, "a", "p")])
+    for command, n_rows in ((["stream", "enrich"], 0), (["finish-stream"], 1), (["finish-stream"], 1)):
+        run(*command, "--output", store_path, "--state", tmp_path / "state")
+        assert make_store().read().count() == n_rows
+
+
 @pytest.mark.parametrize(
     ("job", "table", "n_rows"),
     [
