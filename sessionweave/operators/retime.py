@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionweave.functions.epoch import elapsed, midnight_ms
-from sessionweave.operators.copies import fold_copies, unfold_copies
 from sessionweave.schema import LOG_COLUMNS
 from sessionweave.scratch import materialize
+from sessionweave.spark import shuffle_partitions
 
 _ORDER = ["timestamp", "device_id", "product", "event"]
 
@@ -19,30 +19,22 @@ def retime(logs: DataFrame, start: date, max_step_ms: int = 100) -> DataFrame:
     The clock starts at midnight UTC of ``start`` and keeps the recorded step between neighbours, raised
     to 1 ms and cut to ``max_step_ms``.
 
-    This is a prefix sum in two levels. Distinct rows are cut into even, ordered ranges, even where one
-    millisecond holds many of them. Each range is summed on its own and then moved by the totals of the
-    ranges before it.
+    This is a prefix sum in two levels. Rows are cut into even, ordered ranges. Each range is summed on its
+    own and then moved by the totals of the ranges before it.
     """
 
     def step(previous: Column, current: Column) -> Column:
         pause = F.greatest(F.lit(1), F.least(elapsed(previous, current), F.lit(max_step_ms)))
         return F.when(previous.isNull(), 0).otherwise(pause)
 
-    # Both running sums stand at the last copy of a row. Copies are 1 ms apart.
     in_range = Window.partitionBy("range_no").orderBy(*_ORDER)
-    running_sums = {
-        "rows_in_range": F.sum("n_copies").over(in_range),
-        "ms_in_range": F.sum("advance_ms").over(in_range),
-    }
-    further_copies = F.col("n_copies") - 1
+    step_ms = step(F.lag("timestamp").over(in_range), F.col("timestamp"))
     # Range bounds come from a sample, so they are fixed by writing the ranges down before they are used twice.
     ranges = materialize(
-        fold_copies(logs.select(LOG_COLUMNS))
-        .repartitionByRange(*_ORDER)
-        .withColumn("range_no", F.spark_partition_id())
-        .withColumn("advance_ms", step(F.lag("timestamp").over(in_range), F.col("timestamp")) + further_copies)
-        .withColumns(running_sums)
-        .drop("advance_ms"),
+        _in_ranges(logs)
+        .withColumns({"step_ms": step_ms, "rows_in_range": F.row_number().over(in_range)})
+        .withColumn("ms_in_range", F.sum("step_ms").over(in_range.rowsBetween(Window.unboundedPreceding, 0)))
+        .drop("step_ms"),
         "retime",
     )
 
@@ -63,14 +55,21 @@ def retime(logs: DataFrame, start: date, max_step_ms: int = 100) -> DataFrame:
             (F.sum(F.col("entry_ms") + F.col("inner_ms")).over(by_range) - F.col("inner_ms")).alias("ms_before"),
         )
     )
-    first_copies = ranges.join(F.broadcast(offsets), "range_no").select(
-        (F.col("rows_before") + F.col("rows_in_range") - further_copies).alias("position"),
+    return ranges.join(F.broadcast(offsets), "range_no").select(
+        (F.col("rows_before") + F.col("rows_in_range")).alias("position"),
         *LOG_COLUMNS,
-        (midnight_ms(start) + F.col("ms_before") + F.col("ms_in_range") - further_copies).alias("replay_ms"),
-        "n_copies",
+        (midnight_ms(start) + F.col("ms_before") + F.col("ms_in_range")).alias("replay_ms"),
     )
+
+
+def _in_ranges(logs: DataFrame) -> DataFrame:
+    """The rows with a ``range_no`` that rises with their order, one range to a partition.
+
+    The partition that a row comes from breaks ties, so that a flood of copies is cut into ranges too.
+    """
     return (
-        unfold_copies(first_copies, spread_by=["position"])
-        .withColumns({name: F.col(name) + F.col("copy_no") for name in ("position", "replay_ms")})
-        .drop("copy_no")
+        logs.select(*LOG_COLUMNS, F.spark_partition_id().alias("origin"))
+        .repartitionByRange(*_ORDER, "origin")
+        .select(*LOG_COLUMNS, F.spark_partition_id().alias("range_no"))
+        .repartitionById(shuffle_partitions(logs.sparkSession), "range_no")
     )

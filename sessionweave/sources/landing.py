@@ -81,12 +81,12 @@ class LandingArea:
         )
 
     def deliver(self, logs: DataFrame, arrival: Column | date | None = None) -> None:
-        """Add rows as new raw files. By default a row arrives on the day after its event."""
-        if isinstance(arrival, date):
-            csv_writer(logs).mode("append").save(self.folder(arrival))
-        else:
-            day = utc_date(shifted("timestamp", MS_PER_DAY)) if arrival is None else arrival
-            csv_writer(logs, **day_partition_columns(day)).mode("append").save(self.path)
+        """Add rows as new raw files. By default a row arrives on the day after its event.
+
+        Wrong clocks then scatter a few rows over many days, so only in that case are rows brought together first.
+        """
+        day = utc_date(shifted("timestamp", MS_PER_DAY)) if arrival is None else F.lit(arrival)
+        csv_writer(logs, day_partition_columns(day), rebalance=arrival is None).mode("append").save(self.path)
 
     def _file_glob(self) -> str:
         return f"{literal_path(self.path)}/{DAY_FOLDER_GLOB}/*{RAW_SUFFIX}"

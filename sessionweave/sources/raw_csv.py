@@ -66,14 +66,16 @@ def stream_raw_files(spark: SparkSession, pattern: str) -> DataFrame:
     return _typed(reader.options(**_READ_OPTIONS, multiLine=True, enforceSchema=False).csv(pattern))
 
 
-def csv_writer(rows: DataFrame, **partitions: Column) -> DataFrameWriter:
+def csv_writer(rows: DataFrame, partitions: dict[str, Column], rebalance: bool = True) -> DataFrameWriter:
     """A writer of headed CSV files of moderate size, in folders named by ``partitions``.
 
-    With folders, rows are rebalanced first, so that not every task adds a file to every folder.
+    The rebalance keeps every task from adding a file to every folder. With few folders, it is not worth its shuffle.
     """
     filed = rows.select(*LOG_COLUMNS, *(value.alias(name) for name, value in partitions.items()))
-    writer = filed.hint("rebalance", *partitions).write.partitionBy(*partitions) if partitions else filed.write
-    return writer.format("csv").options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_FILE)
+    if rebalance:
+        filed = filed.hint("rebalance", *partitions)
+    writer = filed.write.format("csv").options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_FILE)
+    return writer.partitionBy(*partitions)
 
 
 def _read_header(fs: FileSystem, path: str) -> tuple[str, ...]:
