@@ -1,12 +1,13 @@
 """Settings and the command line."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from sessionweave import JobConfig, SessionRules, SessionStore
-from sessionweave.catalog import DELIVERY_REPORTS, STORE_REPORTS
+from sessionweave.catalog import DELIVERY_REPORTS, STORE_REPORTS, snapshot_queries
 from sessionweave.cli import main
 from sessionweave.config import read_settings
 from sessionweave.plans.enrichment import DeliveryRefusedError
@@ -30,6 +31,11 @@ def test_the_example_config_states_the_defaults():
     assert JobConfig.from_settings(read_settings(Path(__file__).parents[1] / "job.example.toml")) == JobConfig()
 
 
+def test_the_list_of_queries_names_each_once():
+    listed = re.findall(r"^\| `(\w+)`", (Path(__file__).parents[1] / "docs/queries.md").read_text(), re.MULTILINE)
+    assert sorted(listed) == sorted(snapshot_queries())
+
+
 def test_null_settings_take_their_defaults():
     config = JobConfig.from_settings({"gap_minutes": None, "lookback_days": 0, "user_events": ["b", None, "a", "b"]})
     assert config == JobConfig(lookback_days=0, rules=SessionRules(5, ("a", "b")))
