@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 
 def bin_of(value: Column | str, width: int) -> Column:
-    """The number of the bin that holds a value. It never falls as the value rises."""
-    return F.shiftright(value, max(width, 1).bit_length() - 1)
+    """The 64-bit number of the bin that holds a value. It never falls as the value rises."""
+    value = F.col(value) if isinstance(value, str) else value
+    return F.shiftright(value.cast("long"), max(width, 1).bit_length() - 1)
 
 
 def bins_between(first: Column | str, last: Column | str, width: int) -> Column:

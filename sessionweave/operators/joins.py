@@ -39,7 +39,7 @@ def interval_join(
     """
 
     def place(instant: str) -> Column:
-        return F.struct(*keys, F.col(instant).alias("instant"))
+        return F.struct(*keys, F.col(instant).cast("long").alias("instant"))
 
     rows = points.withColumn("row_hash", F.xxhash64(*keys, bin_of(at, bin_ms)))
     partners = (

@@ -8,6 +8,7 @@ from contextlib import AbstractContextManager, contextmanager, nullcontext
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionweave.sources.files import FileSystem, TemporaryFolder, literal_path
+from sessionweave.spark import is_local
 
 SMALL_INPUT_SETTING = "spark.sessionweave.smallInputBytes"
 """Session setting: input up to this size is spared the extra jobs that pay off only for large input."""
@@ -74,7 +75,7 @@ def _shared_folder(spark: SparkSession) -> str:
     root = spark.conf.get(_CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {_CHECKPOINT_SETTING} to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sessionweave-"))
     return spark.sparkContext.getCheckpointDir()

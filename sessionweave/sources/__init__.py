@@ -1 +1 @@
-"""Sources and sinks: CSV deliveries, the Parquet session store, snapshots and scratch space."""
+"""Sources and sinks: CSV deliveries, the Parquet session store, snapshots and sandboxes."""

@@ -9,27 +9,27 @@ from pyspark.sql import SparkSession
 
 _STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
 
-_SETTINGS = {
-    # Joins and writes count on adaptive execution to split hot partitions and to size files. Copies of one
-    # row compress very well, so a partition counts as skewed from a quarter of Spark's usual size on.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+_STARTUP_SETTINGS = {
     # Backfills and streams run the same plans again and again, and can then share their compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Deduplication keeps six days of events as state, which belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+_TUNING = {
+    # Joins count on adaptive execution to split hot partitions. The rows of one key compress very well, so a
+    # partition counts as skewed from a quarter of Spark's usual size on.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Deduplication keeps six days of events as state, which belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Spark's defaults suit a cluster. One machine wants a task per core, also for files of a few megabytes.
-_LOCAL_SETTINGS = {
+_LOCAL_TUNING = {
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
     "spark.sql.files.openCostInBytes": "512k",
@@ -40,10 +40,21 @@ _MAX_JOBS_AT_ONCE = 4
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    local_settings = _LOCAL_SETTINGS if master and master.startswith("local") else {}
-    builder = SparkSession.builder.appName("sessionweave").config(map=_SETTINGS | local_settings | dict(settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Get or create a session. Without ``master``, the one given to ``spark-submit`` applies.
+
+    Tuning that comes with ``settings``, from ``spark-submit`` or from the cluster's defaults is left as it is.
+    """
+    builder = SparkSession.builder.appName("sessionweave").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in (_TUNING | _LOCAL_TUNING if is_local(spark) else _TUNING).items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -154,6 +154,11 @@ def test_extreme_timestamps_do_not_overflow(spark):
     assert bag(enrich_logs(logs, no_history)) == bag(enrich_logs(logs)) == bag(model.enrich(raw))
 
 
+def test_narrower_timestamps_find_their_sessions(spark):
+    raw = spark.createDataFrame([("d", 1, "a", "p")], "device_id string, timestamp int, event string, product string")
+    assert bag(enrich_logs(raw)) == {("d", 1, "a", "p", "d#p#1"): 1}
+
+
 @pytest.mark.usefixtures("either_path")
 def test_further_columns_pass_through(spark):
     raw = spark.createDataFrame([("d", 1, "a", "p", "x.csv"), ("d", 1, "a", "p", None)], [*RAW_LOG.names, "file"])

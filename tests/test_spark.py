@@ -1,4 +1,4 @@
-"""Running jobs side by side, and what reaches the scan of a table."""
+"""Setting up a session, running jobs side by side, and what reaches the scan of a table."""
 
 from threading import Barrier
 
@@ -6,12 +6,18 @@ import pytest
 
 from sessionweave import find_sessions
 from sessionweave.sources.snapshot import Snapshot
-from sessionweave.spark import side_by_side
+from sessionweave.spark import build_session, side_by_side
 from tests.support.compare import physical_plan
 from tests.support.faults import Stopped
 from tests.support.tables import RUN_DATE
 
 
+def test_tuning_fills_in_only_what_is_not_set(spark, configure):
+    given = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}
+    configure(given)
+    assert build_session().conf.getAll.items() >= {**given, "spark.sql.shuffle.partitions": "8"}.items()
+
+
 def test_jobs_run_at_once_under_the_callers_properties(spark):
     context, both_started = spark.sparkContext, Barrier(2)
 
