@@ -44,7 +44,7 @@ def with_previous(rows: DataFrame, group: list[str], block: Column, order: str)
 def with_running_total(rows: DataFrame, group: list[str], block: Column, order: str, value: str) -> DataFrame:
     """Add ``running_total``, the sum of ``value`` up to and including each row, and the ``group_total``.
 
-    Rows must be distinct in ``group`` and ``order``.
+    Rows that tie in ``group`` and ``order`` are added in any order.
     """
     blocked = rows.withColumn("block", block)
     whole_group = Window.partitionBy(*group)
@@ -58,7 +58,7 @@ def with_running_total(rows: DataFrame, group: list[str], block: Column, order:
             F.sum("block_total").over(whole_group).alias("group_total"),
         )
     )
-    in_block = Window.partitionBy(*group, "block").orderBy(order)
+    in_block = Window.partitionBy(*group, "block").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         blocked.join(offsets, [*group, "block"])
         .withColumn("running_total", F.col("offset") + F.sum(value).over(in_block))
