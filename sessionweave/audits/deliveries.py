@@ -45,12 +45,12 @@ def lateness_matrix(logs: DataFrame, max_lateness_days: int = MAX_LATENESS_DAYS)
     )
 
 
-def volume_alerts(logs: DataFrame, n_days: int = 7, factor: float = 2.0, min_difference: int = 50) -> DataFrame:
+def volume_alerts(logs: DataFrame, n_days: int = 7, factor: float = 2.0) -> DataFrame:
     """The arrival days on which a product's delivery is ``missing``, or too ``low`` or ``high`` by ``factor``.
 
     A day is compared with ``usual_rows``, the median of the product's ``n_days`` days before it, so an alert
     never changes later. Days without rows count from the product's first delivery to the last one of any
-    product. Differences of under ``min_difference`` rows are taken for noise.
+    product, and each of them is ``missing``, however small the product or long the outage.
     """
     day, n_rows, usual = F.col("arrival_date"), F.col("n_rows"), F.col("usual_rows")
     delivered = materialize(logs.groupBy("product", day).agg(F.count("*").alias("n_rows")), "daily-volumes")
@@ -63,7 +63,7 @@ def volume_alerts(logs: DataFrame, n_days: int = 7, factor: float = 2.0, min_dif
         .withColumn("n_rows", F.when(F.col("age") == 0, n_rows).otherwise(0))
         .withColumn("usual_rows", F.percentile(n_rows, 0.5).over(in_order.rowsBetween(-n_days, -1)))
         .select("product", day, n_rows, usual, status.alias("status"))
-        .where(F.col("status").isNotNull() & (F.abs(n_rows - usual) >= min_difference))
+        .where(F.col("status").isNotNull())
     )
 
 

@@ -14,7 +14,7 @@ from sessionweave.scratch import materialize
 def wrong_clocks(logs: DataFrame, max_lateness_days: int = MAX_LATENESS_DAYS) -> DataFrame:
     """The devices with rows timed after their arrival day, or further before it than a delivery may be late.
 
-    Such rows are filed under days that no run reads as history, so their sessions are never continued. A
+    The streaming jobs skip such rows, and beyond its lookback a daily run cannot continue their sessions. A
     ``fault_share`` near 1 points to a clock that is set wrong, a small one to a glitch or a long time offline.
     """
     lag = F.col("lag")

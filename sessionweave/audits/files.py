@@ -1,5 +1,7 @@
 """Which files the daily job will read, and whether their markers can be trusted."""
 
+import re
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from sessionweave.sources.inventory import day_files, day_under, lies_under, lis
 from sessionweave.sources.landing import MARKER_SUFFIX, RAW_SUFFIX
 from sessionweave.sources.tables import DATA_SUFFIX, TARGET_FILE_BYTES
 
+_BOOKKEEPING = rf"/_journal/|/_temporary/|(?:/_SUCCESS|\.crc|{re.escape(MARKER_SUFFIX)})\z"
+
 
 def backlog(listing: DataFrame, config: JobConfig) -> DataFrame:
     """The raw files of all arrival days that have no marker."""
@@ -35,14 +39,19 @@ def history_files(listing: DataFrame, schedule: DataFrame, config: JobConfig) ->
 def unread_files(listing: DataFrame, config: JobConfig) -> DataFrame:
     """The files in the ``landing`` area and the ``store`` that no job will ever read, with the ``reason``.
 
-    That is ``misplaced`` if a file does not lie directly in the folder of a real, zero-padded day, and else
-    ``wrong_suffix``. Markers are not reported, nor is bookkeeping whose name starts with a dot or an underscore.
+    That is ``misplaced`` if a file does not lie directly in the folder of a real, zero-padded day, else
+    ``wrong_suffix``, or ``hidden`` for a store file whose name starts with a dot or an underscore. Markers,
+    checksums, ``_SUCCESS`` and what lies under ``_journal`` or ``_temporary`` are not reported.
     """
     path = F.col("path")
 
     def unread(area: str, root: str, suffix: str) -> DataFrame:
-        is_bookkeeping = F.substr(path, F.lit(len(root.rstrip("/")) + 1)).rlike("/[._]") | path.endswith(MARKER_SUFFIX)
-        reason = F.when(day_under(root).isNull(), "misplaced").when(~path.endswith(suffix), "wrong_suffix")
+        is_bookkeeping = F.substr(path, F.lit(len(root.rstrip("/")) + 1)).rlike(_BOOKKEEPING)
+        reason = (
+            F.when(day_under(root).isNull(), "misplaced")
+            .when(~path.endswith(suffix), "wrong_suffix")
+            .when(F.lit(area == "store") & path.rlike(r"/[._][^/]*\z"), "hidden")
+        )
         files = listing.where(~F.col("is_dir") & lies_under(root) & ~is_bookkeeping)
         return files.select(path, F.lit(area).alias("area"), reason.alias("reason"), "size_bytes")
 

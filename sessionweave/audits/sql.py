@@ -36,10 +36,14 @@ FROM session_logs JOIN {_RUN_DATES} ON run_date - {day()} BETWEEN 1 AND 6 GROUP
 STRAY_FILES = " UNION ALL ".join(
     f"""
     SELECT path, '{area}' AS area,
-           if(path IN (SELECT path FROM {_day_files(root, "")}), 'wrong_suffix', 'misplaced') AS reason, size_bytes
+           CASE WHEN path NOT IN (SELECT path FROM {_day_files(root, "")}) THEN 'misplaced'
+                WHEN NOT ends_with(path, '{suffix}') THEN 'wrong_suffix'
+                WHEN area = 'store' AND string_split(path, '/')[-1][1] IN ('.', '_') THEN 'hidden' END AS reason,
+           size_bytes
     FROM storage_listing
-    WHERE NOT is_dir AND starts_with(path, '{root}/') AND path NOT IN (SELECT path FROM {_day_files(root, suffix)})
-      AND NOT (contains(path, '/.') OR contains(path, '/_') OR ends_with(path, '.processed'))"""
+    WHERE NOT is_dir AND starts_with(path, '{root}/') AND reason IS NOT NULL
+      AND NOT (contains(path, '/_journal/') OR contains(path, '/_temporary/') OR ends_with(path, '/_SUCCESS')
+               OR ends_with(path, '.crc') OR ends_with(path, '.processed'))"""
     for area, root, suffix in (("landing", "data/raw", ".csv"), ("store", "data/processed", ".parquet"))
 )
 
@@ -112,7 +116,7 @@ compared AS (
     WHERE v.arrival_date - earlier.arrival_date BETWEEN 1 AND 7 GROUP BY ALL)
 SELECT *, CASE WHEN n_rows = 0 THEN 'missing' WHEN n_rows < usual_rows / 2 THEN 'low'
                WHEN n_rows > usual_rows * 2 THEN 'high' END AS status
-FROM compared WHERE status IS NOT NULL AND abs(n_rows - usual_rows) >= 50
+FROM compared WHERE status IS NOT NULL
 """
 
 DEVICE_CLOCK_FAULTS = f"""

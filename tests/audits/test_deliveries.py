@@ -25,11 +25,24 @@ def test_files_are_copies_only_with_the_same_rows_equally_often(spark):
 
 
 def test_alerts_name_silent_thin_and_swollen_days(spark):
-    volumes = {"steady": [100] * 6, "uneven": [100, 100, 0, 100, 40, 201], "stops": [100] * 5, "tiny": [5, 5, 30]}
+    volumes = {
+        "steady": [100] * 10,
+        "uneven": [100, 100, 0, 100, 49, 201, 100, 50, 200, 100],
+        "outage": [200] * 2,
+        "small": [49] * 9,
+        "tiny": [1, 1, 3, *[1] * 7],
+    }
     rows = [(name, date(2021, 4, day)) for name in volumes for day, n in enumerate(volumes[name], 1) for _ in range(n)]
     alerts = volume_alerts(spark.createDataFrame(rows, ["product", "arrival_date"])).collect()
     assert bag((alert.product, alert.arrival_date.day, alert.status) for alert in alerts) == bag(
-        [("uneven", 3, "missing"), ("uneven", 5, "low"), ("uneven", 6, "high"), ("stops", 6, "missing")]
+        [
+            ("uneven", 3, "missing"),
+            ("uneven", 5, "low"),
+            ("uneven", 6, "high"),
+            *(("outage", day, "missing") for day in range(3, 11)),
+            ("small", 10, "missing"),
+            ("tiny", 3, "high"),
+        ]
     )
 
 
