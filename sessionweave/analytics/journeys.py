@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sessionweave.config import DEFAULT_RULES, SessionRules
+from sessionweave.functions.digests import content_digest
 from sessionweave.functions.sessions import is_user_event, within_gap
 from sessionweave.operators.copies import fold_copies
 from sessionweave.operators.joins import lookup_join
@@ -115,26 +116,27 @@ def top_paths(
 ) -> DataFrame:
     """Per product, the ``top`` most common sequences of user events, with runs of one event reduced to one.
 
-    Spelling out a path takes one task. A path of more than ``long_path_steps`` is therefore spelt out only
-    if it could rank: if its product has enough sessions with a path of that very length. No path is cut.
+    Spelling out a path takes one task. Paths of more than ``long_path_steps`` are therefore counted by a digest and
+    ordered by their beginning, and only those that then rank are spelt out, once each. No path is cut.
     """
     with cached(_cell_steps(logs, rules)) as cells:
         pieces = materialize(_path_pieces(cells, rules), "path-pieces")
     is_long = F.col("n_steps") > long_path_steps
-    leaders = materialize(_rank_paths(_count_paths(pieces.where(~is_long)), top), "path-leaders")
+    short_paths = _spell_paths(pieces.where(~is_long)).groupBy("product", "path").agg(F.count("*").alias("n_sessions"))
+    leaders = materialize(_rank_paths(short_paths, top), "path-leaders")
     long_pieces = pieces.where(is_long)
     if long_pieces.isEmpty():
         return leaders
 
-    last_place = leaders.where(F.col("position") == top).select("product", F.col("n_sessions").alias("to_match"))
+    outlines = _outline_paths(long_pieces, long_path_steps + 1)
     contenders = (
-        long_pieces.groupBy("product", "n_steps")
-        .agg(F.count_distinct("device_id", "start_ms").alias("at_most"))
-        .join(last_place, "product", "left")
-        .where(F.col("at_most") >= F.zeroifnull("to_match"))
+        outlines.unionByName(leaders.drop("position"), allowMissingColumns=True)
+        .withColumn("best_position", F.rank().over(_path_ranking()))
+        .where((F.col("best_position") <= top) & F.col("start_ms").isNotNull())
+        .select(*_SESSION, "n_sessions")
     )
-    long_paths = _count_paths(lookup_join(long_pieces, contenders, ["product", "n_steps"], "left_semi"))
-    return _rank_paths(leaders.drop("position").unionByName(long_paths), top)
+    long_paths = _spell_paths(lookup_join(long_pieces, contenders, _SESSION), "n_sessions")
+    return _rank_paths(leaders.unionByName(long_paths, allowMissingColumns=True), top)
 
 
 def _cell_steps(logs: DataFrame, rules: SessionRules) -> DataFrame:
@@ -157,35 +159,54 @@ def _cell_steps(logs: DataFrame, rules: SessionRules) -> DataFrame:
 
 
 def _path_pieces(cells: DataFrame, rules: SessionRules) -> DataFrame:
-    """Per session and cell, the ``steps`` that the cell adds to the path, and the whole path's ``n_steps``."""
+    """Per session and cell, any ``steps`` that it adds, the ``steps_before`` them and the path's ``n_steps``."""
     steps = F.col("steps")
     outlines = cells.withColumns(
         {"first_step": F.element_at(steps, 1), "last_step": F.element_at(steps, -1), "size": F.size(steps)}
     )
     session = Window.partitionBy(*_SESSION)
     continues_run = F.col("first_step").eqNullSafe(F.lag("last_step").over(session.orderBy("cell")))
+    n_added = F.col("size") - F.col("skip")
     placed = (
         chain_spans(outlines, rules)
         .withColumn("skip", continues_run.cast("int"))
-        .select(*_SESSION, "cell", "skip", F.sum(F.col("size") - F.col("skip")).over(session).alias("n_steps"))
+        .withColumn("steps_before", F.sum(n_added).over(session.orderBy("cell")) - n_added)
+        .withColumn("n_steps", F.sum(n_added).over(session))
+        .where(n_added > 0)
+        .select(*_SESSION, "cell", "skip", "steps_before", "n_steps")
     )
     return cells.join(placed, [*SESSION_KEY, "cell"]).select(
-        *_SESSION, "cell", "n_steps", F.slice(steps, F.col("skip") + 1, F.size(steps)).alias("steps")
+        *_SESSION, "cell", "steps_before", "n_steps", F.slice(steps, F.col("skip") + 1, F.size(steps)).alias("steps")
     )
 
 
-def _count_paths(pieces: DataFrame) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("cell", "steps")))
-    return (
-        pieces.groupBy(_SESSION)
-        .agg(F.array_join(F.flatten(in_order["steps"]), _PATH_SEPARATOR).alias("path"))
-        .groupBy("product", "path")
-        .agg(F.count("*").alias("n_sessions"))
+def _spell_paths(pieces: DataFrame, *further_columns: str) -> DataFrame:
+    """The ``path`` of each session. Pieces are text before they are brought together."""
+    texts = F.sort_array(F.collect_list(F.struct("cell", F.array_join("steps", _PATH_SEPARATOR).alias("text"))))
+    return pieces.groupBy(*_SESSION, *further_columns).agg(F.array_join(texts["text"], _PATH_SEPARATOR).alias("path"))
+
+
+def _outline_paths(pieces: DataFrame, n_first_steps: int) -> DataFrame:
+    """Per product and different path: its ``n_sessions``, one of these sessions, and its first steps as ``path``."""
+    steps = pieces.select(*_SESSION, "steps_before", F.posexplode("steps").alias("step_no", "step"))
+    paths = (
+        steps.withColumn("step_no", F.col("steps_before") + F.col("step_no"))
+        .groupBy(_SESSION)
+        .agg(content_digest(["step_no", "step"]).alias("digest"))
+        .groupBy("product", "digest")
+        .agg(F.count("*").alias("n_sessions"), F.min(F.struct("device_id", "start_ms")).alias("example"))
+        .select("product", "example.*", "n_sessions")
     )
+    n_wanted = n_first_steps - F.col("steps_before")
+    beginnings = pieces.where(n_wanted > 0).withColumn("steps", F.slice("steps", 1, n_wanted.cast("int")))
+    return _spell_paths(lookup_join(beginnings, paths, _SESSION), "n_sessions")
+
+
+def _path_ranking() -> WindowSpec:
+    return Window.partitionBy("product").orderBy(F.desc("n_sessions"), "path")
 
 
 def _rank_paths(counted: DataFrame, top: int) -> DataFrame:
     """Spark applies the filter on the rank before the shuffle too, so only leaders are brought together."""
-    ranking = Window.partitionBy("product").orderBy(F.desc("n_sessions"), "path")
-    ranked = counted.select("product", F.row_number().over(ranking).alias("position"), "path", "n_sessions")
+    ranked = counted.select("product", F.row_number().over(_path_ranking()).alias("position"), "path", "n_sessions")
     return ranked.where(F.col("position") <= top)

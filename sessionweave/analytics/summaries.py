@@ -10,14 +10,15 @@ from sessionweave.functions.bins import bin_of
 from sessionweave.functions.epoch import MS_PER_MINUTE, elapsed, utc_date
 from sessionweave.functions.sessions import build_session_id, is_user_event
 from sessionweave.operators.scans import with_running_total
-from sessionweave.operators.spans import find_sessions, join_sessions
+from sessionweave.operators.spans import find_sessions, locate_rows
 from sessionweave.schema import SESSION_KEY
 
 
 def measure_sessions(logs: DataFrame, rules: SessionRules, *aggregates: Column) -> DataFrame:
     """Per session: ``end_ms``, ``duration_ms``, ``n_rows``, ``n_user_events`` and any further ``aggregates``."""
     return (
-        join_sessions(logs, find_sessions(logs, rules), rules)
+        locate_rows(logs, rules)
+        .where(F.col("start_ms").isNotNull())
         .groupBy(*SESSION_KEY, "start_ms")
         .agg(
             F.max("timestamp").alias("end_ms"),

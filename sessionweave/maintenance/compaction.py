@@ -3,6 +3,7 @@
 import math
 from dataclasses import dataclass
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -71,5 +72,6 @@ def _deal_into_files(rows: DataFrame, wanted: dict[date, int]) -> DataFrame:
     same when a task is run again, and is even however often a row or a key repeats.
     """
     stretch = F.xxhash64("_metadata.file_name", bin_of("_metadata.row_index", _ROWS_PER_STRETCH))
-    numbered = rows.withColumn("file_no", F.pmod(stretch, by_day(wanted, utc_date())))
-    return numbered.repartition(sum(wanted.values()), utc_date(), "file_no")
+    ends = dict(zip(wanted, accumulate(wanted.values()), strict=True))
+    file_no = by_day(ends, utc_date()) - 1 - F.pmod(stretch, by_day(wanted, utc_date()))
+    return rows.withColumn("file_no", file_no.cast("int")).repartitionById(sum(wanted.values()), "file_no")

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from sessionweave.functions.epoch import elapsed, midnight_ms
 from sessionweave.schema import LOG_COLUMNS
@@ -11,6 +12,7 @@ from sessionweave.scratch import materialize
 from sessionweave.spark import shuffle_partitions
 
 _ORDER = ["timestamp", "device_id", "product", "event"]
+_RANGES_PER_PARTITION = 8
 
 
 def retime(logs: DataFrame, start: date, max_step_ms: int = 100) -> DataFrame:
@@ -19,7 +21,7 @@ def retime(logs: DataFrame, start: date, max_step_ms: int = 100) -> DataFrame:
     The clock starts at midnight UTC of ``start`` and keeps the recorded step between neighbours, raised
     to 1 ms and cut to ``max_step_ms``.
 
-    This is a prefix sum in two levels. Rows are cut into even, ordered ranges. Each range is summed on its
+    This is a prefix sum in two levels. Rows are shuffled once, into ordered ranges. Each range is summed on its
     own and then moved by the totals of the ranges before it.
     """
 
@@ -29,7 +31,7 @@ def retime(logs: DataFrame, start: date, max_step_ms: int = 100) -> DataFrame:
 
     in_range = Window.partitionBy("range_no").orderBy(*_ORDER)
     step_ms = step(F.lag("timestamp").over(in_range), F.col("timestamp"))
-    # Range bounds come from a sample, so they are fixed by writing the ranges down before they are used twice.
+    # Ties are cut by where rows come from, so the ranges are fixed by writing them down before they are used twice.
     ranges = materialize(
         _in_ranges(logs)
         .withColumns({"step_ms": step_ms, "rows_in_range": F.row_number().over(in_range)})
@@ -38,7 +40,7 @@ def retime(logs: DataFrame, start: date, max_step_ms: int = 100) -> DataFrame:
         "retime",
     )
 
-    # One row per shuffle partition from here on.
+    # A few rows per shuffle partition from here on.
     by_range = Window.orderBy("range_no")
     offsets = (
         ranges.groupBy("range_no")
@@ -63,13 +65,17 @@ def retime(logs: DataFrame, start: date, max_step_ms: int = 100) -> DataFrame:
 
 
 def _in_ranges(logs: DataFrame) -> DataFrame:
-    """The rows with a ``range_no`` that rises with their order, one range to a partition.
+    """The rows with a ``range_no`` that rises with their order, found by binary search among sampled bounds.
 
     The partition that a row comes from breaks ties, so that a flood of copies is cut into ranges too.
     """
-    return (
-        logs.select(*LOG_COLUMNS, F.spark_partition_id().alias("origin"))
-        .repartitionByRange(*_ORDER, "origin")
-        .select(*LOG_COLUMNS, F.spark_partition_id().alias("range_no"))
-        .repartitionById(shuffle_partitions(logs.sparkSession), "range_no")
-    )
+    placed = logs.select(*LOG_COLUMNS, F.struct(*_ORDER, F.spark_partition_id().alias("origin")).alias("place"))
+    n_levels = (_RANGES_PER_PARTITION * shuffle_partitions(logs.sparkSession)).bit_length()
+    sample = placed.orderBy(F.rand(0)).limit(2**n_levels - 1).select(F.to_json(F.collect_list("place"))).first()[0]
+    bounds = F.sort_array(F.from_json(F.lit(sample), ArrayType(placed.schema["place"].dataType)))
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(bounds, passed + stride - 1) <= F.col("place"), passed + stride).otherwise(passed)
+
+    strides = F.lit([2**level for level in reversed(range(n_levels))])
+    return placed.select(*LOG_COLUMNS, F.aggregate(strides, F.lit(0), advance).alias("range_no"))

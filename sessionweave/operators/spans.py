@@ -3,7 +3,7 @@
 Time is cut into *cells* at most one gap wide. Two user events in a cell therefore share a session, and a cell
 is fully described by its first and last user event. That is a plain aggregate, combined before the shuffle.
 Only cells are then ordered per device and product: at most 330 a day with the default gap, however many rows
-the device sends. The rows themselves never enter a window.
+the device sends. To label rows, ordinary keys take one window instead, and only hot keys go through their cells.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +13,7 @@ from sessionweave.config import DEFAULT_RULES, SessionRules
 from sessionweave.functions.bins import bin_of
 from sessionweave.functions.epoch import shifted
 from sessionweave.functions.sessions import build_session_id, is_user_event, within_gap
+from sessionweave.operators.hot_keys import hot_key_condition
 from sessionweave.operators.joins import interval_join
 from sessionweave.schema import NO_SESSION, SESSION_KEY
 
@@ -89,11 +90,43 @@ def join_sessions(
 
 def label_rows(logs: DataFrame, sessions: DataFrame, rules: SessionRules) -> DataFrame:
     """Set ``session_id`` on every row from ``sessions``; ``n/a`` outside all of them."""
-    located = join_sessions(logs, sessions.select(*SESSION_KEY, "start_ms", "last_user_ms"), rules, "left")
-    label = F.coalesce(build_session_id(F.col("start_ms")), F.lit(NO_SESSION))
-    return located.withColumn("session_id", label).drop("start_ms", "last_user_ms")
+    return _labelled(_locate_by_join(logs, sessions, rules))
+
+
+def locate_rows(logs: DataFrame, rules: SessionRules) -> DataFrame:
+    """Add the ``start_ms`` of each row's session; null outside all. The call runs one job, to look for hot keys."""
+    is_hot = hot_key_condition(logs, SESSION_KEY)
+    if is_hot is None:
+        return _locate_by_window(logs, rules)
+    hot = _locate_by_join(logs.where(is_hot), find_sessions(logs.where(is_hot), rules), rules)
+    return _locate_by_window(logs.where(~is_hot), rules).unionByName(hot)
 
 
 def sessionize(logs: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
     """Set ``session_id`` on every row from these logs alone. Other columns pass through."""
-    return label_rows(logs, find_sessions(logs, rules), rules)
+    return _labelled(locate_rows(logs, rules))
+
+
+def _locate_by_join(logs: DataFrame, sessions: DataFrame, rules: SessionRules) -> DataFrame:
+    spans = sessions.select(*SESSION_KEY, "start_ms", "last_user_ms")
+    return join_sessions(logs, spans, rules, "left").drop("last_user_ms")
+
+
+def _locate_by_window(logs: DataFrame, rules: SessionRules) -> DataFrame:
+    at, is_user = F.col("timestamp"), F.col("is_user")
+    timeline = Window.partitionBy(*SESSION_KEY).orderBy(at, is_user.desc())
+    previous_user_ms = F.max(F.when(is_user, at)).over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    is_alive = within_gap(F.col("previous_user_ms"), at, rules)
+    opens = is_user & ~is_alive & F.lit(rules.gap_ms >= 0)
+    last_start = F.max(F.when(opens, at)).over(timeline.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        logs.withColumn("is_user", is_user_event(rules))
+        .withColumn("previous_user_ms", previous_user_ms)
+        .withColumn("start_ms", F.when(is_alive | opens, last_start))
+        .drop("is_user", "previous_user_ms")
+    )
+
+
+def _labelled(located: DataFrame) -> DataFrame:
+    label = F.coalesce(build_session_id(F.col("start_ms")), F.lit(NO_SESSION))
+    return located.withColumn("session_id", label).drop("start_ms")

@@ -1,15 +1,17 @@
 """Cases of the session reports that recorded data rarely holds."""
 
 from datetime import date
+from unittest import mock
 
 import pytest
 
-from sessionweave.analytics import sql
-from sessionweave.analytics.concurrency import peak_concurrency
+from sessionweave.analytics import journeys, sql
+from sessionweave.analytics.concurrency import device_visits, peak_concurrency
 from sessionweave.analytics.journeys import count_funnel, top_paths
-from sessionweave.schema import RAW_LOG
+from sessionweave.analytics.summaries import settling_curve, summarize_sessions
+from sessionweave.schema import DELIVERED_LOG, RAW_LOG
 from sessionweave.sources.snapshot import Snapshot
-from tests.support.compare import assert_matches_sql, bag
+from tests.support.compare import assert_matches_sql, bag, final_plan
 from tests.support.model import DAY, GAP, MINUTE
 
 
@@ -33,6 +35,14 @@ def test_a_common_long_path_is_returned_whole(spark):
     assert bag(top_paths(logs, top=1, long_path_steps=10)) == {("p", 1, ">".join("ab" * 300), 2): 1}
 
 
+def test_only_the_long_paths_that_rank_are_spelt_out(spark):
+    logs = visits(spark, {pair: pair * 20 for pair in ("ab", "ac", "ba", "bc", "ca", "cb")})
+    with mock.patch.object(journeys, "_spell_paths", wraps=journeys._spell_paths) as spell:
+        ranked = top_paths(logs, top=2, long_path_steps=10)
+    assert bag(ranked) == bag([("p", 1, ">".join("ab" * 20), 1), ("p", 2, ">".join("ac" * 20), 1)])
+    assert {piece.device_id for piece in spell.call_args.args[0].collect()} == {"ab", "ac"}
+
+
 def test_a_funnel_follows_its_steps_across_cells(spark):
     logs = visits(spark, {"through": "bcbbacccbaac", "wrong order": "cba", "stops": "cab", "never": "bc"})
     assert bag(count_funnel(logs)) == {("p", 4, 3, 2, 1, 14.0 * MINUTE): 1}
@@ -51,3 +61,25 @@ def test_a_funnel_takes_only_user_events(spark):
 def test_a_session_that_spans_a_whole_day_peaks_at_midnight(spark):
     logs = visits(spark, {"rig": "a" * (2 * DAY // GAP)}, step_ms=GAP)
     assert bag(peak_concurrency(logs)) == bag(("p", date(1970, 1, 1 + day), 1, 1, day * DAY) for day in range(3))
+
+
+def test_a_summary_of_ordinary_keys_takes_one_scan_and_one_shuffle(spark, small):
+    plan = final_plan(summarize_sessions(Snapshot(spark, small).complete_logs))
+    assert (plan.count("FileScan"), plan.count("Exchange ")) == (1, 1)
+
+
+def test_a_visit_spans_products_until_the_device_pauses(spark):
+    events = [(0, "a", "q"), (0, "b", "p"), (GAP, "a", "r"), (2 * GAP, "a", "q"), (3 * GAP, "e", "q")]
+    logs = spark.createDataFrame([("d", *event) for event in [*events, (3 * GAP + 1, "a", "r")]], RAW_LOG)
+    assert bag(device_visits(logs)) == bag([("d", 0, 2 * GAP, 4, 3, "p"), ("d", 3 * GAP + 1, 3 * GAP + 1, 1, 1, "r")])
+
+
+def test_sessions_are_named_by_their_head_and_complete_with_their_tail(spark):
+    arrivals = {"prompt": (2, 2), "late head": (4, 2), "late tail": (2, 7), "lost tail": (2, 8)}
+    rows = [
+        (device, at, "a", "p", date(1970, 1, day)) for device, days in arrivals.items() for at, day in enumerate(days)
+    ]
+    rows.append(("too recent", 2 * DAY, "a", "p", date(1970, 1, 4)))
+    shares = [(0.75, 0.25), (0.75, 0.25), (1.0, 0.5), (1.0, 0.5), (1.0, 0.5), (1.0, 0.75)]
+    curve = settling_curve(spark.createDataFrame(rows, DELIVERED_LOG))
+    assert bag(curve) == bag(("p", wait, 4, *pair) for wait, pair in enumerate(shares, 1))

@@ -2,6 +2,7 @@
 
 import random
 from itertools import accumulate
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from sessionweave.operators.joins import interval_join, lookup_join
 from sessionweave.operators.retime import retime
 from sessionweave.operators.scans import overlapping_blocks, with_previous, with_running_total
 from sessionweave.schema import RAW_LOG
+from sessionweave.scratch import materialize
 from tests.support import model
 from tests.support.compare import bag, final_plan
 
@@ -116,7 +118,7 @@ def test_components_of_long_chains(spark, shuffled):
     assert bag(roots) == bag((graph, node, min(chain)) for graph, chain in chains for node in sorted(chain)[1:])
 
 
-def test_retiming_is_seamless_across_ranges(spark, configure):
+def test_retiming_is_seamless_across_ranges_and_shuffles_rows_once(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     rng = random.Random(0)
     times = [0] * 150 + [rng.randint(-9_000, 9_000) for _ in range(300)] + [-(2**63), 2**63 - 1]
@@ -124,4 +126,6 @@ def test_retiming_is_seamless_across_ranges(spark, configure):
     steps = [min(max(later[1] - row[1], 1), 100) for row, later in zip(rows, rows[1:], strict=False)]
     clock = accumulate(steps, initial=0)
     expected = [(position, *row, at) for position, (row, at) in enumerate(zip(rows, clock, strict=True), 1)]
-    assert bag(retime(spark.createDataFrame(rows, RAW_LOG), start=model.EPOCH)) == bag(expected)
+    with mock.patch("sessionweave.operators.retime.materialize", wraps=materialize) as written:
+        assert bag(retime(spark.createDataFrame(rows, RAW_LOG), start=model.EPOCH)) == bag(expected)
+    assert final_plan(written.call_args.args[0]).count("Exchange ") == 1

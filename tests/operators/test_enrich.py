@@ -166,8 +166,10 @@ def test_further_columns_pass_through(spark):
     assert bag(enrich_logs(raw, history)) == bag([("d", 1, "a", "p", "x.csv", "S"), ("d", 1, "a", "p", None, "S")])
 
 
-def test_ordinary_keys_take_one_shuffle_and_one_sort(spark):
-    plan = final_plan(enrich_logs(*frames(spark, *random_rows(seed=2))))
+@pytest.mark.parametrize("has_history", [True, False])
+def test_ordinary_keys_take_one_shuffle_and_one_sort(spark, has_history):
+    raw, history = frames(spark, *random_rows(seed=2))
+    plan = final_plan(enrich_logs(raw, history if has_history else None))
     assert (plan.count("Exchange "), plan.count(" Sort [")) == (1, 1)
 
 
