@@ -44,6 +44,8 @@ class JobConfig:
         store_path: Root of the Parquet session store, with one folder per event day.
         lookback_days: Event days before the run date that are read as history.
         refuse_incomplete: Refuse a whole delivery if a row lacks a field, instead of skipping that row.
+        strict_lines: Take line 1 as the header and every other line as one record, in which no value may be empty.
+            For senders whose quotes cannot be trusted; otherwise a quoted value may hold line breaks.
         rules: The session rules.
     """
 
@@ -51,6 +53,7 @@ class JobConfig:
     store_path: str = "data/processed"
     lookback_days: int = 6
     refuse_incomplete: bool = False
+    strict_lines: bool = False
     rules: SessionRules = DEFAULT_RULES
 
     @classmethod

@@ -9,6 +9,9 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sessionweave.functions.reuse import let
+from sessionweave.schema import LOG_COLUMNS
+
 # Possessive quantifiers keep matching linear and off the stack, however long a line is.
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 _FIELD = f'(?:"{_QUOTED_TEXT}"|[^",]*+)'
@@ -18,18 +21,49 @@ _RECORD_TAIL = rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\z'
 _BYTE_ORDER_MARK = "\ufeff"
 
 
+def without_line_end(line: Column) -> Column:
+    """A line that was cut at a line feed, less the carriage return before it, if any."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def raw_fields(line: Column) -> Column:
+    """The fields of a line as written, quotes included; null if its quotes are broken."""
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), quoted_fields)
+
+
 def split_fields(line: Column) -> Column:
     """The unquoted fields of a line; null if its quotes are broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_RECORD), F.transform(quoted_fields, _unquote)
-    )
+    return F.when(~line.contains('"'), F.split(line, ",")).otherwise(F.transform(raw_fields(line), _unquote))
+
+
+def column_names(line: Column) -> Column:
+    """The fields of a header line in ASCII lower case."""
+    return split_fields(F.translate(line, string.ascii_uppercase, string.ascii_lowercase))
 
 
 def header_names(line: Column) -> Column:
-    """The column names of a header line in ASCII lower case, without a leading byte order mark."""
-    bare = F.regexp_replace(line, rf"\A{_BYTE_ORDER_MARK}", "")
-    return split_fields(F.translate(bare, string.ascii_uppercase, string.ascii_lowercase))
+    """The ``column_names`` of a line that may still have its file's byte order mark."""
+    return column_names(F.regexp_replace(line, rf"\A{_BYTE_ORDER_MARK}", ""))
+
+
+def log_values(fields: Column, names: Column, empty_is_null: bool = False) -> dict[str, Column]:
+    """The typed log columns among ``raw_fields`` under a header's names; all null if the counts differ.
+
+    A value is null if the header does not name it once, or if it is empty and, unless ``empty_is_null``, unquoted.
+    """
+    values = {}
+    for name in LOG_COLUMNS:
+        is_bound = (F.size(fields) == F.size(names)) & (F.size(F.array_remove(names, name)) == F.size(names) - 1)
+        field = F.get(fields, F.array_position(names, name).cast("int") - 1)
+        is_missing = field.isin("", '""') if empty_is_null else field == ""
+        values[name] = F.when(is_bound & ~is_missing, _unquote(field))
+    return values | {"timestamp": parse_long(values["timestamp"])}
+
+
+def is_log_row(line: Column, names: Column) -> Column:
+    """Whether a line by itself has the header's number of fields and a timestamp in the right one."""
+    return let(raw_fields(line), lambda fields: log_values(fields, names)["timestamp"].isNotNull())
 
 
 def has_unpaired_quote(line: Column) -> Column:
@@ -39,7 +73,7 @@ def has_unpaired_quote(line: Column) -> Column:
 
 def can_begin_record(line: Column) -> Column:
     """Whether a line is sound fields followed by a quoted field that is still open."""
-    return line.rlike(_RECORD_HEAD)
+    return line.contains('"') & line.rlike(_RECORD_HEAD)
 
 
 def can_end_record(line: Column) -> Column:

@@ -21,11 +21,13 @@ class FieldCheck:
         n_rows: Rows seen.
         bad_rows: Rows that lack at least one required field.
         bad_files: For each file with such rows, how many lack each field.
+        files: For each file with any rows, how many are complete and how many are not.
     """
 
     n_rows: int = 0
     bad_rows: int = 0
     bad_files: dict[str, dict[str, int]] = field(default_factory=dict)
+    files: dict[str, tuple[int, int]] = field(default_factory=dict)
 
     def describe(self) -> str:
         """The files and columns at fault, one file a line."""
@@ -65,4 +67,5 @@ def check_fields(logs: DataFrame) -> FieldCheck:
             for file in files
             if file.bad_rows
         },
+        files={file.file_path: (file.n_rows - file.bad_rows, file.bad_rows) for file in files},
     )

@@ -1,6 +1,7 @@
 """The daily job: take an arrival day's new files into the session store, each exactly once."""
 
 import logging
+from collections.abc import Collection
 from dataclasses import replace
 from datetime import date
 
@@ -10,7 +11,7 @@ from sessionweave.config import JobConfig
 from sessionweave.plans.enrichment import DeliveryRefusedError, Run, stage_run
 from sessionweave.sources.journal import Change
 from sessionweave.sources.landing import LandingArea
-from sessionweave.sources.raw_csv import read_raw_files
+from sessionweave.sources.raw_csv import UnreadableFilesError, read_raw_files
 from sessionweave.sources.store import SessionStore
 
 logger = logging.getLogger(__name__)
@@ -29,28 +30,32 @@ class DailyJob:
         self.landing = LandingArea(spark, config.raw_path)
         self.store = SessionStore(spark, config.store_path)
 
-    def run(self, run_date: date) -> Run:
+    def run(self, run_date: date, without: Collection[str] = ()) -> Run:
         """Enrich the day's unmarked files, append their rows, then mark them.
 
         History is the store's ``lookback_days`` event days before ``run_date``. Without new files nothing
-        is written or marked.
+        is written or marked. Nor is anything if a file cannot be read: ``UnreadableFilesError`` then names it.
+        Run again ``without`` such files to take the others; they stay unmarked, for a later run once corrected.
         """
-        run = self.prepare(run_date)
+        run = self.prepare(run_date, without)
         if run is None:
             logger.info("No unprocessed files for %s", run_date)
             return Run()
         self.store.journal.commit(run.change)
+        for file, (n_stored, n_rejected) in sorted(run.check.files.items()):
+            logger.info("%s: %d rows stored, %d rejected", file, n_stored, n_rejected)
         logger.info("Took %d rows from %d files of %s", run.check.n_rows, len(run.change.markers), run_date)
         return run
 
-    def prepare(self, run_date: date) -> Run | None:
+    def prepare(self, run_date: date, without: Collection[str] = ()) -> Run | None:
         """The first half of ``run``, which leaves nothing visible; None if no file is new."""
         self.store.journal.recover()
-        markers = self.landing.unprocessed(run_date)
+        left_out = set(self.landing.fs.qualify_all(without))
+        markers = {file: marker for file, marker in self.landing.unprocessed(run_date).items() if file not in left_out}
         if not markers:
             return None
         run = stage_run(
-            raw=read_raw_files(self.spark, markers),
+            raw=read_raw_files(self.spark, markers, self.config.strict_lines),
             history=self.store.lookback(run_date, self.config.lookback_days),
             store=self.store,
             rules=self.config.rules,
@@ -70,7 +75,7 @@ class DailyJob:
                 continue
             try:
                 runs[day] = self.run(day)
-            except DeliveryRefusedError as refusal:
+            except (DeliveryRefusedError, UnreadableFilesError) as refusal:
                 if not skip_refused:
                     raise
                 logger.error("Refused the delivery of %s: %s", day, refusal)

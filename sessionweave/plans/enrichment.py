@@ -5,15 +5,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sessionweave.config import DEFAULT_RULES, SessionRules
 from sessionweave.operators.enrich import enrich_logs, relevant_history
-from sessionweave.operators.validation import FieldCheck, check_fields, is_complete
+from sessionweave.operators.validation import FieldCheck, check_fields
 from sessionweave.schema import LOG_COLUMNS, SESSION_LOG
 from sessionweave.scratch import is_small, parsed_once, temporary_table
-from sessionweave.sources.files import literal_path
-from sessionweave.sources.journal import Change
+from sessionweave.sources.files import for_each, literal_path
+from sessionweave.sources.journal import Change, change_name
 from sessionweave.sources.raw_csv import read_raw_files
 from sessionweave.sources.store import SessionStore
 from sessionweave.sources.tables import Table
@@ -44,18 +43,25 @@ def enrich_files(
     result_path: str,
     rules: SessionRules = DEFAULT_RULES,
     refuse_incomplete: bool = False,
+    strict_lines: bool = False,
 ) -> Run:
     """Enrich CSV files against Parquet files of history and append the result to the store at ``result_path``.
 
-    The caller chooses the files: dates and markers play no part. A file named twice is read once.
+    The caller chooses the files: dates and markers play no part. A file named twice is read once. The same,
+    unchanged files are appended once, so a stopped run can simply be started again.
     """
     store = SessionStore(spark, result_path)
     store.journal.recover()
+    paths = sorted(set(store.fs.qualify_all(raw_files)))
+    name = change_name("files", paths, for_each(store.fs.version, paths))
+    if store.journal.is_committed(name):
+        logger.info("These files have already been appended")
+        return Run()
     history = None
     if history_files:
         history = spark.read.schema(SESSION_LOG).parquet(*map(literal_path, sorted(set(history_files))))
-    run = stage_run(read_raw_files(spark, raw_files), history, store, rules, refuse_incomplete)
-    store.journal.commit(run.change)
+    run = stage_run(read_raw_files(spark, paths, strict_lines), history, store, rules, refuse_incomplete)
+    store.journal.commit(run.change, name)
     return run
 
 
@@ -67,8 +73,7 @@ def stage_run(
     refuse_incomplete: bool = False,
 ) -> Run:
     """Do the work of a run out of sight. The rows appear when the caller commits its change."""
-    path_if_bad = F.when(~is_complete(), F.col("file_path")).alias("file_path")
-    with parsed_once(raw.select(*LOG_COLUMNS, path_if_bad)) as rows:
+    with parsed_once(raw.select(*LOG_COLUMNS, "file_path")) as rows:
         check = check_delivery(rows, refuse_incomplete)
         return Run(stage_enriched(rows.drop("file_path"), history, store, rules), check)
 

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sessionweave.config import DEFAULT_RULES, SessionRules
+from sessionweave.functions.digests import content_digest
 from sessionweave.plans.enrichment import stage_enriched
 from sessionweave.schema import LOG_COLUMNS
 from sessionweave.scratch import temporary_table
 from sessionweave.sources.csv_lines import accepted_rows, judge_lines, rejected_lines
+from sessionweave.sources.journal import change_name
 from sessionweave.sources.store import SessionStore
 from sessionweave.sources.tables import Table, stage_together
 
@@ -20,8 +22,14 @@ def line_quarantine(spark: SparkSession, path: str) -> Table:
 
 
 def ingest_lines(lines: DataFrame, store: SessionStore, quarantine: Table, rules: SessionRules = DEFAULT_RULES) -> None:
-    """Append the good lines to the store, continuing its sessions, and the bad ones to the quarantine."""
+    """Append the good lines to the store, continuing its sessions, and the bad ones to the quarantine.
+
+    The same lines of the same files are taken once, so a stopped run can simply be started again.
+    """
     store.journal.recover()
+    name = change_name("lines", lines.select(content_digest(["file_path", "line"])).first())
+    if store.journal.is_committed(name):
+        return
     judged = judge_lines(lines).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
     with temporary_table(judged, "judged-lines") as parsed:
         rows = accepted_rows(parsed).select(LOG_COLUMNS)
@@ -30,4 +38,4 @@ def ingest_lines(lines: DataFrame, store: SessionStore, quarantine: Table, rules
             lambda: stage_enriched(rows, store.history_for(rows, rules), store, rules),
             lambda: quarantine.stage(rejected_lines(parsed)),
         )
-    store.journal.commit(change)
+    store.journal.commit(change, name)

@@ -9,8 +9,10 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame
 
 from sessionweave.config import JobConfig
+from sessionweave.functions.digests import content_digest
 from sessionweave.plans.enrichment import check_delivery, stage_enriched
 from sessionweave.schema import LOG_COLUMNS
+from sessionweave.sources.journal import change_name
 from sessionweave.sources.store import SessionStore
 from sessionweave.spark import side_by_side
 
@@ -29,15 +31,20 @@ def load_profiles(profiles: DataFrame, stores_root: str) -> dict[str, JobConfig]
 def run_profiles(
     raw: DataFrame, history_store: SessionStore, run_date: date, profiles: Mapping[str, JobConfig]
 ) -> dict[str, SessionStore]:
-    """Append the delivery to each profile's store. All read their history from the same, unchanged store."""
+    """Append the delivery to each profile's store. All read their history from the same, unchanged store.
+
+    A store takes the same delivery for the same date once, so a stopped run can simply be started again.
+    """
     spark = raw.sparkSession
+    name = change_name("delivery", run_date, raw.select(content_digest(LOG_COLUMNS)).first())
     check_delivery(raw, any(config.refuse_incomplete for config in profiles.values()))
 
     def run(config: JobConfig) -> SessionStore:
         store = SessionStore(spark, config.store_path)
         store.journal.recover()
-        history = history_store.lookback(run_date, config.lookback_days)
-        store.journal.commit(stage_enriched(raw.select(LOG_COLUMNS), history, store, config.rules))
+        if not store.journal.is_committed(name):
+            history = history_store.lookback(run_date, config.lookback_days)
+            store.journal.commit(stage_enriched(raw.select(LOG_COLUMNS), history, store, config.rules), name)
         return store
 
     stores = side_by_side(spark, *(partial(run, config) for config in profiles.values()))

@@ -4,10 +4,12 @@ Each function restores what it needs of the snapshot into a sandbox, runs the re
 returns what the job wrote.
 """
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 from dataclasses import replace
 from datetime import date, timedelta
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +28,8 @@ from sessionweave.plans.profiles import load_profiles, run_profiles
 from sessionweave.schema import LOG_COLUMNS, SESSION_LOG, SESSION_LOG_COLUMNS
 from sessionweave.sources.csv_lines import accepted_rows, judge_lines, rejected_lines
 from sessionweave.sources.landing import RAW_SUFFIX
-from sessionweave.sources.sandbox import Sandbox
+from sessionweave.sources.raw_csv import UnreadableFilesError
+from sessionweave.sources.sandbox import HeldFile, Sandbox
 from sessionweave.sources.snapshot import DEFAULT_RUN_DATE, Snapshot
 from sessionweave.sources.tables import no_rows
 from sessionweave.spark import side_by_side
@@ -131,11 +134,32 @@ def strict_delivery_validation(spark: SparkSession, snapshot_dir: str) -> DataFr
     sandbox = Sandbox(spark)
     raw_logs = Snapshot(spark, snapshot_dir).raw_logs
     held = sandbox.hold_files(raw_logs)
-    sandbox.land(replace(file, file_path=file.file_path.removesuffix(RAW_SUFFIX) + RAW_SUFFIX) for file in held)
+    sandbox.land(map(_named_as_raw, held))
     runs = DailyJob(spark, replace(sandbox.config, refuse_incomplete=True)).backfill(skip_refused=True)
     return completeness_by_day(raw_logs).withColumn("accepted", F.col("arrival_date").isin(list(runs)))
 
 
+def unbindable_file_refusal(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Run the daily job on each folder of delivered text, and account for every line of every file.
+
+    A run that stops at files whose header does not bind is repeated without them. The result tells per file whether
+    its folder's first run stopped, whether it got its marker, and its lines in all, stored and rejected.
+    """
+    sandbox, lines = Sandbox(spark), Snapshot(spark, snapshot_dir).csv_lines
+    folders = defaultdict(list)
+    for file in sandbox.hold_text(lines, DEFAULT_RUN_DATE):
+        folders[file.arrival_date, file.file_path.rpartition("/")[0]].append(file)
+    outcomes = []
+    for number, ((day, _), files) in enumerate(sorted(folders.items())):
+        job = DailyJob(spark, replace(sandbox.config, raw_path=sandbox.path(f"inbox-{number}"), strict_lines=True))
+        outcomes += _run_around_unreadable(sandbox, job, day, files)
+    schema = "file_path string, run_stopped boolean, marked boolean, stored_rows bigint, rejected_lines bigint"
+    counted = lines.groupBy("file_path").agg(F.count("*").alias("n_lines"))
+    return counted.join(spark.createDataFrame(outcomes, schema), "file_path").select(
+        "file_path", "run_stopped", "marked", "n_lines", "stored_rows", "rejected_lines"
+    )
+
+
 def csv_bind_by_header(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The delivered CSV lines that are good, as typed log rows."""
     return accepted_rows(judge_lines(Snapshot(spark, snapshot_dir).csv_lines))
@@ -160,7 +184,7 @@ def raw_csv_delivery(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The raw rows as read back from CSV files in the arrival ``folder`` of the day after each event."""
     landing = Sandbox(spark).landing
     landing.deliver(Snapshot(spark, snapshot_dir).complete_logs)
-    delivered = landing.read(landing.files())
+    delivered = landing.read(landing.files(), refuse_unreadable=False)
     return delivered.select(day_folder_column(F.col("arrival_date")).alias("folder"), *LOG_COLUMNS)
 
 
@@ -178,6 +202,26 @@ def _restored_job(spark: SparkSession, snapshot_dir: str, run_date: date) -> Dai
     return DailyJob(spark, sandbox.config)
 
 
+def _run_around_unreadable(sandbox: Sandbox, job: DailyJob, day: date, files: list[HeldFile]) -> Iterator[tuple]:
+    """Land files and run their day. Per file: its path, whether the run stopped, its marker, its good and bad rows."""
+    parts = defaultdict(list)
+    for path, file in sandbox.land(map(_named_as_raw, files), job.landing).items():
+        parts[file.file_key].append(path)
+    try:
+        run, stopped = job.run(day), False
+    except UnreadableFilesError as refusal:
+        run, stopped = job.run(day, without=refusal.faults), True
+    marked, counts = job.landing.processed(day), {unquote(uri): pair for uri, pair in run.check.files.items()}
+    for file in files:
+        paths = parts[file.file_key]
+        n_stored, n_rejected = map(sum, zip(*(counts.get(path, (0, 0)) for path in paths), strict=True))
+        yield file.file_path, stopped, all(path in marked for path in paths), n_stored, n_rejected
+
+
+def _named_as_raw(file: HeldFile) -> HeldFile:
+    return replace(file, file_path=file.file_path.removesuffix(RAW_SUFFIX) + RAW_SUFFIX)
+
+
 def _enrich_everything(spark: SparkSession, sandbox: Sandbox) -> DataFrame:
     landing, store = sandbox.landing, sandbox.store
     return store.read_files(enrich_files(spark, landing.files(), store.files(), store.path).change.files)

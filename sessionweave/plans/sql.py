@@ -93,6 +93,18 @@ CSV_BIND_BY_HEADER = f"SELECT file_path, line_no, {LOG} FROM {_JUDGED_LINES} WHE
 
 CSV_LINE_QUARANTINE = f"SELECT file_path, line_no, line, reason FROM {_JUDGED_LINES} WHERE reason IS NOT NULL"
 
+UNBINDABLE_FILE_REFUSAL = f"""
+WITH judged AS (
+    SELECT file_path, bool_or(reason = 'bad_header') AS is_refused, count(*) - count(reason) AS n_good,
+           count(*) FILTER (reason <> 'bad_header') AS n_bad
+    FROM {_JUDGED_LINES} GROUP BY file_path)
+SELECT file_path,
+       bool_or(is_refused IS TRUE) OVER (PARTITION BY regexp_replace(file_path, '[^/]*$', '')) AS run_stopped,
+       is_refused IS NOT TRUE AS marked, n_lines,
+       coalesce(n_good, 0) AS stored_rows, coalesce(n_bad, 0) AS rejected_lines
+FROM (SELECT file_path, count(*) AS n_lines FROM csv_lines GROUP BY file_path) LEFT JOIN judged USING (file_path)
+"""
+
 CSV_TEXT_TO_SESSION_STORE = f"SELECT {LOG}, {SESSION_ID} AS session_id FROM {located(f'({CSV_BIND_BY_HEADER})')}"
 
 RAW_CSV_DELIVERY = f"SELECT strftime({day()} + 1, 'year=%Y/month=%m/day=%d') AS folder, {LOG} FROM {COMPLETE_LOGS}"

@@ -1,16 +1,18 @@
 """File metadata operations on any file system that Spark can reach, such as HDFS or an object store."""
 
 import posixpath
+import re
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
-from dataclasses import dataclass
+from functools import cache
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
 _PARALLEL_CALLS = 16
+_SCHEME_AND_AUTHORITY = re.compile(r"(?:[^/:]+:)?(?://[^/]*)?")
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -30,51 +32,74 @@ def literal_path(path: str) -> str:
     return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in path)
 
 
-@dataclass(frozen=True)
+def is_hidden(path: str) -> bool:
+    """Whether Spark's readers pass over a file because of its name."""
+    return posixpath.basename(path).startswith(("_", "."))
+
+
 class Entry:
-    """A file or folder, under its fully qualified path."""
+    """A file or folder, under its fully qualified path. Anything else is asked of the listing only when needed."""
 
-    path: str
-    is_dir: bool
-    size_bytes: int
+    def __init__(self, path: str, listing, index: int):
+        self.path = path
+        self._listing, self._index = listing, index
 
     @property
     def name(self) -> str:
         return posixpath.basename(self.path)
 
+    @property
+    def is_dir(self) -> bool:
+        return self._listing[self._index].isDirectory()
+
+    @property
+    def size_bytes(self) -> int:
+        return self._listing[self._index].getLen()
+
 
 class FileSystem:
     """The Hadoop file systems of a Spark session. Every path picks its own by its scheme."""
 
     def __init__(self, spark: SparkSession):
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        self._scala = getattr(spark._jvm, "scala.runtime.ScalaRunTime")
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._systems = {}
 
     def qualify(self, path: str) -> str:
         """The absolute form of a path, with its scheme, as listings give it."""
         system, location = self._locate(path)
         return system.makeQualified(location).toString()
 
+    def qualify_all(self, files: Iterable[str]) -> list[str]:
+        """``qualify`` for many files, at one call per folder."""
+        qualify_folder = cache(lambda folder: self.qualify(folder or "."))
+        return [posixpath.join(qualify_folder(folder), name) for folder, name in map(posixpath.split, files)]
+
     def exists(self, path: str) -> bool:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def is_folder(self, path: str) -> bool:
+        system, location = self._locate(path)
+        return system.isDirectory(location)
+
+    def version(self, path: str) -> tuple[int, int]:
+        """A file's length and modification time, which change when it is written again."""
+        system, location = self._locate(path)
+        status = system.getFileStatus(location)
+        return status.getLen(), status.getModificationTime()
+
     def children(self, folder: str) -> list[Entry]:
         """What lies directly in a folder; nothing if the folder is missing."""
         system, location = self._locate(folder)
-        if not system.isDirectory(location):
-            return []
-        return [self._entry(status) for status in system.listStatus(location)]
-
-    def count(self, folder: str) -> int:
-        """How many entries lie directly in a folder; none if the folder is missing."""
-        system, location = self._locate(folder)
-        return len(system.listStatus(location)) if system.isDirectory(location) else 0
+        return self._entries(system.listStatus(location)) if system.isDirectory(location) else []
 
     def glob(self, root: str, pattern: str) -> list[Entry]:
         """What matches a glob pattern under ``root``; nothing if the root is missing."""
         system, location = self._locate(f"{literal_path(root)}/{pattern}")
-        return [self._entry(status) for status in system.globStatus(location) or []]
+        return self._entries(system.globStatus(location))
 
     def make_folder(self, folder: str) -> None:
         system, location = self._locate(folder)
@@ -83,31 +108,49 @@ class FileSystem:
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that is still free."""
-        system, location = self._locate(source)
         if self.exists(target):
             raise FileExistsError(target)
         self.make_folder(posixpath.dirname(target))
+        self.rename(source, target)
+
+    def rename(self, source: str, target: str) -> None:
+        """The one step of ``move`` that is atomic on most file systems."""
+        system, location = self._locate(source)
         if not system.rename(location, self._hadoop_path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def copy(self, source: str, target: str) -> None:
+        """Copy a file to a path that is still free."""
+        self._file_util.copy(*self._locate(source), *self._locate(target), False, False, self._settings)
+
+    def touch(self, path: str) -> None:
+        """Create an empty file, unless the path is taken."""
+        system, location = self._locate(path)
+        system.createNewFile(location)
+
     def write_bytes(self, path: str, content: bytes) -> None:
         """Create a file at a path that is still free."""
         system, location = self._locate(path)
         with closing(system.create(location, False)) as stream:
             stream.write(content)
 
-    def read_bytes(self, path: str, at_most: int | None = None) -> bytes:
+    def read_bytes(self, path: str) -> bytes:
         system, location = self._locate(path)
         with closing(system.open(location)) as stream:
-            return bytes(stream.readAllBytes() if at_most is None else stream.readNBytes(at_most))
+            return bytes(stream.readAllBytes())
 
     def _locate(self, path: str):
-        location = self._hadoop_path(path)
-        return location.getFileSystem(self._settings), location
-
-    @staticmethod
-    def _entry(status) -> Entry:
-        return Entry(status.getPath().toString(), status.isDirectory(), status.getLen())
+        location, authority = self._hadoop_path(path), _SCHEME_AND_AUTHORITY.match(path)[0]
+        if authority not in self._systems:
+            self._systems[authority] = location.getFileSystem(self._settings)
+        return self._systems[authority], location
+
+    def _entries(self, listing) -> list[Entry]:
+        """All paths of a listing cross from the JVM as one text."""
+        if not listing:
+            return []
+        paths = self._scala.genericWrapArray(self._file_util.stat2Paths(listing)).mkString("\0").split("\0")
+        return [Entry(path, listing, index) for index, path in enumerate(paths)]
 
 
 class TemporaryFolder:

@@ -11,6 +11,7 @@ writer at a time. There is no lock, but a job that finds that another has commit
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 import uuid
@@ -36,30 +37,41 @@ class Change:
     """Steps that happen together, in this order. Changes to several tables combine with ``+``.
 
     Attributes:
+        secure: Staged files that must be visible before anything is retired, each with its place.
         retire: Visible folders, each with the hidden place it moves to.
         publish: Staged files, each with the visible place it moves to.
         markers: Empty files to create once all rows are visible.
+        unmark: Markers to take away at that point, each with the hidden place it moves to.
         staging: The folders that this run made for the staged files, to remove once they are empty. They are
             not recorded, so a run that finishes the change of another leaves them alone.
     """
 
+    secure: dict[str, str] = field(default_factory=dict)
     retire: dict[str, str] = field(default_factory=dict)
     publish: dict[str, str] = field(default_factory=dict)
     markers: list[str] = field(default_factory=list)
+    unmark: dict[str, str] = field(default_factory=dict)
     staging: list[TemporaryFolder] = field(default_factory=list)
 
     def __add__(self, other: Change) -> Change:
         return Change(
+            secure=self.secure | other.secure,
             retire=self.retire | other.retire,
             publish=self.publish | other.publish,
             markers=self.markers + other.markers,
+            unmark=self.unmark | other.unmark,
             staging=self.staging + other.staging,
         )
 
     @property
     def files(self) -> list[str]:
         """The files that the change adds."""
-        return list(self.publish.values())
+        return [*self.secure.values(), *self.publish.values()]
+
+
+def change_name(kind: str, *inputs: object) -> str:
+    """A name that a job gets again whenever it is run on the same inputs."""
+    return f"{kind}-{hashlib.sha256(json.dumps(inputs, default=str).encode()).hexdigest()}"
 
 
 class Journal:
@@ -87,7 +99,7 @@ class Journal:
         """Note a change without carrying it out. From here on it will happen, in this run or the next."""
         entry = self._entry(name or uuid.uuid4().hex)
         draft = f"{self._folder}/staged/{uuid.uuid4().hex}.json"
-        steps = {"retire": change.retire, "publish": change.publish, "markers": change.markers}
+        steps = {step: value for step, value in vars(change).items() if step != "staging"}
         self._fs.write_bytes(draft, json.dumps(steps).encode())
         self._claim_next_change()
         self._fs.move(draft, f"{self._folder}/pending/{entry}")
@@ -95,12 +107,13 @@ class Journal:
 
     def move_files(self, change: Change) -> None:
         """Make those renames of a recorded change that have not been made yet."""
+        for_each(self._move_once, change.secure.items())
         for_each(partial(self._retire_once, new_files=set(change.files)), change.retire.items())
-        for_each(self._publish_once, change.publish.items())
+        for_each(self._move_once, change.publish.items())
 
     def create_markers(self, markers: list[str]) -> None:
         """Create those markers that do not exist yet."""
-        for_each(self._create_once, markers)
+        for_each(self._fs.touch, markers)
 
     def recover(self) -> None:
         """Finish the changes that earlier runs recorded and left undone. Every job begins with this."""
@@ -119,17 +132,23 @@ class Journal:
             raise UnfinishedChangeError(f"{pending[0].path} is unfinished; wait for its writer or run it again")
 
     def _count_changes(self) -> int:
-        return self._fs.count(f"{self._folder}/pending") + self._fs.count(f"{self._folder}/done")
+        """The name of the one file under ``count``, which spares listing all changes ever made."""
+        return max((int(entry.name) for entry in self._fs.children(f"{self._folder}/count")), default=0)
 
     def _claim_next_change(self) -> None:
         n_changes = self._count_changes()
         if self._known_changes not in (None, n_changes):
             raise ConcurrentChangeError(f"{self._folder} shows a change made while this job ran; run it again")
         self._known_changes = n_changes + 1
+        if n_changes:
+            self._fs.rename(f"{self._folder}/count/{n_changes}", f"{self._folder}/count/{n_changes + 1}")
+        else:
+            self._fs.write_bytes(f"{self._folder}/count/1", b"")
 
     def _finish(self, entry: str, change: Change) -> None:
         self.move_files(change)
         self.create_markers(change.markers)
+        for_each(self._move_once, change.unmark.items())
         self._fs.move(f"{self._folder}/pending/{entry}", f"{self._folder}/done/{entry}")
 
     def _retire_once(self, move: tuple[str, str], new_files: set[str]) -> None:
@@ -142,15 +161,11 @@ class Journal:
             if entry.path not in new_files:
                 self._fs.move(entry.path, f"{self.new_shelf()}/{entry.name}")
 
-    def _publish_once(self, move: tuple[str, str]) -> None:
+    def _move_once(self, move: tuple[str, str]) -> None:
         source, target = move
         if not self._fs.exists(target):
             self._fs.move(source, target)
 
-    def _create_once(self, marker: str) -> None:
-        if not self._fs.exists(marker):
-            self._fs.write_bytes(marker, b"")
-
     @staticmethod
     def _entry(name: str) -> str:
         return f"change-{quote(name, safe='')}.json"

@@ -1,7 +1,7 @@
 """The landing area: CSV deliveries in one folder per arrival day, with a marker beside each file done."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Iterator
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +16,8 @@ from sessionweave.functions.day_folders import (
 )
 from sessionweave.functions.epoch import MS_PER_DAY, shifted, utc_date
 from sessionweave.sources.files import Entry, FileSystem, for_each, literal_path
-from sessionweave.sources.raw_csv import csv_writer, read_raw_files, stream_raw_files
+from sessionweave.sources.journal import Change, Journal
+from sessionweave.sources.raw_csv import NEVER_TOO_OLD, csv_writer, read_raw_files, stream_raw_files
 
 logger = logging.getLogger(__name__)
 
@@ -52,30 +53,47 @@ class LandingArea:
 
         A folder at a marker's path is no marker. As it is not ours to remove, the marker goes inside it.
         """
-        entries = {entry.path: entry for entry in self.fs.children(self.folder(day))}
-        waiting = {}
-        for file in _raw_files(entries.values()):
-            marker = file + MARKER_SUFFIX
-            if marker not in entries:
-                waiting[file] = marker
-            elif entries[marker].is_dir and not self.fs.exists(f"{marker}/{MARKER_SUFFIX}"):
-                waiting[file] = f"{marker}/{MARKER_SUFFIX}"
+        waiting = {file: marker for file, marker, exists in self._markers(day) if not exists}
+        for file, marker in waiting.items():
+            if marker != file + MARKER_SUFFIX:
+                logger.warning("A folder is in the place of the marker of %s; the marker goes inside it", file)
         return waiting
 
-    def read(self, files: Iterable[str]) -> DataFrame:
-        """The rows of raw files, with their ``file_path`` and ``arrival_date``."""
-        return _with_arrival_date(read_raw_files(self.spark, files))
+    def processed(self, day: date) -> dict[str, str]:
+        """The day's raw files that have a marker, each with its path."""
+        return {file: marker for file, marker, exists in self._markers(day) if exists}
+
+    def without_marker(self, files: Collection[str]) -> list[str]:
+        """Those of the given files that have no marker, from one listing per arrival day."""
+        days = {parse_day_folder(file.removeprefix(f"{self.path}/").rpartition("/")[0]) for file in files}
+        marked = {file for day in days - {None} for file in self.processed(day)}
+        return [file for file in files if file not in marked]
+
+    def unmark(self, markers: Iterable[str]) -> Change:
+        """The change that takes markers away. Like replaced data, they are kept under ``_journal/retired``."""
+        shelf = Journal(self.fs, self.path).new_shelf()
+        return Change(unmark={marker: shelf + marker.removeprefix(self.path) for marker in markers})
+
+    def hidden_files(self) -> list[str]:
+        """The raw files that Spark's own listings pass over, because their names start with a dot or an underscore."""
+        return _raw_files(self.fs.glob(self.path, f"{DAY_FOLDER_GLOB}/[._]*"))
+
+    def read(self, files: Iterable[str], strict_lines: bool = False, refuse_unreadable: bool = True) -> DataFrame:
+        """The rows of raw files as by ``read_raw_files``, with their ``file_path`` and ``arrival_date``."""
+        return _with_arrival_date(read_raw_files(self.spark, files, strict_lines, refuse_unreadable))
 
     def stream_rows(self) -> DataFrame:
         """The rows of raw files as they land, with ``file_path`` and ``arrival_date``. Markers play no part."""
+        for file in self.hidden_files():
+            logger.warning("A stream of rows cannot see the hidden file %s; it waits until it is renamed", file)
         return _with_arrival_date(stream_raw_files(self.spark, self._file_glob()))
 
     def stream_files(self, files_per_batch: int) -> DataFrame:
-        """The ``path`` of each raw file as it lands. No file is opened."""
+        """The ``path`` of each raw file as it lands, but for ``hidden_files``. No file is opened."""
         return (
             self.spark.readStream.format("binaryFile")
             .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .option("maxFilesPerTrigger", files_per_batch)
+            .options(maxFilesPerTrigger=files_per_batch, **NEVER_TOO_OLD)
             .load(self._file_glob())
             .select("path")
         )
@@ -88,20 +106,22 @@ class LandingArea:
         day = utc_date(shifted("timestamp", MS_PER_DAY)) if arrival is None else F.lit(arrival)
         csv_writer(logs, day_partition_columns(day), rebalance=arrival is None).mode("append").save(self.path)
 
+    def _markers(self, day: date) -> Iterator[tuple[str, str, bool]]:
+        """Each raw file of a day, the path of its marker, and whether that exists."""
+        entries = {entry.path: entry for entry in self.fs.children(self.folder(day))}
+        for file in _raw_files(entries.values()):
+            marker = file + MARKER_SUFFIX
+            if marker in entries and entries[marker].is_dir:
+                yield file, f"{marker}/{MARKER_SUFFIX}", self.fs.exists(f"{marker}/{MARKER_SUFFIX}")
+            else:
+                yield file, marker, marker in entries
+
     def _file_glob(self) -> str:
         return f"{literal_path(self.path)}/{DAY_FOLDER_GLOB}/*{RAW_SUFFIX}"
 
 
 def _raw_files(entries: Iterable[Entry]) -> list[str]:
-    files = []
-    for entry in entries:
-        if entry.is_dir or not entry.name.endswith(RAW_SUFFIX):
-            continue
-        if entry.name.startswith(("_", ".")):
-            logger.warning("Spark cannot read the hidden file %s; it waits until it is renamed", entry.path)
-        else:
-            files.append(entry.path)
-    return sorted(files)
+    return sorted(entry.path for entry in entries if entry.name.endswith(RAW_SUFFIX) and not entry.is_dir)
 
 
 def _with_arrival_date(rows: DataFrame) -> DataFrame:

@@ -1,69 +1,132 @@
 """Raw logs as headed CSV files.
 
-Spark's reader binds columns by position, so files whose headers differ would silently swap values if read
-together. Files are therefore grouped by header, and each group gets a reader of its own.
+Spark's CSV reader binds columns by position, and lets one broken quote swallow the lines after it. So files are read
+as lines, in splits. One pass on the executors finds each file's header, and a second parses the lines strictly. Every
+line that is neither empty nor the header ends up in a row, if need be one of nulls that the jobs report.
 """
 
-import csv
+import logging
+import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from functools import partial, reduce
-from urllib.parse import unquote
+from functools import reduce
+from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from sessionweave.functions.csv_text import can_begin_record, can_end_record, has_unpaired_quote, parse_long
+from sessionweave.functions.csv_text import (
+    can_begin_record,
+    column_names,
+    log_values,
+    parse_long,
+    raw_fields,
+    without_line_end,
+)
+from sessionweave.functions.reuse import computed_once
+from sessionweave.operators.joins import lookup_join
 from sessionweave.schema import LOG_COLUMNS, RAW_LOG
-from sessionweave.sources.files import FileSystem, for_each, literal_path
+from sessionweave.scratch import materialize, scratch_folder
+from sessionweave.sources.csv_records import join_quoted_lines
+from sessionweave.sources.files import FileSystem, for_each, is_hidden, literal_path
 from sessionweave.sources.tables import no_rows
 
+logger = logging.getLogger(__name__)
+
+NEVER_TOO_OLD = {"maxFileAge": "36500d"}
+"""Without this option a file stream passes over files that were moved in with an old modification time."""
+
 # Quotes are doubled, backslashes are ordinary, and outer spaces belong to the value.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-_READ_OPTIONS = {
-    **_DIALECT,
-    # An empty field is null and a quoted empty field is empty text. The reader keeps the two apart only if
-    # its word for null is something that no field holds.
-    "nullValue": "\x00null\x00",
-    # The default is NUL, which would then vanish from quoted values.
-    "charToEscapeQuoteEscaping": '"',
-    # Without pruning, a record with the wrong number of fields is noticed whichever columns a query reads.
-    "columnNameOfCorruptRecord": "malformed",
-    "columnPruning": False,
-}
-
-_HEADER_BYTES = 16 * 1024
 _ROWS_PER_FILE = 1_000_000
+_DOUBTFUL_QUOTES = "two quotes enclose lines that may be rows of their own"
+
+
+class UnreadableFilesError(ValueError):
+    """Files cannot be read without losing or inventing rows. ``faults`` has the reason for each path."""
 
+    def __init__(self, faults: dict[str, str]):
+        lines = (f"  {path}: {fault}" for path, fault in sorted(faults.items()))
+        super().__init__("\n".join([f"{len(faults)} files cannot be read", *lines]))
+        self.faults = faults
 
-def read_raw_files(spark: SparkSession, files: Iterable[str]) -> DataFrame:
+
+def read_raw_files(
+    spark: SparkSession, files: Iterable[str], strict_lines: bool = False, refuse_unreadable: bool = True
+) -> DataFrame:
     """The four log columns of CSV files, bound by each file's own header, and the ``file_path`` as a URI.
 
-    Ids stay text, so ``007`` is not ``7``. A field is null if it is empty, if the header does not name it
-    exactly once, or if it is a timestamp that is no 64-bit integer. A record with too few or too many
-    fields is null throughout. A file named twice is read once. The call runs one job over the files' text.
+    Ids stay text, so ``007`` is not ``7``. A field is null if it is empty and unquoted, or a timestamp that is no
+    64-bit integer. A record with broken quotes or too few or too many fields is null throughout. A file named twice
+    is read once. With ``strict_lines``, line 1 is the header, every line is a record, and no value may be empty.
+
+    A file is unreadable if its header does not name each log column once, or if a quoted value spans lines that would
+    be good rows by themselves. That raises ``UnreadableFilesError``. Without ``refuse_unreadable`` it is logged, what
+    cannot be bound is null, and the quotes are believed. The call runs at least one job over the files' text.
     """
-    fs = FileSystem(spark)
-    paths = sorted(set(map(fs.qualify, files)))
-    multi_line = _multi_line_files(spark, paths)
-    groups = defaultdict(list)
-    for path, header in zip(paths, for_each(partial(_read_header, fs), paths), strict=True):
-        if header:
-            groups[header, path in multi_line].append(path)
-    if not groups:
+    text = _TextFiles(spark, files)
+    usual, groups, faults = set(text.paths), defaultdict(list), {}
+    for file in _unusual_files(text, strict_lines):
+        path, names = unquote(file.file_path), tuple(file.names or ())
+        usual.remove(path)
+        if fault := _header_fault(names, strict_lines):
+            faults[path] = fault
+        needs_order = fault or file.n_header_lines > 1 or file.has_open_quote
+        groups[None if needs_order else names, file.has_open_quote].append(path)
+    if usual:
+        groups[tuple(LOG_COLUMNS), False] = sorted(usual)
+
+    parts = []
+    for (names, has_open_quote), paths in groups.items():
+        lines = text.lines(paths)
+        if names:
+            records = lines.where(~_may_be_header()).withColumn("names", F.lit(list(names)))
+        elif has_open_quote:
+            records, doubtful = join_quoted_lines(_below_header(lines, strict_lines))
+            faults = dict.fromkeys(map(unquote, doubtful), _DOUBTFUL_QUOTES) | faults
+        elif faults and refuse_unreadable:
+            continue
+        else:
+            records = _below_header(lines, strict_lines)
+        parts.append(_parsed(records, strict_lines))
+    if faults and refuse_unreadable:
+        raise UnreadableFilesError(faults)
+    if faults:
+        logger.warning("%s", UnreadableFilesError(faults))
+    if not parts:
         return no_rows(spark, StructType([*RAW_LOG, StructField("file_path", StringType())]))
-    return reduce(DataFrame.unionByName, (_read_alike(spark, paths, *layout) for layout, paths in groups.items()))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def stream_raw_files(spark: SparkSession, pattern: str) -> DataFrame:
     """The rows of files matching a glob as a stream, typed as by ``read_raw_files``.
 
-    A stream has one column order, the usual one. A file with another header stops it instead of being misread.
+    A stream has one column order, the usual one. A file with another header stops it instead of being misread, and so
+    does a quote that swallows other lines.
     """
-    reader = spark.readStream.schema(_text_schema(LOG_COLUMNS))
-    return _typed(reader.options(**_READ_OPTIONS, multiLine=True, enforceSchema=False).csv(pattern))
+    options = {
+        # The reader keeps an empty field apart from quoted empty text only if no field holds its word for null.
+        "nullValue": uuid.uuid4().hex,
+        # The default is NUL, which would then vanish from quoted values.
+        "charToEscapeQuoteEscaping": '"',
+        # Without pruning, a record with the wrong number of fields is noticed whichever columns a query reads.
+        "columnNameOfCorruptRecord": "malformed",
+        "columnPruning": False,
+        "multiLine": True,
+        "enforceSchema": False,
+    }
+    schema = StructType([StructField(name, StringType()) for name in (*LOG_COLUMNS, "malformed")])
+    records = spark.readStream.schema(schema).options(**_DIALECT, **NEVER_TOO_OLD, **options).csv(pattern)
+    malformed, path = F.col("malformed"), F.col("_metadata.file_path")
+    holds_a_row = F.concat_ws('"', *LOG_COLUMNS).rlike(r'\n[^\n",]++,-?[0-9]++,[^\n",]++,[^\n",]++\n')
+    is_sound = F.when(
+        malformed.rlike(r"\S\s*\n\s*+\S") | holds_a_row, F.raise_error(F.concat(path, F.lit(f": {_DOUBTFUL_QUOTES}")))
+    ).otherwise(malformed.isNull())
+    values = {name: F.when(is_sound, F.col(name)) for name in LOG_COLUMNS}
+    values["timestamp"] = parse_long(values["timestamp"])
+    return records.select(*(value.alias(name) for name, value in values.items()), path)
 
 
 def csv_writer(rows: DataFrame, partitions: dict[str, Column], rebalance: bool = True) -> DataFrameWriter:
@@ -78,51 +141,76 @@ def csv_writer(rows: DataFrame, partitions: dict[str, Column], rebalance: bool =
     return writer.partitionBy(*partitions)
 
 
-def _read_header(fs: FileSystem, path: str) -> tuple[str, ...]:
-    """A name for every position in the file's header: a log column, or ``other_<position>``."""
-    head = fs.read_bytes(path, _HEADER_BYTES).decode("utf-8-sig", errors="replace")
-    names = [name.lower() for name in next(csv.reader(filter(None, head.splitlines())), [])]
-    return tuple(
-        name if name in LOG_COLUMNS and names.count(name) == 1 else f"other_{position}"
-        for position, name in enumerate(names)
+class _TextFiles:
+    """Reads files as lines. Those that Spark would pass over as hidden are read from a copy under a plain name."""
+
+    def __init__(self, spark: SparkSession, files: Iterable[str]):
+        fs = FileSystem(spark)
+        self._spark = spark
+        self.paths = sorted(set(fs.qualify_all(files)))
+        self._copies = {path: f"{scratch_folder(spark, 'hidden')}.csv" for path in self.paths if is_hidden(path)}
+        for_each(lambda pair: fs.copy(*pair), self._copies.items())
+
+    def lines(self, paths: Sequence[str]) -> DataFrame:
+        """Each ``line`` with any carriage return, its ``file_path``, and a ``place`` that rises within the file."""
+        uri = F.col("_metadata.file_path")
+        if self._copies:
+            names = F.lit([copy.rpartition("/")[2] for copy in self._copies.values()])
+            originals = F.map_from_arrays(names, F.lit([quote(path, safe=":/=") for path in self._copies]))
+            uri = F.coalesce(F.try_element_at(originals, F.col("_metadata.file_name")), uri)
+        split, read_order = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+        files = self._spark.read.text([literal_path(self._copies.get(path, path)) for path in paths], lineSep="\n")
+        return files.select(
+            uri.alias("file_path"),
+            F.struct(split.alias("split"), read_order.alias("read_order")).alias("place"),
+            F.col("value").alias("line"),
+        )
+
+
+def _may_be_header() -> Column:
+    return F.col("line").contains("_") & F.col("line").rlike("(?i)device_id")
+
+
+def _headers(lines: DataFrame, strict_lines: bool, *aggregates: Column) -> DataFrame:
+    """Per file, the ``header_place`` and ``names`` of its first line; unless strict, of the first that is not empty."""
+    counted = lines if strict_lines else lines.where(~F.col("line").isin("", "\r"))
+    firsts = counted.groupBy("file_path").agg(F.min(F.struct("place", "line")).alias("first"), *aggregates)
+    header = {"header_place": F.col("first.place"), "names": column_names(without_line_end(F.col("first.line")))}
+    return firsts.withColumns(header).drop("first")
+
+
+def _unusual_files(text: _TextFiles, strict_lines: bool) -> list[Row]:
+    """The files with anything but the usual header, once, above records of one line. No other is fetched."""
+    if not text.paths:
+        return []
+    opens_quote = F.lit(False) if strict_lines else can_begin_record(F.col("line"))
+    files = _headers(
+        text.lines(text.paths),
+        strict_lines,
+        F.count_if(_may_be_header()).alias("n_header_lines"),
+        F.bool_or(opens_quote).alias("has_open_quote"),
     )
+    has_usual_header = F.col("names").eqNullSafe(F.lit(LOG_COLUMNS)) & (F.col("n_header_lines") == 1)
+    return files.where(~has_usual_header | F.col("has_open_quote")).collect()
 
 
-def _multi_line_files(spark: SparkSession, paths: list[str]) -> set[str]:
-    """The files that need Spark's multi-line mode and can safely be read in it.
-
-    Only that mode keeps line breaks in quoted values. But it gives a whole file to one task, and lets a
-    broken quote swallow the lines after it. So it is used only if the lines with an unpaired quote pair up
-    as the beginnings and ends of records.
-    """
-    if not paths:
-        return set()
-    line = F.col("value")
-    begins, ends = can_begin_record(line), can_end_record(line)
-    n_unpaired, n_pairs = F.count("*"), F.least(F.count_if(begins), F.count_if(ends))
-    pair_up = (F.count_if(begins | ends) == n_unpaired) & (n_unpaired % 2 == 0) & (2 * n_pairs >= n_unpaired)
-    files = (
-        spark.read.text([literal_path(path) for path in paths])
-        .where(has_unpaired_quote(line))
-        .groupBy("_metadata.file_path")
-        .agg(pair_up.alias("pair_up"))
-        .where("pair_up")
-    )
-    return {unquote(file.file_path) for file in files.collect()}
+def _header_fault(names: Sequence[str], strict_lines: bool) -> str | None:
+    if not strict_lines and any("\r" in name for name in names):
+        return "its lines end in bare carriage returns"
+    counts = {name: names.count(name) for name in LOG_COLUMNS}
+    faults = [f"{'repeats' if count else 'lacks'} {name}" for name, count in counts.items() if count != 1]
+    return f"its header {', '.join(faults)}" if faults else None
 
 
-def _read_alike(spark: SparkSession, paths: list[str], header: tuple[str, ...], multi_line: bool) -> DataFrame:
-    reader = spark.read.schema(_text_schema(header)).options(**_READ_OPTIONS, multiLine=multi_line)
-    return _typed(reader.csv([literal_path(path) for path in paths]))
+def _below_header(lines: DataFrame, strict_lines: bool) -> DataFrame:
+    """The lines after each file's header, with its ``names``. Writing them down first fixes their places."""
+    lines = materialize(lines, "lines")
+    headed = lookup_join(lines, _headers(lines, strict_lines), ["file_path"])
+    return headed.where(F.col("place") > F.col("header_place")).drop("header_place")
 
 
-def _text_schema(header: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in (*header, "malformed")])
-
-
-def _typed(records: DataFrame) -> DataFrame:
-    sound = F.col("malformed").isNull()
-    present = set(records.columns)
-    values = {name: F.when(sound, F.col(name) if name in present else None).cast("string") for name in LOG_COLUMNS}
-    values["timestamp"] = parse_long(values["timestamp"])
-    return records.select(*(value.alias(name) for name, value in values.items()), "_metadata.file_path")
+def _parsed(records: DataFrame, strict_lines: bool) -> DataFrame:
+    line = F.col("line")
+    split = records.where(~line.isin("", "\r")).withColumn("fields", computed_once(raw_fields(without_line_end(line))))
+    values = log_values(F.col("fields"), F.col("names"), empty_is_null=strict_lines)
+    return split.select(*(value.alias(name) for name, value in values.items()), "file_path")

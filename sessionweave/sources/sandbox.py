@@ -5,12 +5,14 @@ import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionweave.config import JobConfig
-from sessionweave.scratch import scratch_folder
+from sessionweave.functions.day_folders import folder_date
+from sessionweave.scratch import materialize, scratch_folder
 from sessionweave.sources.files import for_each
 from sessionweave.sources.inventory import listed_files, marker_entries
 from sessionweave.sources.landing import MARKER_SUFFIX, LandingArea
@@ -19,6 +21,7 @@ from sessionweave.sources.store import SessionStore
 from sessionweave.spark import side_by_side
 
 _MAX_NAME_LENGTH = 120
+_LINES_PER_PART = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -70,21 +73,46 @@ class Sandbox:
         _, held = side_by_side(raw_logs.sparkSession, lambda: writer.save(self.path("held")), files.collect)
         return [HeldFile(**file.asDict()) for file in held]
 
-    def land(self, files: Iterable[HeldFile]) -> None:
-        """Move held files into their arrival folders. A large file lands as several parts."""
-        for_each(self._land, files)
-
-    def _land(self, file: HeldFile) -> None:
-        fs = self.landing.fs
-        # A path from the data only lends the end of its name, so it cannot lead out of the sandbox.
-        name = re.sub(r"[^\w.-]", "_", posixpath.basename(file.file_path), flags=re.ASCII)[-_MAX_NAME_LENGTH:]
-        for number, part in enumerate(fs.children(self.path(f"held/file_key={file.file_key}"))):
-            target = f"{self.landing.folder(file.arrival_date)}/{file.file_key}-{number}-{name}"
+    def hold_text(self, lines: DataFrame, default_date: date) -> list[HeldFile]:
+        """Write files from their ``line_no`` and ``line``, bad lines included, outside the landing area.
+
+        Each part of a file begins with its line 1, or with an empty line if it has none. A file that lies in no day
+        folder arrives on ``default_date``.
+        """
+        arrival = F.coalesce(folder_date(F.col("file_path")), F.lit(default_date))
+        part, is_first = F.floor(F.col("line_no") / _LINES_PER_PART), F.col("line_no") == 1
+        keyed = lines.withColumn("arrival_date", arrival).withColumns({"file_key": _file_key(), "part": part})
+        parts = materialize(keyed.select("file_key", "arrival_date", "file_path", "part").distinct(), "parts")
+        first_lines = parts.join(lines.where(is_first), "file_path", "left").fillna({"line_no": 1, "line": ""})
+        text = (
+            first_lines.unionByName(keyed.where(~is_first))
+            .repartition("file_key", "part")
+            .sortWithinPartitions("file_key", "part", ~is_first, "line_no")
+            .select("file_key", "part", "line")
+        )
+        # With this line end, a carriage return at the end of a line stays part of it.
+        text.write.partitionBy("file_key", "part").text(self.path("held"), lineSep="\r\n")
+        return [HeldFile(**file.asDict()) for file in parts.drop("part").distinct().collect()]
+
+    def land(self, files: Iterable[HeldFile], landing: LandingArea | None = None) -> dict[str, HeldFile]:
+        """Move held files into their arrival folders, and return where they went. A large one lands in parts."""
+        files = list(files)
+        places = for_each(partial(self._land, landing=landing or self.landing), files)
+        return {path: file for file, paths in zip(files, places, strict=True) for path in paths}
+
+    def _land(self, file: HeldFile, landing: LandingArea) -> list[str]:
+        fs, targets = landing.fs, []
+        # A path from the data only lends the two ends of its name, so it cannot lead out of the sandbox.
+        name = re.sub(r"[^\w.-]", "-", posixpath.basename(file.file_path), flags=re.ASCII)
+        for number, part in enumerate(fs.glob(self.path(f"held/file_key={file.file_key}"), "{part-*,part=*/part-*}")):
+            own_name = f"{name[:1]}{file.file_key}-{number}-{name[-_MAX_NAME_LENGTH:]}"
+            targets.append(target := f"{landing.folder(file.arrival_date)}/{own_name}")
             fs.move(part.path, target)
             if file.marker_is_dir:
                 fs.make_folder(target + MARKER_SUFFIX)
             elif file.marker_is_dir is not None:
-                fs.write_bytes(target + MARKER_SUFFIX, b"")
+                fs.touch(target + MARKER_SUFFIX)
+        return targets
 
 
 def _file_key() -> Column:

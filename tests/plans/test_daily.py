@@ -8,11 +8,15 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from sessionweave import DailyJob, JobConfig, SessionStore
+from sessionweave import DailyJob, JobConfig, LandingArea, SessionStore, enrich_files
 from sessionweave.operators.hot_keys import HOT_KEY_ROWS_SETTING
 from sessionweave.plans.enrichment import DeliveryRefusedError
+from sessionweave.plans.inbox import ingest_lines, line_quarantine
+from sessionweave.plans.profiles import run_profiles
 from sessionweave.scratch import SMALL_INPUT_SETTING
+from sessionweave.sources.csv_lines import read_lines
 from sessionweave.sources.journal import ConcurrentChangeError, Journal
+from sessionweave.sources.raw_csv import UnreadableFilesError
 from tests.support import model
 from tests.support.compare import bag, visible_files
 from tests.support.faults import Stopped, stop_at_move
@@ -81,15 +85,90 @@ def test_only_unmarked_csv_files_directly_in_the_days_folder_are_taken(job, raw_
         land_file(raw_path, RUN_DATE, name, [(name, NOON, "a", "p")])
     land_file(raw_path, NEXT_DATE, "new.csv.processed", [])
     run = job.run(RUN_DATE)
-    assert [row.device_id for row in job.store.read().collect()] == ["new.csv"]
-    assert [marker.rpartition("/")[2] for marker in run.change.markers] == ["new.csv.processed"]
+    assert sorted(row.device_id for row in job.store.read().collect()) == ["_hidden.csv", "new.csv"]
+    assert [path.rpartition("/")[2] for path in run.change.markers] == ["_hidden.csv.processed", "new.csv.processed"]
 
 
-def test_a_folder_in_the_markers_place_neither_hides_a_file_nor_repeats_it(job, raw_path):
+def test_a_run_lists_only_its_own_arrival_folder_and_opens_its_history_by_name(job, make_store, raw_path):
+    make_store(model.enrich(ROWS))
+    land_file(raw_path, RUN_DATE, "x.csv", ROWS)
+    with (
+        mock.patch.object(SessionStore, "folders", side_effect=AssertionError),
+        mock.patch.object(LandingArea, "days", side_effect=AssertionError),
+    ):
+        assert job.run(RUN_DATE).check.n_rows == len(ROWS)
+
+
+def test_rows_between_stray_quotes_are_stored_and_none_is_invented(job, raw_path):
+    # The broken lines are made up for the test.
+    good = [(f"d{number}", NOON, "a", "p") for number in range(1000)]
+    strays = [("d", NOON, '"a', "p"), *good, ("d", NOON, "a", 'tv 55"')]
+    between = land_file(raw_path, RUN_DATE, "between.csv", strays)
+    beside = land_file(raw_path, RUN_DATE, "beside.csv", [strays[0], ('"two\nlines"', NOON, "a", "p"), strays[-1]])
+    assert job.run(RUN_DATE).check.files == {f"file:{between}": (1000, 2), f"file:{beside}": (1, 2)}
+    assert bag(job.store.read()) == bag(model.enrich([*good, ("two\nlines", NOON, "a", "p")]))
+
+
+def test_a_header_binds_however_late_or_long_it_is(job, raw_path):
+    late = land_file(raw_path, RUN_DATE, "late.csv", ROWS[:1])
+    late.write_text("\r\n" * 20_000 + late.read_text())
+    late.with_name("long.csv").write_text(f"device_id,{'x' * 40_000},timestamp,event,product\nd,,{NOON},a,p\n")
+    job.run(RUN_DATE)
+    assert bag(job.store.read()) == bag(model.enrich(ROWS[:2]))
+
+
+@pytest.mark.parametrize(
+    ("text", "fault"),
+    [
+        ("device,timestamp,event,product\nd,1,a,p\n", "lacks device_id"),
+        ("device_id,timestamp,event,product,Event\n", "repeats event"),
+        ("device_id,timestamp,event,product,x\rd,1,a,p,x\r", "carriage returns"),
+        ('device_id,timestamp,event,product\nd,1,a,"p\nd,2,a,p\nd,3,a,tv 55"\n', "two quotes"),
+    ],
+)
+def test_an_unreadable_file_stops_the_run_and_waits_until_it_is_corrected(job, raw_path, tmp_path, text, fault):
+    land_file(raw_path, RUN_DATE, "good.csv", ROWS)
+    bad = land_file(raw_path, RUN_DATE, "bad.csv", [])
+    bad.write_bytes(text.encode())
+    before = set(tmp_path.rglob("*"))
+    with pytest.raises(UnreadableFilesError, match=rf"bad\.csv: .*{fault}") as refusal:
+        job.run(RUN_DATE)
+    assert set(tmp_path.rglob("*")) == before
+
+    job.run(RUN_DATE, without=refusal.value.faults)
+    assert list(job.landing.unprocessed(RUN_DATE)) == [f"file:{bad}"]
+    land_file(raw_path, RUN_DATE, "bad.csv", ROWS[:1])
+    job.run(RUN_DATE)
+    assert job.store.read().count() == len(ROWS) + 1
+
+
+@pytest.mark.parametrize("kind", ["files", "lines", "profiles"])
+def test_a_run_without_markers_doubles_nothing_when_it_is_started_again(spark, job, raw_path, tmp_path, kind):
+    def run():
+        if kind == "files":
+            enrich_files(spark, [str(file)], [], job.store.path)
+        elif kind == "lines":
+            ingest_lines(read_lines(spark, [str(file)]), job.store, line_quarantine(spark, str(tmp_path / "bad")))
+        else:
+            history = SessionStore(spark, str(tmp_path / "history"))
+            run_profiles(job.landing.read([str(file)]), history, RUN_DATE, {"usual": job.config})
+
+    file = land_file(raw_path, RUN_DATE, "x.csv", ROWS)
+    with pytest.raises(Stopped), stop_at_move(1):
+        run()
+    run()
+    assert bag(job.store.read()) == bag(model.enrich(ROWS))
+    land_file(raw_path, RUN_DATE, "x.csv", ROWS[:1])
+    run()
+    assert job.store.read().count() == len(ROWS) + 1
+
+
+def test_a_folder_in_the_markers_place_neither_hides_a_file_nor_repeats_it(job, raw_path, caplog):
     land_file(raw_path, RUN_DATE, "x.csv", ROWS).with_name("x.csv.processed").mkdir()
     job.run(RUN_DATE)
     job.run(RUN_DATE)
     assert job.store.read().count() == len(ROWS)
+    assert "A folder is in the place of the marker" in caplog.text
 
 
 def test_incomplete_rows_are_skipped_and_reported(job, raw_path, caplog):

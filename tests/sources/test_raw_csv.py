@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sessionweave.schema import LOG_COLUMNS, RAW_LOG
 from sessionweave.sources.csv_lines import read_lines
 from sessionweave.sources.landing import LandingArea
-from sessionweave.sources.raw_csv import read_raw_files
+from sessionweave.sources.raw_csv import UnreadableFilesError, read_raw_files
 from tests.support.compare import bag
 from tests.support.model import DAY
 from tests.support.tables import AWKWARD_TEXTS, NOON, RUN_DATE
@@ -23,10 +23,10 @@ NOTHING = (None, None, None, None)
 def read(spark, tmp_path):
     """A function that writes files and reads them back as raw logs."""
 
-    def write_and_read(texts):
+    def write_and_read(texts, **options):
         for name, text in texts.items():
             (tmp_path / name).write_bytes(text.encode())
-        return read_raw_files(spark, [str(tmp_path / name) for name in texts] * 2)
+        return read_raw_files(spark, [str(tmp_path / name) for name in texts] * 2, **options)
 
     return write_and_read
 
@@ -49,7 +49,8 @@ def test_what_cannot_be_bound_is_null(read):
         {
             "rows.csv": HEADER + "d,1.5,a,p\nd,1,a\nd,1,a,p,extra\n,2,a,p\n",
             "columns.csv": "device_id,timestamp,event,event\nd,3,a,b\n",
-        }
+        },
+        refuse_unreadable=False,
     )
     expected = [("d", None, "a", "p"), NOTHING, NOTHING, (None, 2, "a", "p"), ("d", 3, None, None)]
     assert bag(rows.select(LOG_COLUMNS)) == bag(expected)
@@ -62,29 +63,44 @@ def test_a_broken_quote_costs_only_its_own_line(read, n_broken):
     assert bag(rows.select("timestamp")) == bag([(1,), (None,), (3,), (4,)] * n_broken)
 
 
+def test_a_repeated_header_is_a_bad_row_and_not_dropped(read):
+    rows = read({"x.csv": f"{HEADER}d,1,a,p\n{HEADER} \n\n"})
+    assert bag(rows.select(LOG_COLUMNS)) == bag([("d", 1, "a", "p"), ("device_id", None, "event", "product"), NOTHING])
+
+
+def test_strict_lines_allow_no_line_breaks_empty_values_or_late_headers(read):
+    rows = read({"x.csv": HEADER + '"two\nlines",1,a,p\n"",2,a,p\n'}, strict_lines=True)
+    assert bag(rows.select(LOG_COLUMNS)) == bag([NOTHING, NOTHING, (None, 2, "a", "p")])
+    with pytest.raises(UnreadableFilesError, match="lacks device_id"):
+        read({"y.csv": f"\n{HEADER}d,1,a,p\n"}, strict_lines=True)
+
+
 def test_file_names_are_taken_literally(read, tmp_path):
-    names = ["a[1].csv", "a1.csv", "b {x,y}+%41 ü*.csv"]
+    names = ["a[1].csv", "a1.csv", "b {x,y}+%41 ü*.csv", "_hidden %41.csv", ".hidden.csv"]
     rows = read({name: HEADER + '"d\n",1,a,p\n' for name in names}).collect()
     assert bag((unquote(row.file_path), row.device_id) for row in rows) == bag(
         (f"file:{tmp_path}/{name}", "d\n") for name in names
     )
 
 
-def test_a_large_file_is_split_unless_a_value_holds_a_line_break(spark, configure, tmp_path):
+def test_a_large_file_is_split_even_if_its_values_hold_line_breaks(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": 1024, "spark.sql.files.openCostInBytes": 0})
-    for device, is_split in (('"one, line"', True), ('"two\nlines"', False)):
-        path = tmp_path / f"{is_split}.csv"
+    configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": 1024})
+    for name, device in {"one": '"one, line"', "three": '"three\n\nlines"'}.items():
+        path = tmp_path / f"{name}.csv"
         path.write_text(HEADER + "".join(f"{device},{number},a,p\n" for number in range(500)))
         rows = read_raw_files(spark, [str(path)])
         assert bag(rows.select("device_id", "timestamp")) == bag((device.strip('"'), number) for number in range(500))
-        assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+        assert rows.select(F.spark_partition_id()).distinct().count() > 1
 
 
 def test_every_value_survives_a_delivery(spark, tmp_path):
-    rows = [(text, NOON, text, text) for text in [*AWKWARD_TEXTS, "#first", "\x00", '"\n"', None]]
+    texts = [*AWKWARD_TEXTS, "#first", "\x00", "\x00null\x00", '"\n"', "x\nd,1,a,p\ny", "device_id", None]
+    rows = [(text, NOON, text, text) for text in texts]
     landing = LandingArea(spark, str(tmp_path))
     landing.deliver(spark.createDataFrame(rows, RAW_LOG))
-    assert bag(landing.read(landing.files()).drop("file_path")) == bag((*row, RUN_DATE) for row in rows)
+    delivered = landing.read(landing.files(), refuse_unreadable=False)
+    assert bag(delivered.drop("file_path")) == bag((*row, RUN_DATE) for row in rows)
 
 
 @pytest.mark.parametrize("letters", ['",\\ a\x00#', '",\\ a\r\n\x00'], ids=["one line each", "line breaks"])
