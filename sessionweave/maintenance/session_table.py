@@ -4,63 +4,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sessionweave.functions.day_folders import day_folder
-from sessionweave.functions.epoch import utc_date
 from sessionweave.functions.sessions import has_session
 from sessionweave.schema import STORED_SESSION_KEY
-from sessionweave.scratch import materialize
-from sessionweave.sources.tables import DayTable, distinct_days
+from sessionweave.sources.merged import MergedTable
 
 _COLUMNS = (
     "device_id string, product string, session_id string,"
     " first_ms bigint, last_ms bigint, n_rows bigint, new_rows bigint"
 )
+_MERGES = {"first_ms": F.min, "last_ms": F.max, "n_rows": F.sum, "new_rows": F.sum}
 
 
 class SessionTable:
-    """Sessions by the day of their first row. ``new_rows`` counts the rows added since the initial load."""
+    """Sessions with their span and size. ``new_rows`` counts the rows added since the initial load."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = DayTable(spark, path, StructType.fromDDL(_COLUMNS), day_of="first_ms", sort_by=STORED_SESSION_KEY)
+        merge = [aggregate(name).alias(name) for name, aggregate in _MERGES.items()]
+        self._table = MergedTable(spark, path, StructType.fromDDL(_COLUMNS), STORED_SESSION_KEY, merge)
 
     def load(self, history: DataFrame) -> None:
         """Fill the table from stored rows, once."""
-        self._table.append(_summarize(history).withColumn("new_rows", F.lit(0)), name="initial-load")
+        self._merge_once(_summarize(history).withColumn("new_rows", F.lit(0)), "initial-load")
 
     def upsert(self, enriched: DataFrame, delivery: str) -> None:
         """Insert the new sessions of enriched rows and extend the known ones.
 
-        ``delivery`` names the rows; applying the same delivery again changes nothing. Only the days on
-        which a changed session starts, or started before the change, are rewritten.
+        ``delivery`` names the rows; applying the same delivery again changes nothing. One row is written per session
+        of the delivery, and the stored ones are not read.
         """
-        journal, name = self._table.journal, f"delivery-{delivery}"
-        journal.recover()
-        if journal.is_committed(name):
-            return
-        known = self._table.read().select(
-            *STORED_SESSION_KEY, F.struct("first_ms", "last_ms", "n_rows", "new_rows").alias("known")
-        )
-        merged = materialize(
-            _summarize(enriched)
-            .join(known, STORED_SESSION_KEY, "left")
-            .select(
-                *STORED_SESSION_KEY,
-                F.least("first_ms", "known.first_ms").alias("first_ms"),
-                F.greatest("last_ms", "known.last_ms").alias("last_ms"),
-                (F.col("n_rows") + F.zeroifnull("known.n_rows")).alias("n_rows"),
-                (F.col("n_rows") + F.zeroifnull("known.new_rows")).alias("new_rows"),
-                utc_date(F.coalesce("known.first_ms", "first_ms")).alias("old_day"),
-            ),
-            "upserted-sessions",
-        )
-        old_folders = map(day_folder, distinct_days(merged, "old_day"))
-        journal.commit(self._table.stage_upsert(merged, STORED_SESSION_KEY, moved_from=old_folders), name)
+        self._merge_once(_summarize(enriched).withColumn("new_rows", F.col("n_rows")), f"delivery-{delivery}")
 
     def read(self) -> DataFrame:
         """All sessions, each ``inserted``, ``updated`` or ``unchanged`` since the initial load."""
         new_rows = F.col("new_rows")
         action = F.when(new_rows == 0, "unchanged").when(new_rows == F.col("n_rows"), "inserted").otherwise("updated")
-        return self._table.read().withColumn("action", action)
+        return self._table.current().withColumn("action", action)
+
+    def _merge_once(self, sessions: DataFrame, name: str) -> None:
+        journal = self._table.journal
+        journal.recover()
+        if not journal.is_committed(name):
+            journal.commit(self._table.stage_merge(sessions), name)
 
 
 def _summarize(session_logs: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from sessionweave.spark import side_by_side
 DATA_SUFFIX = ".parquet"
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+# For a longer lookback, listing the table takes fewer calls than asking for each day.
+_MAX_DAYS_BY_NAME = 366
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame that the optimizer knows to be empty."""
@@ -64,9 +68,7 @@ class Table:
     def read(self, folders: Iterable[str] | None = None) -> DataFrame:
         """The rows of the given folders, or of all. No other folder is opened; a missing one is empty."""
         self.journal.require_settled()
-        present = set(self.folders())
-        chosen = present if folders is None else present.intersection(folders)
-        return self._scan([f"{self.path}/{folder}" for folder in sorted(chosen)], self.schema)
+        return self._scan_folders(self.folders() if folders is None else self._present(folders))
 
     def read_files(self, files: Sequence[str]) -> DataFrame:
         """The rows of some of the table's files, with their partition values as written."""
@@ -107,23 +109,28 @@ class Table:
     def retire(self, folders: Iterable[str]) -> Change:
         """The change that takes folders out of the table."""
         shelf = self.journal.new_shelf()
-        present = sorted(set(self.folders()).intersection(folders))
-        return Change(retire={f"{self.path}/{folder}": f"{shelf}/{folder}" for folder in present})
+        return Change(retire={f"{self.path}/{folder}": f"{shelf}/{folder}" for folder in self._present(folders)})
 
-    def stage_upsert(self, rows: DataFrame, key: list[str], moved_from: Iterable[str] = ()) -> Change:
+    def stage_upsert(self, rows: DataFrame, key: list[str]) -> Change:
         """The change that adds rows and drops the stored rows of the same ``key``.
 
-        Only the folders of the new rows are rewritten. If a new version of a row can belong in another
-        folder than the old one, name the old folders in ``moved_from``.
+        Only the folders of the new rows are rewritten, so the key must decide a row's folder.
         """
         incoming = self.stage(rows)
-        touched = {file.removeprefix(f"{self.path}/").rpartition("/")[0] for file in incoming.files}
-        touched = touched.union(moved_from).intersection(self.folders())
+        touched = self._present(file.removeprefix(f"{self.path}/").rpartition("/")[0] for file in incoming.files)
         if not touched:
             return incoming
         kept = self.read(touched).join(self.read_staged(incoming), key, "left_anti")
         return self.retire(touched) + self.stage(kept) + incoming
 
+    def _present(self, folders: Iterable[str]) -> list[str]:
+        """Those of the folders that exist, found by name and not by listing the table."""
+        wanted = sorted(set(folders))
+        return list(compress(wanted, for_each(self.fs.is_folder, (f"{self.path}/{folder}" for folder in wanted))))
+
+    def _scan_folders(self, folders: Iterable[str]) -> DataFrame:
+        return self._scan([f"{self.path}/{folder}" for folder in folders], self.schema)
+
     def _scan(self, paths: Sequence[str], schema: StructType, **options: str) -> DataFrame:
         if not paths:
             return no_rows(self.spark, schema)
@@ -165,8 +172,12 @@ class DayTable(Table):
     def lookback(self, run_date: date, n_days: int) -> DataFrame | None:
         """The rows of the ``n_days`` days before ``run_date``; None if none of them has a folder."""
         self.journal.require_settled()
-        days = [day for day in self.days() if 1 <= (run_date - day).days <= n_days]
-        return self._scan([f"{self.path}/{day_folder(day)}" for day in days], self.schema) if days else None
+        if n_days <= _MAX_DAYS_BY_NAME:
+            days = map(date.fromordinal, range(max(run_date.toordinal() - n_days, 1), run_date.toordinal()))
+        else:
+            days = [day for day in self.days() if 1 <= (run_date - day).days <= n_days]
+        folders = self._present(map(day_folder, days))
+        return self._scan_folders(folders) if folders else None
 
     def retire_days(self, days: Iterable[date]) -> Change:
         """The change that takes the given days out of the table."""

@@ -23,7 +23,9 @@ _TUNING = {
     # partition counts as skewed from a quarter of Spark's usual size on.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Deduplication keeps six days of events as state, which belongs on disk and not on the heap.
+}
+
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
@@ -46,10 +48,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """
     builder = SparkSession.builder.appName("sessionweave").config(map={**_STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in (_TUNING | _LOCAL_TUNING if is_local(spark) else _TUNING).items():
+    set_defaults(spark, _TUNING | _LOCAL_TUNING if is_local(spark) else _TUNING)
+    return spark
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those settings that the session has no value of its own for."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    return spark
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Have streams keep their state in RocksDB and not on the heap, unless the session names another store."""
+    set_defaults(spark, _STATE_ON_DISK)
 
 
 def is_local(spark: SparkSession) -> bool:

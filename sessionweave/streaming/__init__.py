@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
-Streams of log rows carry an ``arrival_date`` that never goes back from one micro-batch to the next. Together
-with the lateness limit, that tells when an event day can no longer change. Every job commits a micro-batch
-under a name of its own, so a batch that Spark runs again after a stop is not applied twice.
+Streams of log rows carry an ``arrival_date``. Together with the lateness limit, the latest one tells when an event day
+can no longer change; rows that still come for such a day are set aside. Every job commits a micro-batch under a name
+of its own, so a batch that Spark runs again after a stop is not applied twice.
 """

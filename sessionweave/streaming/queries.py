@@ -56,7 +56,7 @@ def stream_latest_session_upsert(spark: SparkSession, snapshot_dir: str, n_waves
     raw_logs, sandbox, settings = _set_up(spark, snapshot_dir)
     lookup = sessions.latest_session_table(spark, sandbox.path("latest"))
     replay_rows(raw_logs, sandbox, lambda logs: sessions.start_latest_sessions(logs, lookup, settings), n_waves)
-    return lookup.read()
+    return lookup.current()
 
 
 def stream_redelivery_dedup(spark: SparkSession, snapshot_dir: str, n_waves: int = DEFAULT_WAVES) -> DataFrame:

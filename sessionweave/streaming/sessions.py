@@ -16,12 +16,14 @@ from sessionweave.config import DEFAULT_RULES, SessionRules
 from sessionweave.functions.sessions import build_session_id, is_user_event
 from sessionweave.operators.spans import join_sessions, label_rows, user_cells
 from sessionweave.schema import SESSION_KEY
-from sessionweave.scratch import cached
+from sessionweave.scratch import cached, temporary_table
 from sessionweave.sources.journal import Change
+from sessionweave.sources.merged import MergedTable
 from sessionweave.sources.store import SessionStore
-from sessionweave.sources.tables import DayTable, Table, stage_together
-from sessionweave.streaming.batches import StreamSettings, accepted_rows, inspect_batch, start_batches
-from sessionweave.streaming.settling import CarriedSessions, WaitingRoom, is_closed
+from sessionweave.sources.tables import DayTable, stage_together
+from sessionweave.streaming.batches import StreamSettings
+from sessionweave.streaming.horizon import Admitted, start_gated
+from sessionweave.streaming.settling import CarriedSessions, SessionVersions, WaitingRoom, is_closed
 
 _SESSION_COLUMNS = "device_id string, product string, start_ms bigint, session_id string, last_user_ms bigint"
 
@@ -32,18 +34,19 @@ def closed_session_table(spark: SparkSession, path: str) -> DayTable:
     return DayTable(spark, path, schema, day_of="last_user_ms", sort_by=[*SESSION_KEY, "start_ms"])
 
 
-def latest_session_table(spark: SparkSession, path: str, n_buckets: int = 16) -> Table:
-    """One row per device and product, in folders by a hash of the two. A table keeps its ``n_buckets``."""
+def latest_session_table(spark: SparkSession, path: str) -> MergedTable:
+    """One row per device and product. Of two versions, the newer ends later or has more user events."""
     schema = StructType.fromDDL(f"{_SESSION_COLUMNS}, n_user_events bigint")
-    bucket = F.pmod(F.xxhash64(*SESSION_KEY), F.lit(n_buckets)).cast("string")
-    return Table(spark, path, schema, {"bucket": bucket}, sort_by=SESSION_KEY)
+    newest = F.max(F.struct("last_user_ms", "n_user_events", "start_ms", "session_id"))
+    merge = [newest[name].alias(name) for name in schema.names if name not in SESSION_KEY]
+    return MergedTable(spark, path, schema, SESSION_KEY, merge)
 
 
 def start_enrichment(
     logs: DataFrame, store: SessionStore, settings: StreamSettings, rules: SessionRules = DEFAULT_RULES
 ) -> StreamingQuery:
     """Append every row to the store once, when no later arrival can change its session id."""
-    return start_batches(logs, _enrichment_room(store, settings, rules).stage_batch, store.journal, settings)
+    return start_gated(logs, _enrichment_room(store, settings, rules).stage_batch, store.journal, settings)
 
 
 def finish_enrichment(store: SessionStore, settings: StreamSettings, rules: SessionRules = DEFAULT_RULES) -> None:
@@ -72,34 +75,33 @@ def start_closed_sessions(
             )
 
     room = WaitingRoom(settings.state_path, carried, settle)
-    return start_batches(logs, room.stage_batch, output.journal, settings)
+    return start_gated(logs, room.stage_batch, output.journal, settings)
 
 
 def start_latest_sessions(
-    logs: DataFrame, lookup: Table, settings: StreamSettings, rules: SessionRules = DEFAULT_RULES
+    logs: DataFrame, lookup: MergedTable, settings: StreamSettings, rules: SessionRules = DEFAULT_RULES
 ) -> StreamingQuery:
     """Keep each device's latest session per product current in a ``latest_session_table``.
 
     A late event can join the latest session to earlier ones, so the state holds every session that such an
-    event could still reach. Only keys whose latest session changed are upserted.
+    event could still reach. A batch windows only its own keys, and writes only the sessions that it changes.
     """
-    carried = CarriedSessions(lookup.spark, settings.state_path, rules)
+    versions = SessionVersions(lookup.spark, settings.state_path, rules)
 
-    def stage(batch: DataFrame) -> Change:
-        extent = inspect_batch(batch)
-        if extent is None:
-            return Change()
-        cells = user_cells(accepted_rows(batch), rules).withColumn("is_changed", F.lit(True))
+    def stage(batch: Admitted) -> Change:
         latest = F.max(F.struct("start_ms", "last_user_ms", "n_user_events", "is_changed")).alias("latest")
-        with cached(carried.extended_by(cells, F.bool_or("is_changed").alias("is_changed"))) as sessions:
+        with (
+            temporary_table(user_cells(batch.rows, rules), "cells") as cells,
+            cached(versions.changed_by(cells)) as sessions,
+        ):
             changed = sessions.groupBy(SESSION_KEY).agg(latest).select(*SESSION_KEY, "latest.*").where("is_changed")
             return stage_together(
                 lookup.spark,
-                lambda: lookup.stage_upsert(_with_id(changed), SESSION_KEY),
-                lambda: carried.stage_carry(sessions, extent.horizon),
+                lambda: lookup.stage_merge(_with_id(changed)),
+                lambda: versions.stage_changes(sessions.where("is_changed"), batch.horizon),
             )
 
-    return start_batches(logs, stage, lookup.journal, settings)
+    return start_gated(logs, stage, lookup.journal, settings)
 
 
 def _enrichment_room(store: SessionStore, settings: StreamSettings, rules: SessionRules) -> WaitingRoom:

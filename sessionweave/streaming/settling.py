@@ -14,11 +14,11 @@ from pyspark.sql.types import StructType
 
 from sessionweave.config import SessionRules
 from sessionweave.functions.epoch import midnight_ms
-from sessionweave.operators.spans import merge_spans, session_end
-from sessionweave.schema import LOG_COLUMNS, RAW_LOG
+from sessionweave.operators.spans import chain_spans, merge_spans, session_end
+from sessionweave.schema import LOG_COLUMNS, RAW_LOG, SESSION_KEY
 from sessionweave.sources.journal import Change
 from sessionweave.sources.tables import DayTable, no_rows, stage_together
-from sessionweave.streaming.batches import accepted_rows, inspect_batch
+from sessionweave.streaming.horizon import Admitted
 
 Settle = Callable[[DataFrame, date], Change]
 """Turns the rows before a horizon into a change of the output and of the carried sessions."""
@@ -52,6 +52,39 @@ class CarriedSessions(DayTable):
         return self.retire(self.folders()) + self.stage(sessions.where(~is_closed(horizon)))
 
 
+class SessionVersions(DayTable):
+    """Every state that an open session has had, by the day on which it would end. It is only ever appended to.
+
+    A later version holds all user events of the earlier ones that it overlaps, so among overlapping versions the
+    greatest count is the true one. A day's folder goes when the horizon passes it.
+    """
+
+    def __init__(self, spark: SparkSession, state_path: str, rules: SessionRules):
+        schema = StructType.fromDDL(", ".join(_CARRIED_COLUMNS))
+        super().__init__(spark, f"{state_path}/versions", schema, day_of="end_ms", sort_by=SESSION_KEY)
+        self._rules = rules
+
+    def changed_by(self, cells: DataFrame) -> DataFrame:
+        """All open sessions of the keys that have new cells of user events, and whether each ``is_changed``.
+
+        Other keys are dropped as they are read, by a join that Spark broadcasts if it knows the cells to be few.
+        """
+        versions = self.read().join(cells.select(SESSION_KEY).distinct(), SESSION_KEY, "left_semi")
+        stored = (
+            chain_spans(versions.withColumnRenamed("start_ms", "first_user_ms"), self._rules)
+            .groupBy(*SESSION_KEY, F.col("start_ms").alias("first_user_ms"))
+            .agg(F.max("last_user_ms").alias("last_user_ms"), F.max("n_user_events").alias("n_user_events"))
+        )
+        spans = stored.withColumn("is_new", F.lit(False)).unionByName(cells.withColumn("is_new", F.lit(True)))
+        sessions = merge_spans(spans, self._rules, F.bool_or("is_new").alias("is_changed"))
+        return sessions.withColumn("end_ms", session_end(self._rules))
+
+    def stage_changes(self, changed: DataFrame, horizon: date) -> Change:
+        """The change that adds new versions, and drops the days that no later row can reach."""
+        expired = self.retire_days(day for day in self.days() if day < horizon)
+        return expired + self.stage(changed.where(~is_closed(horizon)))
+
+
 class WaitingRoom:
     """The rows of the event days that are not complete yet."""
 
@@ -60,17 +93,14 @@ class WaitingRoom:
         self._carried = carried
         self._settle = settle
 
-    def stage_batch(self, batch: DataFrame) -> Change:
+    def stage_batch(self, batch: Admitted) -> Change:
         """The change that takes a micro-batch in, and settles whatever lies before its horizon."""
-        extent = inspect_batch(batch)
-        if extent is None:
-            return Change()
-        rows = accepted_rows(batch).select(LOG_COLUMNS)
-        is_final = F.col("timestamp") < midnight_ms(extent.horizon)
+        rows = batch.rows.select(LOG_COLUMNS)
+        is_final = F.col("timestamp") < midnight_ms(batch.horizon)
         stages = [lambda: self._rows.stage(rows.where(~is_final))]
-        if min([extent.first_day, *self._rows.days(), *self._carried.days()]) < extent.horizon:
-            stages.append(lambda: self._release(rows.where(is_final), extent.horizon))
-        return stage_together(batch.sparkSession, *stages)
+        if min([batch.first_day, *self._rows.days(), *self._carried.days()]) < batch.horizon:
+            stages.append(lambda: self._release(rows.where(is_final), batch.horizon))
+        return stage_together(rows.sparkSession, *stages)
 
     def stage_end(self) -> Change:
         """The change that settles everything."""

@@ -1,5 +1,7 @@
 """The table of sessions, and the stitching of fragments."""
 
+import pyarrow.parquet as pq
+
 from sessionweave.maintenance.session_table import SessionTable
 from sessionweave.maintenance.stitching import stitch_fragments
 from sessionweave.schema import SESSION_LOG
@@ -14,11 +16,12 @@ def session_logs(spark, rows):
 def test_upserts_extend_move_and_add_sessions_once(spark, tmp_path):
     table = SessionTable(spark, str(tmp_path))
     table.load(session_logs(spark, [(0, "a", "old"), (5 * DAY, "a", "grows"), (1, "e", "n/a"), (2, "e", None)]))
-    untouched = {file for file in visible_files(tmp_path) if "day=01" in file}
+    untouched = visible_files(tmp_path)
 
     delivery = session_logs(spark, [(5 * DAY - 1, "a", "grows"), (5 * DAY + 1, "e", "grows"), (9 * DAY, "a", "new")])
     for _ in range(2):
         table.upsert(delivery, "monday")
+    assert untouched <= visible_files(tmp_path)
     table.upsert(session_logs(spark, [(9 * DAY + 1, "e", "new")]), "tuesday")
 
     assert bag(table.read().drop("device_id", "product")) == bag(
@@ -28,7 +31,20 @@ def test_upserts_extend_move_and_add_sessions_once(spark, tmp_path):
             ("new", 9 * DAY, 9 * DAY + 1, 2, 2, "inserted"),
         ]
     )
-    assert untouched <= visible_files(tmp_path)
+
+
+def test_an_upsert_writes_only_its_own_sessions_until_the_deltas_outweigh_the_table(spark, tmp_path):
+    def rows_of(n_sessions):
+        return spark.range(n_sessions).selectExpr("string(id)", "id", "'a'", "'p'", "'s'").toDF(*SESSION_LOG.names)
+
+    table, written = SessionTable(spark, str(tmp_path)), []
+    table.load(rows_of(20_000))
+    for delivery, n_sessions in enumerate([100, 100, 30_000, 100]):
+        before = visible_files(tmp_path)
+        table.upsert(rows_of(n_sessions), str(delivery))
+        written.append(sum(pq.read_metadata(tmp_path / file).num_rows for file in visible_files(tmp_path) - before))
+    assert written == [100, 100, 30_000, 30_100]
+    assert bag(table.read().select("n_rows", "new_rows")) == {(5, 4): 100, (2, 1): 19_900, (1, 1): 10_000}
 
 
 def test_fragments_are_linked_through_a_long_chain(spark):
