@@ -12,6 +12,8 @@ from sessionweave.config import JobConfig, read_settings
 from sessionweave.maintenance.compaction import compact_store
 from sessionweave.maintenance.dedup import insert_missing_events, remove_copies
 from sessionweave.maintenance.relabel import merge_late_rows, repair_since, repair_store
+from sessionweave.maintenance.retention import archive_old_rows
+from sessionweave.maintenance.withdrawal import withdraw_day
 from sessionweave.operators.validation import complete_rows
 from sessionweave.plans.daily import DailyJob
 from sessionweave.plans.enrichment import check_delivery, enrich_files
@@ -37,6 +39,7 @@ _SETTING_FLAGS = {
     "user_events": {"nargs": "*", "help": "events that start and extend sessions"},
     "strict_clock": {"action": "store_true", "help": "let only user events keep a stored session alive"},
     "refuse_incomplete": {"action": "store_true", "help": "refuse a delivery if a row lacks a field"},
+    "strict_lines": {"action": "store_true", "help": "take every line as one record, without empty values"},
 }
 
 # For each job on a stream of rows: how to open its output, and how to start it.
@@ -60,7 +63,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _daily(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
     """Take one arrival day's unprocessed files into the store."""
-    DailyJob(spark, config).run(args.date)
+    DailyJob(spark, config).run(args.date, args.without)
 
 
 def _backfill(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
@@ -70,7 +73,9 @@ def _backfill(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
 
 def _enrich(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
     """Enrich the given CSV files against the given history files and append them to the store."""
-    enrich_files(spark, args.files, args.history, config.store_path, config.rules, config.refuse_incomplete)
+    enrich_files(
+        spark, args.files, args.history, config.store_path, config.rules, config.refuse_incomplete, config.strict_lines
+    )
 
 
 def _ingest_text(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
@@ -90,7 +95,7 @@ def _merge_late(spark: SparkSession, config: JobConfig, args: Namespace) -> None
     landing, store = LandingArea(spark, config.raw_path), SessionStore(spark, config.store_path)
     store.journal.recover()
     if markers := landing.unprocessed(args.date):
-        with parsed_once(landing.read(markers)) as delivery:
+        with parsed_once(landing.read(markers, config.strict_lines)) as delivery:
             check_delivery(delivery, config.refuse_incomplete)
             merge_late_rows(store, delivery, config.rules, list(markers.values()))
 
@@ -98,7 +103,7 @@ def _merge_late(spark: SparkSession, config: JobConfig, args: Namespace) -> None
 def _insert_missing(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
     """Add those events of one arrival day that the store lacks, whatever the markers say."""
     landing = LandingArea(spark, config.raw_path)
-    with parsed_once(landing.read(landing.files([args.date]))) as delivery:
+    with parsed_once(landing.read(landing.files([args.date]), config.strict_lines)) as delivery:
         check_delivery(delivery, config.refuse_incomplete)
         insert_missing_events(SessionStore(spark, config.store_path), delivery, config.rules)
 
@@ -120,6 +125,19 @@ def _compact(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
     logger.info("Compacted %d days", len(compact_store(SessionStore(spark, config.store_path))))
 
 
+def _archive(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
+    """Move the rows from before a run's lookback to an archive, without cutting a session in two."""
+    store, archive = SessionStore(spark, config.store_path), SessionStore(spark, args.archive)
+    keep_days = config.lookback_days if args.keep_days is None else args.keep_days
+    logger.info("Archived rows of %d days", len(archive_old_rows(store, archive, args.date, keep_days)))
+
+
+def _withdraw(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
+    """Take the rows of one arrival day's processed files out of the store, and unmark the files."""
+    landing, store = LandingArea(spark, config.raw_path), SessionStore(spark, config.store_path)
+    logger.info("Withdrew %d files", len(withdraw_day(landing, store, args.date, config.rules, config.strict_lines)))
+
+
 def _stream(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
     """Run a streaming job on the files that land under the raw path."""
     landing, settings = LandingArea(spark, config.raw_path), StreamSettings(args.state, args.interval)
@@ -150,7 +168,7 @@ def _report(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
     else:
         report, landing = DELIVERY_REPORTS[args.name], LandingArea(spark, config.raw_path)
         files = landing.files(day for day in landing.days() if args.first <= day <= args.last)
-        rows = complete_rows(landing.read(files))
+        rows = complete_rows(landing.read(files, config.strict_lines, refuse_unreadable=False))
     _emit(run_report(report, rows, config.rules), args.output)
 
 
@@ -186,7 +204,7 @@ def _parser() -> ArgumentParser:
         subparser.add_argument("date", type=date.fromisoformat, help="arrival day, as YYYY-MM-DD")
         return subparser
 
-    add_dated("daily", _daily)
+    add_dated("daily", _daily).add_argument("--without", nargs="*", default=[], help="files to leave for a later run")
 
     backfill = add("backfill", _backfill)
     backfill.add_argument("first", type=date.fromisoformat, help="first arrival day")
@@ -210,6 +228,11 @@ def _parser() -> ArgumentParser:
     add("repair", _repair).add_argument("--since", type=date.fromisoformat, help="first event day to repair")
     add("dedup", _dedup)
     add("compact", _compact)
+    add_dated("withdraw", _withdraw)
+
+    archive = add_dated("archive", _archive)
+    archive.add_argument("--archive", required=True, help="root of the archive")
+    archive.add_argument("--keep-days", type=int, help="event days before the date to keep; by default the lookback")
 
     stream = add("stream", _stream)
     stream.add_argument("job", choices=["ingest", "frozen-history", "dedup", *_ROW_STREAM_JOBS])

@@ -11,8 +11,10 @@ from sessionweave.functions.epoch import by_day
 from sessionweave.maintenance.compaction import compact_store
 from sessionweave.maintenance.dedup import insert_missing_events, remove_copies
 from sessionweave.maintenance.relabel import merge_late_rows, repair_since, repair_store
+from sessionweave.maintenance.retention import archive_old_rows
 from sessionweave.maintenance.session_table import SessionTable
 from sessionweave.maintenance.stitching import stitch_fragments
+from sessionweave.maintenance.withdrawal import withdraw_day
 from sessionweave.operators.enrich import enrich_logs
 from sessionweave.schema import LOG_COLUMNS, SESSION_LOG_COLUMNS
 from sessionweave.sources.sandbox import Sandbox
@@ -67,6 +69,21 @@ def store_compaction(spark: SparkSession, snapshot_dir: str, n_appends: int = 3)
     )
 
 
+def store_retention(spark: SparkSession, snapshot_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Archive what lies before a run's lookback, cutting no session; return all rows and whether they are archived."""
+    store, archive = _restored_store(spark, snapshot_dir), Sandbox(spark).store
+    archive_old_rows(store, archive, run_date, JobConfig.lookback_days)
+    return store.read().withColumn("archived", F.lit(False)).union(archive.read().withColumn("archived", F.lit(True)))
+
+
+def withdraw_delivery(spark: SparkSession, snapshot_dir: str, arrival_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Take the rows of one day's processed files out of the store and mend their sessions; return the whole store."""
+    snapshot, sandbox = Snapshot(spark, snapshot_dir), Sandbox(spark)
+    sandbox.land(sandbox.restore(snapshot.session_logs, snapshot.delivery(arrival_date), snapshot.storage_listing))
+    withdraw_day(sandbox.landing, sandbox.store, arrival_date)
+    return sandbox.store.read()
+
+
 def session_table_upsert(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The table of sessions, loaded from the store and then updated with all new rows."""
     snapshot = Snapshot(spark, snapshot_dir)

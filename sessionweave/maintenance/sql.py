@@ -1,6 +1,16 @@
 """What the maintenance jobs change, in plain DuckDB SQL."""
 
-from sessionweave.operators.sql import COMPLETE_LOGS, IS_USER, LOG, SESSION_ID, day, enriched, located, with_history
+from sessionweave.operators.sql import (
+    COMPLETE_LOGS,
+    IS_MARKED,
+    IS_USER,
+    LOG,
+    SESSION_ID,
+    day,
+    enriched,
+    located,
+    with_history,
+)
 
 _STORED = f"SELECT {LOG}, session_id AS old_session_id, 'update' AS action FROM session_logs"
 
@@ -36,6 +46,21 @@ SELECT {LOG}, coalesce(max(nullif(session_id, 'n/a')), max(session_id)) AS sessi
 FROM session_logs GROUP BY {LOG}
 """
 
+STORE_RETENTION = f"""
+SELECT *, if(session_id <> 'n/a', max({day()}) OVER (PARTITION BY device_id, product, session_id), {day()})
+              < DATE '2021-04-08' AS archived
+FROM session_logs
+"""
+
+WITHDRAW_DELIVERY = f"""
+WITH withdrawn AS (
+    SELECT {LOG} FROM raw_logs WHERE arrival_date = DATE '2021-04-14' AND ends_with(file_path, '.csv') AND {IS_MARKED}),
+affected AS (FROM session_logs SEMI JOIN withdrawn USING ({LOG})),
+remaining AS (SELECT {LOG} FROM session_logs SEMI JOIN affected USING (device_id, product) EXCEPT ALL FROM withdrawn)
+SELECT {LOG}, {SESSION_ID} AS session_id FROM {located("remaining")}
+UNION ALL FROM session_logs ANTI JOIN affected USING (device_id, product)
+"""
+
 SESSION_TABLE_UPSERT = f"""
 SELECT device_id, product, session_id, min(timestamp) AS first_ms, max(timestamp) AS last_ms, count(*) AS n_rows,
        count(*) FILTER (is_new) AS new_rows,

@@ -37,6 +37,10 @@ def test_query_matches_its_statement(spark, snapshot, query, statement):
             "outside_session_events",
             "cross_product_overlap",
             "stream_file_ingest",
+            "first_run_without_history",
+            "session_summary",
+            "store_retention",
+            "withdraw_delivery",
         )
     ),
 )
