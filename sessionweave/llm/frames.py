@@ -1,7 +1,5 @@
 """Column expressions and DataFrame steps that the corpus operators share."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,16 +46,6 @@ def unpack(packed: DataFrame, **results: Column) -> DataFrame:
     return packed.select(*own, *(value.alias(name) for name, value in results.items()))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once. Spark would compute it anew for each element of a lambda."""
-    return F.transform(F.array(value), body)[0]
-
-
-def computed_once(value: Column) -> Column:
-    """A column that later filters and projections read, instead of getting their own copy of its expression."""
-    return F.explode(F.array(value))
-
-
 def recurring(rows: DataFrame, key: str, weight: Column | None = None) -> DataFrame:
     """The rows whose ``key`` occurs more than once, where a row counts ``weight`` times."""
     occurrences = F.count("*") if weight is None else F.sum(weight)

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionweave.llm.frames import WORD, computed_once, let, pack, text_or_empty, unpack
+from sessionweave.functions.reuse import computed_once, let
+from sessionweave.llm.frames import WORD, pack, text_or_empty, unpack
 
 # Whole lines that are links or buttons of a web page.
 NAVIGATION_LABELS = (

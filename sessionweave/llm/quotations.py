@@ -8,7 +8,8 @@ never by mailbox or thread, so neither has to fit into a task.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionweave.llm.frames import computed_once, id_of, let, row_key, text_or_empty
+from sessionweave.functions.reuse import computed_once, let
+from sessionweave.llm.frames import id_of, row_key, text_or_empty
 from sessionweave.llm.runtime import TableWriter, workspace
 from sessionweave.operators.joins import lookup_join
 from sessionweave.scratch import materialize

@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sessionweave.scratch import scratch_folder, temporary_table
 from sessionweave.sources.files import FileSystem
+from sessionweave.spark import set_defaults
 
 TableWriter = Callable[[DataFrame, str], DataFrame]
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 * 1024 * 1024
 _ARCHIVE_NAME = "sessionweave-workers.zip"
 
 
@@ -40,8 +39,7 @@ def prepare_workers(spark: SparkSession) -> None:
 
     The operators' arrays take some tens of bytes per byte of text, so the batch size is what bounds their memory.
     """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    set_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"})
     if not any(path.endswith(_ARCHIVE_NAME) for path in spark.sparkContext.listFiles):
         fs = FileSystem(spark)
         path = fs.qualify(f"{scratch_folder(spark, 'code')}/{_ARCHIVE_NAME}")
