@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from sessionweave.sources.journal import Change, change_name
 from sessionweave.sources.raw_csv import read_raw_files
 from sessionweave.sources.store import SessionStore
 from sessionweave.sources.tables import Table
+from sessionweave.spark import side_by_side
 
 logger = logging.getLogger(__name__)
 
@@ -74,8 +76,11 @@ def stage_run(
 ) -> Run:
     """Do the work of a run out of sight. The rows appear when the caller commits its change."""
     with parsed_once(raw.select(*LOG_COLUMNS, "file_path")) as rows:
-        check = check_delivery(rows, refuse_incomplete)
-        return Run(stage_enriched(rows.drop("file_path"), history, store, rules), check)
+        check = partial(check_delivery, rows, refuse_incomplete)
+        stage = partial(stage_enriched, rows.drop("file_path"), history, store, rules)
+        if refuse_incomplete:
+            return Run(check=check(), change=stage())
+        return Run(*side_by_side(store.spark, stage, check))
 
 
 def stage_enriched(rows: DataFrame, history: DataFrame | None, output: Table, rules: SessionRules) -> Change:
