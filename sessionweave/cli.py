@@ -87,23 +87,23 @@ def _ingest_text(spark: SparkSession, config: JobConfig, args: Namespace) -> Non
 def _generate(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
     """Land a made-up delivery for an arrival day, with events that start the day before."""
     logs = generate_logs(spark, args.date - timedelta(days=1), Workload(n_rows=args.rows, seed=args.seed))
-    LandingArea(spark, config.raw_path).deliver(logs, arrival=args.date)
+    _landing(spark, config).deliver(logs, arrival=args.date)
 
 
 def _merge_late(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
     """Take one arrival day's unprocessed files into the store, relabelling the sessions they touch."""
-    landing, store = LandingArea(spark, config.raw_path), SessionStore(spark, config.store_path)
+    landing, store = _landing(spark, config), SessionStore(spark, config.store_path)
     store.journal.recover()
     if markers := landing.unprocessed(args.date):
-        with parsed_once(landing.read(markers, config.strict_lines)) as delivery:
+        with parsed_once(landing.read(markers)) as delivery:
             check_delivery(delivery, config.refuse_incomplete)
             merge_late_rows(store, delivery, config.rules, list(markers.values()))
 
 
 def _insert_missing(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
     """Add those events of one arrival day that the store lacks, whatever the markers say."""
-    landing = LandingArea(spark, config.raw_path)
-    with parsed_once(landing.read(landing.files([args.date]), config.strict_lines)) as delivery:
+    landing = _landing(spark, config)
+    with parsed_once(landing.read(landing.files([args.date]))) as delivery:
         check_delivery(delivery, config.refuse_incomplete)
         insert_missing_events(SessionStore(spark, config.store_path), delivery, config.rules)
 
@@ -134,13 +134,13 @@ def _archive(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
 
 def _withdraw(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
     """Take the rows of one arrival day's processed files out of the store, and unmark the files."""
-    landing, store = LandingArea(spark, config.raw_path), SessionStore(spark, config.store_path)
-    logger.info("Withdrew %d files", len(withdraw_day(landing, store, args.date, config.rules, config.strict_lines)))
+    landing, store = _landing(spark, config), SessionStore(spark, config.store_path)
+    logger.info("Withdrew %d files", len(withdraw_day(landing, store, args.date, config.rules)))
 
 
 def _stream(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
     """Run a streaming job on the files that land under the raw path."""
-    landing, settings = LandingArea(spark, config.raw_path), StreamSettings(args.state, args.interval)
+    landing, settings = _landing(spark, config), StreamSettings(args.state, args.interval)
     if args.job == "ingest":
         accepted = ingest.accepted_table(spark, f"{args.output}/accepted")
         quarantine = ingest.quarantine_table(spark, f"{args.output}/quarantine")
@@ -166,9 +166,9 @@ def _report(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
         report, store = STORE_REPORTS[args.name], SessionStore(spark, config.store_path)
         rows = store.read_days(day for day in store.days() if args.first <= day <= args.last)
     else:
-        report, landing = DELIVERY_REPORTS[args.name], LandingArea(spark, config.raw_path)
+        report, landing = DELIVERY_REPORTS[args.name], _landing(spark, config)
         files = landing.files(day for day in landing.days() if args.first <= day <= args.last)
-        rows = complete_rows(landing.read(files, config.strict_lines, refuse_unreadable=False))
+        rows = complete_rows(landing.read(files, refuse_unreadable=False))
     _emit(run_report(report, rows, config.rules), args.output)
 
 
@@ -177,6 +177,10 @@ def _query(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
     _emit(snapshot_queries()[args.name](spark, args.snapshot), args.output)
 
 
+def _landing(spark: SparkSession, config: JobConfig) -> LandingArea:
+    return LandingArea(spark, config.raw_path, config.strict_lines)
+
+
 def _emit(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)

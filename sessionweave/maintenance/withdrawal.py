@@ -13,18 +13,13 @@ from sessionweave.operators.spans import sessionize
 from sessionweave.operators.validation import complete_rows
 from sessionweave.schema import LOG_COLUMNS, SESSION_KEY
 from sessionweave.scratch import temporary_table
-from sessionweave.sources.journal import Change
 from sessionweave.sources.landing import LandingArea
 from sessionweave.sources.store import SessionStore
 from sessionweave.sources.tables import distinct_days
 
 
 def withdraw_day(
-    landing: LandingArea,
-    store: SessionStore,
-    arrival_date: date,
-    rules: SessionRules = DEFAULT_RULES,
-    strict_lines: bool = False,
+    landing: LandingArea, store: SessionStore, arrival_date: date, rules: SessionRules = DEFAULT_RULES
 ) -> list[str]:
     """Take the rows of a day's marked files out of the store, unmark these files, and return them.
 
@@ -36,7 +31,7 @@ def withdraw_day(
     markers = landing.processed(arrival_date)
     if not markers:
         return []
-    delivered = fold_copies(complete_rows(landing.read(markers, strict_lines)).select(LOG_COLUMNS))
+    delivered = fold_copies(complete_rows(landing.read(markers)).select(LOG_COLUMNS))
     with (
         temporary_table(delivered.withColumnRenamed("n_copies", "n_withdrawn"), "withdrawn") as withdrawn,
         temporary_table(_events_of_affected_keys(store, withdrawn), "affected-events") as events,

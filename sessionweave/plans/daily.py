@@ -27,7 +27,7 @@ class DailyJob:
     def __init__(self, spark: SparkSession, config: JobConfig):
         self.spark = spark
         self.config = config
-        self.landing = LandingArea(spark, config.raw_path)
+        self.landing = LandingArea(spark, config.raw_path, config.strict_lines)
         self.store = SessionStore(spark, config.store_path)
 
     def run(self, run_date: date, without: Collection[str] = ()) -> Run:

@@ -27,12 +27,13 @@ MARKER_SUFFIX = ".processed"
 
 
 class LandingArea:
-    """The raw files under one root folder. A missing folder is empty."""
+    """The raw files under one root folder, which may be missing. See ``read_raw_files`` on ``strict_lines``."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, strict_lines: bool = False):
         self.spark = spark
         self.fs = FileSystem(spark)
         self.path = self.fs.qualify(path)
+        self._strict_lines = strict_lines
 
     def folder(self, day: date) -> str:
         """The full path of an arrival day's folder."""
@@ -78,9 +79,9 @@ class LandingArea:
         """The raw files that Spark's own listings pass over, because their names start with a dot or an underscore."""
         return _raw_files(self.fs.glob(self.path, f"{DAY_FOLDER_GLOB}/[._]*"))
 
-    def read(self, files: Iterable[str], strict_lines: bool = False, refuse_unreadable: bool = True) -> DataFrame:
+    def read(self, files: Iterable[str], refuse_unreadable: bool = True) -> DataFrame:
         """The rows of raw files as by ``read_raw_files``, with their ``file_path`` and ``arrival_date``."""
-        return _with_arrival_date(read_raw_files(self.spark, files, strict_lines, refuse_unreadable))
+        return _with_arrival_date(read_raw_files(self.spark, files, self._strict_lines, refuse_unreadable))
 
     def stream_rows(self) -> DataFrame:
         """The rows of raw files as they land, with ``file_path`` and ``arrival_date``. Markers play no part."""

@@ -92,6 +92,21 @@ def test_loading_and_tidying_commands(spark, run, make_store, tmp_path):
     assert bag(spark.read.parquet(str(tmp_path / "quarantine")).select("line", "reason")) == {("bad", "field_count"): 1}
 
 
+def test_a_delivery_can_be_taken_in_part_withdrawn_and_archived(spark, run, make_store, tmp_path):
+    land_file(tmp_path / "raw", RUN_DATE, "x.csv", [("d", NOON, "a", "p"), ('""', NOON, "a", "p")])
+    later = land_file(tmp_path / "raw", RUN_DATE, "y.csv", [("d", 0, "a", "p")])
+    steps = [
+        (["daily", RUN_DATE, "--without", later, "--strict-lines"], 1),
+        (["withdraw", RUN_DATE], 0),
+        (["daily", RUN_DATE], 3),
+        (["archive", RUN_DATE, "--archive", tmp_path / "archive"], 2),
+    ]
+    for command, n_rows in steps:
+        run(*command)
+        assert make_store().read().count() == n_rows
+    assert SessionStore(spark, str(tmp_path / "archive")).days() == [model.EPOCH]
+
+
 @pytest.mark.parametrize("command", ["daily", "merge-late", "insert-missing", "enrich"])
 def test_every_loading_command_can_refuse_an_incomplete_delivery(run, store_path, tmp_path, command):
     file = land_file(tmp_path / "raw", RUN_DATE, "x.csv", [("d", NOON, "a", "p"), ("d", NOON, "", "p")])
