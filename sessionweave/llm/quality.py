@@ -4,14 +4,16 @@ The rules follow those of C4 (Raffel et al., 2020) and RefinedWeb (Penedo et al.
 row, so nothing is shuffled and no document waits for another.
 """
 
+import operator
 import re
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionweave.functions.reuse import computed_once, let
-from sessionweave.llm.frames import WORD, pack, text_or_empty, unpack
+from sessionweave.llm.frames import WORD, text_or_empty
 
 # Whole lines that are links or buttons of a web page.
 NAVIGATION_LABELS = (
@@ -27,7 +29,9 @@ BOILERPLATE_PHRASES = (
 
 _SYMBOL = r"[#*$%&|<>]"
 _NOISE = rf"{_SYMBOL}|[!?]{{2}}"
-_MENU_SEPARATOR = r"\s[|>»›·•]\s"
+_NOISE_MARK = r"[#*$%&|<>!?]"
+_MENU_MARKS = "|>»›·•"
+_WORD_CHARACTER = r"\S"
 _FINISHED_SENTENCES = r"""(?s)\A.*(?:[.!?…]["'”’»)\]]*+(?!\S)|[。！？।؟])"""
 
 
@@ -74,89 +78,90 @@ def judge_documents(docs: DataFrame, rules: QualityRules = DEFAULT_QUALITY_RULES
     Every row is returned and judged on its own, repeated or not. A null text is empty and so too short. Blank lines
     stay. Input columns named like the added ones are replaced.
     """
-    text, lines = F.col("text"), F.col("lines")
-    judged_lines = F.transform(F.split(text, "\n"), lambda line: _judge_line(line, rules))
-    rows = (
-        pack(docs, text=text_or_empty())
-        .withColumn("words", computed_once(let(_words(text), lambda words: _measure_words(words, rules))))
-        .withColumn("lines", computed_once(judged_lines))
-    )
-
+    text = text_or_empty()
+    lines = F.transform(F.split(text, "\n"), lambda line: _judge_line(line, rules))
+    findings = let(_words(text), lambda words: let(lines, lambda judged: _findings(text, words, judged, rules)))
+    # The findings wait in the column that the verdict then replaces, so they clash with none of the caller's.
+    rows, found = docs.withColumn("kept", computed_once(findings)), F.col("kept")
+    n_words = found["n_words"]
+    base_failed = (n_words < rules.min_words) | (100 * found["n_repeat_words"] > rules.max_repeat_percent * n_words)
+    kept = ~base_failed & (found["n_lost_words"] <= rules.max_lost_share * n_words)
+    measures = {name: found[name] for name in rows.schema["kept"].dataType.names}
+    return rows.withColumns({**measures, "base_failed": base_failed, "kept": kept})
+
+
+def _findings(text: Column, words: Column, lines: Column, rules: QualityRules) -> Column:
     def n_lines(fault: str) -> Column:
         return F.size(F.filter(lines["fault"], lambda found: found == fault))
 
-    n_words, n_repeat_words = F.col("words.count"), F.col("words.repeated")
-    worded = F.filter(lines, lambda line: line["n_words"] > 0)["text"]
-    failing = F.filter(lines, lambda line: line["fault"].isNotNull())
+    def n_surplus(items: Column) -> Column:
+        return F.size(items) - F.size(F.array_distinct(items))
+
+    may_repeat = let(_window_hashes(words, rules.repeat_window), n_surplus) > 0
+    failing = F.filter(lines, lambda line: line["fault"].isNotNull())["text"]
     counts = {
-        "n_words": n_words,
-        "word_chars": F.col("words.chars"),
+        "n_words": F.size(words),
+        "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
-        "n_dup_lines": let(worded, lambda texts: F.size(texts) - F.size(F.array_distinct(texts))),
-        "n_repeat_words": n_repeat_words,
+        "n_dup_lines": let(F.filter(lines["text"], lambda line: line.rlike(_WORD_CHARACTER)), n_surplus),
+        "n_repeat_words": F.when(may_repeat, _repeated_words(words, rules.repeat_window)).otherwise(0),
         **{f"n_{fault}_lines": n_lines(fault) for fault in ("navigation", "boilerplate", "punctuation")},
-        "n_lost_words": _total(failing["n_words"]),
+        "n_lost_words": F.size(_words(F.concat_ws(" ", failing))),
     }
-    counts = {name: count.cast("long") for name, count in counts.items()}
-    base_failed = (n_words < rules.min_words) | (
-        100 * counts["n_repeat_words"] > rules.max_repeat_percent * counts["n_words"]
-    )
-    return unpack(
-        rows,
-        **counts,
-        base_failed=base_failed,
-        kept=~base_failed & (counts["n_lost_words"] <= rules.max_lost_share * n_words),
-        clean_text=F.array_join(F.filter(lines, lambda line: line["fault"].isNull())["text"], "\n"),
-    )
+    clean_text = F.array_join(F.filter(lines, lambda line: line["fault"].isNull())["text"], "\n")
+    return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()), clean_text.alias("clean_text"))
 
 
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0), lambda total, number: total + number)
-
-
 def _any_of(phrases: tuple[str, ...]) -> str:
     return f"(?:{'|'.join(map(re.escape, phrases))})" if phrases else "(?!)"
 
 
 def _judge_line(line: Column, rules: QualityRules) -> Column:
-    """The line's ``text`` and ``n_words``, and the ``fault`` for which it is removed, if any."""
-    only_a_label = rf"(?iu)\A\W*+{_any_of(rules.navigation_labels)}\W*+\z"
-    has_phrase = rf"(?iu)\b{_any_of(rules.boilerplate_phrases)}\b"
-
-    def verdict(n_words: Column) -> Column:
-        is_menu = let(
-            F.regexp_count(line, F.lit(_MENU_SEPARATOR)),
-            lambda n_marks: (n_marks >= 2) & (n_words - n_marks <= rules.max_menu_item_words * (n_marks + 1)),
-        )
-        is_noisy = F.regexp_count(line, F.lit(_NOISE)) > rules.max_noise_per_word * n_words
-        finished_chars = F.length(F.regexp_extract(line, _FINISHED_SENTENCES, 0))
-        fault = (
-            F.when(n_words == 0, None)
-            .when(is_menu | line.rlike(only_a_label), "navigation")
-            .when((n_words <= rules.max_boilerplate_words) & line.rlike(has_phrase), "boilerplate")
-            .when(is_noisy | (finished_chars < rules.min_finished_share * F.length(F.rtrim(line))), "punctuation")
-        )
-        return F.struct(line.alias("text"), n_words.alias("n_words"), fault.alias("fault"))
-
-    return let(F.size(_words(line)), verdict)
-
-
-def _measure_words(words: Column, rules: QualityRules) -> Column:
-    width = rules.repeat_window
-    starts = F.sequence(F.lit(1), F.size(words) - (width - 1))
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, width)))
-    repeated = F.when(F.size(words) > width, let(windows, lambda found: _repeated_words(found, width))).otherwise(0)
-    return F.struct(
-        F.size(words).alias("count"), F.length(F.concat_ws("", words)).alias("chars"), repeated.alias("repeated")
+    """The line's ``text``, and the ``fault`` for which it is removed, if any. Cheap tests spare prose the counting."""
+    n_words = F.size(_words(line))
+    is_menu = reduce(operator.or_, map(line.contains, _MENU_MARKS)) & let(
+        F.regexp_count(line, F.lit(rf"\s[{_MENU_MARKS}]\s")),
+        lambda n_marks: (n_marks >= 2) & (n_words - n_marks <= rules.max_menu_item_words * (n_marks + 1)),
     )
+    is_label = line.rlike(rf"(?iu)\A\W*+{_any_of(rules.navigation_labels)}\W*+\z")
+    is_short = line.rlike(rf"\A(?:\s*+\S++){{0,{rules.max_boilerplate_words}}}+\s*+\z")
+    is_boilerplate = is_short & line.rlike(rf"(?iu)\b{_any_of(rules.boilerplate_phrases)}\b")
+    is_noisy = line.rlike(_NOISE_MARK) & (F.regexp_count(line, F.lit(_NOISE)) > rules.max_noise_per_word * n_words)
+    finished_chars = F.length(F.regexp_extract(line, _FINISHED_SENTENCES, 0))
+    is_unfinished = ~line.endswith(".") & (finished_chars < rules.min_finished_share * F.length(F.rtrim(line)))
+    fault = (
+        F.when(is_menu | is_label, "navigation")
+        .when(is_boilerplate, "boilerplate")
+        .when(is_noisy | (is_unfinished & line.rlike(_WORD_CHARACTER)), "punctuation")
+    )
+    return F.struct(line.alias("text"), fault.alias("fault"))
+
+
+def _window_hashes(words: Column, width: int) -> Column:
+    """A hash of every ``width`` consecutive words, built by doubling. If none recurs, no window does."""
+
+    def widened(hashes: Column, step: int) -> Column:
+        def combine(first: Column, second: Column) -> Column:
+            return first.bitwiseXOR(F.shiftleft(second, step))
+
+        return let(hashes, lambda known: F.zip_with(known, F.slice(known, step + 1, F.size(known)), combine))
+
+    hashes, covered = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        hashes, covered = widened(hashes, step), covered + step
+    return F.slice(hashes, 1, F.greatest(F.size(words) - (width - 1), F.lit(0)))
+
 
+def _repeated_words(words: Column, width: int) -> Column:
+    """How many words lie in windows that occur twice, found by sorting the windows' texts."""
 
-def _repeated_words(windows: Column, width: int) -> Column:
-    """How many words lie in windows that occur twice. Only texts that have such a window are sorted."""
+    def window_at(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", F.slice(words, start, width)).alias("window"), start.alias("start"))
 
     def with_a_twin(ordered: Column) -> Column:
         def has_twin(item: Column, at: Column) -> Column:
@@ -165,8 +170,8 @@ def _repeated_words(windows: Column, width: int) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        return _total(F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(width))))
+        added = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(width)))
+        return F.aggregate(added, F.lit(0), lambda total, n_words: total + n_words)
 
-    placed = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-    has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-    return F.when(has_repeats, let(let(F.sort_array(placed), with_a_twin), covered)).otherwise(0)
+    windows = F.transform(F.sequence(F.lit(1), F.size(words) - (width - 1)), window_at)
+    return let(let(F.sort_array(windows), with_a_twin), covered)
