@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager, nullcontext
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,8 +48,8 @@ def temporary_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
 
 
 def parsed_once(rows: DataFrame) -> AbstractContextManager[DataFrame]:
-    """Rows from text files, for several passes. Unless they are few, a temporary table saves parsing them again."""
-    return nullcontext(rows) if is_small(rows) else temporary_table(rows, "parsed")
+    """Rows from text files, kept for several passes: on the executors if they are few, else in a temporary table."""
+    return cached(rows) if is_small(rows) else temporary_table(rows, "parsed")
 
 
 @contextmanager
