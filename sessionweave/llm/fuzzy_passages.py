@@ -11,6 +11,7 @@ The short seeds of a passage may first occur in many different documents. So eac
 words, and a verbatim repeat of ``min_words + seed_window - 1`` words or more is always found.
 """
 
+import math
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -28,7 +29,8 @@ from pyspark.sql.types import ArrayType
 
 from sessionweave.llm import arrays
 from sessionweave.llm.frames import DOC_KEY_TYPE, doc_key, id_of, pack, recurring, text_or_empty, unpack
-from sessionweave.llm.runtime import prepare_workers, workspace
+from sessionweave.llm.runtime import TableWriter, prepare_workers, workspace
+from sessionweave.llm.sieve import possibly_wanted
 from sessionweave.operators.joins import lookup_join
 from sessionweave.scratch import materialize
 
@@ -38,6 +40,9 @@ _PASSAGE = pa.struct(
 )
 _PASSAGES = ArrayType(from_arrow_type(_PASSAGE))
 
+Match = tuple[int, int]
+"""A position in a text and one in its source."""
+
 # Words are fetched in tiles, so a document is asked for each only once, however many chains lead to it.
 _TILE_WORDS = 64
 
@@ -95,7 +100,7 @@ def remove_passages(docs: DataFrame, rules: PassageRules = DEFAULT_PASSAGE_RULES
     return unpack(rows, text=F.when(is_touched, shortened).otherwise(text))
 
 
-def collinear_chains(matches: Sequence[tuple[int, int]], max_gap: int) -> list[list[int]]:
+def collinear_chains(matches: Sequence[Match], max_gap: int) -> list[list[int]]:
     """Split matches, each a position in two texts, into chains that rise in both. Returns indexes, best chain first.
 
     A match gains ``2 * max_gap``, and a step costs the words that it advances in both texts together. That cost is a
@@ -130,7 +135,7 @@ def collinear_chains(matches: Sequence[tuple[int, int]], max_gap: int) -> list[l
     return chains
 
 
-def align(text: Sequence[int], source: Sequence[int], anchors: Iterable[tuple[int, int]]) -> list[tuple[int, int, int]]:
+def align(text: Sequence[int], source: Sequence[int], anchors: Iterable[Match]) -> list[tuple[int, int, int]]:
     """Runs of equal words, as two starts and a length: through the anchors of a chain, between them and beyond them."""
     runs, x, y = [], 0, 0
 
@@ -157,24 +162,29 @@ def _passages(docs: DataFrame, rules: PassageRules) -> DataFrame:
     prepare_workers(docs.sparkSession)
     texts = docs.select(doc_key().alias("doc"), F.make_valid_utf8(text_or_empty()).alias("text"))
     with workspace(docs.sparkSession) as table:
-        schema = f"doc {DOC_KEY_TYPE}, at int, seed bigint, long_seed int"
+        schema = f"doc {DOC_KEY_TYPE}, at int, seed bigint, long_seed int, is_first boolean"
         seeds = table(texts.mapInArrow(partial(_find_seeds, rules=rules), schema), "seeds")
-        shared = table(recurring(seeds, "seed"), "shared-seeds")
+        shared = table(recurring(seeds, "seed", F.col("is_first").cast("int")).drop("is_first"), "shared-seeds")
         chains = table(_chains(_matches(shared, rules), rules), "chains")
         passages = F.arrow_udf(lambda *columns: _align_chains(*columns, rules), _PASSAGES)("anchors", "own", "other")
-        found = _with_words(chains, texts, rules).select("doc", "source", F.inline_outer(passages))
+        found = _with_words(chains, texts, rules, table).select("doc", "source", F.inline_outer(passages))
         return materialize(found.dropna(subset=["n_words"]).distinct(), "passages")
 
 
 def _matches(seeds: DataFrame, rules: PassageRules) -> DataFrame:
     """Every short and long seed with the place of its first occurrence, if that is in an earlier document."""
-    kinds = F.array(
-        F.struct(F.col("seed"), F.lit(rules.seed_words).alias("length")),
-        F.struct(F.col("seed").bitwiseXOR(F.col("long_seed")).alias("seed"), F.lit(rules.min_words).alias("length")),
+    long_firsts = seeds.groupBy("seed", "long_seed").agg(F.min(F.struct("doc", "at")).alias("long"))
+    short_firsts = long_firsts.groupBy("seed").agg(F.min("long").alias("short"))
+    firsts = lookup_join(long_firsts, short_firsts, ["seed"])
+    long, short = F.when(F.col("long_seed").isNotNull(), F.col("long")), F.col("short")
+    kinds = F.stack(
+        F.lit(2), long, F.lit(rules.min_words), F.when(~short.eqNullSafe(long), short), F.lit(rules.seed_words)
+    )
+    return (
+        lookup_join(seeds, firsts, ["seed", "long_seed"])
+        .select("doc", "at", kinds.alias("first", "length"))
+        .where(F.col("first.doc") < F.col("doc"))
     )
-    both = seeds.select("doc", "at", F.inline(kinds)).where(F.col("seed").isNotNull())
-    firsts = both.groupBy("seed", "length").agg(F.min(F.struct("doc", "at")).alias("first"))
-    return lookup_join(both, firsts, ["seed", "length"]).where(F.col("first.doc") < F.col("doc"))
 
 
 def _chains(matches: DataFrame, rules: PassageRules) -> DataFrame:
@@ -192,7 +202,7 @@ def _chains(matches: DataFrame, rules: PassageRules) -> DataFrame:
     )
 
 
-def _with_words(chains: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
+def _with_words(chains: DataFrame, texts: DataFrame, rules: PassageRules, table: TableWriter) -> DataFrame:
     """Add the words around each chain in its ``own`` and the ``other`` text, with the position of the ``first``."""
 
     def side(doc: str, at: str) -> Column:
@@ -209,9 +219,9 @@ def _with_words(chains: DataFrame, texts: DataFrame, rules: PassageRules) -> Dat
     chains = chains.withColumn("chain", F.struct("doc", "source", "number"))
     needs = chains.select("chain", F.inline(F.array(side("doc", "at"), side("source", "source_at"))))
     needs = needs.select("chain", "doc", F.explode("tiles").alias("tile"))
-    wanted = needs.groupBy("doc").agg(F.collect_set("tile").alias("tiles"))
+    wanted = table(needs.groupBy("doc").agg(F.collect_set("tile").alias("tiles")), "wanted-tiles")
     schema = f"doc {DOC_KEY_TYPE}, tile bigint, words array<int>"
-    tiles = lookup_join(texts, wanted, ["doc"]).mapInArrow(_read_tiles, schema)
+    tiles = lookup_join(possibly_wanted(texts, wanted), wanted, ["doc"]).mapInArrow(_read_tiles, schema)
     words = (
         lookup_join(needs, tiles.dropDuplicates(["doc", "tile"]), ["doc", "tile"])
         .groupBy("chain")
@@ -229,12 +239,15 @@ def _find_seeds(batches: Iterable[pa.RecordBatch], rules: PassageRules) -> Itera
         has_room = runs.minimizer_at + rules.min_words <= words.offsets[runs.text + 1]
         long_seeds = np.zeros(len(has_room), np.int32)
         long_seeds[has_room] = _shortened(long_grams[runs.minimizer_at[has_room]])
+        is_first_in_text = np.zeros(len(has_room), bool)
+        is_first_in_text[np.unique(runs.minimizer + runs.text, return_index=True)[1]] = True
         yield pa.record_batch(
             {
                 "doc": batch["doc"].take(runs.text),
                 "at": (runs.minimizer_at - words.offsets[runs.text]).astype(np.int32),
                 "seed": runs.minimizer,
                 "long_seed": pa.array(long_seeds, mask=~has_room),
+                "is_first": is_first_in_text,
             }
         )
 
@@ -244,22 +257,39 @@ def _shortened(hashes: np.ndarray) -> np.ndarray:
 
 
 def _chain_matches(pairs: pa.Array, rules: PassageRules) -> pa.Array:
-    """The long enough chains of each pair, whose matches come as sorted triples of two positions and a length."""
-
-    def chains_of(triples: pa.ListScalar) -> Iterator[list[tuple[int, int]]]:
+    """The chains to align for each pair, whose matches come as sorted triples of two positions and a length."""
+    chains = []
+    for triples in pairs:
         lengths = {(x, y): length for x, y, length in triples.values.to_numpy().reshape(-1, 3).tolist()}
-        matches = list(lengths)
-        for indexes in collinear_chains(matches, rules.max_gap_words):
-            chain = [matches[index] for index in indexes]
-            gaps = (max(x - last_x, y - last_y) for (last_x, last_y), (x, y) in pairwise(chain))
-            breaks = [at for at, gap in enumerate(gaps, 1) if gap > rules.max_gap_words]
-            for first, end in pairwise([0, *breaks, len(chain)]):
-                part = chain[first:end]
-                if max(x + lengths[x, y] for x, y in part) - part[0][0] >= rules.min_chain_words:
-                    yield part
-
-    anchor = pa.struct([("at", pa.int32()), ("source_at", pa.int32())])
-    return pa.array([list(chains_of(triples)) for triples in pairs], pa.list_(pa.list_(anchor)))
+        chains.append(_covering_chains(list(_long_chains(lengths, rules)), lengths))
+    return pa.array(chains, pa.list_(pa.list_(pa.struct([("at", pa.int32()), ("source_at", pa.int32())]))))
+
+
+def _long_chains(lengths: dict[Match, int], rules: PassageRules) -> Iterator[list[Match]]:
+    matches = list(lengths)
+    for indexes in collinear_chains(matches, rules.max_gap_words):
+        chain = [matches[index] for index in indexes]
+        gaps = (max(x - last_x, y - last_y) for (last_x, last_y), (x, y) in pairwise(chain))
+        breaks = [at for at, gap in enumerate(gaps, 1) if gap > rules.max_gap_words]
+        for first, end in pairwise([0, *breaks, len(chain)]):
+            part = chain[first:end]
+            if max(x + lengths[x, y] for x, y in part) - part[0][0] >= rules.min_chain_words:
+                yield part
+
+
+def _covering_chains(chains: list[list[Match]], lengths: dict[Match, int]) -> list[list[Match]]:
+    """Few chains whose matches together cover every word that any does.
+
+    Text that repeats itself matches its source once per period, and all those chains would align the same words.
+    """
+    spans = sorted((x, x + lengths[x, y], number) for number, chain in enumerate(chains) for x, y in chain)
+    needed, covered, farthest = set(), 0, (0, 0)
+    for start, end, number in [*spans, (math.inf, 0, 0)]:
+        if start > covered and farthest[0] > covered:
+            covered = farthest[0]
+            needed.add(farthest[1])
+        farthest = max(farthest, (end, number))
+    return [chains[number] for number in sorted(needed)]
 
 
 def _read_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

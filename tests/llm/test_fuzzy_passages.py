@@ -55,6 +55,13 @@ def test_later_copies_go_among_odd_rows_even_if_earlier_texts_hold_all_their_see
     assert all(map(has_clashing_columns, rows))
 
 
+def test_a_copy_of_periodic_text_is_covered_by_few_passages(spark):
+    text = "again and again " * 1000
+    found = find_passages(spark.createDataFrame([(0, text), (1, text)], DOCUMENT)).collect()
+    assert {at for row in found for at in range(row.first_word, row.first_word + row.n_words)} == set(range(3000))
+    assert len(found) < 70
+
+
 def test_an_empty_table_has_no_passages(spark):
     assert find_passages(spark.createDataFrame([], DOCUMENT)).isEmpty()
 
