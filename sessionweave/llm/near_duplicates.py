@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from sessionweave.llm import arrays
 from sessionweave.llm.frames import DOC_KEY_TYPE, doc_key, id_of, pack, text_or_empty, unpack
 from sessionweave.llm.runtime import TableWriter, prepare_workers, workspace
+from sessionweave.llm.sieve import possibly_wanted
 from sessionweave.operators.components import component_roots
 from sessionweave.operators.joins import lookup_join
 from sessionweave.scratch import materialize
@@ -160,14 +161,15 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _linked_roots(distinct: DataFrame, texts: DataFrame, similarity: Similarity, table: TableWriter) -> DataFrame:
     """The ``root`` of every ``doc`` that is linked to an earlier one, directly or not."""
     members = table(_bucket_members(distinct), "members")
-    centrality = members.groupBy("doc").agg(F.sum("size").alias("centrality"))
+    centrality = table(members.groupBy("doc").agg(F.sum("size").alias("centrality")), "centrality")
     pivots = (
         lookup_join(members, centrality, ["doc"])
         .groupBy("bucket")
         .agg(F.min(F.struct(-F.col("centrality"), "doc"))["doc"].alias("pivot"))
     )
     others = table(lookup_join(members, pivots, ["bucket"]).where(F.col("doc") != F.col("pivot")), "others")
-    texts = table(lookup_join(texts, centrality, ["doc"], "left_semi").dropDuplicates(["doc"]), "candidate-texts")
+    candidates = possibly_wanted(texts, centrality).dropDuplicates(["doc"]).join(centrality, "doc", "left_semi")
+    texts = table(candidates, "candidate-texts")
 
     def verified(cells: DataFrame) -> DataFrame:
         filled = lookup_join(cells, texts, ["doc"]).repartition(shuffle_partitions(cells.sparkSession), "cell")
