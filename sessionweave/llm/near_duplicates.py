@@ -35,6 +35,9 @@ from sessionweave.spark import shuffle_partitions
 # A text weighs its bytes in a block, but no less than this, which bounds the rows of a block as well.
 _MIN_LOAD = 8 * 1024
 
+# With more blocks than this outside a bucket's largest class, counting its shingles costs less than comparing them.
+_CROWD_BLOCKS = 16
+
 _ROUNDING_MARGIN = 1e-9
 
 
@@ -180,6 +183,11 @@ def _linked_roots(distinct: DataFrame, texts: DataFrame, similarity: Similarity,
     divided = table(_divided_buckets(others, roots), "divided-buckets")
     if divided.isEmpty():
         return roots
+    crowds = divided.where(_n_blocks(_minority_load(), similarity) > _CROWD_BLOCKS)
+    if not crowds.isEmpty():
+        loners = _loners(lookup_join(texts, crowds.select("doc").distinct(), ["doc"], "left_semi"), similarity)
+        sociable = table(lookup_join(others, loners, ["doc"], "left_anti"), "others")
+        divided = table(_divided_buckets(sociable, roots), "divided-buckets")
     links = table(verified(_block_cells(divided, similarity)), "links")
     return roots if links.isEmpty() else component_roots(links.union(roots), []).toDF("doc", "root")
 
@@ -239,13 +247,31 @@ def _divided_buckets(others: DataFrame, roots: DataFrame) -> DataFrame:
     return lookup_join(labelled, buckets.where(F.col("total") > F.col("largest.load")), ["bucket"])
 
 
+def _minority_load() -> Column:
+    return F.col("total") - F.col("largest.load")
+
+
+def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The texts with too much weight on shingles of their own to be linked to any of the others.
+
+    Pages of one template fill buckets without being near each other. This rules them out in linear time.
+    """
+    schema = "id bigint, hash bigint, shingle bigint, share double"
+    return (
+        texts.mapInArrow(partial(_list_shingles, similarity=similarity), schema)
+        .groupBy("shingle")
+        .agg(F.count("*").alias("n_texts"), *(F.first(name).alias(name) for name in ("id", "hash", "share")))
+        .where(F.col("n_texts") == 1)
+        .groupBy(F.struct("id", "hash").alias("doc"))
+        .agg(F.sum("share").alias("own_share"))
+        .where(1 - F.col("own_share") < similarity.threshold - 2 * _ROUNDING_MARGIN)
+    )
+
+
 def _block_cells(divided: DataFrame, similarity: Similarity) -> DataFrame:
     """Cells of a block of a bucket's members outside its largest class, and a block of all its members."""
     sized = divided.withColumns(
-        {
-            "n_rows": _n_blocks(F.col("total") - F.col("largest.load"), similarity),
-            "n_columns": _n_blocks(F.col("total"), similarity),
-        }
+        {"n_rows": _n_blocks(_minority_load(), similarity), "n_columns": _n_blocks(F.col("total"), similarity)}
     )
     probes = sized.where(F.col("label") != F.col("largest.label")).withColumn("column", _every_block("n_columns"))
     members = sized.withColumn("row", _every_block("n_rows"))
@@ -274,6 +300,15 @@ def _sign(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator
         )
 
 
+def _list_shingles(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.small_batches(batches):
+        bags = shingle_bags(batch["text"], similarity.shingle_words)
+        text, _ = arrays.spread(np.diff(bags.offsets))
+        share = bags.weights / np.add.reduceat(bags.weights, bags.offsets[:-1])[text]
+        columns = [*batch["doc"].take(text).flatten(), bags.shingles.view(np.int64), share]
+        yield pa.record_batch(columns, ["id", "hash", "shingle", "share"])
+
+
 def _verify_cells(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     """Link each class of a cell to the least class that it turns out to be connected to."""
     for rows in arrays.whole_groups(batches, "cell"):

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from sessionweave.llm import queries
+from sessionweave.llm import near_duplicates, queries
 from sessionweave.llm.near_duplicates import (
     Similarity,
     drop_near_duplicates,
@@ -70,6 +70,22 @@ def test_classes_match_brute_force_when_a_crowd_straddles_the_threshold(spark):
     assert sorted(found.collect()) == brute_force(texts)
 
 
+def test_pages_of_one_template_are_not_compared_with_each_other_and_no_link_is_lost(spark, monkeypatch):
+    template = prose(0, 120)
+    pages = [f"{template} {prose(seed, 40)}" for seed in range(1, 150)]
+    texts = pages + [edited(page, 1, seed) for seed, page in enumerate(pages[:5])]
+    block_cells, compared = near_duplicates._block_cells, set()
+
+    def note_members(divided, settings):
+        compared.update(member.doc.id for member in divided.collect())
+        return block_cells(divided, settings)
+
+    monkeypatch.setattr(near_duplicates, "_block_cells", note_members)
+    found = near_duplicate_classes(spark.createDataFrame(enumerate(texts), DOCUMENT), Similarity(block_bytes=8192))
+    assert sorted(found.collect()) == brute_force(texts)
+    assert len(compared) < 20
+
+
 def test_one_row_of_each_class_stays_among_odd_rows(spark):
     long_text = prose(1, 200_000)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "Two words"), (5, "two  WORDS"), (6, "two"), (6, "two"), (6, "other")]
