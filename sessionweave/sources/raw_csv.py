@@ -80,24 +80,24 @@ def read_raw_files(
 
     parts = []
     for (names, has_open_quote), paths in groups.items():
+        if faults and refuse_unreadable and not has_open_quote:
+            continue
         lines = text.lines(paths)
         if names:
             records = lines.where(~_may_be_header()).withColumn("names", F.lit(list(names)))
         elif has_open_quote:
             records, doubtful = join_quoted_lines(_below_header(lines, strict_lines))
             faults = dict.fromkeys(map(unquote, doubtful), _DOUBTFUL_QUOTES) | faults
-        elif faults and refuse_unreadable:
-            continue
         else:
             records = _below_header(lines, strict_lines)
-        parts.append(_parsed(records, strict_lines))
+        parts.append(records)
     if faults and refuse_unreadable:
         raise UnreadableFilesError(faults)
     if faults:
         logger.warning("%s", UnreadableFilesError(faults))
     if not parts:
         return no_rows(spark, StructType([*RAW_LOG, StructField("file_path", StringType())]))
-    return reduce(DataFrame.unionByName, parts)
+    return _parsed(parts, strict_lines)
 
 
 def stream_raw_files(spark: SparkSession, pattern: str) -> DataFrame:
@@ -209,8 +209,10 @@ def _below_header(lines: DataFrame, strict_lines: bool) -> DataFrame:
     return headed.where(F.col("place") > F.col("header_place")).drop("header_place")
 
 
-def _parsed(records: DataFrame, strict_lines: bool) -> DataFrame:
+def _parsed(parts: list[DataFrame], strict_lines: bool) -> DataFrame:
+    """Each part is parsed before the union, so that a header that all its files share is a constant."""
     line = F.col("line")
-    split = records.where(~line.isin("", "\r")).withColumn("fields", computed_once(raw_fields(without_line_end(line))))
+    is_empty, fields = line.isin("", "\r"), computed_once(raw_fields(without_line_end(line)))
     values = log_values(F.col("fields"), F.col("names"), empty_is_null=strict_lines)
-    return split.select(*(value.alias(name) for name, value in values.items()), "file_path")
+    parsed = (part.where(~is_empty).withColumn("fields", fields).withColumns(values) for part in parts)
+    return reduce(DataFrame.union, (rows.select(*LOG_COLUMNS, "file_path") for rows in parsed))
