@@ -166,7 +166,9 @@ class Tokenizer:
     def encode(self, text: Column) -> Column:
         """The token ids of a text, without special tokens. Null is empty, and broken UTF-8 counts as U+FFFD."""
         vocabulary = self._vocabulary
-        return F.arrow_udf(lambda texts: vocabulary.value.encode(texts), "array<int>")(F.make_valid_utf8(text))
+        encode = F.arrow_udf(lambda texts: vocabulary.value.encode(texts), "array<int>")
+        # Otherwise Spark encodes the text anew for every Python function that takes the ids.
+        return encode.asNondeterministic()(F.make_valid_utf8(text))
 
     def decode(self, ids: Column) -> Column:
         """The bytes that token ids stand for; null if the array or an id is null, or an id is unknown."""

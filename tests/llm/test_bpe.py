@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sessionweave.llm import queries
 from sessionweave.llm.bpe import DEFAULT_RANKS_FILE, SPLIT_PATTERN, Tokenizer, Vocabulary
-from tests.llm.support import DOCUMENT
+from tests.llm.support import DOCUMENT, plan_of
 
 BYTES = [bytes([byte]) for byte in range(256)]
 
@@ -69,4 +69,6 @@ def test_the_report_matches_tiktoken_on_the_corpus(spark, small):
         ids = encode(doc.text)
         digests = (hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), doc.text.encode()))
         expected.append((doc.doc_id, len(ids), *digests))
-    assert sorted(queries.token_round_trip(spark, small).collect()) == expected
+    report = queries.token_round_trip(spark, small)
+    assert sorted(report.collect()) == expected
+    assert plan_of(report).count("makeValid") == 1
