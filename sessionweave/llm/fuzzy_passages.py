@@ -7,8 +7,10 @@
    comparison", 2005).
 3. Only the words around each chain are fetched and *aligned*. Long stretches that agree well enough are passages.
 
-The short seeds of a passage may first occur in many different documents. So each also has a long twin of ``min_words``
-words, and a verbatim repeat of ``min_words + seed_window - 1`` words or more is always found.
+The short seeds of a passage may first occur in many different documents. So each also has a long *twin*, of a length
+that leaves one inside every passage. The first occurrence of a twin may in turn be a fragment too short to count.
+Where a repeated twin is left outside all passages, every window of ``min_words`` around it becomes a seed for a second
+pass. So no verbatim repeat of ``min_words`` words is missed.
 """
 
 import math
@@ -22,7 +24,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import ArrayType
@@ -31,7 +33,7 @@ from sessionweave.llm import arrays
 from sessionweave.llm.frames import DOC_KEY_TYPE, doc_key, id_of, pack, recurring, text_or_empty, unpack
 from sessionweave.llm.runtime import TableWriter, prepare_workers, workspace
 from sessionweave.llm.sieve import possibly_wanted
-from sessionweave.operators.joins import lookup_join
+from sessionweave.operators.joins import interval_join, lookup_join
 from sessionweave.scratch import materialize
 
 _PASSAGE = pa.struct(
@@ -46,6 +48,11 @@ Match = tuple[int, int]
 # Words are fetched in tiles, so a document is asked for each only once, however many chains lead to it.
 _TILE_WORDS = 64
 
+# A seed looks for its passage among those that touch the same bin of this many words.
+_BIN_WORDS = 512
+
+_TWIN = ["seed", "long_seed"]
+
 # Shorter runs of equal words happen by chance, and so cannot begin or end a passage.
 _SOLID_RUN_WORDS = 3
 
@@ -72,6 +79,15 @@ class PassageRules:
     max_gap_words: int = 100
     max_hole_words: int = 15
 
+    def __post_init__(self):
+        if self.twin_words < self.seed_words:
+            raise ValueError("min_words must hold a whole window of seeds")
+
+    @property
+    def twin_words(self) -> int:
+        """The words that every passage has left from its first seed on."""
+        return self.min_words - self.seed_window + 1
+
 
 DEFAULT_PASSAGE_RULES = PassageRules()
 
@@ -165,15 +181,27 @@ def _passages(docs: DataFrame, rules: PassageRules) -> DataFrame:
         schema = f"doc {DOC_KEY_TYPE}, at int, seed bigint, long_seed int, is_first boolean"
         seeds = table(texts.mapInArrow(partial(_find_seeds, rules=rules), schema), "seeds")
         shared = table(recurring(seeds, "seed", F.col("is_first").cast("int")).drop("is_first"), "shared-seeds")
-        chains = table(_chains(_matches(shared, rules), rules), "chains")
-        passages = F.arrow_udf(lambda *columns: _align_chains(*columns, rules), _PASSAGES)("anchors", "own", "other")
-        found = _with_words(chains, texts, rules, table).select("doc", "source", F.inline_outer(passages))
-        return materialize(found.dropna(subset=["n_words"]).distinct(), "passages")
+        found = table(_aligned(_matches(shared, rules), texts, rules, table), "passages")
+        missed = table(_window_matches(_doubtful_twins(shared, found, rules, table), texts, rules, table), "matches")
+        if not missed.isEmpty():
+            found = found.union(_aligned(missed, texts, rules, table))
+        return materialize(found.distinct(), "passages")
+
+
+def _aligned(matches: DataFrame, texts: DataFrame, rules: PassageRules, table: TableWriter) -> DataFrame:
+    """The passages that chains of these matches lead to."""
+    chains = table(_chains(matches, rules), "chains")
+    passages = F.arrow_udf(lambda *columns: _align_chains(*columns, rules), _PASSAGES)("anchors", "own", "other")
+    found = _with_words(chains, texts, rules, table).select("doc", "source", F.inline_outer(passages))
+    return found.dropna(subset=["n_words"])
 
 
 def _matches(seeds: DataFrame, rules: PassageRules) -> DataFrame:
-    """Every short and long seed with the place of its first occurrence, if that is in an earlier document."""
-    long_firsts = seeds.groupBy("seed", "long_seed").agg(F.min(F.struct("doc", "at")).alias("long"))
+    """Every seed and twin with the place of its first occurrence, if that is in an earlier document.
+
+    The ``length`` of a twin's match is that of the passage which it promises.
+    """
+    long_firsts = seeds.groupBy(*_TWIN).agg(F.min(F.struct("doc", "at")).alias("long"))
     short_firsts = long_firsts.groupBy("seed").agg(F.min("long").alias("short"))
     firsts = lookup_join(long_firsts, short_firsts, ["seed"])
     long, short = F.when(F.col("long_seed").isNotNull(), F.col("long")), F.col("short")
@@ -181,12 +209,48 @@ def _matches(seeds: DataFrame, rules: PassageRules) -> DataFrame:
         F.lit(2), long, F.lit(rules.min_words), F.when(~short.eqNullSafe(long), short), F.lit(rules.seed_words)
     )
     return (
-        lookup_join(seeds, firsts, ["seed", "long_seed"])
+        lookup_join(seeds, firsts, _TWIN)
         .select("doc", "at", kinds.alias("first", "length"))
         .where(F.col("first.doc") < F.col("doc"))
     )
 
 
+def _doubtful_twins(seeds: DataFrame, found: DataFrame, rules: PassageRules, table: TableWriter) -> DataFrame:
+    """All occurrences of the twins that a later document has outside its passages, and which of them ``is_open``."""
+    bounds = {"from_ms": F.col("start"), "to_ms": F.col("end") - rules.twin_words}
+    covered = _covered_spans(found).withColumns(bounds)
+    placed = interval_join(seeds.dropna(subset=["long_seed"]), covered, ["doc"], _BIN_WORDS, "at", "left")
+    twins = table(placed.select("doc", "at", *_TWIN, F.col("start").isNull().alias("is_open")), "twins")
+    is_doubtful = F.max(F.when(F.col("is_open"), F.col("doc"))) > F.min("doc")
+    doubtful = twins.groupBy(*_TWIN).agg(is_doubtful.alias("is_doubtful")).where("is_doubtful")
+    return lookup_join(twins, table(doubtful, "doubtful-twins"), _TWIN, "left_semi")
+
+
+def _covered_spans(found: DataFrame) -> DataFrame:
+    """The ``start`` and ``end`` of each stretch of a ``doc`` that its passages cover without a gap."""
+    first, end = F.col("first_word"), F.col("first_word") + F.col("n_words")
+    in_order = Window.partitionBy("doc").orderBy("first_word")
+    reach = F.max(end).over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    return (
+        found.withColumn("start", F.when(reach.isNull() | (first > reach), first))
+        .withColumn("start", F.max("start").over(in_order))
+        .groupBy("doc", "start")
+        .agg(F.max(end).alias("end"))
+    )
+
+
+def _window_matches(twins: DataFrame, texts: DataFrame, rules: PassageRules, table: TableWriter) -> DataFrame:
+    """Every window around an open twin with the place of its first occurrence, if that is in an earlier document."""
+    starts = F.sequence(F.greatest(F.col("at") - (rules.seed_window - 1), F.lit(0)), F.col("at"))
+    places = F.collect_set(F.struct("at", "is_open")).alias("places")
+    wanted = table(twins.withColumn("at", F.explode(starts)).groupBy("doc").agg(places), "wanted-windows")
+    read, schema = partial(_read_windows, rules=rules), f"doc {DOC_KEY_TYPE}, at int, is_open boolean, seed bigint"
+    windows = table(lookup_join(possibly_wanted(texts, wanted), wanted, ["doc"]).mapInArrow(read, schema), "windows")
+    firsts = windows.groupBy("seed").agg(F.min(F.struct("doc", "at")).alias("first"))
+    matches = lookup_join(windows.where("is_open"), firsts, ["seed"]).where(F.col("first.doc") < F.col("doc"))
+    return matches.select("doc", "at", "first", F.lit(rules.min_words).alias("length"))
+
+
 def _chains(matches: DataFrame, rules: PassageRules) -> DataFrame:
     """The ``anchors`` of every long enough chain. A pair of documents has two matches per seed at most."""
     span = F.max(F.col("at") + F.col("length")) - F.min("at")
@@ -235,8 +299,8 @@ def _find_seeds(batches: Iterable[pa.RecordBatch], rules: PassageRules) -> Itera
     for batch in arrays.small_batches(batches):
         words = arrays.split_words(pc.utf8_lower(batch["text"]))
         runs = arrays.minimizer_runs(words.hashes, words.offsets, rules.seed_words, window_words)
-        long_grams = arrays.gram_hashes(words.hashes, rules.min_words)
-        has_room = runs.minimizer_at + rules.min_words <= words.offsets[runs.text + 1]
+        long_grams = arrays.gram_hashes(words.hashes, rules.twin_words)
+        has_room = runs.minimizer_at + rules.twin_words <= words.offsets[runs.text + 1]
         long_seeds = np.zeros(len(has_room), np.int32)
         long_seeds[has_room] = _shortened(long_grams[runs.minimizer_at[has_room]])
         is_first_in_text = np.zeros(len(has_room), bool)
@@ -252,6 +316,18 @@ def _find_seeds(batches: Iterable[pa.RecordBatch], rules: PassageRules) -> Itera
         )
 
 
+def _read_windows(batches: Iterable[pa.RecordBatch], rules: PassageRules) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.small_batches(batches):
+        words = arrays.split_words(pc.utf8_lower(batch["text"]))
+        row, _ = arrays.spread(batch["places"].value_lengths().to_numpy())
+        places = pa.RecordBatch.from_struct_array(batch["places"].flatten())
+        starts = words.offsets[row] + places["at"].to_numpy()
+        has_room = starts + rules.min_words <= words.offsets[row + 1]
+        seeds = arrays.gram_hashes(words.hashes, rules.min_words)[starts[has_room]].view(np.int64)
+        windows = places.add_column(0, "doc", batch["doc"].take(row)).filter(has_room)
+        yield windows.append_column("seed", pa.array(seeds))
+
+
 def _shortened(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> 32).astype(np.int32)
 

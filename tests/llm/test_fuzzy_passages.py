@@ -4,7 +4,7 @@ from itertools import pairwise
 import pytest
 
 from sessionweave.llm import queries
-from sessionweave.llm.fuzzy_passages import align, collinear_chains, find_passages, remove_passages
+from sessionweave.llm.fuzzy_passages import PassageRules, align, collinear_chains, find_passages, remove_passages
 from tests.llm.support import DOCUMENT, has_clashing_columns, prose, with_clashing_columns, words_of
 
 
@@ -55,6 +55,22 @@ def test_later_copies_go_among_odd_rows_even_if_earlier_texts_hold_all_their_see
     assert all(map(has_clashing_columns, rows))
 
 
+def test_the_shortest_passages_are_found_even_if_earlier_texts_hold_every_shorter_part(spark):
+    rows, expected = [], []
+    for n_words in (50, 51, 55, 60):
+        passage = prose(n_words, n_words).split()
+        rows += [(-100 * n_words - at, " ".join(passage[at : at + 49])) for at in range(n_words - 48)]
+        source, copy = n_words, 100 + n_words
+        rows += [(i, f"{prose(1000 + i, 7)} {' '.join(passage)} {prose(2000 + i, 7)}") for i in (source, copy)]
+        expected.append((copy, source, 7, n_words, 7, n_words, 1.0))
+    assert sorted(find_passages(spark.createDataFrame(rows, DOCUMENT)).collect()) == expected
+
+
+def test_a_passage_too_short_to_hold_a_seed_is_refused():
+    with pytest.raises(ValueError, match="min_words"):
+        PassageRules(min_words=15)
+
+
 def test_a_copy_of_periodic_text_is_covered_by_few_passages(spark):
     text = "again and again " * 1000
     found = find_passages(spark.createDataFrame([(0, text), (1, text)], DOCUMENT)).collect()
