@@ -151,13 +151,21 @@ def collinear_chains(matches: Sequence[Match], max_gap: int) -> list[list[int]]:
     return chains
 
 
-def align(text: Sequence[int], source: Sequence[int], anchors: Iterable[Match]) -> list[tuple[int, int, int]]:
-    """Runs of equal words, as two starts and a length: through the anchors of a chain, between them and beyond them."""
+def align(
+    text: Sequence[int], source: Sequence[int], anchors: Iterable[Match], max_hole: float = math.inf
+) -> list[tuple[int, int, int]]:
+    """Runs of equal words, as two starts and a length: through the anchors of a chain, between them and beyond them.
+
+    A stretch of over ``max_hole`` words without a solid run lies in no passage, and is not searched for shorter runs.
+    """
     runs, x, y = [], 0, 0
 
     def fill(end_x: int, end_y: int) -> None:
-        if end_x > x and end_y > y and (end_x - x) + (end_y - y) > 2:
-            blocks = SequenceMatcher(None, text[x:end_x], source[y:end_y], autojunk=False).get_matching_blocks()
+        own, other = text[x:end_x], source[y:end_y]
+        if not own or not other or len(own) + len(other) <= 2:
+            return
+        if max(len(own), len(other)) <= max_hole or not set(_solid_runs(own)).isdisjoint(_solid_runs(other)):
+            blocks = SequenceMatcher(None, own, other, autojunk=False).get_matching_blocks()
             runs.extend((x + i, y + j, length) for i, j, length in blocks if length)
 
     for at, source_at in anchors:
@@ -174,6 +182,10 @@ def align(text: Sequence[int], source: Sequence[int], anchors: Iterable[Match])
     return runs
 
 
+def _solid_runs(words: Sequence[int]) -> Iterator[tuple[int, ...]]:
+    return zip(*(words[skipped:] for skipped in range(_SOLID_RUN_WORDS)), strict=False)
+
+
 def _passages(docs: DataFrame, rules: PassageRules) -> DataFrame:
     prepare_workers(docs.sparkSession)
     texts = docs.select(doc_key().alias("doc"), F.make_valid_utf8(text_or_empty()).alias("text"))
@@ -181,18 +193,19 @@ def _passages(docs: DataFrame, rules: PassageRules) -> DataFrame:
         schema = f"doc {DOC_KEY_TYPE}, at int, seed bigint, long_seed int, is_first boolean"
         seeds = table(texts.mapInArrow(partial(_find_seeds, rules=rules), schema), "seeds")
         shared = table(recurring(seeds, "seed", F.col("is_first").cast("int")).drop("is_first"), "shared-seeds")
-        found = table(_aligned(_matches(shared, rules), texts, rules, table), "passages")
-        missed = table(_window_matches(_doubtful_twins(shared, found, rules, table), texts, rules, table), "matches")
-        if not missed.isEmpty():
-            found = found.union(_aligned(missed, texts, rules, table))
+        chains = table(_chains(_matches(shared, rules), rules), "chains")
+        found = table(_aligned(chains, texts, rules, table), "passages")
+        unexplained = table(_unexplained_twins(chains, found, rules), "unexplained-twins")
+        if not unexplained.isEmpty():
+            matches = _window_matches(_occurrences(unexplained, shared, table), texts, rules, table)
+            found = found.union(_aligned(table(_chains(matches, rules), "chains"), texts, rules, table))
         return materialize(found.distinct(), "passages")
 
 
-def _aligned(matches: DataFrame, texts: DataFrame, rules: PassageRules, table: TableWriter) -> DataFrame:
-    """The passages that chains of these matches lead to."""
-    chains = table(_chains(matches, rules), "chains")
+def _aligned(chains: DataFrame, texts: DataFrame, rules: PassageRules, table: TableWriter) -> DataFrame:
+    """The passages that chains lead to."""
     passages = F.arrow_udf(lambda *columns: _align_chains(*columns, rules), _PASSAGES)("anchors", "own", "other")
-    found = _with_words(chains, texts, rules, table).select("doc", "source", F.inline_outer(passages))
+    found = _with_words(chains.drop("twins"), texts, rules, table).select("doc", "source", F.inline_outer(passages))
     return found.dropna(subset=["n_words"])
 
 
@@ -215,15 +228,21 @@ def _matches(seeds: DataFrame, rules: PassageRules) -> DataFrame:
     )
 
 
-def _doubtful_twins(seeds: DataFrame, found: DataFrame, rules: PassageRules, table: TableWriter) -> DataFrame:
-    """All occurrences of the twins that a later document has outside its passages, and which of them ``is_open``."""
+def _unexplained_twins(chains: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
+    """The places of matched twins outside all passages. The span with a pair's first twin mostly holds the rest too."""
     bounds = {"from_ms": F.col("start"), "to_ms": F.col("end") - rules.twin_words}
     covered = _covered_spans(found).withColumns(bounds)
-    placed = interval_join(seeds.dropna(subset=["long_seed"]), covered, ["doc"], _BIN_WORDS, "at", "left")
-    twins = table(placed.select("doc", "at", *_TWIN, F.col("start").isNull().alias("is_open")), "twins")
-    is_doubtful = F.max(F.when(F.col("is_open"), F.col("doc"))) > F.min("doc")
-    doubtful = twins.groupBy(*_TWIN).agg(is_doubtful.alias("is_doubtful")).where("is_doubtful")
-    return lookup_join(twins, table(doubtful, "doubtful-twins"), _TWIN, "left_semi")
+    pairs = chains.where(F.size("twins") > 0).select("doc", "twins", F.array_min("twins").alias("at"))
+    beyond = F.filter("twins", lambda at: F.col("end").isNull() | (at + rules.twin_words > F.col("end")))
+    rest = interval_join(pairs, covered, ["doc"], _BIN_WORDS, "at", "left").select("doc", F.explode(beyond).alias("at"))
+    return interval_join(rest, covered, ["doc"], _BIN_WORDS, "at", "left_anti")
+
+
+def _occurrences(places: DataFrame, seeds: DataFrame, table: TableWriter) -> DataFrame:
+    """The twins at these places, for which ``is_open`` holds, and all their occurrences anywhere."""
+    given = table(lookup_join(possibly_wanted(seeds, places), places, ["doc", "at"], "left_semi"), "open-twins")
+    anywhere = lookup_join(seeds, given.select(*_TWIN).distinct(), _TWIN, "left_semi")
+    return given.withColumn("is_open", F.lit(True)).union(anywhere.withColumn("is_open", F.lit(False)))
 
 
 def _covered_spans(found: DataFrame) -> DataFrame:
@@ -252,7 +271,11 @@ def _window_matches(twins: DataFrame, texts: DataFrame, rules: PassageRules, tab
 
 
 def _chains(matches: DataFrame, rules: PassageRules) -> DataFrame:
-    """The ``anchors`` of every long enough chain. A pair of documents has two matches per seed at most."""
+    """The ``anchors`` of every long enough chain, and with the first of a pair the positions of its matched ``twins``.
+
+    A pair of documents has two matches per seed at most.
+    """
+    twins = F.transform(F.filter("matches", lambda match: match[2] == rules.min_words), lambda match: match[0])
     span = F.max(F.col("at") + F.col("length")) - F.min("at")
     pairs = matches.groupBy("doc", F.col("first.doc").alias("source")).agg(
         F.collect_set(F.array("at", "first.at", "length")).alias("matches"), span.alias("span")
@@ -261,8 +284,10 @@ def _chains(matches: DataFrame, rules: PassageRules) -> DataFrame:
     chains = chain(F.flatten(F.sort_array("matches")))
     return (
         pairs.where(F.col("span") >= rules.min_chain_words)
-        .select("doc", "source", F.posexplode_outer(chains).alias("number", "anchors"))
+        .withColumn("twins", twins)
+        .select("doc", "source", "twins", F.posexplode_outer(chains).alias("number", "anchors"))
         .where(F.col("anchors").isNotNull())
+        .withColumn("twins", F.when(F.col("number") == 0, F.col("twins")))
     )
 
 
@@ -336,11 +361,26 @@ def _chain_matches(pairs: pa.Array, rules: PassageRules) -> pa.Array:
     """The chains to align for each pair, whose matches come as sorted triples of two positions and a length."""
     chains = []
     for triples in pairs:
-        lengths = {(x, y): length for x, y, length in triples.values.to_numpy().reshape(-1, 3).tolist()}
+        matches = _thinned(triples.values.to_numpy().reshape(-1, 3).tolist(), rules)
+        lengths = {(x, y): length for x, y, length in matches}
         chains.append(_covering_chains(list(_long_chains(lengths, rules)), lengths))
     return pa.array(chains, pa.list_(pa.list_(pa.struct([("at", pa.int32()), ("source_at", pa.int32())]))))
 
 
+def _thinned(matches: list[list[int]], rules: PassageRules) -> list[list[int]]:
+    """Drop each twin that lies between two others which overlap on its diagonal, since all three mark one run."""
+    kept, n_in_run, run = [], 0, None
+    reach = min(rules.twin_words, rules.max_gap_words // 2)
+    for match in matches:
+        x, y, length = match
+        diagonal = x - y if length == rules.min_words else None
+        n_in_run, run = n_in_run + 1 if diagonal is not None and diagonal == run else 1, diagonal
+        if n_in_run > 2 and x - kept[-2][0] <= reach:
+            kept.pop()
+        kept.append(match)
+    return kept
+
+
 def _long_chains(lengths: dict[Match, int], rules: PassageRules) -> Iterator[list[Match]]:
     matches = list(lengths)
     for indexes in collinear_chains(matches, rules.max_gap_words):
@@ -385,7 +425,7 @@ def _align_chains(chains: pa.Array, own: pa.Array, other: pa.Array, rules: Passa
     for anchors, *sides in zip(chains, own, other, strict=True):
         origin = [side["first"].as_py() for side in sides]
         text, source = (side["words"].values.to_numpy().tolist() for side in sides)
-        runs = align(text, source, (np.column_stack(anchors.values.flatten()) - origin).tolist())
+        runs = align(text, source, (np.column_stack(anchors.values.flatten()) - origin).tolist(), rules.max_hole_words)
         found.append(list(_similar_stretches(np.array(runs) + [*origin, 0], rules)))
     return pa.array(found, pa.list_(_PASSAGE))
 
