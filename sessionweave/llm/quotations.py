@@ -5,6 +5,8 @@ Messages have a ``mailbox``, such as a list or a forum, an integer ``sent`` that
 never by mailbox or thread, so neither has to fit into a task.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +22,9 @@ DEFAULT_ROLE = "user"
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 _QUOTE_MARKS = r"\A(?:[ \t]*+>)++ ?"
-_BLANK_ENDS = r"\A\s*\n|(?<!\s)\s++\z"
-_PASSAGE_BREAK = r"(?<=[.!?])\s++|\n[ \t]*+\n"
+_WHITE_SPACE = " \t\n\v\f\r"
+_PASSAGE_BREAK = r"[.!?]\s|\n[ \t]*+\n"
+_BREAK_MARK = "\x1f"
 
 # The last line before a quote, as mail programs write it in English, German, French and Spanish.
 _ATTRIBUTION = r"(?m)^(?=.*(?:wrote|writes|schrieb|a écrit|escribió)).*:\s*+\z"
@@ -45,18 +48,17 @@ def link_replies(messages: DataFrame) -> DataFrame:
     Repeated rows are one message. Other columns are ignored.
     """
     role, text = F.coalesce(F.col("role"), F.lit(DEFAULT_ROLE)), text_or_empty()
-    distinct = messages.select(
+    keyed = messages.select(
         "mailbox", row_key("sent", role, text).alias("message"), role.alias("role"), text.alias("text")
-    ).dropDuplicates(_MESSAGE)
+    )
     blocks = F.col("blocks")
     own_text = F.array_join(F.filter(blocks, lambda block: (block["depth"] == 0) & (block["text"] != ""))["text"], "\n")
     with workspace(messages.sparkSession) as table:
-        parsed = distinct.withColumn("blocks", computed_once(quote_blocks(F.col("text"))))
+        parsed = keyed.withColumn("blocks", computed_once(quote_blocks(F.col("text"))))
         passages = F.flatten(F.transform(blocks, _passages))
         parsed = table(parsed.select(*_MESSAGE, "role", own_text.alias("text"), passages.alias("passages")), "messages")
         parents = table(_parents(parsed.select(*_MESSAGE, F.inline("passages"))), "parents")
-        placed = lookup_join(parents, _chain_positions(parents, table), _MESSAGE, "left")
-        linked = lookup_join(parsed.drop("passages"), placed, _MESSAGE, "left").select(
+        linked = _by_message(parsed.drop("passages"), parents, _chain_positions(parents, table)).select(
             "mailbox",
             id_of(F.col("message")).alias("sent"),
             "role",
@@ -102,8 +104,11 @@ def quote_blocks(text: Column) -> Column:
     """
 
     def parse(line: Column) -> Column:
-        depth = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
-        return F.struct(depth.alias("depth"), F.regexp_replace(line, _QUOTE_MARKS, "").alias("text"))
+        def unmarked(marks: Column) -> Column:
+            depth = F.length(marks) - F.length(F.replace(marks, F.lit(">")))
+            return F.struct(depth.alias("depth"), F.substr(line, F.length(marks) + 1).alias("text"))
+
+        return let(F.when(line.contains(">"), F.regexp_extract(line, _QUOTE_MARKS, 0)).otherwise(""), unmarked)
 
     def blocks_of(lines: Column) -> Column:
         def depth(at: Column) -> Column:
@@ -111,8 +116,7 @@ def quote_blocks(text: Column) -> Column:
 
         def block(first: Column, end: Column) -> Column:
             joined = F.array_join(F.slice(lines, first + 1, end - first)["text"], "\n")
-            body = F.when(depth(end) > depth(first), F.regexp_replace(joined, _ATTRIBUTION, "")).otherwise(joined)
-            return F.struct(depth(first).alias("depth"), F.regexp_replace(body, _BLANK_ENDS, "").alias("text"))
+            return F.struct(depth(first).alias("depth"), _body(joined, depth(end) > depth(first)).alias("text"))
 
         def between(edges: Column) -> Column:
             return F.zip_with(F.slice(edges, 1, F.size(edges) - 1), F.slice(edges, 2, F.size(edges) - 1), block)
@@ -122,21 +126,44 @@ def quote_blocks(text: Column) -> Column:
     return let(F.transform(F.split(text, r"\r?\n"), parse), blocks_of)
 
 
+def _body(block: Column, precedes_quote: Column) -> Column:
+    """A block without blank ends and attribution. Only one that ends in a colon is searched for the latter."""
+
+    def trimmed(text: Column) -> Column:
+        return F.rtrim(text, F.lit(_WHITE_SPACE))
+
+    def unattributed(text: Column) -> Column:
+        shortened = trimmed(F.regexp_replace(text, _ATTRIBUTION, ""))
+        return F.when(precedes_quote & text.endswith(":"), shortened).otherwise(text)
+
+    return F.regexp_replace(let(trimmed(block), unattributed), r"\A\s*\n", "")
+
+
 def _passages(block: Column) -> Column:
-    """The ``depth``, ``hash`` and ``weight`` of a whole block and of each of its sentences."""
-
-    def passage(text: Column, is_whole: bool) -> Column:
-        return let(
-            F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}]++", "")),
-            lambda letters: F.struct(
-                block["depth"].alias("depth"),
-                F.xxhash64(letters, F.lit(is_whole)).alias("hash"),
-                F.length(letters).alias("weight"),
-            ),
+    """The ``depth``, ``hash`` and ``weight`` of a whole block and of each of its sentences, normalised in one go."""
+
+    def passage(letters: Column, is_whole: bool) -> Column:
+        return F.struct(
+            block["depth"].alias("depth"),
+            F.xxhash64(letters, F.lit(is_whole)).alias("hash"),
+            F.length(letters).alias("weight"),
         )
 
-    sentences = F.transform(F.split(block["text"], _PASSAGE_BREAK), lambda sentence: passage(sentence, False))
-    return F.filter(F.array_append(sentences, passage(block["text"], True)), lambda found: found["weight"] > 0)
+    def passages_of(sentences: Column) -> Column:
+        whole = passage(F.concat_ws("", sentences), True)
+        return F.array_append(F.transform(sentences, lambda letters: passage(letters, False)), whole)
+
+    marked = F.regexp_replace(block["text"], _PASSAGE_BREAK, _BREAK_MARK)
+    # Spaces are most of what goes, and a plain replacement drops them faster than the pattern would.
+    normalised = F.lower(F.regexp_replace(F.replace(marked, F.lit(" ")), rf"[^\p{{L}}\p{{N}}{_BREAK_MARK}]++", ""))
+    return F.filter(let(F.split(normalised, _BREAK_MARK), passages_of), lambda found: found["weight"] > 0)
+
+
+def _by_message(*tables: DataFrame) -> DataFrame:
+    """One row per message with the columns of all tables. Their one shuffle also folds repeated rows."""
+    rows = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
+    known = (F.first(name, ignorenulls=True).alias(name) for name in rows.columns if name not in _MESSAGE)
+    return rows.groupBy(*_MESSAGE).agg(*known)
 
 
 def _parents(passages: DataFrame) -> DataFrame:
