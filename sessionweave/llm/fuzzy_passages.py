@@ -11,6 +11,10 @@ The short seeds of a passage may first occur in many different documents. So eac
 that leaves one inside every passage. The first occurrence of a twin may in turn be a fragment too short to count.
 Where a repeated twin is left outside all passages, every window of ``min_words`` around it becomes a seed for a second
 pass. So no verbatim repeat of ``min_words`` words is missed.
+
+Those passes settle the bulk of all copies cheaply, but a closely edited one may share no minimizer with its source.
+So what they leave uncovered is searched with *dense* seeds: every gram of a length that no passage can do without.
+One such seed is enough for an alignment, unless the words around it rule a passage out.
 """
 
 import math
@@ -32,15 +36,18 @@ from pyspark.sql.types import ArrayType
 from sessionweave.llm import arrays
 from sessionweave.llm.frames import DOC_KEY_TYPE, doc_key, id_of, pack, recurring, text_or_empty, unpack
 from sessionweave.llm.runtime import TableWriter, prepare_workers, workspace
+from sessionweave.llm.seed_contexts import SOLID_RUN_WORDS, Screen, plausible_pairs
 from sessionweave.llm.sieve import possibly_wanted
 from sessionweave.operators.joins import interval_join, lookup_join
 from sessionweave.scratch import materialize
+from sessionweave.spark import shuffle_partitions
 
 _PASSAGE = pa.struct(
     [(name, pa.int32()) for name in ("first_word", "n_words", "source_first_word", "source_n_words")]
     + [("identity", pa.float64())]
 )
 _PASSAGES = ArrayType(from_arrow_type(_PASSAGE))
+_ANCHORS = pa.list_(pa.struct([("at", pa.int32()), ("source_at", pa.int32())]))
 
 Match = tuple[int, int]
 """A position in a text and one in its source."""
@@ -53,8 +60,8 @@ _BIN_WORDS = 512
 
 _TWIN = ["seed", "long_seed"]
 
-# Shorter runs of equal words happen by chance, and so cannot begin or end a passage.
-_SOLID_RUN_WORDS = 3
+# The occurrences of a dense seed are compared in blocks of about this many. It only shapes the work.
+_BLOCK_ROWS = 2048
 
 
 @dataclass(frozen=True)
@@ -64,9 +71,9 @@ class PassageRules:
     Attributes:
         min_words: The fewest words of a passage.
         min_identity: The least share of its alignment's columns in which both texts have the same word.
-        seed_words: Words per seed.
+        seed_words: Words per seed of the first pass.
         seed_window: Of this many consecutive k-grams, at least one is a seed.
-        min_chain_words: A chain is aligned if its seeds span this many words. Stock phrases span fewer.
+        min_chain_words: The first pass aligns a chain if its seeds span this many words. Stock phrases span fewer.
         max_gap_words: A gap of this many words in both texts costs what a match gains, and a longer one ends a chain.
         max_hole_words: A passage ends where more words than this pass without a solid run of equal ones.
     """
@@ -88,6 +95,18 @@ class PassageRules:
         """The words that every passage has left from its first seed on."""
         return self.min_words - self.seed_window + 1
 
+    @property
+    def dense_words(self) -> int:
+        """The equal words in a row that every passage has, however evenly its changes are spread."""
+        fewest = math.ceil(round(self.min_words * self.min_identity, 6))
+        changes_per_word = 1 / self.min_identity - 1
+        runs = (n / (math.floor(round(n * changes_per_word, 6)) + 1) for n in range(fewest, 2 * self.min_words + 1))
+        return max(math.ceil(min(runs)), SOLID_RUN_WORDS)
+
+    @property
+    def screen(self) -> Screen:
+        return Screen(self.dense_words, self.min_words, self.min_identity, self.max_hole_words)
+
 
 DEFAULT_PASSAGE_RULES = PassageRules()
 
@@ -183,7 +202,7 @@ def align(
 
 
 def _solid_runs(words: Sequence[int]) -> Iterator[tuple[int, ...]]:
-    return zip(*(words[skipped:] for skipped in range(_SOLID_RUN_WORDS)), strict=False)
+    return zip(*(words[skipped:] for skipped in range(SOLID_RUN_WORDS)), strict=False)
 
 
 def _passages(docs: DataFrame, rules: PassageRules) -> DataFrame:
@@ -199,7 +218,84 @@ def _passages(docs: DataFrame, rules: PassageRules) -> DataFrame:
         if not unexplained.isEmpty():
             matches = _window_matches(_occurrences(unexplained, shared, table), texts, rules, table)
             found = found.union(_aligned(table(_chains(matches, rules), "chains"), texts, rules, table))
-        return materialize(found.distinct(), "passages")
+        return materialize(_with_edited(table(found, "passages"), texts, rules, table).distinct(), "passages")
+
+
+def _with_edited(found: DataFrame, texts: DataFrame, rules: PassageRules, table: TableWriter) -> DataFrame:
+    """Add the passages that dense seeds outside those ``found`` lead to."""
+    seeds = _dense_seeds(texts, found, rules)
+    contexts = _contexts(seeds, table(_open_seeds(seeds), "open-seeds"), texts, rules, table)
+    matches = table(_dense_matches(contexts, rules, first_only=True), "matches")
+    return found.union(_further_passages(matches, found, texts, rules, table))
+
+
+def _dense_seeds(texts: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
+    """Every gram, which ``is_open`` unless passages cover it.
+
+    The word ``before`` it is null where a text or a stretch of open grams begins.
+    """
+    span = F.array("first_word", F.col("first_word") + F.col("n_words"))
+    marked = lookup_join(texts, found.groupBy("doc").agg(F.collect_set(span).alias("spans")), ["doc"], "left")
+    schema = f"doc {DOC_KEY_TYPE}, at int, seed bigint, before int, is_open boolean"
+    return marked.mapInArrow(partial(_find_dense_seeds, n_words=rules.dense_words), schema)
+
+
+def _open_seeds(seeds: DataFrame) -> DataFrame:
+    """The seeds that recur and are open somewhere.
+
+    One that always follows the same word is left out: the seed that begins with that word pairs the same places.
+    """
+    doc_id, before = F.col("doc.id"), F.col("before")
+    begins_run = (F.min(before) != F.max(before)) | F.bool_or(before.isNull())
+    is_repeat = (F.count("*") > 1) & (F.min(doc_id) <= F.max(F.when(F.col("is_open"), doc_id)))
+    n_blocks = F.when(begins_run & is_repeat, F.ceil(F.count("*") / _BLOCK_ROWS))
+    return seeds.groupBy("seed").agg(n_blocks.alias("n_blocks")).dropna()
+
+
+def _contexts(
+    seeds: DataFrame, wanted: DataFrame, texts: DataFrame, rules: PassageRules, table: TableWriter
+) -> DataFrame:
+    """All occurrences of the ``wanted`` seeds, each with the ``context`` around it."""
+    places = F.collect_set(F.struct("at", "seed", "is_open", "n_blocks")).alias("places")
+    by_doc = table(lookup_join(seeds, wanted, ["seed"]).groupBy("doc").agg(places), "wanted-contexts")
+    schema = f"doc {DOC_KEY_TYPE}, at int, seed bigint, is_open boolean, n_blocks bigint, context binary"
+    placed = possibly_wanted(texts, by_doc).dropDuplicates(["doc"]).join(by_doc, "doc")
+    return placed.mapInArrow(partial(_read_contexts, screen=rules.screen), schema)
+
+
+def _dense_matches(contexts: DataFrame, rules: PassageRules, first_only: bool) -> DataFrame:
+    """Every open seed with the earlier places that it may share a passage with, or with the first of them.
+
+    A *cell* holds two blocks of a seed's occurrences, so all of them meet and no task gets a hot seed whole.
+    """
+    own = F.pmod(F.xxhash64("doc", "at"), F.col("n_blocks"))
+    cells = (
+        contexts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .withColumn("cell", F.xxhash64("seed", F.least(own, "other"), F.greatest(own, "other")))
+        .select("cell", "doc", "at", "is_open", "context")
+        .repartition(shuffle_partitions(contexts.sparkSession), "cell")
+        .sortWithinPartitions("cell", "doc", "at")
+    )
+    schema = f"doc {DOC_KEY_TYPE}, at int, source {DOC_KEY_TYPE}, source_at int"
+    matches = cells.mapInArrow(partial(_match_cells, screen=rules.screen, first_only=first_only), schema)
+    if not first_only:
+        return matches
+    first = F.min(F.struct("source", "source_at")).alias("first")
+    return matches.groupBy("doc", "at").agg(first).select("doc", "at", "first.*")
+
+
+def _further_passages(
+    matches: DataFrame, found: DataFrame, texts: DataFrame, rules: PassageRules, table: TableWriter
+) -> DataFrame:
+    """The passages that dense matches lead to, however short their chains, if they cover more than those ``found``."""
+    chain = F.arrow_udf(lambda pairs: _chain_dense_matches(pairs, rules), ArrayType(from_arrow_type(_ANCHORS)))
+    pairs = matches.groupBy("doc", "source").agg(F.collect_set(F.array("at", "source_at")).alias("matches"))
+    anchors = F.posexplode_outer(chain(F.flatten(F.sort_array("matches")))).alias("number", "anchors")
+    passages = _aligned(table(pairs.select("doc", "source", anchors), "chains"), texts, rules, table)
+    covered = _covered_spans(found).withColumns({"from_ms": F.col("start"), "to_ms": F.col("end") - 1})
+    placed = interval_join(passages, covered, ["doc"], _BIN_WORDS, "first_word", "left")
+    is_further = F.col("end").isNull() | (F.col("first_word") + F.col("n_words") > F.col("end"))
+    return table(placed.where(is_further).select(*found.columns), "passages")
 
 
 def _aligned(chains: DataFrame, texts: DataFrame, rules: PassageRules, table: TableWriter) -> DataFrame:
@@ -296,8 +392,8 @@ def _with_words(chains: DataFrame, texts: DataFrame, rules: PassageRules, table:
 
     def side(doc: str, at: str) -> Column:
         positions = F.col("anchors")[at]
-        first = F.greatest(F.array_min(positions) - rules.min_words, F.lit(0))
-        last = F.array_max(positions) + rules.min_words + rules.seed_window
+        first = F.greatest(F.array_min(positions) - rules.screen.side_words, F.lit(0))
+        last = F.array_max(positions) + rules.screen.side_words + max(rules.seed_window, rules.dense_words)
         tiles = F.sequence(F.floor(first / _TILE_WORDS), F.floor(last / _TILE_WORDS))
         return F.struct(F.col(doc).alias("doc"), tiles.alias("tiles"))
 
@@ -353,6 +449,64 @@ def _read_windows(batches: Iterable[pa.RecordBatch], rules: PassageRules) -> Ite
         yield windows.append_column("seed", pa.array(seeds))
 
 
+def _find_dense_seeds(batches: Iterable[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.small_batches(batches):
+        words = arrays.split_words(pc.utf8_lower(batch["text"]))
+        is_open = np.ones(len(words.hashes), bool)
+        for offset, spans in zip(words.offsets[:-1], batch["spans"].to_pylist(), strict=True):
+            for first, end in arrays.merge_spans(spans or []):
+                is_open[offset + first : offset + end - n_words + 1] = False
+        row, at = arrays.spread(np.maximum(np.diff(words.offsets) - n_words + 1, 0))
+        starts = words.offsets[row] + at
+        is_leading = (at == 0) | (is_open[starts] & ~is_open[starts - 1])
+        yield pa.record_batch(
+            {
+                "doc": batch["doc"].take(row),
+                "at": at.astype(np.int32),
+                "seed": arrays.gram_hashes(words.hashes, n_words)[starts].view(np.int64),
+                "before": pa.array(_shortened(words.hashes[starts - 1]), mask=is_leading),
+                "is_open": is_open[starts],
+            }
+        )
+
+
+def _read_contexts(batches: Iterable[pa.RecordBatch], screen: Screen) -> Iterator[pa.RecordBatch]:
+    width = screen.seed_words + 2 * screen.side_words
+    for batch in arrays.small_batches(batches):
+        words = arrays.split_words(pc.utf8_lower(batch["text"]))
+        codes = np.insert((words.hashes % 255 + 1).astype(np.uint8), np.repeat(words.offsets, screen.side_words), 0)
+        row, _ = arrays.spread(batch["places"].value_lengths().to_numpy())
+        places = pa.RecordBatch.from_struct_array(batch["places"].flatten())
+        starts = words.offsets[row] + row * screen.side_words + places["at"].to_numpy()
+        places = places.add_column(0, "doc", batch["doc"].take(row))
+        for first in range(0, len(places), _BLOCK_ROWS):
+            part = slice(first, first + _BLOCK_ROWS)
+            windows = np.lib.stride_tricks.sliding_window_view(codes, width)[starts[part]]
+            contexts = pa.Array.from_buffers(pa.binary(width), len(windows), [None, pa.py_buffer(windows.tobytes())])
+            yield places[part].append_column("context", contexts.cast(pa.binary()))
+
+
+def _match_cells(batches: Iterable[pa.RecordBatch], screen: Screen, first_only: bool) -> Iterator[pa.RecordBatch]:
+    def run_starts(values: np.ndarray) -> np.ndarray:
+        offsets = arrays.run_offsets(values)
+        return np.repeat(offsets[:-1], np.diff(offsets))
+
+    for batch in arrays.whole_groups(batches, "cell"):
+        starts = run_starts(batch["cell"].to_numpy())
+        doc_starts = run_starts(np.rec.fromarrays([starts, *batch["doc"].flatten()]))
+        ends = np.where(batch["is_open"].to_numpy(zero_copy_only=False), doc_starts, starts)
+        contexts = arrays.flat_bytes(batch["context"])[0].reshape(len(batch), -1)
+        for pair in plausible_pairs(contexts, starts, ends, screen, first_only):
+            columns = [batch[name].take(rows) for rows in pair for name in ("doc", "at")]
+            yield pa.record_batch(columns, ["doc", "at", "source", "source_at"])
+
+
+def _chain_dense_matches(pairs: pa.Array, rules: PassageRules) -> pa.Array:
+    """All chains of each pair, whose matches come as two positions each."""
+    matches = (list(map(tuple, pair.values.to_numpy().reshape(-1, 2).tolist())) for pair in pairs)
+    return pa.array([list(_unbroken_chains(own, rules)) for own in matches], pa.list_(_ANCHORS))
+
+
 def _shortened(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> 32).astype(np.int32)
 
@@ -364,7 +518,7 @@ def _chain_matches(pairs: pa.Array, rules: PassageRules) -> pa.Array:
         matches = _thinned(triples.values.to_numpy().reshape(-1, 3).tolist(), rules)
         lengths = {(x, y): length for x, y, length in matches}
         chains.append(_covering_chains(list(_long_chains(lengths, rules)), lengths))
-    return pa.array(chains, pa.list_(pa.list_(pa.struct([("at", pa.int32()), ("source_at", pa.int32())]))))
+    return pa.array(chains, pa.list_(_ANCHORS))
 
 
 def _thinned(matches: list[list[int]], rules: PassageRules) -> list[list[int]]:
@@ -382,15 +536,18 @@ def _thinned(matches: list[list[int]], rules: PassageRules) -> list[list[int]]:
 
 
 def _long_chains(lengths: dict[Match, int], rules: PassageRules) -> Iterator[list[Match]]:
-    matches = list(lengths)
+    for chain in _unbroken_chains(list(lengths), rules):
+        if max(x + lengths[x, y] for x, y in chain) - chain[0][0] >= rules.min_chain_words:
+            yield chain
+
+
+def _unbroken_chains(matches: list[Match], rules: PassageRules) -> Iterator[list[Match]]:
     for indexes in collinear_chains(matches, rules.max_gap_words):
         chain = [matches[index] for index in indexes]
         gaps = (max(x - last_x, y - last_y) for (last_x, last_y), (x, y) in pairwise(chain))
         breaks = [at for at, gap in enumerate(gaps, 1) if gap > rules.max_gap_words]
         for first, end in pairwise([0, *breaks, len(chain)]):
-            part = chain[first:end]
-            if max(x + lengths[x, y] for x, y in part) - part[0][0] >= rules.min_chain_words:
-                yield part
+            yield chain[first:end]
 
 
 def _covering_chains(chains: list[list[Match]], lengths: dict[Match, int]) -> list[list[Match]]:
@@ -439,7 +596,7 @@ def _similar_stretches(runs: np.ndarray, rules: PassageRules) -> Iterator[tuple]
     surplus = np.round(equal - rules.min_identity * columns, 6)
     surplus_before = np.round(surplus - (1 - rules.min_identity) * lengths, 6)
 
-    solid = np.flatnonzero(lengths >= _SOLID_RUN_WORDS)
+    solid = np.flatnonzero(lengths >= SOLID_RUN_WORDS)
     holes = (columns - lengths)[solid[1:]] - columns[solid[:-1]]
     for island in np.split(solid, np.flatnonzero(holes > rules.max_hole_words) + 1):
         best_ahead = np.maximum.accumulate(surplus[island][::-1])[::-1]

@@ -66,6 +66,19 @@ def test_the_shortest_passages_are_found_even_if_earlier_texts_hold_every_shorte
     assert sorted(find_passages(spark.createDataFrame(rows, DOCUMENT)).collect()) == expected
 
 
+def test_closely_edited_copies_are_found_down_to_the_least_identity(spark):
+    # Made-up passages, with words replaced on purpose. The last pattern leaves no five equal words in a row.
+    patterns = [(60, range(5, 57, 10)), (60, range(4, 57, 7)), (50, [3, 7, 11, 15, 20, 25, 30, 35, 40, 45])]
+    rows, expected = [], []
+    for source, (n_words, changes) in enumerate(patterns * 10):
+        passage, copy = prose(source, n_words).split(), 100 + source
+        changed = ["changed" if at in changes else word for at, word in enumerate(passage)]
+        for i, words in ((source, passage), (copy, changed)):
+            rows.append((i, f"{prose(1000 + i, 7)} {' '.join(words)} {prose(2000 + i, 7)}"))
+        expected.append((copy, source, 7, n_words, 7, n_words, pytest.approx(1 - len(changes) / n_words)))
+    assert sorted(find_passages(spark.createDataFrame(rows, DOCUMENT)).collect()) == expected
+
+
 def test_a_passage_too_short_to_hold_a_seed_is_refused():
     with pytest.raises(ValueError, match="min_words"):
         PassageRules(min_words=15)
