@@ -14,7 +14,9 @@ pass. So no verbatim repeat of ``min_words`` words is missed.
 
 Those passes settle the bulk of all copies cheaply, but a closely edited one may share no minimizer with its source.
 So what they leave uncovered is searched with *dense* seeds: every gram of a length that no passage can do without.
-One such seed is enough for an alignment, unless the words around it rule a passage out.
+One such seed is enough for an alignment, unless the words around it rule a passage out. Each is compared
+with all its earlier occurrences, so a fragment cannot hide the real source. That work grows with the square of a
+seed's occurrences outside passages, and is spread over tasks in blocks.
 """
 
 import math
@@ -222,11 +224,30 @@ def _passages(docs: DataFrame, rules: PassageRules) -> DataFrame:
 
 
 def _with_edited(found: DataFrame, texts: DataFrame, rules: PassageRules, table: TableWriter) -> DataFrame:
-    """Add the passages that dense seeds outside those ``found`` lead to."""
+    """Add the passages that dense seeds outside those ``found`` lead to.
+
+    A seed is first aligned with its earliest plausible source. If that leaves it open, it is aligned with all of them.
+    """
     seeds = _dense_seeds(texts, found, rules)
     contexts = _contexts(seeds, table(_open_seeds(seeds), "open-seeds"), texts, rules, table)
     matches = table(_dense_matches(contexts, rules, first_only=True), "matches")
-    return found.union(_further_passages(matches, found, texts, rules, table))
+    if matches.isEmpty():
+        return found
+    found = found.union(_further_passages(matches, found, texts, rules, table))
+
+    # A matched seed stands for the rest of its run, which would be covered already if it had ``min_words``.
+    runs = matches.select("doc", F.col("at").alias("from_ms"), (F.col("at") + rules.min_words).alias("to_ms"))
+    matched = lookup_join(texts, matches.select("doc").distinct(), ["doc"], "left_semi")
+    uncovered = _dense_seeds(matched, found, rules).where("is_open")
+    left = table(interval_join(uncovered, runs, ["doc"], _BIN_WORDS, "at", "left_semi").distinct(), "open-places")
+    if left.isEmpty():
+        return found
+    wanted = table(left.select("seed").distinct(), "open-seeds")
+    anywhere = lookup_join(_dense_seeds(texts, found, rules).drop("is_open"), wanted, ["seed"], "left_semi")
+    seeds = table(lookup_join(anywhere, left.select("doc", "at", "is_open"), ["doc", "at"], "left"), "seeds")
+    seeds = seeds.fillna(False, "is_open")
+    contexts = _contexts(seeds, _open_seeds(seeds), texts, rules, table)
+    return found.union(_further_passages(_dense_matches(contexts, rules, first_only=False), found, texts, rules, table))
 
 
 def _dense_seeds(texts: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:

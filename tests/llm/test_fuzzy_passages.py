@@ -3,7 +3,7 @@ from itertools import pairwise
 
 import pytest
 
-from sessionweave.llm import queries
+from sessionweave.llm import fuzzy_passages, queries
 from sessionweave.llm.fuzzy_passages import PassageRules, align, collinear_chains, find_passages, remove_passages
 from tests.llm.support import DOCUMENT, has_clashing_columns, prose, with_clashing_columns, words_of
 
@@ -79,6 +79,18 @@ def test_closely_edited_copies_are_found_down_to_the_least_identity(spark):
     assert sorted(find_passages(spark.createDataFrame(rows, DOCUMENT)).collect()) == expected
 
 
+def test_an_edited_copy_is_found_behind_earlier_excerpts_of_its_source(spark, monkeypatch):
+    # Made-up passages, with one word replaced on purpose. Small blocks spread each seed over several cells.
+    monkeypatch.setattr(fuzzy_passages, "_BLOCK_ROWS", 4)
+    rows, expected = [], []
+    for first in range(0, 200, 10):
+        passage = prose(first, 60).split()
+        versions = [*[passage[:45], passage[:49], passage[11:]] * 2, passage, [*passage[:30], "changed", *passage[31:]]]
+        rows += [(i, f"{prose(1000 + i, 7)} {' '.join(words)}") for i, words in enumerate(versions, first)]
+        expected.append((first + 7, first + 6, 7, 60, 7, 60, pytest.approx(59 / 60)))
+    assert sorted(find_passages(spark.createDataFrame(rows, DOCUMENT)).collect()) == expected
+
+
 def test_a_passage_too_short_to_hold_a_seed_is_refused():
     with pytest.raises(ValueError, match="min_words"):
         PassageRules(min_words=15)
