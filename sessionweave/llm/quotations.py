@@ -14,6 +14,7 @@ from sessionweave.functions.reuse import computed_once, let
 from sessionweave.llm.frames import id_of, row_key, text_or_empty
 from sessionweave.llm.runtime import TableWriter, workspace
 from sessionweave.operators.joins import lookup_join
+from sessionweave.operators.scans import with_previous, with_running_total
 from sessionweave.scratch import materialize
 
 DEFAULT_ROLE = "user"
@@ -31,6 +32,9 @@ _ATTRIBUTION = r"(?m)^(?=.*(?:wrote|writes|schrieb|a écrit|escribió)).*:\s*+\z
 
 _MESSAGE = ["mailbox", "message"]
 
+# The messages that write or quote one passage are ordered in slices of this many numbers.
+_SLICE = 4096
+
 
 def link_replies(messages: DataFrame) -> DataFrame:
     """Find the message that each one answers, and line the messages up in conversations.
@@ -40,9 +44,11 @@ def link_replies(messages: DataFrame) -> DataFrame:
     ``position`` in it from 0.
 
     Quotes are compared whole and sentence by sentence, by their letters and digits in lower case, so wrapping and
-    trimming do no harm. A passage belongs to the first message of the mailbox that wrote it. The parent is the earlier
-    message quoted at the shallowest level; of several, the one quoted most, and then the latest. The first reply to a
-    message continues its conversation. Every other reply begins a new one, as does a message that quotes nothing known.
+    trimming do no harm. The parent is the earlier message of the mailbox quoted at the shallowest level. Of several,
+    it is the one quoted most: first in passages that no other had written, then in those whose nested quote is what
+    it quoted itself, then in all. Of writers that are alike in this, a passage belongs to the nearest earlier one,
+    except that replies in a row to copies in a row are paired in order. The first reply to a message continues its
+    conversation. Every other reply begins a new one, as does a message that quotes nothing known.
 
     A null text is empty, a null role is ``user``, a null ``sent`` comes last and the null mailbox is a mailbox.
     Repeated rows are one message. Other columns are ignored.
@@ -57,7 +63,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
         parsed = keyed.withColumn("blocks", computed_once(quote_blocks(F.col("text"))))
         passages = F.flatten(F.transform(blocks, _passages))
         parsed = table(parsed.select(*_MESSAGE, "role", own_text.alias("text"), passages.alias("passages")), "messages")
-        parents = table(_parents(parsed.select(*_MESSAGE, F.inline("passages"))), "parents")
+        parents = table(_parents(_with_nested_quotes(parsed), table), "parents")
         linked = _by_message(parsed.drop("passages"), parents, _chain_positions(parents, table)).select(
             "mailbox",
             id_of(F.col("message")).alias("sent"),
@@ -147,6 +153,7 @@ def _passages(block: Column) -> Column:
             block["depth"].alias("depth"),
             F.xxhash64(letters, F.lit(is_whole)).alias("hash"),
             F.length(letters).alias("weight"),
+            F.lit(is_whole).alias("is_whole"),
         )
 
     def passages_of(sentences: Column) -> Column:
@@ -166,16 +173,71 @@ def _by_message(*tables: DataFrame) -> DataFrame:
     return rows.groupBy(*_MESSAGE).agg(*known)
 
 
-def _parents(passages: DataFrame) -> DataFrame:
-    originals = passages.where(F.col("depth") == 0).groupBy("mailbox", "hash").agg(F.min("message").alias("original"))
+def _with_nested_quotes(parsed: DataFrame) -> DataFrame:
+    """One row per passage, with a hash of all that its message quotes one level deeper as ``nested``, or null."""
+    wholes = F.filter("passages", lambda passage: passage["is_whole"])
+
+    def level_hash(depth: Column) -> Column:
+        return F.xxhash64(F.filter(wholes, lambda whole: whole["depth"] == depth)["hash"])
+
+    depths = F.array_distinct(wholes["depth"])
+    levels = F.map_from_arrays(depths, F.transform(depths, level_hash))
+    passages = parsed.withColumn("levels", levels).select(*_MESSAGE, "levels", F.inline("passages"))
+    return passages.withColumn("nested", F.try_element_at("levels", F.col("depth") + 1)).drop("levels", "is_whole")
+
+
+def _parents(passages: DataFrame, table: TableWriter) -> DataFrame:
+    is_own, is_repeated, weight = F.col("depth") == 0, F.col("is_repeated"), F.col("weight")
+    writers = F.min("message").alias("original"), (F.min("message") != F.max("message")).alias("is_repeated")
+    originals = passages.where(is_own).groupBy("mailbox", "hash").agg(*writers)
+    known = lookup_join(passages, originals, ["mailbox", "hash"])
+    known = table(known.where(F.when(is_own, is_repeated).otherwise(F.col("original") < F.col("message"))), "quotes")
+    votes = known.where(~is_repeated).select(*_MESSAGE, "depth", "original", weight, weight.alias("sole"))
+    if not known.where(is_repeated & ~is_own).isEmpty():
+        votes = votes.unionByName(_votes_among_writers(known.where(is_repeated), table), allowMissingColumns=True)
+    weights = [name for name in ("sole", "confirmed", "weight") if name in votes.columns]
     return (
-        lookup_join(passages.where(F.col("depth") > 0), originals, ["mailbox", "hash"])
-        .where(F.col("original") < F.col("message"))
-        .groupBy(*_MESSAGE, "depth", "original")
-        .agg(F.sum("weight").alias("weight"))
+        votes.groupBy(*_MESSAGE, "depth", "original")
+        .agg(*(F.sum(name).alias(name) for name in weights))
         .groupBy(*_MESSAGE)
-        .agg(F.max(F.struct(-F.col("depth"), "weight", "original"))["original"].alias("parent"))
+        .agg(F.max(F.struct(-F.col("depth"), *weights, "original"))["original"].alias("parent"))
+    )
+
+
+def _votes_among_writers(passages: DataFrame, table: TableWriter) -> DataFrame:
+    """The ``original`` of each quote of a passage that several messages wrote, by an as-of join in slices.
+
+    It is sought among all writers, for the ``weight``, and among those with the same nested quote, as ``confirmed``.
+    """
+    depth, weight, is_confirmed, number = F.col("depth"), F.col("weight"), F.col("is_confirmed"), F.col("number")
+    by_sent = F.floor(F.col("message.id") / _SLICE)
+    events = (
+        passages.withColumn("is_confirmed", F.explode(F.lit([False, True])))
+        .where(~is_confirmed | F.col("nested").isNotNull())
+        .withColumn("key", F.xxhash64("mailbox", "hash", F.when(is_confirmed, F.col("nested"))))
+        .groupBy("key", *_MESSAGE, "depth", "is_confirmed")
+        .agg(F.sum("weight").alias("weight"))
+        .withColumns({"order": F.struct("message", (-depth).alias("height")), "writes": (depth == 0).cast("int")})
+    )
+    # Writers are numbered from 1, and a quote has the number of the nearest before it.
+    events = with_running_total(events, ["key"], by_sent, "order", "writes").drop("group_total")
+    events = table(events.withColumnRenamed("running_total", "number"), "writers")
+    quotes = events.where((depth > 0) & (number > 0)).withColumn("answers", (depth == 1).cast("int"))
+    answered = quotes.where(depth == 1).select("key", "number").distinct()
+    runs = with_previous(answered, ["key"], F.floor(number / _SLICE), "number")
+    in_order = F.greatest("previous", number - F.col("group_total"), F.lit(0)) + F.col("running_total")
+    ranked = with_running_total(quotes, ["key", "number"], by_sent, "order", "answers")
+    votes = lookup_join(ranked, runs, ["key", "number"], "left").select(
+        *_MESSAGE,
+        "depth",
+        "key",
+        F.least(number, F.when(depth == 1, in_order)).alias("number"),
+        F.when(~is_confirmed & (number == 1), weight).alias("sole"),
+        F.when(is_confirmed, weight).alias("confirmed"),
+        F.when(~is_confirmed, weight).alias("weight"),
     )
+    writers = events.where(depth == 0).select("key", "number", F.col("message").alias("original"))
+    return lookup_join(votes, writers, ["key", "number"]).drop("key", "number")
 
 
 def _chain_positions(parents: DataFrame, table: TableWriter) -> DataFrame:
