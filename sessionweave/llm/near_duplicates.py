@@ -185,7 +185,8 @@ def _linked_roots(distinct: DataFrame, texts: DataFrame, similarity: Similarity,
         return roots
     crowds = divided.where(_n_blocks(_minority_load(), similarity) > _CROWD_BLOCKS)
     if not crowds.isEmpty():
-        loners = _loners(lookup_join(texts, crowds.select("doc").distinct(), ["doc"], "left_semi"), similarity)
+        # Loners leave every bucket, so their shingles are counted among all texts that they could still be linked to.
+        loners = _loners(lookup_join(texts, divided.select("doc").distinct(), ["doc"], "left_semi"), similarity)
         sociable = table(lookup_join(others, loners, ["doc"], "left_anti"), "others")
         divided = table(_divided_buckets(sociable, roots), "divided-buckets")
     links = table(verified(_block_cells(divided, similarity)), "links")

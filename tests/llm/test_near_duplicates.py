@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from sessionweave.llm import near_duplicates, queries
+from sessionweave.llm.frames import DOC_KEY_TYPE
 from sessionweave.llm.near_duplicates import (
     Similarity,
     drop_near_duplicates,
@@ -15,6 +16,7 @@ from sessionweave.llm.near_duplicates import (
     probability_jaccard,
     shingle_bags,
 )
+from sessionweave.llm.runtime import prepare_workers, workspace
 from tests.llm.support import DOCUMENT, edited, has_clashing_columns, prose, with_clashing_columns, words_of
 
 
@@ -86,6 +88,17 @@ def test_pages_of_one_template_are_not_compared_with_each_other_and_no_link_is_l
     assert len(compared) < 20
 
 
+def test_a_member_of_a_crowd_keeps_its_near_copy_outside_the_crowd(spark):
+    # The buckets are made up: text 0 is the pivot of the crowded one, and of the only one that 1 and 30 share.
+    rows = [((i, 0), prose(i, 150), 8192, [1, 2] if i < 2 else [1]) for i in range(30)]
+    rows.append(((30, 0), edited(prose(1, 150), 1, 0), 8192, [2]))
+    docs = spark.createDataFrame(rows, f"doc {DOC_KEY_TYPE}, text string, load bigint, buckets array<bigint>")
+    prepare_workers(spark)
+    with workspace(spark) as table:
+        roots = near_duplicates._linked_roots(docs, docs.select("doc", "text"), Similarity(block_bytes=8192), table)
+        assert [(row.doc.id, row.root.id) for row in roots.collect()] == [(30, 1)]
+
+
 def test_one_row_of_each_class_stays_among_odd_rows(spark):
     long_text = prose(1, 200_000)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "Two words"), (5, "two  WORDS"), (6, "two"), (6, "two"), (6, "other")]
