@@ -5,18 +5,22 @@ from dataclasses import dataclass
 from datetime import date
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from sessionweave.functions.bins import bin_of
 from sessionweave.functions.digests import content_digest
 from sessionweave.functions.epoch import by_day, utc_date
 from sessionweave.schema import SESSION_KEY, SESSION_LOG_COLUMNS
+from sessionweave.sources.journal import Change
 from sessionweave.sources.store import SessionStore
 from sessionweave.sources.tables import TARGET_FILE_BYTES
 
 _ROWS_PER_STRETCH = 10_000
 
+# A row takes some twenty times more room in memory than in a file, so tasks that hold rows are sized by their number.
+_ROWS_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class FileSize:
@@ -36,8 +40,8 @@ class CompactionError(RuntimeError):
 def compact_store(store: SessionStore, size: FileSize = DEFAULT_FILE_SIZE) -> list[date]:
     """Rewrite the days that have more files than their size calls for, and return these days.
 
-    The new files are sorted by key and time, which compresses ids well. They are read back and compared with
-    the old ones before they take their place.
+    The new files are sorted by key and time, which compresses ids well; a large one in several runs. They are read
+    back and compared with the old ones before they take their place.
     """
     store.journal.recover()
     files = {day: entries for day, entries in store.files_by_day().items() if len(entries) > 1}
@@ -53,25 +57,47 @@ def compact_store(store: SessionStore, size: FileSize = DEFAULT_FILE_SIZE) -> li
     if not wanted:
         return []
 
-    dealt = _deal_into_files(store.read_days(wanted), wanted)
-    rewritten = store.stage(dealt, rebalance=False, sort_by=[*SESSION_KEY, "timestamp"])
+    rewritten = _stage_sorted(store, wanted, {day: digests[day].n_rows for day in wanted})
     if _digests_by_day(store.read_staged(rewritten)) != {day: digests[day] for day in wanted}:
         raise CompactionError(f"the rewritten files of {store.path} differ from the old ones")
     store.journal.commit(store.retire_days(wanted) + rewritten)
     return sorted(wanted)
 
 
+def in_small_tasks(rows: DataFrame) -> DataFrame:
+    """The rows of Parquet files, spread so that a task can sort or count its share in little memory."""
+    n_tasks = math.ceil(rows.count() / _ROWS_PER_TASK)
+    if n_tasks <= 1:
+        return rows
+    return rows.repartition(max(n_tasks, rows.sparkSession.sparkContext.defaultParallelism), _stretch())
+
+
 def _digests_by_day(rows: DataFrame) -> dict[date, Row]:
     return dict(rows.groupBy(utc_date()).agg(content_digest(SESSION_LOG_COLUMNS)).collect())
 
 
-def _deal_into_files(rows: DataFrame, wanted: dict[date, int]) -> DataFrame:
-    """Partition rows so that no day gets more files than wanted.
+def _stage_sorted(store: SessionStore, wanted: dict[date, int], n_rows: dict[date, int]) -> Change:
+    """Write no more files for a day than wanted. The runs of a large file are sorted by tasks of their own."""
+    order = [*SESSION_KEY, "timestamp"]
+    runs = {day: n_files * math.ceil(n_rows[day] / n_files / _ROWS_PER_TASK) for day, n_files in wanted.items()}
+    numbered = store.read_days(wanted).withColumns({"run_no": _share_no(runs), "file_no": _share_no(wanted)})
+    dealt = numbered.repartitionById(sum(runs.values()), "run_no")
+    if runs == wanted:
+        return store.stage(dealt, rebalance=False, sort_by=order)
+    gathered = dealt.sortWithinPartitions(order).repartitionById(sum(wanted.values()), "file_no")
+    return store.stage(gathered, rebalance=False)
+
+
+def _share_no(n_shares: dict[date, int]) -> Column:
+    """Deal each day's rows into its shares, which are numbered across all days."""
+    ends = dict(zip(n_shares, accumulate(n_shares.values()), strict=True))
+    return (by_day(ends, utc_date()) - 1 - F.pmod(_stretch(), by_day(n_shares, utc_date()))).cast("int")
+
+
+def _stretch() -> Column:
+    """A hash of the stretch of its file that a row comes from.
 
-    Rows are dealt out in stretches of the file they come from. That keeps sessions together, comes out the
-    same when a task is run again, and is even however often a row or a key repeats.
+    Dealing by it keeps sessions together, comes out the same when a task is run again, and is even however often a
+    row or a key repeats.
     """
-    stretch = F.xxhash64("_metadata.file_name", bin_of("_metadata.row_index", _ROWS_PER_STRETCH))
-    ends = dict(zip(wanted, accumulate(wanted.values()), strict=True))
-    file_no = by_day(ends, utc_date()) - 1 - F.pmod(stretch, by_day(wanted, utc_date()))
-    return rows.withColumn("file_no", file_no.cast("int")).repartitionById(sum(wanted.values()), "file_no")
+    return F.xxhash64("_metadata.file_name", bin_of("_metadata.row_index", _ROWS_PER_STRETCH))

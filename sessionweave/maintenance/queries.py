@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sessionweave.audits.store import day_statistics
 from sessionweave.config import JobConfig
 from sessionweave.functions.epoch import by_day
-from sessionweave.maintenance.compaction import compact_store
+from sessionweave.maintenance.compaction import compact_store, in_small_tasks
 from sessionweave.maintenance.dedup import insert_missing_events, remove_copies
 from sessionweave.maintenance.relabel import merge_late_rows, repair_since, repair_store
 from sessionweave.maintenance.retention import archive_old_rows
@@ -58,12 +58,12 @@ def store_dedup(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 def store_compaction(spark: SparkSession, snapshot_dir: str, n_appends: int = 3) -> DataFrame:
     """Compact a store restored in several appends; return rows and file counts per event day."""
     store = Sandbox(spark).store
-    for portion in Snapshot(spark, snapshot_dir).session_logs.randomSplit([1.0] * n_appends, seed=0):
+    for portion in in_small_tasks(Snapshot(spark, snapshot_dir).session_logs).randomSplit([1.0] * n_appends, seed=0):
         store.append(portion)
     files_before = _file_count(store)
     compact_store(store)
     return (
-        day_statistics(store.read())
+        day_statistics(in_small_tasks(store.read()))
         .select("event_date", "n_rows", "n_distinct_rows", "first_ms", "last_ms")
         .withColumns({"files_before": files_before, "files_after": _file_count(store)})
     )
