@@ -81,7 +81,9 @@ class LandingArea:
 
     def read(self, files: Iterable[str], refuse_unreadable: bool = True) -> DataFrame:
         """The rows of raw files as by ``read_raw_files``, with their ``file_path`` and ``arrival_date``."""
-        return _with_arrival_date(read_raw_files(self.spark, files, self._strict_lines, refuse_unreadable))
+        files = list(files)
+        has_strays = not all(parse_day_folder("/".join(file.split("/")[-4:-1])) for file in files)
+        return _with_arrival_date(read_raw_files(self.spark, files, self._strict_lines, refuse_unreadable), has_strays)
 
     def stream_rows(self) -> DataFrame:
         """The rows of raw files as they land, with ``file_path`` and ``arrival_date``. Markers play no part."""
@@ -125,6 +127,10 @@ def _raw_files(entries: Iterable[Entry]) -> list[str]:
     return sorted(entry.path for entry in entries if entry.name.endswith(RAW_SUFFIX) and not entry.is_dir)
 
 
-def _with_arrival_date(rows: DataFrame) -> DataFrame:
-    """Add each row's arrival day. Files inside a folder that is merely named like a raw file have none."""
-    return rows.withColumn("arrival_date", folder_date(F.col("file_path"))).where(F.col("arrival_date").isNotNull())
+def _with_arrival_date(rows: DataFrame, has_strays: bool = True) -> DataFrame:
+    """Add each row's arrival day. Stray files, as in a folder that is merely named like a raw file, have none.
+
+    Leaving them out takes parsing the path of every row, which a job that ignores the day is otherwise spared.
+    """
+    dated = rows.withColumn("arrival_date", folder_date(F.col("file_path")))
+    return dated.where(F.col("arrival_date").isNotNull()) if has_strays else dated

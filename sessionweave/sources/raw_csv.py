@@ -31,6 +31,7 @@ from sessionweave.scratch import materialize, scratch_folder
 from sessionweave.sources.csv_records import join_quoted_lines
 from sessionweave.sources.files import FileSystem, for_each, is_hidden, literal_path
 from sessionweave.sources.tables import no_rows
+from sessionweave.spark import list_files_in_few_tasks
 
 logger = logging.getLogger(__name__)
 
@@ -145,6 +146,7 @@ class _TextFiles:
     """Reads files as lines. Those that Spark would pass over as hidden are read from a copy under a plain name."""
 
     def __init__(self, spark: SparkSession, files: Iterable[str]):
+        list_files_in_few_tasks(spark)
         fs = FileSystem(spark)
         self._spark = spark
         self.paths = sorted(set(fs.qualify_all(files)))
