@@ -21,12 +21,14 @@ from sessionweave.config import DEFAULT_RULES, SessionRules
 from sessionweave.functions.bins import bin_of, bins_between
 from sessionweave.functions.epoch import MS_PER_MINUTE, shifted
 from sessionweave.functions.sessions import build_session_id, is_user_event, within_gap
+from sessionweave.operators.bloom import bloom_filter
 from sessionweave.operators.copies import fold_copies, unfold_copies
 from sessionweave.operators.hot_keys import hot_key_condition
 from sessionweave.operators.joins import lookup_join
 from sessionweave.operators.spans import session_bin_ms, sessionize
 from sessionweave.operators.validation import complete_rows
 from sessionweave.schema import NO_SESSION, SESSION_KEY, SESSION_LOG_COLUMNS
+from sessionweave.scratch import is_small
 
 _SLICE_MS = 5 * MS_PER_MINUTE
 _SLICE_KEY = [*SESSION_KEY, "slice"]
@@ -59,14 +61,17 @@ def relevant_history(raw: DataFrame, history: DataFrame, rules: SessionRules = D
 
     A daily run has six days of history for one day of new rows, yet a stored row matters only if a new row
     of its key follows within a gap. So only the bins of time that such a gap touches are kept. Bins are
-    named by a hash, whose collisions merely keep a few rows too many.
+    named by a hash, whose collisions merely keep a few rows too many. So does the Bloom filter that thins a large
+    history without shuffling it; sizing that runs one job.
     """
     bin_ms, place = session_bin_ms(rules), [*SESSION_KEY, "timestamp"]
     new = raw.select(place).unionByName(history.where(F.col("session_id").isNull()).select(place))
     reach = bins_between(shifted("timestamp", -max(rules.gap_ms, 0)), "timestamp", bin_ms)
-    needed = new.withColumn("bin", F.explode(reach)).select(F.xxhash64(*SESSION_KEY, "bin").alias("bin")).distinct()
+    needed = new.withColumn("bin", F.explode(reach)).select(F.xxhash64(*SESSION_KEY, "bin").alias("bin"))
     binned = history.withColumn("bin", F.xxhash64(*SESSION_KEY, bin_of("timestamp", bin_ms)))
-    return lookup_join(binned, needed, ["bin"], "left_semi", salted=True).select(SESSION_LOG_COLUMNS)
+    if not is_small(history) and (bloom := bloom_filter(needed, ["bin"])):
+        return bloom.passed(binned).select(SESSION_LOG_COLUMNS)
+    return lookup_join(binned, needed.distinct(), ["bin"], "left_semi", salted=True).select(SESSION_LOG_COLUMNS)
 
 
 def trace_decisions(raw: DataFrame, history: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
