@@ -2,6 +2,7 @@
 
 import posixpath
 import re
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
@@ -51,6 +52,7 @@ class Sandbox:
         self.config = JobConfig(raw_path=self.path("raw"), store_path=self.path("processed"))
         self.landing = LandingArea(spark, self.config.raw_path)
         self.store = SessionStore(spark, self.config.store_path)
+        self._held_parts: dict[str, list[str]] = defaultdict(list)
 
     def path(self, name: str) -> str:
         """A place for further output inside the sandbox."""
@@ -71,6 +73,7 @@ class Sandbox:
             files = files.join(listed_files(listing), "file_path", "left").join(markers, "file_path", "left")
         writer = csv_writer(raw_logs, {"file_key": _file_key()})
         _, held = side_by_side(raw_logs.sparkSession, lambda: writer.save(self.path("held")), files.collect)
+        self._note_held_parts("part-*")
         return [HeldFile(**file.asDict()) for file in held]
 
     def hold_text(self, lines: DataFrame, default_date: date) -> list[HeldFile]:
@@ -92,22 +95,29 @@ class Sandbox:
         )
         # With this line end, a carriage return at the end of a line stays part of it.
         text.write.partitionBy("file_key", "part").text(self.path("held"), lineSep="\r\n")
+        self._note_held_parts("part=*/part-*")
         return [HeldFile(**file.asDict()) for file in parts.drop("part").distinct().collect()]
 
     def land(self, files: Iterable[HeldFile], landing: LandingArea | None = None) -> dict[str, HeldFile]:
         """Move held files into their arrival folders, and return where they went. A large one lands in parts."""
-        files = list(files)
-        places = for_each(partial(self._land, landing=landing or self.landing), files)
+        files, landing = list(files), landing or self.landing
+        for_each(landing.fs.make_folder, {landing.folder(file.arrival_date) for file in files})
+        places = for_each(partial(self._land, landing=landing), files)
         return {path: file for file, paths in zip(files, places, strict=True) for path in paths}
 
+    def _note_held_parts(self, pattern: str) -> None:
+        """List the parts of all held files at once, so that landing one takes nothing but its renames."""
+        for part in self.landing.fs.glob(self.path("held"), f"file_key=*/{pattern}"):
+            self._held_parts[part.path.rpartition("/file_key=")[2].partition("/")[0]].append(part.path)
+
     def _land(self, file: HeldFile, landing: LandingArea) -> list[str]:
         fs, targets = landing.fs, []
         # A path from the data only lends the two ends of its name, so it cannot lead out of the sandbox.
         name = re.sub(r"[^\w.-]", "-", posixpath.basename(file.file_path), flags=re.ASCII)
-        for number, part in enumerate(fs.glob(self.path(f"held/file_key={file.file_key}"), "{part-*,part=*/part-*}")):
+        for number, part in enumerate(self._held_parts.pop(file.file_key, [])):
             own_name = f"{name[:1]}{file.file_key}-{number}-{name[-_MAX_NAME_LENGTH:]}"
             targets.append(target := f"{landing.folder(file.arrival_date)}/{own_name}")
-            fs.move(part.path, target)
+            fs.rename(part, target)
             if file.marker_is_dir:
                 fs.make_folder(target + MARKER_SUFFIX)
             elif file.marker_is_dir is not None:
