@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sessionweave.config import DEFAULT_RULES, SessionRules
 from sessionweave.functions.epoch import utc_date
+from sessionweave.operators.bloom import sift
 from sessionweave.operators.copies import fold_copies, unfold_copies
 from sessionweave.operators.joins import lookup_join
 from sessionweave.operators.spans import sessionize
@@ -34,7 +35,8 @@ def withdraw_day(
     delivered = fold_copies(complete_rows(landing.read(markers)).select(LOG_COLUMNS))
     with (
         temporary_table(delivered.withColumnRenamed("n_copies", "n_withdrawn"), "withdrawn") as withdrawn,
-        temporary_table(_events_of_affected_keys(store, withdrawn), "affected-events") as events,
+        temporary_table(_affected_keys(store, withdrawn), "affected-keys") as keys,
+        temporary_table(_events_of_keys(store, keys, withdrawn), "affected-events") as events,
         temporary_table(_changed_events(events, rules), "changed-events") as changed,
     ):
         remaining = unfold_copies(changed.where(F.col("n_copies") > 0), spread_by=LOG_COLUMNS)
@@ -43,13 +45,18 @@ def withdraw_day(
     return list(markers)
 
 
-def _events_of_affected_keys(store: SessionStore, withdrawn: DataFrame) -> DataFrame:
-    """The stored events of keys that lose a row: their copies stored and withdrawn, and the id that all copies have."""
-    same_days = store.read_days(distinct_days(withdrawn, utc_date()))
-    keys = lookup_join(same_days, withdrawn, LOG_COLUMNS, "left_semi", salted=True).select(SESSION_KEY).distinct()
+def _affected_keys(store: SessionStore, withdrawn: DataFrame) -> DataFrame:
+    """The devices and products that lose a row."""
+    suspect, _ = sift(store.read_days(distinct_days(withdrawn, utc_date())), withdrawn, LOG_COLUMNS)
+    return lookup_join(suspect, withdrawn, LOG_COLUMNS, "left_semi", salted=True).select(SESSION_KEY).distinct()
+
+
+def _events_of_keys(store: SessionStore, keys: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    """The stored events of these keys: their copies stored and withdrawn, and the id that all copies have."""
+    suspect, _ = sift(store.read(), keys, SESSION_KEY)
     has_one_id = (F.min("session_id") == F.max("session_id")) & (F.count("session_id") == F.count("*"))
     return (
-        lookup_join(store.read(), keys, SESSION_KEY, "left_semi", salted=True)
+        lookup_join(suspect, keys, SESSION_KEY, "left_semi", salted=True)
         .groupBy(LOG_COLUMNS)
         .agg(F.count("*").alias("n_stored"), F.when(has_one_id, F.min("session_id")).alias("old_session_id"))
         .join(withdrawn, LOG_COLUMNS, "left")

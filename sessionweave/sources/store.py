@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sessionweave.config import SessionRules
 from sessionweave.functions.epoch import days_between, shifted, utc_date
+from sessionweave.operators.bloom import sift
 from sessionweave.operators.joins import lookup_join
 from sessionweave.schema import SESSION_LOG, SESSION_LOG_COLUMNS
 from sessionweave.sources.journal import Change
@@ -36,5 +37,6 @@ class SessionStore(DayTable):
         Null matches null. Only the days of outdated rows are rewritten; other folders keep their files.
         """
         days = distinct_days(outdated, utc_date())
-        kept = lookup_join(self.read_days(days), outdated.distinct(), outdated.columns, "left_anti", salted=True)
+        suspect, safe = sift(self.read_days(days), outdated, outdated.columns)
+        kept = safe.union(lookup_join(suspect, outdated.distinct(), outdated.columns, "left_anti", salted=True))
         return self.retire_days(days) + self.stage(kept.unionByName(added.select(SESSION_LOG_COLUMNS)))
