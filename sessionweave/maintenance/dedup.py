@@ -1,15 +1,19 @@
 """Keep one stored row per event: by removing copies, or by not inserting them."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionweave.config import DEFAULT_RULES, SessionRules
 from sessionweave.functions.sessions import has_session
+from sessionweave.operators.bloom import sift
 from sessionweave.operators.copies import fold_copies
 from sessionweave.operators.validation import complete_rows
 from sessionweave.plans.enrichment import stage_enriched
 from sessionweave.schema import LOG_COLUMNS
-from sessionweave.scratch import materialize, temporary_table
+from sessionweave.scratch import is_small, materialize, temporary_table
 from sessionweave.sources.journal import Change
 from sessionweave.sources.store import SessionStore
 
@@ -22,13 +26,10 @@ def remove_copies(store: SessionStore) -> DataFrame:
     """
     store.journal.recover()
     kept_id = F.coalesce(F.max(F.when(has_session(), F.col("session_id"))), F.max("session_id"))
-    doubled = materialize(
-        fold_copies(store.read())
-        .groupBy(LOG_COLUMNS)
-        .agg(kept_id.alias("session_id"), F.sum("n_copies").alias("n_copies"), F.count("session_id").alias("n_labels"))
-        .where(F.col("n_copies") > 1),
-        "doubled-events",
-    )
+    counts = F.sum("n_copies").alias("n_copies"), F.count("session_id").alias("n_labels")
+    with _possible_copies(store.read()) as rows:
+        events = fold_copies(rows).groupBy(LOG_COLUMNS).agg(kept_id.alias("session_id"), *counts)
+        doubled = materialize(events.where(F.col("n_copies") > 1), "doubled-events")
     store.journal.commit(store.stage_replacement(doubled.select(LOG_COLUMNS), doubled))
     return doubled
 
@@ -48,3 +49,15 @@ def insert_missing_events(store: SessionStore, raw: DataFrame, rules: SessionRul
         change = stage_enriched(missing, stored.dropna(subset="session_id"), store, rules)
     store.journal.commit(change)
     return change
+
+
+@contextmanager
+def _possible_copies(rows: DataFrame) -> Iterator[DataFrame]:
+    """All rows of repeated events and some others, found by shuffling nothing but a hash per event."""
+    if is_small(rows):
+        yield rows
+        return
+    hashed = rows.withColumn("event_hash", F.xxhash64(*LOG_COLUMNS))
+    with temporary_table(hashed.groupBy("event_hash").count().where("count > 1"), "repeated-hashes") as repeated:
+        suspect, _ = sift(hashed, repeated, ["event_hash"])
+        yield suspect.drop("event_hash")

@@ -15,6 +15,7 @@ from sessionweave.maintenance.retention import archive_old_rows
 from sessionweave.maintenance.session_table import SessionTable
 from sessionweave.maintenance.stitching import stitch_fragments
 from sessionweave.maintenance.withdrawal import withdraw_day
+from sessionweave.operators.bloom import sift
 from sessionweave.operators.enrich import enrich_logs
 from sessionweave.schema import LOG_COLUMNS, SESSION_LOG_COLUMNS
 from sessionweave.sources.sandbox import Sandbox
@@ -52,7 +53,8 @@ def store_dedup(spark: SparkSession, snapshot_dir: str) -> DataFrame:
         "n_copies": F.coalesce("n_copies", F.lit(1)),
         "n_labels": F.coalesce("n_labels", F.col("session_id").isNotNull().cast("long")),
     }
-    return store.read().join(doubled, LOG_COLUMNS, "left").withColumns(counts)
+    suspect, single = sift(store.read(), doubled, LOG_COLUMNS)
+    return suspect.join(doubled, LOG_COLUMNS, "left").unionByName(single, allowMissingColumns=True).withColumns(counts)
 
 
 def store_compaction(spark: SparkSession, snapshot_dir: str, n_appends: int = 3) -> DataFrame:
