@@ -18,6 +18,7 @@ from sessionweave.functions.epoch import MS_PER_DAY, shifted, utc_date
 from sessionweave.sources.files import Entry, FileSystem, for_each, literal_path
 from sessionweave.sources.journal import Change, Journal
 from sessionweave.sources.raw_csv import NEVER_TOO_OLD, csv_writer, read_raw_files, stream_raw_files
+from sessionweave.spark import list_files_in_few_tasks
 
 logger = logging.getLogger(__name__)
 
@@ -93,6 +94,7 @@ class LandingArea:
 
     def stream_files(self, files_per_batch: int) -> DataFrame:
         """The ``path`` of each raw file as it lands, but for ``hidden_files``. No file is opened."""
+        list_files_in_few_tasks(self.spark)
         return (
             self.spark.readStream.format("binaryFile")
             .schema("path string, modificationTime timestamp, length bigint, content binary")
