@@ -24,6 +24,9 @@ def measured(spark: SparkSession) -> Iterator[Work]:
     yield work
     context.listenerBus().waitUntilEmpty()
     for number in range(first, context.dagScheduler().nextStageId()):
+        # In a long session, Spark forgets skipped stages first.
+        if spark.sparkContext.statusTracker().getStageInfo(number) is None:
+            continue
         stage = context.statusStore().lastStageAttempt(number)
         work.shuffled_rows += stage.shuffleWriteRecords()
         work.most_tasks = max(work.most_tasks, stage.numCompleteTasks())
