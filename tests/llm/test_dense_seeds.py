@@ -1,8 +1,12 @@
 """The search for closely edited copies leaves alone what cannot be one. All texts are made up for the tests."""
 
+from unittest import mock
+
 import numpy as np
+import pytest
 
-from sessionweave.llm.fuzzy_passages import DEFAULT_PASSAGE_RULES, find_passages
+from sessionweave.llm import seed_contexts
+from sessionweave.llm.fuzzy_passages import DEFAULT_PASSAGE_RULES, PassageRules, find_passages
 from sessionweave.llm.seed_contexts import plausible_pairs
 from tests.llm.support import DOCUMENT, prose
 from tests.support.work import measured
@@ -25,3 +29,26 @@ def test_a_shared_last_line_is_plausible_only_if_it_is_long_enough():
         return sum(len(found) for found, _ in plausible_pairs(contexts, rows * 0, rows, screen, first_only=False))
 
     assert [count_pairs(n_words) for n_words in (12, 49, 50)] == [0, 0, 45]
+
+
+def test_runs_of_one_word_are_scored_only_if_the_source_has_enough_of_them():
+    screen, rows = DEFAULT_PASSAGE_RULES.screen, np.arange(3)
+    contexts = np.repeat(100 + rows[:, None], 2 * screen.side_words + screen.seed_words, axis=1).astype(np.uint8)
+    for row, n_words in enumerate((10, 52, 52)):
+        contexts[row, screen.side_words : screen.side_words + n_words] = 1
+    with mock.patch.object(seed_contexts, "_holds_passage", wraps=seed_contexts._holds_passage) as scored:
+        ((found, sources),) = plausible_pairs(contexts, rows * 0, rows, screen, first_only=False)
+    assert (found.tolist(), sources.tolist()) == ([2], [1])
+    assert sum(call.args[0].shape[2] for call in scored.call_args_list) == 1
+
+
+@pytest.mark.parametrize("rules", [PassageRules(), PassageRules(30, 0.9, max_hole_words=5), PassageRules(60)])
+def test_the_bound_on_scores_drops_no_pair_that_holds_a_passage(rules):
+    rng, screen = np.random.default_rng(0), rules.screen
+    shape = (screen.side_words + seed_contexts.SOLID_RUN_WORDS - 1, 2, 40)
+    is_changed = rng.random(shape) < np.linspace(0, 0.5, shape[2])
+    sides = np.where(is_changed, rng.integers(0, 9, shape), rng.integers(1, 5, (*shape[:2], 1))).astype(np.uint8)
+    rows, sources = np.tril_indices(shape[2], -1)
+    holds = seed_contexts._holds_passage(sides.take(rows, axis=2), sides.take(sources, axis=2), screen)
+    assert 0 < holds.sum() < len(holds)
+    assert seed_contexts._share_enough_words(sides, rows, sources, screen)[holds].all()
