@@ -75,18 +75,24 @@ def _label_both_ways(raw_logs: DataFrame, config: JobConfig) -> DataFrame:
     """Every row with its ``single_id`` and its daily ``session_id``.
 
     The single run's id travels with the row through the daily runs, so the two need no join. Input and
-    output are kept by day, so each run reads only its delivery and its lookback.
+    output are kept by day, so each run reads only its delivery and its lookback. Both are scratch tables, written by
+    the tasks that label the rows: fewer files would not repay a second shuffle of every row with its ids.
+    A late row's output stays under its arrival day, so that a task writes to few folders. That day lies in every
+    later lookback that holds its event day.
     """
     spark = raw_logs.sparkSession
     scratch = scratch_folder(spark, "drift")
     once = StructType([*DELIVERED_LOG, StructField("single_id", StringType())])
     twice = StructType([*once, StructField("session_id", StringType())])
     deliveries = DayTable(spark, f"{scratch}/deliveries", once, day_of="arrival_date")
-    output = DayTable(spark, f"{scratch}/output", twice, day_of="timestamp")
+    output = DayTable(spark, f"{scratch}/output", twice, day_of=F.greatest(utc_date(), "arrival_date"))
 
     single_run = enrich_logs(raw_logs.select(DELIVERED_LOG.fieldNames()), None, config.rules)
-    deliveries.append(single_run.withColumnRenamed("session_id", "single_id"))
+    single_run = single_run.withColumnRenamed("session_id", "single_id")
+    deliveries.journal.commit(deliveries.stage(single_run, rebalance=False))
     for day in deliveries.days():
-        history = output.lookback(day, config.lookback_days)
-        output.journal.commit(stage_enriched(deliveries.read_days([day]), history, output, config.rules))
+        delivery, history = deliveries.read_days([day]), output.lookback(day, config.lookback_days)
+        if history is not None:
+            history = history.where(F.datediff(F.lit(day), utc_date()) <= config.lookback_days)
+        output.journal.commit(stage_enriched(delivery, history, output, config.rules, rebalance=False))
     return output.read()

@@ -83,12 +83,17 @@ def stage_run(
         return Run(*side_by_side(store.spark, stage, check))
 
 
-def stage_enriched(rows: DataFrame, history: DataFrame | None, output: Table, rules: SessionRules) -> Change:
-    """The change that adds rows to ``output`` with their session ids. A large history is thinned first."""
+def stage_enriched(
+    rows: DataFrame, history: DataFrame | None, output: Table, rules: SessionRules, **options: object
+) -> Change:
+    """The change that adds rows to ``output`` with their session ids. A large history is thinned first.
+
+    The ``options`` are those of ``Table.stage``.
+    """
     if history is None or is_small(history):
-        return output.stage(enrich_logs(rows, history, rules))
+        return output.stage(enrich_logs(rows, history, rules), **options)
     with temporary_table(relevant_history(rows, history, rules), "history") as nearby:
-        return output.stage(enrich_logs(rows, nearby, rules))
+        return output.stage(enrich_logs(rows, nearby, rules), **options)
 
 
 def check_delivery(raw: DataFrame, refuse_incomplete: bool = False) -> FieldCheck:

@@ -2,11 +2,14 @@
 
 from collections import Counter, defaultdict
 
-from sessionweave.audits import queries, sql
+from sessionweave.audits import drift, queries, sql
+from sessionweave.config import JobConfig
 from sessionweave.operators.hot_keys import HOT_KEY_ROWS_SETTING
+from sessionweave.schema import DELIVERED_LOG
 from tests.support import model
 from tests.support.compare import assert_matches_sql, bag
-from tests.support.tables import read_table
+from tests.support.tables import NOON, RUN_DATE, read_table
+from tests.support.work import measured
 
 
 def verdict(daily_id, single_id):
@@ -28,6 +31,14 @@ def test_drift_matches_the_model(spark, snapshot):
     assert bag(queries.batch_cut_drift(spark, snapshot)) == bag(expected)
 
 
+def test_a_row_is_shuffled_once_for_each_of_its_two_ids(spark):
+    rows = [(f"d{number}", NOON, "a", "p", RUN_DATE) for number in range(1_000)]
+    with measured(spark) as work:
+        found = bag(drift.daily_against_single_run(spark.createDataFrame(rows, DELIVERED_LOG), JobConfig()))
+    assert found == {(RUN_DATE, "p", 1_000, 1_000, 0, 0, 0): 1}
+    assert 0 < work.shuffled_rows < 2_100
+
+
 def test_lookback_misses_of_a_hot_key(spark, configure, awkward):
     configure({HOT_KEY_ROWS_SETTING: 100})
     assert_matches_sql(queries.lookback_miss_report(spark, awkward), sql.LOOKBACK_MISS_REPORT, awkward)
