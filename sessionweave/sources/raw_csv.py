@@ -186,11 +186,13 @@ def _unusual_files(text: _TextFiles, strict_lines: bool) -> list[Row]:
     if not text.paths:
         return []
     opens_quote = F.lit(False) if strict_lines else can_begin_record(F.col("line"))
+    # With a collecting aggregate Spark groups by hash. Otherwise it would sort all lines to keep the first one's text.
+    has_open_quote = F.size(F.collect_set(F.when(opens_quote, True))) > 0
     files = _headers(
         text.lines(text.paths),
         strict_lines,
         F.count_if(_may_be_header()).alias("n_header_lines"),
-        F.bool_or(opens_quote).alias("has_open_quote"),
+        has_open_quote.alias("has_open_quote"),
     )
     has_usual_header = F.col("names").eqNullSafe(F.lit(LOG_COLUMNS)) & (F.col("n_header_lines") == 1)
     return files.where(~has_usual_header | F.col("has_open_quote")).collect()

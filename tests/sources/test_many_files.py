@@ -16,6 +16,15 @@ def test_files_are_not_looked_up_by_a_task_each(spark, tmp_path):
     assert work.most_tasks < n_files / 2
 
 
+def test_headers_are_found_without_sorting_the_lines(spark, tmp_path):
+    (tmp_path / "usual.csv").write_text("device_id,timestamp,event,product\n" + "d,1,a,p\n" * 100)
+    (tmp_path / "reversed.csv").write_text("product,event,timestamp,device_id\n" + "p,a,1,d\n" * 100)
+    with measured(spark) as work:
+        rows = read_raw_files(spark, map(str, tmp_path.iterdir()))
+    assert work.held_rows == 0
+    assert bag(rows.drop("file_path")) == {("d", 1, "a", "p"): 200}
+
+
 def test_paths_are_parsed_per_row_only_for_the_arrival_day_or_to_drop_strays(spark, tmp_path):
     landing = LandingArea(spark, str(tmp_path))
     landed, stray = (f"{landing.folder(RUN_DATE)}/{name}" for name in ("x.csv", "folder.csv/y.csv"))
